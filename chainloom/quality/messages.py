@@ -1,0 +1,86 @@
+"""Audits of the topics: what is dropped, what is misrouted and what producers really send."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from chainloom.functions import json_text
+from chainloom.ingest import messages
+from chainloom.schemas import TRANSACTION_COLUMNS
+from chainloom.sources.inputs import Data, read_input
+from chainloom.sources.topics import MESSAGE_COLUMNS
+from chainloom.sources.warehouse import Warehouse, rebuild_table
+
+
+def dead_letters(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that the raw table does not accept, untouched, with the reason."""
+    return decoded.where(~messages.is_accepted()).select(*MESSAGE_COLUMNS, "reason")
+
+
+def audit_routing(decoded: DataFrame) -> DataFrame:
+    """Per topic partition: its share of the topic, and the messages with a wrong topic or key."""
+    parsed = messages.is_well_formed()
+    right_topic = F.col("topic").eqNullSafe(messages.topic_of_chain())
+    right_key = F.col("key").eqNullSafe(messages.message_key())
+    counts = decoded.groupBy("topic", "partition_no").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(parsed).alias("parsed_count"),
+        F.count_if(parsed & ~right_topic).alias("wrong_topic"),
+        F.count_if(parsed & ~right_key).alias("wrong_key"),
+    )
+    in_topic = F.sum("message_count").over(Window.partitionBy("topic"))
+    return counts.select(
+        "topic",
+        "partition_no",
+        "message_count",
+        (F.col("message_count") / in_topic).alias("topic_share"),
+        "parsed_count",
+        "wrong_topic",
+        "wrong_key",
+    )
+
+
+def observed_fields(topic_messages: DataFrame) -> DataFrame:
+    """Count each topic's top-level keys by the JSON type of their values."""
+    text = F.col("text")
+    objects = topic_messages.withColumn("text", json_text.utf8_text(F.col("value")))
+    listed = objects.where(json_text.is_object(text)).select(
+        "topic",
+        "appended_at",
+        F.reverse(F.json_object_keys(text)).alias("names"),
+        F.reverse(json_text.value_types(text)).alias("types"),
+    )
+    # The lists are reversed, so a repeated key is found with its last value.
+    json_type = F.element_at("types", F.array_position("names", F.col("field_name")).cast("int"))
+    fields = listed.withColumn("field_name", F.explode(F.array_distinct("names")))
+    return (
+        fields.groupBy("topic", "field_name", json_type.alias("json_type"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field_name").isin(*TRANSACTION_COLUMNS))
+    )
+
+
+def dead_letter_messages(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store every message that does not reach the raw table, for repair and replay.
+
+    The table keeps the original key and value. Returns each message's position and reason.
+    """
+    decoded = messages.decode_messages(read_input(spark, data, "topic_messages"))
+    stored = rebuild_table(warehouse, "dead_letter_messages", dead_letters(decoded))
+    size = F.octet_length("value").cast("bigint").alias("value_bytes")
+    return stored.select("topic", "partition_no", "offset_no", "reason", size)
+
+
+def topic_routing_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Check that messages sit on their chain's topic under their hash, and how partitions fill."""
+    return audit_routing(messages.decode_messages(read_input(spark, data, "topic_messages")))
+
+
+def message_schema_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """The fields and types that producers send, since the fixed schema hides all others."""
+    return observed_fields(read_input(spark, data, "topic_messages"))

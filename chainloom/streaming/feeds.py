@@ -1,0 +1,165 @@
+"""Monitors of the node feeds: the order of the heads, and the fetches that follow them."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainloom.functions import utc
+from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
+from chainloom.ingest.heads import decode_heads, match_heads
+from chainloom.operators.ordered import with_running_extreme
+from chainloom.operators.scratch import Saved
+from chainloom.operators.skew import matching
+from chainloom.sources.inputs import Data, stream_input
+from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
+from chainloom.sources.sinks import Batch
+from chainloom.sources.warehouse import Table, Warehouse, on_days
+from chainloom.streaming.job import StreamJob
+from chainloom.streaming.live_table import LiveTable
+
+HEAD_ORDER = ["received_at", "frame_id"]
+HEAD_FIELDS = [*HEAD_ORDER, "block_number", "block_hash"]
+FEED_EVENT_COLUMNS = (
+    "is_head boolean, id bigint, chain string, block_number bigint, time timestamp, day date"
+)
+
+
+def classify_movements(heads: DataFrame) -> DataFrame:
+    """Add each head's `previous_number` on its chain, and the `movement` from that head."""
+    paired = with_running_extreme(heads, ["chain"], HEAD_ORDER, F.struct(*HEAD_FIELDS), "previous")
+    step = F.col("block_number") - F.col("previous.block_number")
+    same_hash = F.col("block_hash").eqNullSafe(F.col("previous.block_hash"))
+    movement = (
+        F.when(step.isNull(), "first")
+        .when(step == 1, "next")
+        .when(step > 1, "jump")
+        .when((step == 0) & same_hash, "repeat")
+        .otherwise("rewind")
+    )
+    added = {"previous_number": F.col("previous.block_number"), "movement": movement}
+    return paired.withColumns(added).drop("previous")
+
+
+class HeadMonitor(StreamJob):
+    """Labels every head as the chain's `first`, the `next`, a `jump`, a `repeat` or a `rewind`.
+
+    A head that arrives late also changes the label of the head after it.
+    """
+
+    def __init__(self, warehouse: Warehouse, data: Data, name: str = "head_monitor"):
+        super().__init__(warehouse, name)
+        self.data = data
+        values = dict(
+            chain="string",
+            block_number="bigint",
+            previous_number="bigint",
+            movement="string",
+            received_at="timestamp",
+            block_hash="string",
+        )
+        self.table = LiveTable(warehouse, name, dict(frame_id="bigint"), values)
+
+    def source(self) -> DataFrame:
+        frames = stream_input(self.spark, self.data, "head_frames")
+        return decode_heads(frames).select("chain", *HEAD_FIELDS)
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        micros = F.unix_micros("received_at")
+        arrived = Saved(rows, first=F.min(micros), last=F.max(micros))
+        if not arrived.count:
+            return
+        first, last = (F.timestamp_micros(F.lit(arrived.measures[end])) for end in ("first", "last"))
+        heads = arrived.rows
+        if batch.number:
+            heads = heads.unionByName(self._stored_around(batch, first, last))
+        changed = classify_movements(heads).where(F.col("received_at") >= first)
+        self.table.upsert(changed, batch)
+
+    def _stored_around(self, batch: Batch, first: Column, last: Column) -> DataFrame:
+        """The stored heads of a period, and each chain's neighbour on either side of it."""
+        stored = self.table.versions_before(batch).select("chain", *HEAD_FIELDS)
+        time, head = F.col("received_at"), F.struct(*HEAD_FIELDS)
+        nearest = F.array(F.max(F.when(time < first, head)), F.min(F.when(time > last, head)))
+        neighbours = stored.groupBy("chain").agg(F.array_compact(nearest).alias("nearest"))
+        within = stored.where(time.between(first, last)).distinct()
+        return within.unionByName(neighbours.select("chain", F.inline("nearest")))
+
+
+def hourly_fetch_health(events: DataFrame) -> DataFrame:
+    """Heads, misses and waiting times per chain and hour, from heads and usable responses."""
+    is_head = F.col("is_head")
+    heads = events.where(is_head).withColumnsRenamed({"id": "frame_id", "time": "received_at"})
+    blocks = events.where(~is_head).withColumnsRenamed({"id": "response_id", "time": "fetched_at"})
+    wait_ms = (F.unix_micros("fetched_at") - F.unix_micros("received_at")) / 1000
+    return (
+        match_heads(heads, blocks)
+        .groupBy("chain", utc.period_start("received_at", utc.HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("head_count"),
+            F.count_if("missed").alias("missed_count"),
+            F.avg(wait_ms).alias("avg_wait_ms"),
+            F.max(wait_ms).alias("max_wait_ms"),
+        )
+    )
+
+
+class FetchHealth(StreamJob):
+    """Pairs the head stream with the response stream, whichever of them is ahead.
+
+    A stream-to-stream join would hold back the newest misses and drop what comes after its
+    watermark. Instead both streams are noted in the slim table `<name>_events`, and the hours
+    that a batch touches are matched again from there.
+    """
+
+    def __init__(self, warehouse: Warehouse, data: Data, name: str = "fetch_health"):
+        super().__init__(warehouse, name)
+        self.data = data
+        keys = dict(chain="string", hour_start="timestamp")
+        values = dict(
+            head_count="bigint", missed_count="bigint", avg_wait_ms="double", max_wait_ms="double"
+        )
+        self.table = LiveTable(warehouse, name, keys, values)
+        self._events = Table(warehouse, f"{name}_events", FEED_EVENT_COLUMNS, ["day"])
+
+    def source(self) -> DataFrame:
+        heads = decode_heads(stream_input(self.spark, self.data, "head_frames"))
+        blocks = usable_blocks(stream_input(self.spark, self.data, "block_responses"))
+        announced = heads.select(F.lit(True), "frame_id", *BLOCK_KEY, "received_at")
+        fetched = blocks.select(F.lit(False), "response_id", *BLOCK_KEY, "fetched_at")
+        events = announced.union(fetched).toDF("is_head", "id", *BLOCK_KEY, "time")
+        return events.withColumn("day", utc.date("time"))
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        arrived = Saved(rows)
+        if not arrived.count:
+            return
+        self._events.append(arrived.rows.hint("rebalance", "day"))
+
+        # A response can answer a head of the hour, and even the day, before its own.
+        timeout = F.make_dt_interval(secs=F.lit(FETCH_TIMEOUT_SECONDS))
+        reach = (F.col("time"), F.col("time") - timeout)
+        hour = F.explode(F.array(*(utc.period_start(time, utc.HOUR) for time in reach)))
+        hour_end = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1))
+        hours = Saved(
+            arrived.rows.select("chain", hour.alias("hour_start")).distinct(),
+            days=F.collect_set(utc.date("hour_start").cast("string")),
+            next_days=F.collect_set(utc.date(hour_end).cast("string")),
+        )
+        days = {*hours.measures["days"], *hours.measures["next_days"]}
+        # A repeated batch has noted its events twice.
+        events = self._events.read().where(on_days("day", days)).distinct()
+        self.table.upsert(matching(hourly_fetch_health(events), hours, self.table.keys), batch)
+
+
+def stream_head_monitor(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Watch each chain's head feed for skipped numbers, repeats and reorganisations."""
+    job = HeadMonitor(warehouse or Warehouse.scratch(spark), data)
+    return job.drain().table.read().drop("received_at", "block_hash")
+
+
+def stream_fetch_health(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Per chain and hour, how many announced blocks were missed and how long fetches took."""
+    return FetchHealth(warehouse or Warehouse.scratch(spark), data).drain().table.read()
