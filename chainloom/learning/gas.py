@@ -1,0 +1,166 @@
+"""Forecasting the gas price, and suggesting a gas limit."""
+
+import logging
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainloom.functions import utc
+from chainloom.functions.transactions import is_timed, selector
+from chainloom.marts.gas import hourly_prices, with_history
+from chainloom.operators.scratch import Saved
+from chainloom.operators.skew import hot_keys, salted_join
+from chainloom.plans.staging import read_staged
+from chainloom.sources.inputs import Data
+
+log = logging.getLogger(__name__)
+
+# Rows before this UTC date train the models, and later ones test them.
+DEFAULT_TEST_FROM = "2024-03-25"
+
+HISTORY_HOURS = 48
+HALF_LIVES_HOURS = (0.5, 3, 24)
+# A forecast stays within this many factors of e around the chain's usual price.
+MAX_LOG_SWING = 10.0
+
+# Ever more specific groups of transactions. Each corrects the estimate of the one before it.
+GAS_GROUPS = (
+    ("is_creation", "size_class"),
+    ("is_creation", "selector", "size_class"),
+    ("to_address", "selector", "size_class"),
+)
+# A group's median counts fully only once it has clearly more rows than this.
+PRIOR_ROWS = 1.0
+
+
+def log_error(predicted: Column | str, actual: Column | str) -> Column:
+    """Aggregate: the mean of |ln(predicted / actual)|."""
+    return F.avg(F.abs(F.log(predicted) - F.log(actual)))
+
+
+def _price_features(hours: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each hour with decaying means of the `swing` of earlier hours, and the time of day."""
+    age = F.col("age")
+    recent = []
+    for index, half_life in enumerate(HALF_LIVES_HOURS):
+        weight = F.when(age > 0, F.pow(0.5, (age - 1) / half_life)).otherwise(0.0)
+        # The constant pulls the mean back to the usual price when the last hours are missing.
+        mean = F.sum(weight * F.col("swing")) / (F.sum(weight) + 0.01)
+        recent.append(mean.alias(f"recent_{index}"))
+    own = F.max(F.when(age == 0, F.struct("actual_gwei", "swing", "usual", "constant_gwei")))
+    described = (
+        with_history(hours, HISTORY_HOURS)
+        .groupBy("chain", "hour")
+        .agg(own.alias("own"), *recent)
+        .where(F.col("own").isNotNull())
+    )
+    angle = F.col("hour") % 24 * (2 * math.pi / 24)
+    waves = {
+        f"{wave.__name__}_{cycles}": wave(angle * cycles)
+        for wave in (F.sin, F.cos)
+        for cycles in (1, 2)
+    }
+    names = [f"recent_{index}" for index in range(len(recent))] + list(waves)
+    return described.withColumns(waves).select("chain", "hour", "own.*", *names), names
+
+
+def forecast_prices(staged: DataFrame, test_from: str = DEFAULT_TEST_FROM) -> Saved:
+    """Forecast every hour from `test_from` on, each from the hours before it.
+
+    A ridge regression, shared by the chains, predicts how far the log price will swing from the
+    chain's usual one. The measures `model_error` and `constant_error` compare it with always
+    predicting the chain's mean training price.
+    """
+    is_training = F.col("hour") < utc.period(utc.midnight(test_from), utc.HOUR)
+    price = (F.col("price_sum") / F.col("price_count")).alias("actual_gwei")
+    hours = Saved(hourly_prices(staged).select("chain", "hour", price)).rows
+    levels = (
+        hours.where(is_training)
+        .groupBy("chain")
+        .agg(F.avg(F.log("actual_gwei")), F.avg("actual_gwei"))
+        .toDF("chain", "usual", "constant_gwei")
+    )
+    swings = hours.join(levels, "chain").withColumn("swing", F.log("actual_gwei") - F.col("usual"))
+    described, features = _price_features(swings)
+    examples = Saved(described, training=F.count_if(is_training))
+
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(examples.rows)
+    if examples.measures["training"] > 3 * len(features):
+        regression = LinearRegression(labelCol="swing", regParam=0.01, solver="normal")
+        rows = regression.fit(rows.where(is_training)).transform(rows)
+    else:
+        rows = rows.withColumn("prediction", F.col(features[0]))
+    swing = F.greatest(F.least("prediction", F.lit(MAX_LOG_SWING)), F.lit(-MAX_LOG_SWING))
+    forecasts = rows.where(~is_training).select(
+        "chain",
+        F.timestamp_seconds(F.col("hour") * utc.HOUR).alias("hour_start"),
+        "actual_gwei",
+        F.exp(F.col("usual") + swing).alias("predicted_gwei"),
+        "constant_gwei",
+    )
+    return Saved(
+        forecasts,
+        model_error=log_error("predicted_gwei", "actual_gwei"),
+        constant_error=log_error("constant_gwei", "actual_gwei"),
+    )
+
+
+def call_shape() -> Column:
+    """What the gas model needs of `input_data`: the method's selector and the whole length."""
+    return F.struct(selector().alias("selector"), F.length("input_data").alias("chars"))
+
+
+def suggest_gas_limits(shaped: DataFrame, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
+    """Predict the gas limit of every transaction from `test_from` on, from the earlier ones.
+
+    `shaped` holds staged rows with `call_shape()` as their `input_data`. The model is a chain
+    of medians of the log limit, from all transactions down to one method of one contract. It
+    has a parameter per method, far too many for one machine, so it stays a set of tables.
+    """
+    features = {
+        "is_creation": F.col("to_address").eqNullSafe(""),
+        "to_address": F.coalesce("to_address", F.lit("unknown")),
+        "selector": F.coalesce(F.lower("input_data.selector"), F.lit("unknown")),
+        "size_class": F.coalesce(F.floor(F.log2("input_data.chars") * 2), F.lit(-1)),
+        "is_training": F.col("block_timestamp") < utc.midnight(test_from),
+    }
+    usable = shaped.where((F.col("gas_limit") > 0) & is_timed()).withColumns(features)
+    examples = Saved(usable.select("tx_hash", "gas_limit", *features))
+    training = examples.rows.where("is_training")
+    median = F.percentile_approx(F.log("gas_limit"), 0.5, 200)
+    overall = training.agg(median).first()[0]
+
+    rows = examples.rows.where(~F.col("is_training") & F.lit(overall is not None))
+    rows = rows.withColumn("estimate", F.lit(overall).cast("double"))
+    for keys in GAS_GROUPS:
+        trust = F.count("*") / (F.count("*") + PRIOR_ROWS)
+        groups = training.groupBy(*keys).agg(median.alias("median"), trust.alias("trust"))
+        correction = F.coalesce(F.col("trust") * (F.col("median") - F.col("estimate")), F.lit(0))
+        rows = salted_join(rows, groups, keys, hot_keys(examples, *keys), "left")
+        rows = rows.withColumn("estimate", F.col("estimate") + correction).drop("median", "trust")
+    return rows.select("tx_hash", "gas_limit", F.exp("estimate").alias("predicted_gas"))
+
+
+def forecast_gas_price(
+    spark: SparkSession, data: Data, test_from: str = DEFAULT_TEST_FROM
+) -> DataFrame:
+    """One-hour-ahead forecasts of each chain's mean gas price, beside the actual ones.
+
+    The test error is logged together with that of a constant forecast.
+    """
+    forecasts = forecast_prices(read_staged(spark, data, upto="gas_price_gwei"), test_from)
+    log.info(
+        "mean absolute log error: %(model_error)s; of a constant forecast: %(constant_error)s",
+        forecasts.measures,
+    )
+    return forecasts.rows.drop("constant_gwei")
+
+
+def predict_gas_limit(
+    spark: SparkSession, data: Data, test_from: str = DEFAULT_TEST_FROM
+) -> DataFrame:
+    """A suggested gas limit for each later transaction, given its recipient and call data."""
+    return suggest_gas_limits(read_staged(spark, data, call_data=call_shape()), test_from)

@@ -1,0 +1,127 @@
+"""Telling senders apart by their behaviour, with and without analysts' labels."""
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainloom.functions import utc
+from chainloom.functions.amounts import total
+from chainloom.functions.transactions import has_call_data, is_address, is_timed, selector
+from chainloom.marts.addresses import by_party
+from chainloom.operators.scratch import Saved
+from chainloom.plans.staging import read_staged
+from chainloom.sources.inputs import Data, read_input
+
+SEED = 7
+SEGMENTS = 5
+# Labelled addresses that end in one of these digits, about a quarter, are kept for testing.
+HELD_OUT_DIGITS = ("0", "1", "2", "3")
+
+
+def behaviour(staged: DataFrame) -> DataFrame:
+    """One row of numeric features per sending `address`, chains together."""
+    sent = F.col("side") == "sender"
+    second = F.when(sent & is_timed(), F.unix_seconds("block_timestamp"))
+
+    def log_if_positive(column: str) -> Column:
+        return F.when(F.col(column) > 0, F.log(column))
+
+    def share(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("double")
+
+    on_base = F.col("chain") == "base"
+    averaged = {
+        "call_share": share(has_call_data()),
+        "creation_share": share(F.col("to_address") == ""),
+        "paying_share": share(F.col("value_eth") > 0),
+        "base_share": share(on_base),
+        "log_value": log_if_positive("value_eth"),
+        "log_gas_limit": log_if_positive("gas_limit"),
+        "log_price_on_base": F.when(on_base, log_if_positive("gas_price_gwei")),
+        "log_price_elsewhere": F.when(~on_base, log_if_positive("gas_price_gwei")),
+    }
+    sent_count = F.count_if(sent)
+    payees = F.count_distinct(F.when(sent, F.col("counterparty")))
+    features = {name: F.avg(F.when(sent, value)) for name, value in averaged.items()} | {
+        "sent_count": sent_count,
+        "received_count": F.count_if(~sent),
+        "sent_share": sent_count / F.count("*"),
+        "payee_count": payees,
+        "payees_per_row": F.try_divide(payees, sent_count),
+        "gas_limit_spread": F.stddev_pop(F.when(sent, log_if_positive("gas_limit"))),
+        "log_value_received": F.avg(F.when(~sent, log_if_positive("value_eth"))),
+        "active_seconds": F.max(second) - F.min(second),
+    }
+    # Trees only compare values, so one far below all real ones can stand for "unknown".
+    columns = (F.coalesce(value, F.lit(-1e3)).alias(name) for name, value in features.items())
+    return by_party(staged).groupBy("address").agg(*columns).where(F.col("sent_count") > 0)
+
+
+def predict_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Train a random forest on the labels that are not held out, and label every address."""
+    label = F.col("label")
+    held_out = label.isNotNull() & F.right("address", F.lit(1)).isin(*HELD_OUT_DIGITS)
+    known = features.join(labels, "address", "left").withColumn("held_out", held_out)
+    senders = Saved(known).rows
+    is_training = label.isNotNull() & ~F.col("held_out")
+    sizes = dict(sorted(senders.where(is_training).groupBy("label").count().collect()))
+    shown = ["address", "label", "held_out"]
+    if len(sizes) < 2:
+        only = F.lit(next(iter(sizes), None)).cast("string")
+        return senders.select(*shown, only.alias("predicted_label"))
+
+    names = F.lit(list(sizes))
+    inputs = [name for name in features.columns if name != "address"]
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(senders)
+    # Each label weighs the same in total, or the forest would call nearly everyone a person.
+    weights = F.lit([sum(sizes.values()) / len(sizes) / size for size in sizes.values()])
+    index = (F.array_position(names, label) - 1).cast("int")
+    training = vectors.where(is_training).withColumns({"class": index, "weight": weights[index]})
+    forest = RandomForestClassifier(
+        labelCol="class",
+        weightCol="weight",
+        numTrees=40,
+        maxDepth=6,
+        minInstancesPerNode=3,
+        seed=SEED,
+    )
+    predicted = names[F.col("prediction").cast("int")].alias("predicted_label")
+    return forest.fit(training).transform(vectors).select(*shown, predicted)
+
+
+def segment_senders(staged: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """K-means on how often each sender sends, how much ether, and how often to call contracts."""
+    value = F.col("value_eth")
+    totals = (
+        staged.where(is_address("from_address"))
+        .groupBy(F.col("from_address").alias("address"))
+        .agg(
+            F.count("*").alias("tx_count"),
+            total(F.when(value > 0, value)).alias("sent_eth"),
+            (F.count_if(has_call_data()) / F.count("*")).alias("call_share"),
+        )
+    )
+    axes = dict(often=F.log1p("tx_count"), much=F.log1p("sent_eth"), calls=F.col("call_share"))
+    moments = {name: F.array(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()}
+    senders = Saved(totals, **moments)
+    if not senders.count:
+        return senders.rows.withColumn("segment", F.lit(0))
+    for name, (mean, deviation) in senders.measures.items():
+        axes[name] = (axes[name] - mean) / deviation if deviation else F.lit(0.0)
+    assembler = VectorAssembler(inputCols=list(axes), outputCol="features")
+    points = assembler.transform(senders.rows.withColumns(axes))
+    model = KMeans(k=segments, predictionCol="segment", tol=0.01, seed=SEED).fit(points)
+    return model.transform(points).select(*totals.columns, "segment")
+
+
+def classify_addresses(spark: SparkSession, data: Data) -> DataFrame:
+    """Label every sender as a person, bot, exchange and so on, learning from analysts' labels."""
+    features = behaviour(read_staged(spark, data, call_data=selector()))
+    return predict_labels(features, read_input(spark, data, "address_labels"))
+
+
+def cluster_senders(spark: SparkSession, data: Data) -> DataFrame:
+    """Five segments of senders with similar behaviour, found without labels."""
+    return segment_senders(read_staged(spark, data, call_data=selector()))
