@@ -1,6 +1,7 @@
 """The session that the command line uses. The library itself works in any session."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -15,11 +16,15 @@ SQL_DEFAULTS = {
 }
 
 
-def open_session(app_name: str = "chainloom") -> SparkSession:
-    """Get or start a session, and fill in the defaults that the cluster leaves unset."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+def open_session(app_name: str, settings: Mapping[str, str]) -> SparkSession:
+    """Get or start a session with `settings`, and the defaults that the cluster leaves unset.
+
+    The web UI stays off unless `settings` turn it on.
+    """
+    chosen = {"spark.ui.enabled": "false", **settings}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
-        if not submitted.contains(key):
+        if key not in chosen and not submitted.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.ingest.messages import decode_messages, is_accepted
 from chainloom.operators.ranges import consecutive_runs, gaps_between
-from chainloom.quality.messages import dead_letters
+from chainloom.quality.topic_audits import dead_letters
 from chainloom.schemas import INPUT_SCHEMAS, TRANSACTION_COLUMNS
 from chainloom.sources import files
 from chainloom.sources.inputs import Data
