@@ -7,6 +7,7 @@ from datetime import date
 from chainloom import jobs
 from chainloom.cli import commands
 from chainloom.cli.settings import STORED_INPUTS
+from chainloom.sources.node import DEFAULT_CONNECTIONS
 from chainloom.streaming.job import DEFAULT_INTERVAL
 from chainloom.streaming.load import START_POSITIONS
 
@@ -24,8 +25,8 @@ def _add_list(parser: Parser, flag: str, meaning: str, **details) -> None:
     parser.add_argument(flag, action="append", default=[], help=f"{meaning}; repeatable", **details)
 
 
-def _add_pairs(parser: Parser, flag: str, meaning: str, shape: str = "KEY=VALUE") -> None:
-    _add_list(parser, flag, meaning, type=_pair, metavar=shape)
+def _add_pairs(parser: Parser, flag: str, meaning: str, shape="KEY=VALUE", **details) -> None:
+    _add_list(parser, flag, meaning, type=_pair, metavar=shape, **details)
 
 
 def _location_options(parser: Parser) -> None:
@@ -45,6 +46,13 @@ def _topic_options(parser: Parser) -> None:
     _add_pairs(parser, "--topic-option", "option of the Kafka connector or the file source")
 
 
+def _node_options(parser: Parser, required: bool = False) -> None:
+    _add_pairs(parser, "--node", "fetch a chain's blocks from here", "CHAIN=URL", required=required)
+    parser.add_argument(
+        "--connections", type=int, default=DEFAULT_CONNECTIONS, help="open requests per task"
+    )
+
+
 def _trigger_options(parser: Parser) -> None:
     trigger = parser.add_mutually_exclusive_group()
     trigger.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
@@ -73,10 +81,8 @@ def build_parser() -> Parser:
             add_options(subparser)
         return subparser
 
-    for action in (commands.produce, commands.flow):
-        command(action, _topic_options, _trigger_options).add_argument(
-            "--fetch", action="store_true", help="ask the nodes instead of reading landed responses"
-        )
+    command(commands.produce, _topic_options, _node_options, _trigger_options)
+    command(commands.flow, _topic_options, _node_options, _trigger_options)
 
     load = command(commands.load, _topic_options, _trigger_options)
     load.add_argument("--start", choices=START_POSITIONS, default="latest", help="on first start")
@@ -100,10 +106,10 @@ def build_parser() -> Parser:
     replay = command(commands.replay, _topic_options, _result_options)
     replay.add_argument("--name", help="name of the replay; give it again to resume")
     fetch = command(commands.fetch, _result_options)
-    _add_list(fetch, "--chain", "a chain to repair, in place of the defaults")
+    _node_options(fetch, required=True)
     fetch.add_argument("--tasks", type=int, help="tasks that send requests; default: all cores")
-    fetch.add_argument("--connections", type=int, default=4, help="open requests per task")
     command(commands.backfill, _result_options)
     compact = command(commands.compact, _result_options)
     _add_list(compact, "--day", "compact only this UTC date", type=date.fromisoformat)
+    command(commands.superseded)
     return parser

@@ -1,0 +1,90 @@
+"""The library objects that a command's options describe. Each is made on first use."""
+
+from argparse import Namespace
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+from chainloom.plans.backfill import responses_table
+from chainloom.schemas import CHAIN_TOPICS
+from chainloom.session import open_session
+from chainloom.sources.inputs import Dataset
+from chainloom.sources.node import http_node
+from chainloom.sources.sinks import ConnectorSink, Sink
+from chainloom.sources.topics import KafkaTopics, LandedTopics, TopicFolders, Topics
+from chainloom.sources.transaction_table import RAW_TABLE, STAGED_TABLE, TransactionTable
+from chainloom.sources.warehouse import Warehouse
+from chainloom.streaming.block_lookup import FetchedBlocks
+from chainloom.streaming.producer import Producer
+
+# The inputs that the library's own jobs can leave in a warehouse.
+STORED_INPUTS = {
+    RAW_TABLE: lambda settings: settings.raw,
+    STAGED_TABLE: lambda settings: TransactionTable(settings.warehouse, STAGED_TABLE),
+    "topic_messages": lambda settings: TopicFolders(settings.warehouse).table,
+    "block_responses": lambda settings: responses_table(settings.warehouse),
+}
+
+
+class Settings:
+    """The session, locations, sources and sinks of one command."""
+
+    def __init__(self, args: Namespace):
+        self._args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return open_session(f"chainloom {self._args.command}", dict(self._args.conf))
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self._args.warehouse, self._args.database)
+
+    @cached_property
+    def raw(self) -> TransactionTable:
+        options = dict(self._args.raw_option)
+        return TransactionTable(self.warehouse, RAW_TABLE, self._args.raw_format, options)
+
+    @cached_property
+    def data(self) -> Dataset:
+        stored = {name: STORED_INPUTS[name](self).relation() for name in self._args.stored}
+        return Dataset(self._args.data, stored | dict(self._args.relation))
+
+    @cached_property
+    def routes(self) -> dict[str, str]:
+        """The topic of each chain."""
+        return dict(self._args.topic) or CHAIN_TOPICS
+
+    @cached_property
+    def kafka(self) -> KafkaTopics | None:
+        if not self._args.kafka:
+            return None
+        topics = sorted(set(self.routes.values()))
+        return KafkaTopics(self._args.kafka, topics, dict(self._args.topic_option))
+
+    @cached_property
+    def topics(self) -> Topics:
+        """Where messages are read."""
+        return self.kafka or LandedTopics(self.data, dict(self._args.topic_option))
+
+    @cached_property
+    def topic_sink(self) -> KafkaTopics | TopicFolders:
+        """Where messages are published."""
+        return self.kafka or TopicFolders(self.warehouse)
+
+    @cached_property
+    def raw_sink(self) -> Sink:
+        """Where the load appends its rows."""
+        if not self._args.connector:
+            return self.raw
+        return ConnectorSink(self._args.connector, dict(self._args.connector_option))
+
+    @cached_property
+    def producer(self) -> Producer:
+        """With nodes it follows their chains and fetches the blocks; without, all landed ones."""
+        urls = dict(self._args.node)
+        if unrouted := urls.keys() - self.routes.keys():
+            raise ValueError(f"no topic was given for {', '.join(sorted(unrouted))}")
+        routes = {chain: self.routes[chain] for chain in urls or self.routes}
+        blocks = FetchedBlocks(http_node(urls), self._args.connections) if urls else None
+        return Producer(self.warehouse, self.data, self.topic_sink, routes, blocks)

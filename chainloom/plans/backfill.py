@@ -9,7 +9,7 @@ from chainloom.operators.scratch import Saved
 from chainloom.plans.raw_table import open_raw_table
 from chainloom.schemas import INPUT_SCHEMAS, TRANSACTION_COLUMNS
 from chainloom.sources.inputs import Data, read_input
-from chainloom.sources.node import Node, fetch_blocks
+from chainloom.sources.node import DEFAULT_CONNECTIONS, Node, fetch_blocks
 from chainloom.sources.transaction_table import TransactionTable, to_stored
 from chainloom.sources.warehouse import Table, Warehouse
 
@@ -32,7 +32,11 @@ def numbers_in(gaps: DataFrame, tasks: int) -> DataFrame:
 
 
 def fetch_gaps(
-    gaps: DataFrame, node: Node, landed: Table, tasks: int | None = None, connections: int = 4
+    gaps: DataFrame,
+    node: Node,
+    landed: Table,
+    tasks: int | None = None,
+    connections: int = DEFAULT_CONNECTIONS,
 ) -> DataFrame:
     """Ask `node` once for each block in the gaps, and append its answers to `landed`.
 
@@ -60,8 +64,9 @@ def fetch_gaps(
     )
 
 
-def backfill(raw: TransactionTable, responses: DataFrame) -> DataFrame:
-    """Append the transactions of the fetched blocks that `raw` lacks, and return them."""
+def backfill(raw: TransactionTable, data: Data) -> DataFrame:
+    """Append the transactions of the landed blocks that `raw` lacks, and return them."""
+    responses = read_input(raw.spark, data, "block_responses")
     # A transaction may misstate its block, so rows also remember the block they were loaded for.
     writer = F.col("written_by")
     loaded_for = F.when(writer.startswith(BACKFILL_TAG), F.substring_index(writer, ":", -1))
@@ -84,5 +89,4 @@ def backfill_missing_blocks(
 
     A block that is partly loaded counts as loaded. Returns the appended rows.
     """
-    raw = open_raw_table(warehouse or Warehouse.scratch(spark), data)
-    return backfill(raw, read_input(spark, data, "block_responses"))
+    return backfill(open_raw_table(warehouse or Warehouse.scratch(spark), data), data)

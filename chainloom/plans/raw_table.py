@@ -17,16 +17,21 @@ from chainloom.streaming.load import RawLoad
 PARTITION = ["chain", "block_date"]
 
 
+def import_history(raw: TransactionTable, data: Data) -> None:
+    """Make the input `raw_transactions` the table's contents. The input is never written."""
+    raw.rebuild(to_stored(read_input(raw.spark, data, RAW_TABLE)))
+
+
 def open_raw_table(
     warehouse: Warehouse,
     data: Data,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> TransactionTable:
-    """The warehouse's raw table. On first use it imports the input, which is never written."""
+    """The warehouse's raw table. On first use it imports the input."""
     raw = TransactionTable(warehouse, RAW_TABLE, file_format, options)
     if raw.is_new():
-        raw.rebuild(to_stored(read_input(warehouse.spark, data, RAW_TABLE)))
+        import_history(raw, data)
     return raw
 
 

@@ -12,6 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FETCH_TIMEOUT_SECONDS = 10
+DEFAULT_CONNECTIONS = 4
+# A body can take megabytes, so a connection hands its answers over once they reach this size.
+HANDOVER_CHARS = 8 * 2**20
 
 # Takes a chain and a block number, and returns the HTTP status and body, or two nulls.
 Node = Callable[[str, int], tuple[int | None, str | None]]
@@ -38,7 +41,9 @@ def http_node(urls: Mapping[str, str], timeout: float = FETCH_TIMEOUT_SECONDS) -
     return ask
 
 
-def fetch_blocks(wanted: DataFrame, node: Node, tasks: int, connections: int = 4) -> DataFrame:
+def fetch_blocks(
+    wanted: DataFrame, node: Node, tasks: int, connections: int = DEFAULT_CONNECTIONS
+) -> DataFrame:
     """Ask `node` for every `chain` and `block_number`. A failure is a row like any other.
 
     At most `tasks` times `connections` requests are open at once. Evaluating the result sends
@@ -53,22 +58,25 @@ def fetch_blocks(wanted: DataFrame, node: Node, tasks: int, connections: int = 4
             "body": pa.string(),
         }
     )
-    # Bodies can take megabytes, so each connection hands over its answers in small batches.
-    step = 64
 
-    def ask_in_turn(requests: pa.RecordBatch) -> pa.RecordBatch:
-        answers = []
-        for chain, number in zip(*requests.to_pydict().values()):
+    def ask_in_turn(queue: Iterator[tuple[str, int]]) -> list[tuple]:
+        answers, size = [], 0
+        for chain, number in queue:
             status, body = node(chain, number)
             answers.append((chain, time.time_ns() // 1000, number, status, body))
-        return pa.record_batch(list(zip(*answers)), schema=schema)
+            size += len(body or "")
+            if size >= HANDOVER_CHARS:
+                break
+        return answers
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(connections) as pool:
             for batch in batches:
-                parts = [batch.slice(start, step) for start in range(0, len(batch), step)]
-                for first in range(0, len(parts), connections):
-                    yield from pool.map(ask_in_turn, parts[first : first + connections])
+                requests = list(zip(*batch.to_pydict().values()))
+                queues = [iter(requests[first::connections]) for first in range(connections)]
+                while parts := [answers for answers in pool.map(ask_in_turn, queues) if answers]:
+                    for answers in parts:
+                        yield pa.record_batch(list(zip(*answers)), schema=schema)
 
     spread = wanted.select("chain", "block_number").repartition(tasks, "chain", "block_number")
     return spread.mapInArrow(

@@ -90,5 +90,4 @@ class TopicFolders:
         self.table.append(unwritten(self.table, rows, batch).withColumns(position))
 
     def as_source(self) -> LandedTopics:
-        self.table.open()
-        return LandedTopics(Dataset(relations={"topic_messages": self.table.name}))
+        return LandedTopics(Dataset(relations={"topic_messages": self.table.relation()}))

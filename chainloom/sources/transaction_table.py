@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.transactions import block_date
 from chainloom.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES, ddl
+from chainloom.sources.inputs import Dataset
 from chainloom.sources.sinks import Batch, unwritten
 from chainloom.sources.warehouse import Table, Warehouse, on_days
 
@@ -68,19 +69,23 @@ class TransactionTable(Table):
         partition_by = ["chain", "block_date"]
         super().__init__(warehouse, name, ddl(STORED_TYPES), partition_by, file_format, options)
         self._warehouse = warehouse
+        self._input_name = name
         self._view = f"{name}_rows"
 
     def transactions(self, *extra: str) -> DataFrame:
         """The twelve transaction columns, and `extra` ones such as `block_date`."""
         return from_stored(self.read(), *extra)
 
-    def as_view(self) -> str:
+    def relation(self) -> str:
         """Publish the twelve transaction columns as a view, and return its name."""
-        self.open()
         others = ", ".join(name for name in TRANSACTION_COLUMNS if name != "chain")
-        query = f"SELECT {TRUE_CHAIN} AS chain, {others} FROM {self.name}"
+        query = f"SELECT {TRUE_CHAIN} AS chain, {others} FROM {super().relation()}"
         self._warehouse.create_view(self._view, query)
         return self._warehouse.name(self._view)
 
+    def as_input(self) -> Dataset:
+        """This table as the input of its name, for jobs to read."""
+        return Dataset(relations={self._input_name: self.relation()})
+
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:
         self.append(unwritten(self, to_stored(rows), batch))

@@ -25,6 +25,14 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _published_folders(spark: SparkSession, table_root: str) -> tuple[list[str], list[str]]:
+    """A table's replaced folders, and those in use: the last whole one and the parts since."""
+    markers = files.glob(spark, f"{table_root}/*/{PUBLISHED}")
+    folders = [FIRST_FOLDER, *(marker.split("/")[-2] for marker in markers)]
+    base = max(at for at, folder in enumerate(folders) if folder.endswith("whole"))
+    return folders[:base], folders[base:]
+
+
 class Warehouse:
     """A catalog database whose tables and stream checkpoints lie under `root`."""
 
@@ -53,6 +61,15 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(relation)} AS {query}")
         return self.spark.table(self.name(relation))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose tables have been rebuilt since, for the owner to clear."""
+        return [
+            path
+            for table_root in files.glob(self.spark, f"{self.root}/*")
+            for folder in _published_folders(self.spark, table_root)[0]
+            for path in files.glob(self.spark, f"{table_root}/{folder}")
+        ]
+
 
 def rebuild_table(warehouse: Warehouse | None, name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` the whole contents of a named table, and read them back from it."""
@@ -102,6 +119,11 @@ class Table:
                     self._point_at(folder)
             self._is_open = True
 
+    def relation(self) -> str:
+        """The name under which SQL can read the table."""
+        self.open()
+        return self.name
+
     def is_new(self) -> bool:
         """Whether the table has no rows yet."""
         return not files.exists(self.spark, self._root) or self.read().isEmpty()
@@ -150,11 +172,7 @@ class Table:
         self._is_open = True
 
     def _published(self) -> list[str]:
-        """The folders in use, oldest first: the last whole one and the parts written since."""
-        markers = files.glob(self.spark, f"{self._root}/*/{PUBLISHED}")
-        folders = [FIRST_FOLDER, *(marker.split("/")[-2] for marker in markers)]
-        base = max(folder for folder in folders if folder.endswith("whole"))
-        return [folder for folder in folders if folder >= base]
+        return _published_folders(self.spark, self._root)[1]
 
     def _folder_in_catalog(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(name):

@@ -1,0 +1,75 @@
+"""The producer's two ways to get the block of a head: read it where it landed, or fetch it."""
+
+import time
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainloom.functions import utc
+from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
+from chainloom.ingest.heads import match_heads
+from chainloom.operators.scratch import Saved
+from chainloom.operators.skew import lookup
+from chainloom.sources.inputs import Data, read_input
+from chainloom.sources.node import DEFAULT_CONNECTIONS, FETCH_TIMEOUT_SECONDS, Node, fetch_blocks
+
+
+class Answers(NamedTuple):
+    """`matches` has every head with `missed`, `tx_count` and its id among the `responses`."""
+
+    matches: DataFrame
+    responses: DataFrame
+
+
+def save_heads(heads: DataFrame) -> Saved:
+    """A batch of heads, with the `first` and `last` time of receipt in epoch microseconds."""
+    received = F.unix_micros("received_at")
+    return Saved(heads, first=F.min(received), last=F.max(received))
+
+
+@dataclass(frozen=True)
+class LandedBlocks:
+    """Looks blocks up in the `block_responses` input.
+
+    `landing_seconds` is how long a response may take to become readable.
+    """
+
+    data: Data
+    landing_seconds: float = 5
+
+    def answer(self, heads: Saved) -> Answers:
+        first, last = heads.measures["first"], heads.measures["last"]
+        patience = FETCH_TIMEOUT_SECONDS + self.landing_seconds
+        age = time.time() - last / utc.MICROS_PER_SECOND
+        time.sleep(min(max(patience - age, 0), patience))
+
+        deadline = last + FETCH_TIMEOUT_SECONDS * utc.MICROS_PER_SECOND
+        period = (F.timestamp_micros(F.lit(micros)) for micros in (first, deadline))
+        landed = read_input(heads.rows.sparkSession, self.data, "block_responses")
+        responses = landed.where(F.col("fetched_at").between(*period))
+        return Answers(match_heads(heads.rows, usable_blocks(responses), "tx_count"), responses)
+
+
+@dataclass(frozen=True)
+class FetchedBlocks:
+    """Has the executors ask `node` once for each block that a batch announces.
+
+    A repeated batch asks again, so its messages go out again with a later `ingested_at`.
+    """
+
+    node: Node
+    connections: int = DEFAULT_CONNECTIONS
+
+    def answer(self, heads: Saved) -> Answers:
+        cores = heads.rows.sparkSession.sparkContext.defaultParallelism
+        wanted = heads.rows.select(*BLOCK_KEY).distinct()
+        fetched = fetch_blocks(wanted, self.node, min(cores, heads.count), self.connections)
+        responses = Saved(fetched.withColumn("response_id", F.monotonically_increasing_id())).rows
+        sizes = usable_blocks(responses).select(*BLOCK_KEY, "response_id", "tx_count")
+        matches = lookup(heads, sizes, *BLOCK_KEY, how="left")
+        return Answers(matches.withColumn("missed", F.col("response_id").isNull()), responses)
+
+
+BlockLookup = LandedBlocks | FetchedBlocks

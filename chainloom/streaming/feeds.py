@@ -13,6 +13,7 @@ from chainloom.sources.inputs import Data, stream_input
 from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
 from chainloom.sources.sinks import Batch
 from chainloom.sources.warehouse import Table, Warehouse, on_days
+from chainloom.streaming.block_lookup import save_heads
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.live_table import LiveTable
 
@@ -63,8 +64,7 @@ class HeadMonitor(StreamJob):
         return decode_heads(frames).select("chain", *HEAD_FIELDS)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        micros = F.unix_micros("received_at")
-        arrived = Saved(rows, first=F.min(micros), last=F.max(micros))
+        arrived = save_heads(rows)
         if not arrived.count:
             return
         first, last = (F.timestamp_micros(F.lit(arrived.measures[end])) for end in ("first", "last"))

@@ -2,7 +2,8 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from threading import Event
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -89,3 +90,18 @@ def stop_between_batches(query: StreamingQuery, patience_seconds: float = 120) -
     while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
         time.sleep(0.1)
     query.stop()
+
+
+def run_until(stop: Event, jobs: Sequence[StreamJob], interval: str = DEFAULT_INTERVAL) -> None:
+    """Run streams side by side until `stop` is set. If one fails, stop all and raise its error."""
+    queries: list[StreamingQuery] = []
+    try:
+        for job in jobs:
+            queries.append(job.start(interval))
+        while not stop.is_set() and all(query.isActive for query in queries):
+            time.sleep(0.2)
+    finally:
+        for query in queries:
+            stop_between_batches(query)
+    for query in queries:
+        query.awaitTermination()

@@ -1,27 +1,26 @@
-"""The producer: from new heads and fetched blocks to one topic message per transaction."""
+"""The producer: from new heads and their blocks to one topic message per transaction."""
 
 import logging
-import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.functions import json_text, utc
+from chainloom.functions import json_text
 from chainloom.functions.amounts import total
-from chainloom.ingest import blocks
-from chainloom.ingest.heads import decode_heads, match_heads
+from chainloom.ingest.blocks import BLOCK_KEY, ENTRY_TYPES, flatten_blocks, usable_blocks
+from chainloom.ingest.heads import decode_heads
 from chainloom.ingest.messages import encode_messages
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import hot_keys, salted_join
 from chainloom.plans.models import stage_transactions
 from chainloom.schemas import CHAIN_TOPICS, MESSAGE_TYPES, ddl
-from chainloom.sources.inputs import Data, Dataset, read_input, stream_input
-from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
+from chainloom.sources.inputs import Data, stream_input
 from chainloom.sources.sinks import Batch, Sink, unwritten
 from chainloom.sources.topics import TopicFolders
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable
 from chainloom.sources.warehouse import Table, Warehouse
+from chainloom.streaming.block_lookup import BlockLookup, LandedBlocks, save_heads
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.load import RawLoad
 
@@ -34,11 +33,11 @@ BLOCK_LOG_COLUMNS = (
 
 
 class Producer(StreamJob):
-    """Follows the head frames and publishes the transactions of each head's block to `sink`.
+    """Follows the head frames in `data` and publishes each block's transactions to `sink`.
 
-    Only chains in `topics` are followed. A repeated head publishes its block again. The table
-    `<name>_blocks` gets one row per head: the transactions seen and sent, or that the block was
-    missed. `landing_seconds` is how long a response may take to become readable.
+    Blocks come from `blocks`, by default the responses landed in `data`. Only chains in `topics`
+    are followed, and a repeated head publishes its block again. The table `<name>_blocks` gets
+    one row per head: the transactions seen and sent, or that the block was missed.
     """
 
     def __init__(
@@ -47,14 +46,14 @@ class Producer(StreamJob):
         data: Data,
         sink: Sink,
         topics: Mapping[str, str] = CHAIN_TOPICS,
-        landing_seconds: float = 5,
+        blocks: BlockLookup | None = None,
         name: str = "producer",
     ):
         super().__init__(warehouse, name)
         self.data = data
         self.sink = sink
         self.topics = topics
-        self.landing_seconds = landing_seconds
+        self.blocks = blocks or LandedBlocks(data)
         self.block_log = Table(warehouse, f"{name}_blocks", BLOCK_LOG_COLUMNS)
 
     def source(self) -> DataFrame:
@@ -62,41 +61,25 @@ class Producer(StreamJob):
         return decode_heads(frames.where(F.col("chain").isin(*self.topics)))
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        received = F.unix_micros("received_at")
-        heads = Saved(rows, first=F.min(received), last=F.max(received))
+        heads = save_heads(rows.select("frame_id", *BLOCK_KEY, "received_at"))
         if not heads.count:
             return
-        responses = self._responses_after(heads.measures["first"], heads.measures["last"])
-        matches = Saved(
-            match_heads(heads.rows, blocks.usable_blocks(responses), "tx_count"),
-            missed=F.count_if("missed"),
-            transactions=total("tx_count"),
-        )
-        if matches.measures["transactions"]:
-            self.sink.append_batch(self._messages(matches, responses), batch)
+        answers = self.blocks.answer(heads)
+        matches = Saved(answers.matches, missed=F.count_if("missed"), sent=total("tx_count"))
+        sent, missed = matches.measures["sent"], matches.measures["missed"]
+        if sent:
+            self.sink.append_batch(self._messages(matches, answers.responses), batch)
         # The sink has acknowledged every message by now, or the batch has failed as a whole.
         seen = F.coalesce("tx_count", F.lit(0))
-        outcomes = matches.rows.withColumns({"tx_seen": seen, "tx_sent": seen})
-        outcomes = outcomes.drop("received_at", "fetched_at", "tx_count")
+        counts = (seen.alias("tx_seen"), seen.alias("tx_sent"))
+        outcomes = matches.rows.select("frame_id", *BLOCK_KEY, "response_id", "missed", *counts)
         self.block_log.append(unwritten(self.block_log, outcomes, batch))
-        sent, missed = matches.measures["transactions"], matches.measures["missed"]
         log.info("%s: %d heads, %d transactions sent", batch.tag, heads.count, sent)
         if missed:
             log.warning("%s: no block for %d heads, see %s", batch.tag, missed, self.block_log.name)
 
-    def _responses_after(self, first_micros: int, last_micros: int) -> DataFrame:
-        """The responses that can answer heads of that period, once all of them have landed."""
-        patience = FETCH_TIMEOUT_SECONDS + self.landing_seconds
-        age = time.time() - last_micros / utc.MICROS_PER_SECOND
-        time.sleep(min(max(patience - age, 0), patience))
-        deadline = last_micros + FETCH_TIMEOUT_SECONDS * utc.MICROS_PER_SECOND
-        period = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, deadline))
-        responses = read_input(self.spark, self.data, "block_responses")
-        return responses.where(F.col("fetched_at").between(*period))
-
     def _messages(self, matches: Saved, responses: DataFrame) -> DataFrame:
-        fetched = blocks.usable_blocks(responses, blocks.ENTRY_TYPES)
-        records = blocks.flatten_blocks(fetched, keep=["response_id"])
+        records = flatten_blocks(usable_blocks(responses, ENTRY_TYPES), keep=["response_id"])
         served = matches.rows.where(~F.col("missed")).select("frame_id", "response_id")
         per_head = salted_join(served, records, ["response_id"], hot_keys(matches, "response_id"))
         return encode_messages(per_head, self.topics)
@@ -127,4 +110,4 @@ def blocks_to_staged(
     raw = TransactionTable(warehouse, RAW_TABLE)
     Producer(warehouse, data, folders).drain()
     RawLoad(warehouse, folders.as_source(), raw, start="earliest", log_offsets=False).drain()
-    return stage_transactions(spark, Dataset(relations={RAW_TABLE: raw.as_view()}), warehouse)
+    return stage_transactions(spark, raw.as_input(), warehouse)
