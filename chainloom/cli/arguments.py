@@ -81,8 +81,10 @@ def build_parser() -> Parser:
             add_options(subparser)
         return subparser
 
-    command(commands.produce, _topic_options, _node_options, _trigger_options)
-    command(commands.flow, _topic_options, _node_options, _trigger_options)
+    for action in (commands.produce, commands.flow):
+        command(action, _topic_options, _node_options, _trigger_options).add_argument(
+            "--confirmations", type=int, default=0, help="blocks to stay behind a node's tip"
+        )
 
     load = command(commands.load, _topic_options, _trigger_options)
     load.add_argument("--start", choices=START_POSITIONS, default="latest", help="on first start")
@@ -96,6 +98,9 @@ def build_parser() -> Parser:
 
     models = command(commands.models)
     _add_list(models, "--tolerate", "a check that may fail", metavar="RELATION.CHECK")
+    models.add_argument("--folder", help="local folder of further models, as .sql files")
+
+    command(commands.marts)
 
     run = command(commands.run, _result_options)
     names = sorted(jobs.REPORTS | jobs.BUILDS)

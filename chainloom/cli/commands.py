@@ -12,7 +12,8 @@ from chainloom import jobs
 from chainloom.cli.settings import Settings
 from chainloom.plans import backfill as repairs
 from chainloom.plans import raw_table
-from chainloom.plans.models import build_models_and_checks, stage_transactions
+from chainloom.plans.models import PROJECT, build_models_and_checks, read_models, stage_transactions
+from chainloom.plans.staging import with_stored_staging
 from chainloom.quality.completeness import block_gaps
 from chainloom.sources.node import http_node
 from chainloom.streaming.job import StreamJob, run_until
@@ -71,16 +72,25 @@ def live(settings: Settings, args: Namespace) -> None:
 
 def models(settings: Settings, args: Namespace) -> int:
     """Build the SQL models and run their checks. Exits with 1 if a check fails."""
-    outcomes = build_models_and_checks(settings.spark, settings.data, settings.warehouse).collect()
+    project = [*PROJECT, *read_models(args.folder)] if args.folder else PROJECT
+    outcomes = build_models_and_checks(settings.spark, settings.data, settings.warehouse, project)
     failed = False
-    for outcome in sorted(outcomes):
+    for outcome in sorted(outcomes.collect()):
         check = f"{outcome.relation_name}.{outcome.check_name}"
-        verdict = "passed" if outcome.passed else "tolerated" if check in args.tolerate else "FAILED"
+        on_failure = "tolerated" if check in args.tolerate else "FAILED"
+        verdict = "passed" if outcome.passed else on_failure
         print(f"{verdict:<10}{check}: {outcome.failures} failures in {outcome.row_count} rows")
         failed |= verdict == "FAILED"
     return int(failed)
 
 
+def marts(settings: Settings, args: Namespace) -> None:
+    """Rebuild all dashboard tables, staging the raw table at most once for them."""
+    data = with_stored_staging(settings.warehouse, settings.data)
+    for rebuild in jobs.MARTS.values():
+        rebuild(settings.spark, data, settings.warehouse)
+
+
 def run(settings: Settings, args: Namespace) -> None:
     """Run one report, or rebuild one table or view."""
     if args.job in jobs.BUILDS:

@@ -14,7 +14,7 @@ from chainloom.sources.sinks import ConnectorSink, Sink
 from chainloom.sources.topics import KafkaTopics, LandedTopics, TopicFolders, Topics
 from chainloom.sources.transaction_table import RAW_TABLE, STAGED_TABLE, TransactionTable
 from chainloom.sources.warehouse import Warehouse
-from chainloom.streaming.block_lookup import FetchedBlocks
+from chainloom.streaming.block_feeds import LandedFeed, NodeFeed
 from chainloom.streaming.producer import Producer
 
 # The inputs that the library's own jobs can leave in a warehouse.
@@ -81,10 +81,12 @@ class Settings:
 
     @cached_property
     def producer(self) -> Producer:
-        """With nodes it follows their chains and fetches the blocks; without, all landed ones."""
+        """Follows the chains that have a node or, without any, the landed frames."""
         urls = dict(self._args.node)
+        if not urls:
+            return Producer(self.warehouse, LandedFeed(self.data), self.topic_sink, self.routes)
         if unrouted := urls.keys() - self.routes.keys():
             raise ValueError(f"no topic was given for {', '.join(sorted(unrouted))}")
-        routes = {chain: self.routes[chain] for chain in urls or self.routes}
-        blocks = FetchedBlocks(http_node(urls), self._args.connections) if urls else None
-        return Producer(self.warehouse, self.data, self.topic_sink, routes, blocks)
+        routes = {chain: self.routes[chain] for chain in urls}
+        feed = NodeFeed(http_node(urls), self._args.confirmations, self._args.connections)
+        return Producer(self.warehouse, feed, self.topic_sink, routes, name="node_producer")

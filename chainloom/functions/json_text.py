@@ -1,9 +1,12 @@
 """Strict JSON parsing.
 
 `from_json` accepts single quotes, ignores whatever follows the first value and skips over some
-syntax errors. These helpers accept exactly one complete object.
+syntax errors. These helpers accept exactly one complete object. They put the text into a list,
+followed by an end marker: text that closes the list early, or adds items to it, leaves the
+marker out of its place.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,6 +18,9 @@ STRICT = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 
+# Random, so that no payload can bring its own copy.
+END_MARKER = f"end_{uuid.uuid4().hex[:16]}"
+
 
 def read(text: Column, schema: str) -> Column:
     """`from_json` without its extensions to the JSON grammar."""
@@ -28,10 +34,9 @@ def utf8_text(value: Column) -> Column:
 
 def is_object(text: Column) -> Column:
     """True if `text` is one complete JSON object, else false or null."""
-    # Reading the items as strings makes the parser check every token. Text that closes the
-    # list early, or adds items to it, leaves the end marker out of its place.
-    items = read(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
-    return text.rlike(r"\A\s*\{") & (F.slice(items, 2, 2) == F.array(F.lit("end")))
+    # Reading the items as strings makes the parser check every token.
+    items = read(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')), "array<string>")
+    return text.rlike(r"\A\s*\{") & (F.slice(items, 2, 2) == F.array(F.lit(END_MARKER)))
 
 
 def parse_object(
@@ -45,13 +50,15 @@ def parse_object(
     The result is a one-row generator, so it must be a top-level item of a `select`. That keeps
     Catalyst from copying the parse into every filter on the parsed fields.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    attempt = read(enclosed, f"items array<struct<{fields}>>, closed boolean, _misfit string")
+    enclosed = F.concat(F.lit(f'{{"{END_MARKER}":['), text, F.lit(f',{{"{END_MARKER}":true}}]}}'))
+    item = f"struct<{fields}, {END_MARKER} boolean>"
+    attempt = read(enclosed, f"{END_MARKER} array<{item}>, _misfit string")
     careful = reread(text) if reread else read(text, fields)
 
     def settle(parsed: Column) -> Column:
-        fits = parsed["closed"] & parsed["_misfit"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(fits, parsed["items"][0]).when(is_object(text), careful)
+        items = parsed[END_MARKER]
+        fits = parsed["_misfit"].isNull() & F.get(items, 1)[END_MARKER]
+        return F.when(fits, items[0].dropFields(END_MARKER)).when(is_object(text), careful)
 
     return F.explode(F.transform(F.array(attempt), settle))
 

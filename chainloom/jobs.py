@@ -9,7 +9,7 @@ from chainloom.marts import activity, addresses, contracts, flows, gas, senders
 from chainloom.plans import merge, models, staging
 from chainloom.quality import checks, completeness, topic_audits
 from chainloom.sketches import estimates, similarity
-from chainloom.streaming import alerts, deduplicate, feeds, metrics, sessions
+from chainloom.streaming import alerts, deduplicate, metrics, monitors, sessions
 
 
 def _by_name(*jobs: Callable) -> dict[str, Callable]:
@@ -58,14 +58,8 @@ REPORTS = _by_name(
     anomalies.score_unusual_transactions,
 )
 
-# Each takes (spark, data, warehouse) and leaves a table or view there.
-BUILDS = _by_name(
-    models.stage_transactions,
-    models.single_chain_model,
-    staging.rebuild_staged_table,
-    merge.merge_staged_increment,
-    merge.refresh_daily_summary,
-    topic_audits.dead_letter_messages,
+# Each takes (spark, data, warehouse) and rebuilds one dashboard table there.
+MARTS = _by_name(
     activity.daily_chain_summary,
     activity.transaction_kinds_cube,
     activity.block_summary,
@@ -82,6 +76,16 @@ BUILDS = _by_name(
     estimates.approx_active_addresses,
 )
 
+# All jobs that take (spark, data, warehouse) and leave a table or view there.
+BUILDS = MARTS | _by_name(
+    models.stage_transactions,
+    models.single_chain_model,
+    staging.rebuild_staged_table,
+    merge.merge_staged_increment,
+    merge.refresh_daily_summary,
+    topic_audits.dead_letter_messages,
+)
+
 # Each takes (warehouse, topics, data) and makes the stream that keeps the table of its name.
 LIVE_TABLES = {
     "staged_upsert": lambda warehouse, topics, _: deduplicate.StagedUpsert(warehouse, topics),
@@ -94,6 +98,6 @@ LIVE_TABLES = {
     "address_totals": lambda warehouse, topics, _: metrics.AddressTotals(warehouse, topics),
     "sender_sessions": lambda warehouse, topics, _: sessions.SenderSessions(warehouse, topics),
     "flagged_alerts": alerts.FlaggedAlerts,
-    "head_monitor": lambda warehouse, _, data: feeds.HeadMonitor(warehouse, data),
-    "fetch_health": lambda warehouse, _, data: feeds.FetchHealth(warehouse, data),
+    "head_monitor": lambda warehouse, _, data: monitors.HeadMonitor(warehouse, data),
+    "fetch_health": lambda warehouse, _, data: monitors.FetchHealth(warehouse, data),
 }

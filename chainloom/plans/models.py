@@ -1,9 +1,11 @@
 """SQL models, published as named views and tables, and the checks declared on them."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from graphlib import TopologicalSorter
+from pathlib import Path
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +64,21 @@ def chain_model(chain: str) -> Model:
     return Model(f"{chain}_transactions", f"SELECT * FROM $staged WHERE chain = {quoted(chain)}")
 
 
+def read_models(folder: str) -> list[Model]:
+    """One model per `.sql` file under a local folder, named like the file.
+
+    A line `-- stored` in a file makes it a table, and `-- key: COLUMN` declares its key.
+    """
+    models = []
+    for path in sorted(Path(folder).rglob("*.sql")):
+        query = path.read_text(encoding="utf-8")
+        key = re.search(r"^-- key: (\w+)$", query, re.MULTILINE)
+        models.append(Model(path.stem, query, "-- stored" in query.splitlines(), key and key[1]))
+    if not models:
+        raise ValueError(f"there is no .sql file under {folder}")
+    return models
+
+
 def resolve_sources(spark: SparkSession, data: Data) -> dict[str, str]:
     """The SQL relation behind each source name."""
     dataset = Dataset.of(data)

@@ -55,6 +55,15 @@ def store_staged(warehouse: Warehouse, raw: DataFrame) -> TransactionTable:
     return staged
 
 
+def with_stored_staging(warehouse: Warehouse, data: Data) -> Dataset:
+    """`data` with a staged table for reports to share. Unless it names one, one is built."""
+    dataset = Dataset.of(data)
+    if STAGED_TABLE in dataset.relations:
+        return dataset
+    staged = store_staged(warehouse, read_input(warehouse.spark, dataset, RAW_TABLE))
+    return Dataset(dataset.folder, {**dataset.relations, STAGED_TABLE: staged.relation()})
+
+
 def rebuild_staged_table(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:

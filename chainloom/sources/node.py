@@ -17,16 +17,18 @@ DEFAULT_CONNECTIONS = 4
 HANDOVER_CHARS = 8 * 2**20
 
 # Takes a chain and a block number, and returns the HTTP status and body, or two nulls.
-Node = Callable[[str, int], tuple[int | None, str | None]]
+# Without a number it is asked for the newest block, less its transactions.
+Node = Callable[[str, int | None], tuple[int | None, str | None]]
 
 
 def http_node(urls: Mapping[str, str], timeout: float = FETCH_TIMEOUT_SECONDS) -> Node:
     """A node behind one HTTP endpoint per chain. Each block is asked for once."""
     urls = dict(urls)
 
-    def ask(chain: str, number: int) -> tuple[int | None, str | None]:
-        call = dict(jsonrpc="2.0", id=number, method="eth_getBlockByNumber")
-        payload = json.dumps(call | {"params": [hex(number), True]}).encode()
+    def ask(chain: str, number: int | None) -> tuple[int | None, str | None]:
+        params = ["latest", False] if number is None else [hex(number), True]
+        call = dict(jsonrpc="2.0", id=number or 0, method="eth_getBlockByNumber", params=params)
+        payload = json.dumps(call).encode()
         request = urllib.request.Request(urls[chain], payload, {"Content-Type": "application/json"})
         try:
             try:

@@ -7,37 +7,47 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.sources.warehouse import Table
+from chainloom.sources.warehouse import Table, on_days
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies one micro-batch. Only the first after a start can repeat an earlier attempt."""
+    """Identifies one micro-batch. It `is_repeat` if an earlier run may have begun it.
+
+    Numbers start over with a new checkpoint, which also has a new `query_id`.
+    """
 
     stream: str
     number: int
-    may_repeat: bool
+    is_repeat: bool = False
+    query_id: str = ""
 
     @property
     def tag(self) -> str:
-        return f"{self.stream}:{self.number}"
+        return f"{self.stream}:{self.query_id[:8]}:{self.number}"
 
 
 class Sink(Protocol):
     def append_batch(self, rows: DataFrame, batch: Batch) -> None: ...
 
 
-def unwritten(table: Table, rows: DataFrame, batch: Batch) -> DataFrame:
+def unwritten(
+    table: Table, rows: DataFrame, batch: Batch, date_column: str | None = None
+) -> DataFrame:
     """Tag a batch's rows in `written_by`, less those that an interrupted attempt has stored.
 
     Appending the result writes each row exactly once, even if that attempt got only some of
-    its files out. Rows are subtracted as a multiset, so repeats within the batch survive.
+    its files out. Rows are subtracted as a multiset, so repeats within the batch survive. The
+    table is read only for a repeated batch and, given a `date_column`, only on the batch's days.
     """
     tagged = rows.withColumn("written_by", F.lit(batch.tag))
-    if not batch.may_repeat:
+    if not batch.is_repeat:
         return tagged
     stored = table.read().where(F.col("written_by") == batch.tag)
-    return tagged if stored.isEmpty() else tagged.exceptAll(stored.select(*tagged.columns))
+    if date_column:
+        days = rows.agg(F.collect_set(F.col(date_column).cast("string"))).first()[0]
+        stored = stored.where(on_days(date_column, days))
+    return tagged.exceptAll(stored.select(*tagged.columns))
 
 
 @dataclass(frozen=True)

@@ -88,4 +88,4 @@ class TransactionTable(Table):
         return Dataset(relations={self._input_name: self.relation()})
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self.append(unwritten(self, to_stored(rows), batch))
+        self.append(unwritten(self, to_stored(rows), batch, "block_date"))

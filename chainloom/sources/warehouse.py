@@ -137,9 +137,10 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""
         columns = self.read().columns
-        # A stream's batches belong to a session of their own, with its own table cache.
+        # A stream's batches belong to a session of their own, and each session caches listings.
         rows.sparkSession.catalog.refreshTable(self.name)
         rows.select(*columns).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
@@ -156,6 +157,7 @@ class Table:
 
     def prepare(self, rows: DataFrame, kind: str = "whole") -> str:
         """Write rows to a new folder, which readers ignore until it is published."""
+        self._folder_in_catalog(self.name)
         sequence = int(self._published()[-1].partition("-")[0]) + 1
         folder = f"{sequence:08d}-{uuid.uuid4().hex[:8]}-{kind}"
         if self._partition_by:
@@ -175,6 +177,7 @@ class Table:
         return _published_folders(self.spark, self._root)[1]
 
     def _folder_in_catalog(self, name: str) -> str | None:
+        """The folder that the catalog has for a table, if any. Fails for a foreign table."""
         if not self.spark.catalog.tableExists(name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())

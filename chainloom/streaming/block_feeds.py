@@ -1,19 +1,20 @@
-"""The producer's two ways to get the block of a head: read it where it landed, or fetch it."""
+"""Where the producer gets heads and their blocks: from landed files, or from the nodes."""
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions import utc
 from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
-from chainloom.ingest.heads import match_heads
+from chainloom.ingest.heads import decode_heads, match_heads
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import lookup
-from chainloom.sources.inputs import Data, read_input
+from chainloom.sources.inputs import Data, read_input, stream_input
 from chainloom.sources.node import DEFAULT_CONNECTIONS, FETCH_TIMEOUT_SECONDS, Node, fetch_blocks
+from chainloom.sources.node_heads import stream_heads
 
 
 class Answers(NamedTuple):
@@ -30,8 +31,8 @@ def save_heads(heads: DataFrame) -> Saved:
 
 
 @dataclass(frozen=True)
-class LandedBlocks:
-    """Looks blocks up in the `block_responses` input.
+class LandedFeed:
+    """The inputs `head_frames` and `block_responses`, which a listener lands as files.
 
     `landing_seconds` is how long a response may take to become readable.
     """
@@ -39,6 +40,10 @@ class LandedBlocks:
     data: Data
     landing_seconds: float = 5
 
+    def heads(self, spark: SparkSession, chains: Sequence[str]) -> DataFrame:
+        frames = stream_input(spark, self.data, "head_frames")
+        return decode_heads(frames.where(F.col("chain").isin(*chains)))
+
     def answer(self, heads: Saved) -> Answers:
         first, last = heads.measures["first"], heads.measures["last"]
         patience = FETCH_TIMEOUT_SECONDS + self.landing_seconds
@@ -53,23 +58,28 @@ class LandedBlocks:
 
 
 @dataclass(frozen=True)
-class FetchedBlocks:
-    """Has the executors ask `node` once for each block that a batch announces.
+class NodeFeed:
+    """Follows `node` itself, `confirmations` blocks behind its tip. Executors fetch the blocks.
 
-    A repeated batch asks again, so its messages go out again with a later `ingested_at`.
+    A repeated batch fetches again, so its messages go out again with a later `ingested_at`.
     """
 
     node: Node
+    confirmations: int = 0
     connections: int = DEFAULT_CONNECTIONS
 
+    def heads(self, spark: SparkSession, chains: Sequence[str]) -> DataFrame:
+        numbers = stream_heads(spark, self.node, chains, self.confirmations)
+        no_frame = F.lit(None).cast("bigint")
+        return numbers.withColumns({"frame_id": no_frame, "received_at": F.current_timestamp()})
+
     def answer(self, heads: Saved) -> Answers:
         cores = heads.rows.sparkSession.sparkContext.defaultParallelism
-        wanted = heads.rows.select(*BLOCK_KEY).distinct()
-        fetched = fetch_blocks(wanted, self.node, min(cores, heads.count), self.connections)
+        fetched = fetch_blocks(heads.rows, self.node, min(cores, heads.count), self.connections)
         responses = Saved(fetched.withColumn("response_id", F.monotonically_increasing_id())).rows
         sizes = usable_blocks(responses).select(*BLOCK_KEY, "response_id", "tx_count")
-        matches = lookup(heads, sizes, *BLOCK_KEY, how="left")
+        matches = heads.rows.join(sizes, BLOCK_KEY, "left")
         return Answers(matches.withColumn("missed", F.col("response_id").isNull()), responses)
 
 
-BlockLookup = LandedBlocks | FetchedBlocks
+BlockFeed = LandedFeed | NodeFeed

@@ -3,6 +3,7 @@
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from threading import Event
 from typing import Self
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.ingest.messages import accepted_rows
 from chainloom.operators.scratch import scratch_scope
+from chainloom.sources import files
 from chainloom.sources.sinks import Batch
 from chainloom.sources.topics import Topics
 from chainloom.sources.warehouse import Warehouse
@@ -41,15 +43,18 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run a batch every `interval`; without one, work off what is there and end."""
-        may_repeat = True
+        # Spark logs a batch's offsets before it runs the batch.
+        begun = files.glob(self.spark, f"{self.checkpoint}/offsets/*")
+        query_id: Future[str] = Future()
 
         def handle_batch(rows: DataFrame, number: int) -> None:
-            nonlocal may_repeat
+            is_repeat = any(path.endswith(f"/{number}") for path in begun)
             with scratch_scope():
-                self.handle(rows, Batch(self.name, number, may_repeat))
-            may_repeat = False
+                self.handle(rows, Batch(self.name, number, is_repeat, query_id.result()))
 
-        return self._launch(handle_batch, interval)
+        query = self._launch(handle_batch, interval)
+        query_id.set_result(str(query.id))
+        return query
 
     def drain(self) -> Self:
         """Process everything that has arrived, and return when that is done."""

@@ -32,6 +32,7 @@ class LiveTable:
         self._name = name
         stored = {**keys, **values, "batch_no": "bigint", "deleted": "boolean"}
         self._changes = Table(warehouse, f"{name}_changes", ddl(stored))
+        self._is_published = False
 
     def read(self) -> DataFrame:
         """Publish the view of the current rows, and read it."""
@@ -58,9 +59,10 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Insert or replace rows by key. Those with a true `deleted` column are removed."""
-        if batch.may_repeat:
+        if not self._is_published:
             self._check_progress(batch)
             self.read()
+            self._is_published = True
         if batch.number and batch.number % self.fold_every == 0:
             self._changes.rebuild(self._newest(self.versions_before(batch)))
         if "deleted" not in rows.columns:
@@ -84,7 +86,8 @@ class LiveTable:
         return first_per_key(versions, self.keys, [F.desc("batch_no")]).where(~F.col("deleted"))
 
     def _check_progress(self, batch: Batch) -> None:
-        if not self._changes.read().where(F.col("batch_no") > batch.number).isEmpty():
+        is_later = F.col("batch_no") > batch.number
+        if not (self._changes.is_new() or self._changes.read().where(is_later).isEmpty()):
             raise RuntimeError(
                 f"{self._changes.name} is ahead of the checkpoint of {batch.stream}; "
                 "a live table and its checkpoint must be reset together"

@@ -13,7 +13,7 @@ from chainloom.sources.inputs import Data, stream_input
 from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
 from chainloom.sources.sinks import Batch
 from chainloom.sources.warehouse import Table, Warehouse, on_days
-from chainloom.streaming.block_lookup import save_heads
+from chainloom.streaming.block_feeds import save_heads
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.live_table import LiveTable
 

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from chainloom.functions import json_text
 from chainloom.functions.amounts import total
 from chainloom.ingest.blocks import BLOCK_KEY, ENTRY_TYPES, flatten_blocks, usable_blocks
-from chainloom.ingest.heads import decode_heads
 from chainloom.ingest.messages import encode_messages
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import hot_keys, salted_join
 from chainloom.plans.models import stage_transactions
 from chainloom.schemas import CHAIN_TOPICS, MESSAGE_TYPES, ddl
-from chainloom.sources.inputs import Data, stream_input
+from chainloom.sources.inputs import Data
 from chainloom.sources.sinks import Batch, Sink, unwritten
 from chainloom.sources.topics import TopicFolders
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable
 from chainloom.sources.warehouse import Table, Warehouse
-from chainloom.streaming.block_lookup import BlockLookup, LandedBlocks, save_heads
+from chainloom.streaming.block_feeds import BlockFeed, LandedFeed, save_heads
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.load import RawLoad
 
@@ -33,38 +32,35 @@ BLOCK_LOG_COLUMNS = (
 
 
 class Producer(StreamJob):
-    """Follows the head frames in `data` and publishes each block's transactions to `sink`.
+    """Follows the heads of a `feed` and publishes each block's transactions to `sink`.
 
-    Blocks come from `blocks`, by default the responses landed in `data`. Only chains in `topics`
-    are followed, and a repeated head publishes its block again. The table `<name>_blocks` gets
-    one row per head: the transactions seen and sent, or that the block was missed.
+    Only chains in `topics` are followed. A repeated head publishes its block again. The table
+    `<name>_blocks` gets one row per head: the transactions seen and sent, or that the block was
+    missed.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        data: Data,
+        feed: BlockFeed,
         sink: Sink,
         topics: Mapping[str, str] = CHAIN_TOPICS,
-        blocks: BlockLookup | None = None,
         name: str = "producer",
     ):
         super().__init__(warehouse, name)
-        self.data = data
+        self.feed = feed
         self.sink = sink
         self.topics = topics
-        self.blocks = blocks or LandedBlocks(data)
         self.block_log = Table(warehouse, f"{name}_blocks", BLOCK_LOG_COLUMNS)
 
     def source(self) -> DataFrame:
-        frames = stream_input(self.spark, self.data, "head_frames")
-        return decode_heads(frames.where(F.col("chain").isin(*self.topics)))
+        return self.feed.heads(self.spark, list(self.topics))
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         heads = save_heads(rows.select("frame_id", *BLOCK_KEY, "received_at"))
         if not heads.count:
             return
-        answers = self.blocks.answer(heads)
+        answers = self.feed.answer(heads)
         matches = Saved(answers.matches, missed=F.count_if("missed"), sent=total("tx_count"))
         sent, missed = matches.measures["sent"], matches.measures["missed"]
         if sent:
@@ -91,7 +87,7 @@ def publish_block_transactions(
     """Publish the landed heads' transactions to topic folders, and return them as read back."""
     warehouse = warehouse or Warehouse.scratch(spark)
     folders = TopicFolders(warehouse)
-    Producer(warehouse, data, folders).drain()
+    Producer(warehouse, LandedFeed(data), folders).drain()
     payload = json_text.read(F.col("value").cast("string"), ddl(MESSAGE_TYPES))
     key = F.col("key").cast("string").alias("message_key")
     return folders.table.read().select("topic", key, F.inline(F.array(payload)))
@@ -108,6 +104,6 @@ def blocks_to_staged(
     warehouse = warehouse or Warehouse.scratch(spark)
     folders = TopicFolders(warehouse)
     raw = TransactionTable(warehouse, RAW_TABLE)
-    Producer(warehouse, data, folders).drain()
+    Producer(warehouse, LandedFeed(data), folders).drain()
     RawLoad(warehouse, folders.as_source(), raw, start="earliest", log_offsets=False).drain()
     return stage_transactions(spark, raw.as_input(), warehouse)
