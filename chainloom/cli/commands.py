@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from threading import Event
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainloom import jobs
 from chainloom.cli.settings import Settings
@@ -14,7 +13,6 @@ from chainloom.plans import backfill as repairs
 from chainloom.plans import raw_table
 from chainloom.plans.models import PROJECT, build_models_and_checks, read_models, stage_transactions
 from chainloom.plans.staging import with_stored_staging
-from chainloom.quality.completeness import block_gaps
 from chainloom.sources.node import http_node
 from chainloom.streaming.job import StreamJob, run_until
 from chainloom.streaming.load import RawLoad
@@ -114,9 +112,10 @@ def replay(settings: Settings, args: Namespace) -> None:
 def fetch(settings: Settings, args: Namespace) -> None:
     """Ask the nodes for the blocks that the raw table lacks, and store their responses."""
     urls = dict(args.node)
-    gaps = block_gaps(settings.raw.transactions().where(F.col("chain").isin(*urls)))
+    node = http_node(urls)
+    gaps = repairs.fetchable_gaps(settings.raw.transactions(), node, urls)
     landed = repairs.responses_table(settings.warehouse)
-    _deliver(repairs.fetch_gaps(gaps, http_node(urls), landed, args.tasks, args.connections), args)
+    _deliver(repairs.fetch_gaps(gaps, node, landed, args.tasks, args.connections), args)
 
 
 def backfill(settings: Settings, args: Namespace) -> None:

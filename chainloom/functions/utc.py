@@ -24,6 +24,11 @@ def date(time: Column | str) -> Column:
     return F.date_from_unix_date(period(time, DAY).cast("int"))
 
 
+def instant(micros: int) -> Column:
+    """The timestamp so many microseconds after the epoch."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def midnight(day: str) -> Column:
     """The instant at which an ISO date begins in UTC."""
     return F.lit(f"{day}T00:00:00Z").cast("timestamp")

@@ -81,7 +81,8 @@ def louvain(graph: PaymentGraph, sweeps: int = 4, min_gain: float = 0.01) -> Dat
     if not graph.edges.count:
         return assigned
     edges, weight = graph.edges.rows, F.col("transfers").cast("double")
-    links = _save_links(edges.select("src", "dst", weight).union(edges.select("dst", "src", weight)))
+    both_ways = edges.select("src", "dst", weight).union(edges.select("dst", "src", weight))
+    links = _save_links(both_ways)
     members, modularity = _singletons(links)
     for level in count():
         hubs = hot_keys(links, "node")

@@ -4,76 +4,79 @@ Every node learns the first-ranked node that reaches it and the first-ranked nod
 reaches. Where the two agree, it is in that node's component. All members of a component learn
 the same pair, so edges between different pairs lie on no cycle. They are cut, and the search is
 repeated on what remains, in all parts at once.
+
+Both directions are one search on two copies of the graph: node n is vertex 2n along the edges
+and vertex 2n + 1 against them.
 """
 
-from itertools import count
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.graph.payments import PaymentGraph
 from chainloom.marts.flows import read_transfers
-from chainloom.operators.iterate import until_settled
+from chainloom.operators.iterate import join_active, until_settled
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import hot_keys, salted_join
 from chainloom.sources.inputs import Data
 
-STATE = ["node", "forward", "rank", "label"]
+# A rank is a vertex number less a multiple of this, which exceeds every vertex number.
+RANK_STEP = 2**57
 
 
-def _leaders(edges: Saved, seed: int) -> Saved:
-    """For each `node` and direction, the first-ranked node from which a path leads there."""
-    rows = edges.rows
-    both_ways = rows.select("src", "dst", F.lit(True)).union(rows.select("dst", "src", F.lit(False)))
-    arcs = both_ways.toDF("node", "next", "forward")
-    # A node without edges in both directions is on no cycle. Of the others, the best connected
-    # rank first, which settles a giant component in the first pass; the rest rank at random.
-    degree = F.least(F.count_if("forward"), F.count_if(~F.col("forward")))
-    inner = arcs.groupBy("node").agg(degree.alias("degree")).where("degree > 0")
-    chance = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(2**32))
-    ranks = Saved(inner.select("node", (chance - F.floor(F.log2("degree")) * 2**32).alias("rank")))
-    hubs = hot_keys(edges, "src") + hot_keys(edges, "dst")
-    passable = Saved(salted_join(arcs, ranks.rows.select("node").toDF("next"), ["next"], hubs))
-    busy = hot_keys(passable, "node", "forward")
+def _leader() -> Column:
+    """The vertex that a `rank` belongs to."""
+    return F.pmod("rank", F.lit(RANK_STEP))
+
+
+def _first_ranks(edges: Saved) -> Saved:
+    """For each `vertex` that can lie on a cycle, the first `rank` from which a path leads there."""
+    src, dst = F.col("src") * 2, F.col("dst") * 2
+    along, against = edges.rows.select(src, dst), edges.rows.select(dst + 1, src + 1)
+    arcs = along.union(against).toDF("vertex", "next")
+    hubs = cache(lambda: hot_keys(edges, src) | hot_keys(edges, dst + 1))
 
     def step(state: Saved) -> DataFrame:
-        news = state.rows.where("active")
-        passed_on = salted_join(passable.rows, news, ["node", "forward"], busy)
         # What reaches my leader reaches me. This crosses a long ring in logarithmic time.
-        relayed = news.select(*STATE).toDF("label", "forward", "new_rank", "new_label")
-        leaders = ["label", "forward"]
-        jumped = salted_join(state.rows, relayed, leaders, hot_keys(state, *leaders))
-        offers = passed_on.select("next", *STATE[1:]).union(
-            jumped.select("node", "forward", "new_rank", "new_label")
+        routes = arcs.union(state.rows.select(_leader(), "vertex"))
+        offers = join_active(routes, state, "vertex", lambda: hubs() | hot_keys(state, _leader()))
+        held = state.rows.select("vertex", "rank", F.col("rank").alias("held"))
+        least = F.min("rank")
+        return (
+            held.union(offers.select("next", "rank", F.lit(None)))
+            .groupBy("vertex")
+            .agg(least.alias("rank"), (least < F.min("held")).alias("active"))
+            .where(F.col("active").isNotNull())
         )
-        held = state.rows.select(*STATE, F.lit(False).alias("active"))
-        best = F.min(F.struct("rank", "label", "active")).alias("best")
-        choices = held.union(offers.withColumn("active", F.lit(True)))
-        return choices.groupBy("node", "forward").agg(best).select("node", "forward", "best.*")
 
-    directions = F.explode(F.lit([True, False]))
-    start = ranks.rows.select("node", directions, "rank", "node", F.lit(True))
-    settled = until_settled(start.toDF(*STATE, "active"), step)
-    ranks.discard()
-    passable.discard()
-    return settled
+    # A node without edges in both directions is on no cycle. Of the others, the best connected
+    # rank first, which settles a giant component in the first pass.
+    is_along = F.col("vertex") % 2 == 0
+    degrees = arcs.groupBy(F.shiftright("vertex", 1).alias("node")).agg(
+        F.least(F.count_if(is_along), F.count_if(~is_along)).alias("degree")
+    )
+    copies = F.explode(F.array(F.col("node") * 2, F.col("node") * 2 + 1))
+    rank = F.col("vertex") - F.floor(F.log2("degree")) * RANK_STEP
+    inner = degrees.where("degree > 0").withColumn("vertex", copies)
+    start = inner.select("vertex", rank.alias("rank"), F.lit(True).alias("active"))
+    return until_settled(start, step)
 
 
 def strong_components(edges: Saved) -> DataFrame:
     """`node` and component `label` of every node on a cycle, and of some that stand alone."""
     found = edges.rows.select("src", "dst").toDF("node", "label").limit(0)
-    for seed in count():
-        if not edges.count:
-            return found
-        leaders = _leaders(edges, seed)
+    is_along, leading_node = F.col("vertex") % 2 == 0, F.shiftright(_leader(), 1)
+    is_placed = F.col("upstream") == F.col("downstream")
+    while edges.count:
+        ranks = _first_ranks(edges)
         pairs = Saved(
-            leaders.rows.groupBy("node").agg(
-                F.max(F.when(F.col("forward"), F.col("label"))).alias("upstream"),
-                F.max(F.when(~F.col("forward"), F.col("label"))).alias("downstream"),
+            ranks.rows.groupBy(F.shiftright("vertex", 1).alias("node")).agg(
+                F.max(F.when(is_along, leading_node)).alias("upstream"),
+                F.max(F.when(~is_along, leading_node)).alias("downstream"),
             )
         ).rows
-        leaders.discard()
-        is_placed = F.col("upstream") == F.col("downstream")
+        ranks.discard()
         found = found.union(pairs.where(is_placed).select("node", "upstream"))
         parts = pairs.where(~is_placed).select("node", F.struct("upstream", "downstream"))
         remaining = edges.rows
@@ -81,6 +84,7 @@ def strong_components(edges: Saved) -> DataFrame:
             part = parts.toDF(end, f"{end}_part")
             remaining = salted_join(remaining, part, [end], hot_keys(edges, end))
         edges = Saved(remaining.where("src_part = dst_part").select("src", "dst"))
+    return found
 
 
 def circular_flow_groups(spark: SparkSession, data: Data) -> DataFrame:

@@ -49,9 +49,9 @@ def find_orphans(heads: DataFrame) -> DataFrame:
         (F.col("block_number") - 1).alias("ancestor_number"),
         F.col("parent_hash").isNotNull().alias("active"),
     )
-    blocks = until_settled(start, _double_reach).rows
+    blocks = until_settled(start, _double_reach)
     tip = F.col("tip_number")
-    rivals = with_group_totals(blocks, ["chain", "block_number"], "block_hash", best=(F.max, tip))
+    rivals = with_group_totals(blocks, "chain", "block_number", best=F.max(tip))
     orphaned = (tip < F.col("best")).alias("orphaned")
     return rivals.select("chain", "block_hash", "block_number", tip, orphaned)
 

@@ -14,7 +14,8 @@ from chainloom.operators.skew import hot_keys, salted_join, with_group_totals
 class PaymentGraph:
     """`nodes` has `node`, `address` and `out_degree`; `edges` has `src`, `dst` and `transfers`.
 
-    An edge stands for all transfers from one address to another, on any chain.
+    An edge stands for all transfers from one address to another, on any chain. Nodes are
+    numbered in the order of a hash, which the searches rely on as a random order.
     """
 
     nodes: Saved
@@ -28,6 +29,7 @@ class PaymentGraph:
             pairs.rows.select(both_sides())
             .groupBy("address")
             .agg(F.count_if(F.col("side") == "sender").alias("out_degree"))
+            .sortWithinPartitions(F.xxhash64("address"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         numbered = pairs.rows
@@ -40,6 +42,6 @@ class PaymentGraph:
 
     def name_groups(self, members: DataFrame, name: str, size: str) -> DataFrame:
         """Turn rows of `node` and `label` into `address`, its group's least address and size."""
-        totals = {name: (F.min, F.col("address")), size: (F.sum, F.lit(1))}
-        addresses = Saved(members.join(self.nodes.rows, "node").select("address", "label")).rows
-        return with_group_totals(addresses, ["label"], "address", **totals).drop("label")
+        addresses = Saved(members.join(self.nodes.rows, "node").select("address", "label"))
+        totals = {name: F.min("address"), size: F.count("*")}
+        return with_group_totals(addresses, "label", **totals).drop("label")

@@ -1,5 +1,6 @@
 """Following ether through time: onward from flagged addresses, and back to first funders."""
 
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,11 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.transactions import both_sides, is_timed
 from chainloom.marts.flows import read_transfers
-from chainloom.operators.iterate import until_settled
+from chainloom.operators.iterate import join_active, until_settled
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import hot_keys, salted_join, with_group_totals
 from chainloom.sources.inputs import Data, read_flagged
 
-HOPS_PER_JOB = 2
-
 
 def trace_funds(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     """The addresses that a path of ever later transfers leads to from any source `address`.
@@ -23,18 +22,18 @@ def trace_funds(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     """
     timed = transfers.where(is_timed()).select("from_address", "to_address", "block_timestamp")
     payments = Saved(timed.toDF("address", "payee", "paid_at").distinct())
-    hubs = hot_keys(payments, "address")
+    hubs = cache(lambda: hot_keys(payments, "address"))
     hop_numbers = count(1)
 
-    def hop(reached: DataFrame) -> DataFrame:
-        onward = salted_join(payments.rows, reached.where("active"), ["address"], hubs)
+    def hop(reached: Saved) -> DataFrame:
+        onward = join_active(payments.rows, reached, "address", hubs)
         arrivals = onward.where(F.col("paid_at") > F.col("first_reached")).select(
             "payee", "paid_at", F.lit(next(hop_numbers)), F.lit(True)
         )
         earliest = F.min("first_reached")
         known = F.min(F.when(~F.col("active"), F.col("first_reached")))
         return (
-            reached.withColumn("active", F.lit(False))
+            reached.rows.withColumn("active", F.lit(False))
             .union(arrivals)
             .groupBy("address")
             .agg(
@@ -44,14 +43,8 @@ def trace_funds(transfers: DataFrame, sources: DataFrame) -> DataFrame:
             )
         )
 
-    def step(state: Saved) -> DataFrame:
-        reached = state.rows
-        for _ in range(HOPS_PER_JOB):
-            reached = hop(reached)
-        return reached
-
     start = sources.select("address", F.timestamp_seconds(F.lit(0)), F.lit(0), F.lit(True))
-    settled = until_settled(start.toDF("address", "first_reached", "min_hops", "active"), step)
+    settled = until_settled(start.toDF("address", "first_reached", "min_hops", "active"), hop)
     payments.discard()
     return settled.rows.where(F.col("min_hops") > 0).drop("active")
 
@@ -102,8 +95,8 @@ def funding_families(funders: DataFrame) -> DataFrame:
             "active": is_funded,
         }
     )
-    rooted = until_settled(start, jump).rows
-    families = with_group_totals(rooted, ["root_address"], "address", family_size=(F.sum, F.lit(1)))
+    rooted = until_settled(start, jump)
+    families = with_group_totals(rooted, "root_address", family_size=F.count("*"))
     return families.select("address", "funder", "root_address", "depth", "family_size")
 
 

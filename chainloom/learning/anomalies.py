@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions import utc
-from chainloom.functions.transactions import is_timed
+from chainloom.functions.transactions import block_hour, is_timed
+from chainloom.marts.gas import HOUR_KEY
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import lookup
+from chainloom.operators.skew import HotKeys, hot_keys, lookup, salted_join
 from chainloom.plans.staging import read_staged
 from chainloom.sources.inputs import Data
 
+SHOWN = ("tx_hash", "chain", "from_address", "block_timestamp")
+SENDER = ("chain", "sender")
 AMOUNTS = ("value", "gas_limit", "gas_price")
 # The time of day is a point on a circle, so that 23:59 lies next to 00:01.
 CLOCK = ("clock_x", "clock_y")
@@ -24,59 +27,56 @@ MIN_VARIANCE = 0.01
 UNUSUAL_FROM = 4.0
 
 
-def _signals(staged: DataFrame) -> Saved:
-    """Each transaction's signals: log amounts, with the price relative to its hour, and time."""
+def _measure(staged: DataFrame) -> DataFrame:
+    """Each transaction's signals: its log amounts and its time of day."""
     second = F.when(is_timed(), F.unix_seconds("block_timestamp"))
     angle = second % utc.DAY * (2 * math.pi / utc.DAY)
-    measured = Saved(
-        staged.select(
-            "tx_hash",
-            "chain",
-            "from_address",
-            "block_timestamp",
-            F.coalesce("from_address", F.lit("")).alias("sender"),
-            utc.period("block_timestamp", utc.HOUR).alias("hour"),
-            # The logarithm is null for amounts of 0, which say nothing about size.
-            F.log("value_eth").alias("value"),
-            F.log("gas_limit").alias("gas_limit"),
-            F.when(is_timed(), F.log("gas_price_gwei")).alias("gas_price"),
-            F.cos(angle).alias("clock_x"),
-            F.sin(angle).alias("clock_y"),
-        )
+    return staged.select(
+        *SHOWN,
+        F.coalesce("from_address", F.lit("")).alias("sender"),
+        # The logarithm is null for amounts of 0, which say nothing about size.
+        F.log("value_eth").alias("value"),
+        F.log("gas_limit").alias("gas_limit"),
+        F.when(is_timed(), F.log("gas_price_gwei")).alias("gas_price"),
+        F.cos(angle).alias("clock_x"),
+        F.sin(angle).alias("clock_y"),
+        block_hour(),
     )
-    rates = measured.rows.groupBy("chain", "hour").agg(F.avg("gas_price").alias("going_rate"))
-    priced = lookup(measured, rates, "chain", "hour")
-    premium = F.col("gas_price") - F.col("going_rate")
-    signals = Saved(priced.withColumn("gas_price", premium).drop("hour", "going_rate"))
-    measured.discard()
-    return signals
-
-
-def _habits(signals: DataFrame) -> DataFrame:
-    """Per sender and signal: the count, sum and sum of squares, and the chain's moments."""
-    sums = (
-        F.struct(
-            F.count(name).alias("n"), F.sum(name).alias("sum"), F.sum(F.col(name) ** 2).alias("sq")
-        ).alias(f"own_{name}")
-        for name in SIGNALS
-    )
-    moments = (
-        F.struct(F.avg(name).alias("mean"), F.var_pop(name).alias("var")).alias(f"chain_{name}")
-        for name in SIGNALS
-    )
-    senders = signals.groupBy("chain", "sender").agg(*sums)
-    return senders.join(Saved(signals.groupBy("chain").agg(*moments)).rows, "chain")
+
+
+def _less_going_rate(measured: Saved) -> DataFrame:
+    """Make the gas price relative to its chain and hour, so that congestion is nobody's anomaly."""
+    rates = Saved(measured.rows.groupBy(*HOUR_KEY).agg(F.avg("gas_price").alias("going_rate")))
+    priced = lookup(measured, rates.rows, *HOUR_KEY)
+    return priced.withColumn("gas_price", F.col("gas_price") - F.col("going_rate"))
+
+
+def _with_habits(signals: DataFrame, busy: HotKeys) -> DataFrame:
+    """Add each signal's `count`, `sum` and `squares` over the sender's rows and the chain's."""
+    sums = {}
+    for name in SIGNALS:
+        sums[f"{name}_count"] = F.count(name)
+        sums[f"{name}_sum"] = F.sum(name)
+        sums[f"{name}_squares"] = F.sum(F.col(name) * F.col(name))
+    own = (aggregate.alias(name) for name, aggregate in sums.items())
+    senders = Saved(signals.groupBy(*SENDER).agg(*own)).rows
+    chains = senders.groupBy("chain").agg(*(F.sum(name).alias(f"chain_{name}") for name in sums))
+    return salted_join(signals, senders.join(Saved(chains).rows, "chain"), SENDER, busy)
 
 
 def _squared_deviation(name: str) -> Column:
     """How many variances a signal lies from the sender's other rows, blended with the chain's."""
-    value, own, chain = F.col(name), F.col(f"own_{name}"), F.col(f"chain_{name}")
-    # Leaving the row itself out keeps an outlier from widening its own yardstick.
-    others, their_sum, their_squares = own["n"] - 1, own["sum"] - value, own["sq"] - value * value
-    weight = others + PRIOR_ROWS
-    mean = (their_sum + PRIOR_ROWS * chain["mean"]) / weight
-    squares = (their_squares + PRIOR_ROWS * (chain["var"] + chain["mean"] ** 2)) / weight
-    return (value - mean) ** 2 / F.greatest(squares - mean * mean, F.lit(MIN_VARIANCE))
+    value = F.col(name)
+
+    def expected(kind: str, own_part: Column) -> Column:
+        # Leaving the row itself out keeps an outlier from widening its own yardstick.
+        others = F.col(f"{name}_{kind}") - own_part
+        usual = F.try_divide(f"chain_{name}_{kind}", f"chain_{name}_count")
+        return (others + PRIOR_ROWS * usual) / (F.col(f"{name}_count") - 1 + PRIOR_ROWS)
+
+    mean = expected("sum", value)
+    variance = F.greatest(expected("squares", value * value) - mean * mean, F.lit(MIN_VARIANCE))
+    return (value - mean) * (value - mean) / variance
 
 
 def score_transactions(staged: DataFrame) -> DataFrame:
@@ -85,18 +85,14 @@ def score_transactions(staged: DataFrame) -> DataFrame:
     `score` is the length of the vector of the four, and `reason` names the greatest. An aspect
     that cannot be judged is null. `is_unusual` marks scores from 4 on.
     """
-    signals = _signals(staged)
+    measured = Saved(_measure(staged))
     aspects = {name: F.sqrt(_squared_deviation(name)) for name in AMOUNTS}
     aspects["timing"] = F.sqrt(sum(map(_squared_deviation, CLOCK)) / len(CLOCK))
-    scored = lookup(signals, _habits(signals.rows), "chain", "sender").select(
-        "tx_hash",
-        "chain",
-        "from_address",
-        "block_timestamp",
-        *(aspect.alias(f"{name}_score") for name, aspect in aspects.items()),
+    scored = _with_habits(_less_going_rate(measured), hot_keys(measured, *SENDER)).select(
+        *SHOWN, *(aspect.alias(f"{name}_score") for name, aspect in aspects.items())
     )
     known = {name: F.coalesce(f"{name}_score", F.lit(0.0)) for name in aspects}
-    ranked = (F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in known.items())
+    ranked = (F.struct(known[name].alias("size"), F.lit(name).alias("name")) for name in known)
     score = F.col("score")
     return (
         scored.withColumn("score", F.sqrt(sum(size * size for size in known.values())))

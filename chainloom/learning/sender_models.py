@@ -6,7 +6,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.functions import utc
 from chainloom.functions.amounts import total
 from chainloom.functions.transactions import has_call_data, is_address, is_timed, selector
 from chainloom.marts.addresses import by_party

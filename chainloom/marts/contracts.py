@@ -36,9 +36,7 @@ def count_methods(staged: DataFrame) -> DataFrame:
     )
     # An address that receives arbitrary data has as many selectors as calls.
     count = F.col("call_count")
-    shared = with_group_totals(
-        Saved(methods).rows, ["chain", "contract"], "selector", all_calls=(F.sum, count)
-    )
+    shared = with_group_totals(Saved(methods), "chain", "contract", all_calls=F.sum(count))
     return shared.select(*methods.columns, (count / F.col("all_calls")).alias("call_share"))
 
 

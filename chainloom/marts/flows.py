@@ -8,7 +8,7 @@ from chainloom.functions.amounts import total
 from chainloom.functions.transactions import block_date, is_timed, is_transfer
 from chainloom.operators.as_of import as_of_join
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, salted_join
+from chainloom.operators.skew import hot_keys, lookup, salted_join
 from chainloom.plans.staging import read_staged
 from chainloom.sources.inputs import Data, read_input
 from chainloom.sources.warehouse import Warehouse, rebuild_table
@@ -38,7 +38,12 @@ def flows_by_pair(transfers: DataFrame) -> DataFrame:
 def find_returns(transfers: DataFrame, within_seconds: int = utc.DAY) -> DataFrame:
     """The transfers that are paid back in time, each with the earliest payment back."""
     route, time = ["from_address", "to_address", "chain"], "block_timestamp"
-    outward = Saved(transfers.where(is_timed()).select(*route, time, "tx_hash", "value_eth")).rows
+    timed = Saved(transfers.where(is_timed()).select(*route, time, "tx_hash", "value_eth"))
+    # Few routes are used in both directions, and only their transfers need ordering in time.
+    mutual = flows_by_pair(timed.rows).where("a_to_b_count > 0 AND b_to_a_count > 0")
+    both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
+    outward = Saved(lookup(timed, mutual.select(both_ways, "chain").toDF(*route), *route)).rows
+    timed.discard()
     back = outward.withColumns({"from_address": F.col(route[1]), "to_address": F.col(route[0])})
     answered = as_of_join(
         outward, back, route, time, time, forward=True, strict=True, within_seconds=within_seconds

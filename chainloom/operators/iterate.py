@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.scratch import Saved
+from chainloom.operators.skew import HotKeys, may_broadcast, salted_join
 
 
 def until_settled(start: DataFrame, step: Callable[[Saved], DataFrame]) -> Saved:
@@ -19,3 +20,17 @@ def until_settled(start: DataFrame, step: Callable[[Saved], DataFrame]) -> Saved
         previous, state = state, Saved(step(state), active=F.count_if("active"))
         previous.discard()
     return state
+
+
+def join_active(
+    routes: DataFrame, state: Saved, key: str, find_hot: Callable[[], HotKeys]
+) -> DataFrame:
+    """Join `routes` to the active rows of a state of `until_settled`.
+
+    Most steps of a search have few of those, and then `routes` is scanned but not shuffled.
+    Otherwise the join is salted on the keys that `find_hot` returns.
+    """
+    active = state.rows.where("active")
+    if may_broadcast(state.measures["active"]):
+        return routes.join(F.broadcast(active), key)
+    return salted_join(routes, active, [key], find_hot())

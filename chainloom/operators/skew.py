@@ -1,8 +1,9 @@
 """Joins and group totals that spread a hot key over many tasks."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.scratch import Saved
@@ -11,49 +12,52 @@ from chainloom.operators.scratch import Saved
 MIN_HOT_ROWS = 100_000
 # Keys beyond the busiest ones hold under 0.4% of the rows each, and are joined unsalted.
 MAX_HOT_KEYS = 256
+# A hot key is cut into lanes of which this many fill an even shuffle partition.
+LANES_PER_PARTITION = 4
 # Some tens of megabytes of hashes or addresses.
 MAX_BROADCAST_KEYS = 250_000
 
 LANE = "_lane"
 
+# The number of lanes for the hash of each hot key.
+HotKeys = Mapping[int, int]
 
-def lane_count(rows: DataFrame) -> int:
-    """The number of parts that a hot key is split into: one per shuffle partition."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-
-def lane(rows: DataFrame, *columns: str) -> Column:
-    """A salt made from `columns`, so that a retried task sends each row the same way."""
-    return F.pmod(F.xxhash64(*columns), F.lit(lane_count(rows))).cast("int")
-
-
-def hot_keys(table: Saved, *keys: str) -> list[int]:
-    """Hashes of the keys that would fill more than half of an even shuffle partition.
+def hot_keys(table: Saved, *keys: Column | str) -> dict[int, int]:
+    """The keys that would fill more than half of an even shuffle partition.
 
     A frequent-items sketch finds them in one scan. Its errors affect only the balance of
     `salted_join`, never the result.
     """
     if table.count < MIN_HOT_ROWS:
-        return []
-    threshold = max(MIN_HOT_ROWS, table.count / lane_count(table.rows) / 2)
+        return {}
+    even_rows = table.count / int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = table.rows.select(F.xxhash64(*keys).alias("key"))
     busiest = hashes.selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS}, {16 * MAX_HOT_KEYS})")
-    return [key for key, count in busiest.first()[0] if count >= threshold]
+    return {
+        key: math.ceil(count / even_rows * LANES_PER_PARTITION)
+        for key, count in busiest.first()[0]
+        if count >= max(MIN_HOT_ROWS, even_rows / 2)
+    }
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join in which the `hot` keys of `rows` are dealt out over all lanes.
+    """Inner or left join in which the `hot` keys of `rows` are dealt out over their lanes.
 
-    Only the rows of `other` with those keys are copied to each lane.
+    Only the rows of `other` with those keys are copied. A retried task must send each row the
+    same way, so the salt is a hash of the row less its doubles, whose last bits can vary.
     """
     if not hot:
         return rows.join(other, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    last_lane = F.when(is_hot, lane_count(rows) - 1).otherwise(0)
-    dealt = rows.withColumn(LANE, F.when(is_hot, lane(rows, *rows.columns)).otherwise(0))
-    copied = other.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
+    key = F.xxhash64(*keys)
+    lanes_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    # Spark searches a map from end to end, but tests a list of constants as a set.
+    lanes = F.when(key.isin(list(hot)), lanes_by_key[key]).otherwise(1)
+    exact = [name for name, sql_type in rows.dtypes if "double" not in sql_type]
+    dealt = rows.withColumn(LANE, F.pmod(F.hash(*exact), lanes))
+    copied = other.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, LANE], how).drop(LANE)
 
 
@@ -62,34 +66,20 @@ def lookup(table: Saved, other: DataFrame, *keys: str, how: str = "inner") -> Da
     return salted_join(table.rows, other, keys, hot_keys(table, *keys), how)
 
 
-def is_small(table: Saved) -> bool:
-    """Whether a table was counted to have few enough rows to broadcast its keys."""
-    return table.count <= MAX_BROADCAST_KEYS
+def may_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows fit into every executor."""
+    return row_count <= MAX_BROADCAST_KEYS
 
 
 def matching(rows: DataFrame, wanted: Saved, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `wanted`. If that is small, `rows` is only scanned."""
     probe = wanted.rows.select(*keys)
-    return rows.join(F.broadcast(probe) if is_small(wanted) else probe, list(keys), "left_semi")
+    if may_broadcast(wanted.count):
+        probe = F.broadcast(probe)
+    return rows.join(probe, list(keys), "left_semi")
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    **totals: tuple[Callable[[Column], Column], Column],
-) -> DataFrame:
-    """Add whole-group aggregates to each row, without bringing a group into one task.
-
-    Each total is a pair of `F.sum`, `F.min` or `F.max` and the value to combine. A group is
-    aggregated in lanes chosen by `spread_by`, and only the lane results meet.
-    """
-    laned = rows.withColumn(LANE, lane(rows, spread_by))
-    per_lane = laned.groupBy(*keys, LANE).agg(
-        *(combine(value).alias(name) for name, (combine, value) in totals.items())
-    )
-    group = Window.partitionBy(*keys)
-    whole = per_lane.withColumns(
-        {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
-    )
-    return laned.join(whole, [*keys, LANE]).drop(LANE)
+def with_group_totals(table: Saved, *keys: str, **totals: Column) -> DataFrame:
+    """Add aggregates of its whole group to each row, without bringing a group into one task."""
+    named = (aggregate.alias(name) for name, aggregate in totals.items())
+    return lookup(table, table.rows.groupBy(*keys).agg(*named), *keys)

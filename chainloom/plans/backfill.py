@@ -1,5 +1,7 @@
 """Repairing the raw table: fetching the blocks that it lacks, and loading them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from chainloom.ingest import blocks, messages
 from chainloom.ingest.blocks import BLOCK_KEY
 from chainloom.operators.scratch import Saved
 from chainloom.plans.raw_table import open_raw_table
+from chainloom.quality.completeness import block_gaps
 from chainloom.schemas import INPUT_SCHEMAS, TRANSACTION_COLUMNS
 from chainloom.sources.inputs import Data, read_input
-from chainloom.sources.node import DEFAULT_CONNECTIONS, Node, fetch_blocks
+from chainloom.sources.node import DEFAULT_CONNECTIONS, Node, fetch_blocks, height_reader
 from chainloom.sources.transaction_table import TransactionTable, to_stored
 from chainloom.sources.warehouse import Table, Warehouse
 
@@ -22,6 +25,17 @@ def responses_table(warehouse: Warehouse) -> Table:
     return Table(warehouse, "block_responses", INPUT_SCHEMAS["block_responses"])
 
 
+def fetchable_gaps(raw: DataFrame, node: Node, chains: Iterable[str]) -> DataFrame:
+    """The gaps of `chains`. A row that claims a block beyond the node's tip opens none."""
+    height = height_reader(node)
+    is_mined = F.lit(False)
+    for chain in chains:
+        if (tip := height(chain)) is None:
+            raise ConnectionError(f"the node of {chain} does not tell its newest block")
+        is_mined |= (F.col("chain") == chain) & (F.col("block_number") <= tip)
+    return block_gaps(raw.where(is_mined))
+
+
 def numbers_in(gaps: DataFrame, tasks: int) -> DataFrame:
     """Every `chain` and `block_number` in the gaps. Long gaps are split over tasks first."""
     starts = F.sequence("first_missing", "last_missing", F.lit(NUMBERS_PER_CHUNK))
@@ -70,8 +84,8 @@ def backfill(raw: TransactionTable, data: Data) -> DataFrame:
     # A transaction may misstate its block, so rows also remember the block they were loaded for.
     writer = F.col("written_by")
     loaded_for = F.when(writer.startswith(BACKFILL_TAG), F.substring_index(writer, ":", -1))
-    numbers = F.array_compact(F.array("block_number", loaded_for.cast("bigint")))
-    loaded = raw.transactions("written_by").select("chain", F.explode(numbers).alias("block_number"))
+    numbers = F.explode(F.array_compact(F.array("block_number", loaded_for.cast("bigint"))))
+    loaded = raw.transactions("written_by").select("chain", numbers.alias("block_number"))
 
     latest = blocks.last_fetched(blocks.usable_blocks(responses, blocks.ENTRY_TYPES))
     lacking = latest.join(loaded.distinct(), BLOCK_KEY, "left_anti")

@@ -22,7 +22,7 @@ from chainloom.sources.transaction_table import (
     partition_name,
     to_stored,
 )
-from chainloom.sources.warehouse import Table, Warehouse, on_days
+from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
 
 DAILY_TOTALS = (
     "chain string, tx_count bigint, total_value_eth double, total_fee_eth double, block_date date"
@@ -32,7 +32,7 @@ DAILY_TOTALS = (
 class StagedMerge:
     """The changes that new transactions make to a stored staged table.
 
-    Only the hash column is read across the whole table. New hashes are appended, and a
+    Only the 8-byte `hash_key` is read across the whole table. New hashes are appended, and a
     partition is rewritten only if it loses a row to an earlier copy. Merging the same rows again
     changes nothing, and completes a merge that was interrupted.
     """
@@ -48,10 +48,11 @@ class StagedMerge:
         self.days = days_of(candidates.measures["partitions"])
 
         stored = staged.read()
-        known = matching(stored, candidates, ["tx_hash"]).select("block_date").distinct()
-        if rival_days := [row.block_date.isoformat() for row in known.collect()]:
-            nearby = stored.where(on_days("block_date", rival_days))
-            self._contest(candidates.rows, matching(nearby, candidates, ["tx_hash"]))
+        found = matching(stored, candidates, ["hash_key"]).select("hash_key", "block_date")
+        known = Saved(found, days=days_in("block_date"))
+        if known.count:
+            nearby = stored.where(on_days("block_date", known.measures["days"]))
+            self._contest(candidates.rows, matching(nearby, known, ["hash_key"]))
 
     def _contest(self, candidates: DataFrame, rivals: DataFrame) -> None:
         """Let each candidate meet the stored row of its hash, which wins a tie."""

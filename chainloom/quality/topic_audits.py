@@ -43,22 +43,36 @@ def observed_fields(topic_messages: DataFrame) -> DataFrame:
     """Count each topic's top-level keys by the JSON type of their values."""
     text = F.col("text")
     objects = topic_messages.withColumn("text", json_text.utf8_text(F.col("value")))
-    listed = objects.where(json_text.is_object(text)).select(
-        "topic",
-        "appended_at",
-        F.reverse(F.json_object_keys(text)).alias("names"),
-        F.reverse(json_text.value_types(text)).alias("types"),
-    )
-    # The lists are reversed, so a repeated key is found with its last value.
-    json_type = F.element_at("types", F.array_position("names", F.col("field_name")).cast("int"))
-    fields = listed.withColumn("field_name", F.explode(F.array_distinct("names")))
-    return (
-        fields.groupBy("topic", "field_name", json_type.alias("json_type"))
+    # Nearly all messages share a few shapes, so those are counted before they are taken apart.
+    shapes = (
+        objects.where(json_text.is_object(text))
+        .groupBy(
+            "topic",
+            F.json_object_keys(text).alias("field_name"),
+            json_text.value_types(text).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("message_count"),
             F.min("appended_at").alias("first_seen"),
             F.max("appended_at").alias("last_seen"),
         )
+    )
+    # In this order, a repeated key's last value comes just before the next key.
+    positions = F.transform("field_name", lambda _, position: position).alias("position")
+    ordered = F.sort_array(F.arrays_zip("field_name", positions, "json_type"))
+    last_values = F.filter(
+        "fields",
+        lambda field, at: ~field["field_name"].eqNullSafe(F.get("fields", at + 1)["field_name"]),
+    )
+    return (
+        shapes.withColumn("fields", ordered)
+        .select("topic", "message_count", "first_seen", "last_seen", F.inline(last_values))
+        .groupBy("topic", "field_name", "json_type")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("declared", F.col("field_name").isin(*TRANSACTION_COLUMNS))
     )
 

@@ -1,4 +1,8 @@
-"""Fetching full blocks from a chain's JSON-RPC node, from the executors."""
+"""Fetching full blocks from a chain's JSON-RPC node, from the executors.
+
+What runs there is made of closures, which travel with the tasks. Executors therefore do not
+need this package installed.
+"""
 
 import http.client
 import json
@@ -43,6 +47,19 @@ def http_node(urls: Mapping[str, str], timeout: float = FETCH_TIMEOUT_SECONDS) -
     return ask
 
 
+def height_reader(node: Node) -> Callable[[str], int | None]:
+    """A function that asks `node` for the number of a chain's newest block; None on a failure."""
+
+    def height(chain: str) -> int | None:
+        _, body = node(chain, None)
+        try:
+            return int(json.loads(body)["result"]["number"], 16)
+        except (KeyError, TypeError, ValueError):
+            return None
+
+    return height
+
+
 def fetch_blocks(
     wanted: DataFrame, node: Node, tasks: int, connections: int = DEFAULT_CONNECTIONS
 ) -> DataFrame:

@@ -3,14 +3,13 @@
 Spark saves the heights in the checkpoint, so a restart catches up on the blocks mined meanwhile.
 """
 
-import json
 import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from chainloom.sources.node import Node
+from chainloom.sources.node import Node, height_reader
 
 BLOCKS_PER_PARTITION = 100_000
 
@@ -18,18 +17,12 @@ BLOCKS_PER_PARTITION = 100_000
 def stream_heads(
     spark: SparkSession, node: Node, chains: Sequence[str], confirmations: int = 0
 ) -> DataFrame:
-    """Each `chain` and `block_number` once, from the tip at the first start on.
+    """Each `chain` and `block_number`, from the tip at the first start on.
 
     A block appears when `confirmations` others lie on top of it. A node that does not answer
     fails the start; later it only delays its chain.
     """
-
-    def height(chain: str) -> int | None:
-        _, body = node(chain, None)
-        try:
-            return max(int(json.loads(body)["result"]["number"], 16) - confirmations, 0)
-        except (KeyError, TypeError, ValueError):
-            return None
+    height = height_reader(node)
 
     class Reader(DataSourceStreamReader):
         def __init__(self):
@@ -41,7 +34,7 @@ def stream_heads(
         def latestOffset(self) -> dict:
             for chain in chains:
                 if (reached := height(chain)) is not None:
-                    self._heights[chain] = max(reached, self._heights.get(chain, 0))
+                    self._heights[chain] = max(reached - confirmations, self._heights.get(chain, 0))
                 elif chain not in self._heights:
                     raise ConnectionError(f"the node of {chain} does not tell its newest block")
             return self._heights

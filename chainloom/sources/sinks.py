@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.sources.warehouse import Table, on_days
+from chainloom.sources.warehouse import Table, days_in, on_days
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def unwritten(
         return tagged
     stored = table.read().where(F.col("written_by") == batch.tag)
     if date_column:
-        days = rows.agg(F.collect_set(F.col(date_column).cast("string"))).first()[0]
+        days = rows.agg(days_in(date_column)).first()[0]
         stored = stored.where(on_days(date_column, days))
     return tagged.exceptAll(stored.select(*tagged.columns))
 

@@ -26,7 +26,8 @@ class KafkaTopics:
     topics: Sequence[str] = tuple(CHAIN_TOPICS.values())
     options: Mapping[str, str] = field(default_factory=dict)
 
-    seeks_to_start: ClassVar[bool] = True
+    # The connector seeks to the start position and notices lost offsets by itself.
+    knows_offsets: ClassVar[bool] = True
 
     def read_options(self, start: str, fail_on_data_loss: bool) -> dict[str, str]:
         return {
@@ -67,7 +68,7 @@ class LandedTopics:
     data: Data
     options: Mapping[str, str] = field(default_factory=dict)
 
-    seeks_to_start: ClassVar[bool] = False
+    knows_offsets: ClassVar[bool] = False
 
     def stream(self, spark: SparkSession, start: str, fail_on_data_loss: bool) -> DataFrame:
         options = {"ignoreMissingFiles": str(not fail_on_data_loss).lower(), **self.options}

@@ -20,7 +20,14 @@ FOLDER_NAME = r"\A[a-z][a-z0-9_-]{0,63}\z"
 TRUE_CHAIN = "coalesce(odd_chain, chain)"
 
 STORED_TYPES = {name: sql_type for name, sql_type in TRANSACTION_TYPES.items() if name != "chain"}
-STORED_TYPES |= dict(odd_chain="string", written_by="string", chain="string", block_date="date")
+STORED_TYPES |= {
+    # An eighth of the size of `tx_hash`, for searches through the whole table.
+    "hash_key": "bigint",
+    "odd_chain": "string",
+    "written_by": "string",
+    "chain": "string",
+    "block_date": "date",
+}
 
 
 def to_stored(rows: DataFrame) -> DataFrame:
@@ -29,6 +36,7 @@ def to_stored(rows: DataFrame) -> DataFrame:
     if "written_by" not in rows.columns:
         rows = rows.withColumn("written_by", F.lit(None).cast("string"))
     layout = {
+        "hash_key": F.xxhash64("tx_hash"),
         "odd_chain": F.when(~plain, F.col("chain")),
         "chain": F.when(plain, F.col("chain")).otherwise("_other"),
         "block_date": block_date(),

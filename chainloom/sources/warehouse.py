@@ -7,7 +7,7 @@ without a lasting metastore find the current ones again.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,19 @@ def _published_folders(spark: SparkSession, table_root: str) -> tuple[list[str],
     return folders[:base], folders[base:]
 
 
+def _superseded(spark: SparkSession, table_root: str) -> Iterator[str]:
+    """A table's replaced folders, and the partitions of the others that have a later copy."""
+    replaced, in_use = _published_folders(spark, table_root)
+    for folder in replaced:
+        yield from files.glob(spark, f"{table_root}/{folder}")
+    current = set()
+    for path in (f"{table_root}/{folder}" for folder in reversed(in_use)):
+        for partition in files.glob(spark, f"{path}/*=*/*=*") or files.glob(spark, f"{path}/*=*"):
+            if partition.removeprefix(path) in current:
+                yield partition
+            current.add(partition.removeprefix(path))
+
+
 class Warehouse:
     """A catalog database whose tables and stream checkpoints lie under `root`."""
 
@@ -62,13 +75,9 @@ class Warehouse:
         return self.spark.table(self.name(relation))
 
     def superseded_folders(self) -> list[str]:
-        """The folders whose tables have been rebuilt since, for the owner to clear."""
-        return [
-            path
-            for table_root in files.glob(self.spark, f"{self.root}/*")
-            for folder in _published_folders(self.spark, table_root)[0]
-            for path in files.glob(self.spark, f"{table_root}/{folder}")
-        ]
+        """The folders of tables and partitions that were rewritten, for the owner to clear."""
+        tables = files.glob(self.spark, f"{self.root}/*")
+        return [path for table_root in tables for path in _superseded(self.spark, table_root)]
 
 
 def rebuild_table(warehouse: Warehouse | None, name: str, rows: DataFrame) -> DataFrame:
@@ -78,6 +87,11 @@ def rebuild_table(warehouse: Warehouse | None, name: str, rows: DataFrame) -> Da
     return table.read()
 
 
+def days_in(dates: Column | str) -> Column:
+    """Aggregate: the distinct dates in ISO form, for `on_days`."""
+    return F.collect_set(dates).cast("array<string>")
+
+
 def on_days(column: str, days: Iterable[str]) -> Column:
     """Filter on ISO dates, in a form that prunes a table's date partitions."""
     listed = ", ".join(f"DATE {quoted(day)}" for day in sorted(days))
@@ -181,16 +195,20 @@ class Table:
         if not self.spark.catalog.tableExists(name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if FOLDER_PROPERTY not in properties:
-            raise ValueError(f"{name} exists and was not created by this library")
-        return properties[FOLDER_PROPERTY]
+        root, _, folder = properties.get(FOLDER_PROPERTY, "").rpartition("/")
+        if root != self._root:
+            raise ValueError(f"{name} exists and does not belong to {self._root}")
+        return folder
+
+    def _properties(self, folder: str) -> str:
+        return f"TBLPROPERTIES ('{FOLDER_PROPERTY}' = {quoted(f'{self._root}/{folder}')})"
 
     def _point_at(self, folder: str) -> None:
         sql = self.spark.sql
         if folder.endswith("parts"):
             for spec, location in self._add_partitions(self.name, folder):
                 sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {location}")
-            sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}')")
+            sql(f"ALTER TABLE {self.name} SET {self._properties(folder)}")
         elif self._folder_in_catalog(self.name) is None:
             self._create(self.name, folder)
         else:
@@ -210,10 +228,11 @@ class Table:
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
         if self._partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(self._partition_by)})")
-        clauses.append(f"LOCATION {quoted(location)} TBLPROPERTIES ('{FOLDER_PROPERTY}' = '')")
+        # The folder is noted last, so that a table left half registered is registered again.
+        clauses += [f"LOCATION {quoted(location)}", self._properties("")]
         self.spark.sql(" ".join(clauses))
         self._add_partitions(name, folder)
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}')")
+        self.spark.sql(f"ALTER TABLE {name} SET {self._properties(folder)}")
 
     def _add_partitions(self, name: str, folder: str) -> list[tuple[str, str]]:
         """Register a folder's new partitions. Returns the spec and location of all of them."""

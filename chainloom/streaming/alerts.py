@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.transactions import both_sides
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import is_small, lookup, matching
+from chainloom.operators.skew import lookup, matching, may_broadcast
 from chainloom.sources.inputs import Data, read_flagged
 from chainloom.sources.sinks import Batch
 from chainloom.sources.topics import LandedTopics, Topics
@@ -35,7 +35,7 @@ class FlaggedAlerts(TransactionStreamJob):
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         flagged = Saved(read_flagged(self.spark, self.data))
         parties = rows.select("chain", "tx_hash", "block_number", "value_eth", both_sides())
-        if is_small(flagged):
+        if may_broadcast(flagged.count):
             hits = matching(parties, flagged, ["address"])
         else:
             hits = lookup(Saved(parties.distinct()), flagged.rows, "address")

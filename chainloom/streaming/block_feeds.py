@@ -51,9 +51,9 @@ class LandedFeed:
         time.sleep(min(max(patience - age, 0), patience))
 
         deadline = last + FETCH_TIMEOUT_SECONDS * utc.MICROS_PER_SECOND
-        period = (F.timestamp_micros(F.lit(micros)) for micros in (first, deadline))
         landed = read_input(heads.rows.sparkSession, self.data, "block_responses")
-        responses = landed.where(F.col("fetched_at").between(*period))
+        in_time = F.col("fetched_at").between(utc.instant(first), utc.instant(deadline))
+        responses = landed.where(in_time)
         return Answers(match_heads(heads.rows, usable_blocks(responses), "tx_count"), responses)
 
 

@@ -19,7 +19,7 @@ from chainloom.sources.inputs import Data
 from chainloom.sources.sinks import Batch
 from chainloom.sources.topics import LandedTopics, Topics
 from chainloom.sources.transaction_table import STAGED_TABLE, TransactionTable
-from chainloom.sources.warehouse import Table, Warehouse, on_days
+from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
 from chainloom.streaming.job import TransactionStreamJob
 
 IDENTITY_COLUMNS = "inclusion_id binary, block_date date"
@@ -28,8 +28,7 @@ IDENTITY_COLUMNS = "inclusion_id binary, block_date date"
 def _inclusions(rows: DataFrame, columns: Sequence[str]) -> Saved:
     """One row for each set of copies in a batch: its identity, `columns` and first ingestion."""
     copies = rows.groupBy(inclusion_id(), block_date(), *columns)
-    days = F.collect_set(F.col("block_date").cast("string"))
-    return Saved(copies.agg(F.min("ingested_at").alias("ingested_at")), days=days)
+    return Saved(copies.agg(F.min("ingested_at").alias("ingested_at")), days=days_in("block_date"))
 
 
 def _not_among(inclusions: Saved, seen: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ class UniqueInclusions(TransactionStreamJob):
 class StagedUpsert(TransactionStreamJob):
     """Merges each batch into the stored staged table, where an earlier copy replaces a row.
 
-    Each batch scans the table's hash column, so give a large table a long interval.
+    Each batch scans the table's hash keys, so give a large table a long interval.
     """
 
     def __init__(self, warehouse: Warehouse, topics: Topics, name: str = "staged_upsert"):

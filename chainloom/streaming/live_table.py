@@ -49,13 +49,12 @@ class LiveTable:
         return self._warehouse.create_view(self._name, query)
 
     def versions_before(self, batch: Batch) -> DataFrame:
-        """All stored versions older than `batch`, for reading columns that never change."""
+        """All stored versions older than `batch`."""
         return self._changes.read().where(F.col("batch_no") < batch.number)
 
-    def rows_before(self, batch: Batch, touched: Saved, keys: Sequence[str]) -> DataFrame:
-        """The rows as they were before `batch`, where the key columns `keys` are `touched`."""
-        versions = matching(self.versions_before(batch), touched, keys)
-        return self._newest(versions).select(*self.columns)
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The last of each key's `versions`, unless that deletes it."""
+        return first_per_key(versions, self.keys, [F.desc("batch_no")]).where(~F.col("deleted"))
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Insert or replace rows by key. Those with a true `deleted` column are removed."""
@@ -64,7 +63,7 @@ class LiveTable:
             self.read()
             self._is_published = True
         if batch.number and batch.number % self.fold_every == 0:
-            self._changes.rebuild(self._newest(self.versions_before(batch)))
+            self._changes.rebuild(self.newest(self.versions_before(batch)))
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         self._changes.append(rows.withColumn("batch_no", F.lit(batch.number)))
@@ -78,13 +77,11 @@ class LiveTable:
                 for name in self.columns
                 if name not in self.keys
             )
-            stored = self.rows_before(batch, changed, self.keys)
+            versions = matching(self.versions_before(batch), changed, self.keys)
+            stored = self.newest(versions).select(*self.columns)
             amounts = changed.rows.unionByName(stored).groupBy(*self.keys).agg(*combined)
         self.upsert(amounts, batch)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("batch_no")]).where(~F.col("deleted"))
-
     def _check_progress(self, batch: Batch) -> None:
         is_later = F.col("batch_no") > batch.number
         if not (self._changes.is_new() or self._changes.read().where(is_later).isEmpty()):

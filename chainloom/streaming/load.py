@@ -36,7 +36,8 @@ class RawLoad(StreamJob):
     with their reason. With `log_offsets`, the offsets read go to `<name>_offsets`.
 
     `start` is `latest` or `earliest`, and applies to the first start only. Messages that have
-    vanished from a topic are passed over unless `fail_on_data_loss` is set.
+    vanished from a topic are passed over unless `fail_on_data_loss` is set. Landed files must
+    then arrive in the order of their offsets, since any gap counts as a loss.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class RawLoad(StreamJob):
         self.sink = sink
         self.start_position = start
         self.fail_on_data_loss = fail_on_data_loss
-        self.log_offsets = log_offsets
+        self.log_offsets = log_offsets or fail_on_data_loss
         self.rejects = Table(warehouse, f"{name}_rejects", REJECT_COLUMNS)
         self.offsets = Table(warehouse, f"{name}_offsets", OFFSET_COLUMNS)
 
@@ -66,7 +67,7 @@ class RawLoad(StreamJob):
     def start(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         started = f"{self.checkpoint}/_STARTED"
         if not files.exists(self.spark, started):
-            if self.start_position == "latest" and not self.topics.seeks_to_start:
+            if self.start_position == "latest" and not self.topics.knows_offsets:
                 # Commits the files that are there now as done, without reading them.
                 self._launch(lambda rows, number: None, interval=None).awaitTermination()
             files.touch(self.spark, started)
@@ -76,6 +77,8 @@ class RawLoad(StreamJob):
         bytes_of_rejects = {name: F.when(~is_accepted(), F.col(name)) for name in ("key", "value")}
         decoded = decode_messages(rows).withColumns(bytes_of_rejects).persist()
         try:
+            if self.fail_on_data_loss and not self.topics.knows_offsets:
+                self._refuse_gaps(decoded)
             set_aside = dict(decoded.groupBy("reason").count().collect())
             accepted = set_aside.pop(None, 0)
             if accepted:
@@ -90,6 +93,11 @@ class RawLoad(StreamJob):
         finally:
             decoded.unpersist()
 
+    def _refuse_gaps(self, decoded: DataFrame) -> None:
+        runs = offset_runs(decoded).unionByName(self.offsets.read().drop("written_by"))
+        if lost := gaps_between(runs, PARTITION_KEY).first():
+            raise RuntimeError(f"messages were lost: {lost.asDict()}")
+
     def progress(self) -> DataFrame:
         """Per topic partition, the messages and offsets read so far and the rows loaded."""
         return (

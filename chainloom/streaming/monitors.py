@@ -12,7 +12,7 @@ from chainloom.operators.skew import matching
 from chainloom.sources.inputs import Data, stream_input
 from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
 from chainloom.sources.sinks import Batch
-from chainloom.sources.warehouse import Table, Warehouse, on_days
+from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
 from chainloom.streaming.block_feeds import save_heads
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.live_table import LiveTable
@@ -67,7 +67,7 @@ class HeadMonitor(StreamJob):
         arrived = save_heads(rows)
         if not arrived.count:
             return
-        first, last = (F.timestamp_micros(F.lit(arrived.measures[end])) for end in ("first", "last"))
+        first, last = (utc.instant(arrived.measures[end]) for end in ("first", "last"))
         heads = arrived.rows
         if batch.number:
             heads = heads.unionByName(self._stored_around(batch, first, last))
@@ -141,8 +141,8 @@ class FetchHealth(StreamJob):
         hour_end = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1))
         hours = Saved(
             arrived.rows.select("chain", hour.alias("hour_start")).distinct(),
-            days=F.collect_set(utc.date("hour_start").cast("string")),
-            next_days=F.collect_set(utc.date(hour_end).cast("string")),
+            days=days_in(utc.date("hour_start")),
+            next_days=days_in(utc.date(hour_end)),
         )
         days = {*hours.measures["days"], *hours.measures["next_days"]}
         # A repeated batch has noted its events twice.

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from chainloom.functions import utc
 from chainloom.functions.transactions import block_date, is_address, is_timed
 from chainloom.operators.scratch import Saved
+from chainloom.operators.skew import HotKeys, hot_keys, matching, salted_join
 from chainloom.sources.inputs import Data
 from chainloom.sources.sinks import Batch
 from chainloom.sources.topics import LandedTopics, Topics
-from chainloom.sources.warehouse import Table, Warehouse, on_days
+from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
 from chainloom.streaming.job import TransactionStreamJob
 from chainloom.streaming.live_table import LiveTable
 
@@ -64,37 +65,52 @@ class SenderSessions(TransactionStreamJob):
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         usable = rows.where(is_address("from_address") & is_timed())
-        events = Saved(usable.select(*SENDER, "block_timestamp", "tx_hash", block_date()).distinct())
+        micros = F.unix_micros("block_timestamp")
+        events = Saved(
+            usable.select(*SENDER, "block_timestamp", "tx_hash", block_date()).distinct(),
+            first=F.min(micros),
+            last=F.max(micros),
+        )
         if not events.count:
             return
         self._events.append(events.rows.hint("rebalance", "block_date"))
-        arrived = Saved(
+        arrived = (
             events.rows.groupBy(*SENDER, _slot("block_timestamp"))
             .agg(F.min("block_timestamp").alias("first"), F.max("block_timestamp").alias("last"))
             .select(*SENDER, "first", "last", F.lit(True).alias("is_new"))
         )
-        stored = self.table.rows_before(batch, arrived, SENDER)
-        known = stored.select(*SENDER, "session_start", "session_end", F.lit(False))
-        spans = Saved(join_spans(arrived.rows.union(known))).rows
+        spans = Saved(join_spans(arrived.union(self._stored_near(events, batch)))).rows
 
         sessions = spans.where(F.col("opens").isNotNull())
         absorbed = spans.where(~F.col("is_new") & (F.col("first") != F.col("session_start")))
-        changes = self._count(sessions).withColumn("deleted", F.lit(False))
+        bursts = hot_keys(events, *SENDER, _slot("block_timestamp"))
+        changes = self._count(sessions, bursts).withColumn("deleted", F.lit(False))
         removals = absorbed.select(
             *SENDER, F.col("first").alias("session_start"), F.lit(True).alias("deleted")
         )
         self.table.upsert(changes.unionByName(removals, allowMissingColumns=True), batch)
 
-    def _count(self, sessions: DataFrame) -> DataFrame:
+    def _stored_near(self, events: Saved, batch: Batch) -> DataFrame:
+        """The senders' stored sessions within a pause of the events' period, as spans."""
+        pause = PAUSE_SECONDS * utc.MICROS_PER_SECOND
+        starts_in_time = F.col("session_start") <= utc.instant(events.measures["last"] + pause)
+        ends_in_time = F.col("session_end") >= utc.instant(events.measures["first"] - pause)
+        # A session's end only grows, so no outdated version passes without its successors.
+        is_near = starts_in_time & (ends_in_time | F.col("deleted"))
+        versions = matching(self.table.versions_before(batch).where(is_near), events, SENDER)
+        stored = self.table.newest(versions)
+        return stored.select(*SENDER, "session_start", "session_end", F.lit(False))
+
+    def _count(self, sessions: DataFrame, bursts: HotKeys) -> DataFrame:
         """Count each session's hashes. Joining on the slot spreads a busy sender over tasks."""
         covered = F.sequence(_slot("session_start"), _slot("session_end"))
         slots = sessions.withColumn("slot", F.explode(covered))
-        day = utc.date(F.timestamp_seconds(F.col("slot") * PAUSE_SECONDS)).cast("string")
-        days = slots.agg(F.collect_set(day)).first()[0]
+        day = utc.date(F.timestamp_seconds(F.col("slot") * PAUSE_SECONDS))
+        days = slots.agg(days_in(day)).first()[0]
         events = self._events.read().where(on_days("block_date", days))
+        slotted = events.withColumn("slot", _slot("block_timestamp"))
         return (
-            events.withColumn("slot", _slot("block_timestamp"))
-            .join(slots, [*SENDER, "slot"])
+            salted_join(slotted, slots, [*SENDER, "slot"], bursts)
             .groupBy(*SENDER, "session_start", "session_end")
             .agg(F.count_distinct("tx_hash").alias("tx_count"))
         )

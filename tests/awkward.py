@@ -105,8 +105,10 @@ def _response(random: Random, response_id: int) -> dict:
     number = random.randrange(100, 114)
 
     def listed() -> dict:
-        fields = rows.entry(random.choice([f"0x{random.randrange(60):064x}"] * 8 + ["", None]), number)
-        fields[random.choice(["value", "gas", "gasPrice", "blockNumber"])] = random.choice(QUANTITIES)
+        tx_hash = random.choice([f"0x{random.randrange(60):064x}"] * 8 + ["", None])
+        fields = rows.entry(tx_hash, number)
+        quantity = random.choice(QUANTITIES)
+        fields[random.choice(["value", "gas", "gasPrice", "blockNumber"])] = quantity
         fields[random.choice(["from", "to", "input"])] = random.choice([None, "0xAbC"])
         return dict(random.sample(sorted(fields.items()), len(fields) - random.randrange(2)))
 

@@ -38,7 +38,8 @@ def test_flow_then_a_report_on_the_stored_table(spark, inbox, places, hashes_in,
     assert main(["flow", "--once", *places]) == 0
     assert hashes_in("staged") == ["a"]
     report = str(tmp_path / "report")
-    main(["run", "check_unique_hashes", "--stored", "raw_transactions", "--output", report, *places])
+    options = ["--stored", "raw_transactions", "--output", report]
+    main(["run", "check_unique_hashes", *options, *places])
     assert spark.read.parquet(report).collect() == [("a", 2)]
 
 

@@ -71,7 +71,7 @@ def is_json_object(text: str) -> bool:
 
 # Made-up fragments, with which sound JSON is deliberately corrupted.
 SOUND = '{"a": 1, "b": ["x", {"c": null}], "d": "e"}'
-fragments = st.sampled_from(["", " ", "}", "]", ",", "'", '"', "\\", "{}", '],"closed":true}', "\0"])
+fragments = st.sampled_from([*" }],'\"\\\0", "", "{}", '],"closed":true}'])
 corrupted = st.builds(
     lambda at, cut, fragment: SOUND[:at] + fragment + SOUND[at + cut :],
     st.integers(0, len(SOUND)),

@@ -95,7 +95,8 @@ def test_communities_are_the_planted_cliques_despite_a_hub(spark, inbox, as_if_l
     found = defaultdict(set)
     for row in rows:
         found[row.community].add(row.address)
-    assert sorted(sorted(group - {"hub"}) for group in found.values() if group != {"hub"}) == cliques
+    groups = [sorted(group - {"hub"}) for group in found.values() if group != {"hub"}]
+    assert sorted(groups) == cliques
     assert all(row.community_size == len(found[row.community]) for row in rows)
     assert all(name == min(members) for name, members in found.items())
 
@@ -105,5 +106,6 @@ def test_forks_are_judged_by_their_farthest_descendant(spark, inbox, as_if_large
     links += [(5, "side5", "main4"), (6, "side6", "side5"), (70, "rival", "main69")]
     heads = [dict(number=hex(number), hash=own, parentHash=parent) for number, own, parent in links]
     found = resolve_forks(spark, land(inbox, head_frames=[frame(*row) for row in enumerate(heads)]))
-    assert values(found.where("orphaned"), "block_hash", "tip_number") == [("side5", 6), ("side6", 6)]
+    orphans = values(found.where("orphaned"), "block_hash", "tip_number")
+    assert orphans == [("side5", 6), ("side6", 6)]
     assert values(found.where("NOT orphaned"), "tip_number") == [70] * 71

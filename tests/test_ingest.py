@@ -24,7 +24,8 @@ def test_transactions_are_scaled_rounded_and_defaulted(spark):
         ({}, {}),
         ({"to": None, "from": "0xAbC"}, dict(to_address="", from_address="0xabc")),
         (dict(value=hex(2**200)), dict(value_eth=2**200 / 1e18)),
-        (dict(value=10, gas="ff", blockNumber="0xzz"), dict(value_eth=0, gas_limit=255, block_number=0)),
+        (dict(value=10, gas="ff"), dict(value_eth=0, gas_limit=255)),
+        (dict(blockNumber="0xzz"), dict(block_number=0)),
         (dict(gas=hex(2**63)), dict(gas_limit=None)),
         (dict(gasPrice=hex(150_000)), dict(gas_price_gwei=0.0001, tx_fee_eth=round(3.15e-9, 10))),
         (dict(input=None), dict(input_data=None)),
@@ -64,7 +65,8 @@ def test_responses_get_the_first_outcome_that_applies(spark):
 def test_only_frames_with_a_hex_number_are_heads(spark):
     contents = [{"number": number} for number in ("0x10", "0X00FF", "10", 16, "0x", hex(2**63))]
     contents += [None, '{"id": 1, "result": "0xab"}', '{"params": {"result": {"number": "0x1"']
-    found = heads.decode_heads(table(spark, "head_frames", [frame(*row) for row in enumerate(contents)]))
+    frames = [frame(*row) for row in enumerate(contents)]
+    found = heads.decode_heads(table(spark, "head_frames", frames))
     assert values(found, "frame_id", "block_number") == [(0, 16), (1, 255), (2, 16)]
 
 

@@ -5,7 +5,6 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from chainloom.functions import utc
@@ -111,7 +110,8 @@ def test_planted_outliers_score_highest_with_their_reason(spark, inbox, as_if_la
         usual("gas_price", 3, gas_price_gwei=900.0),
         usual("timing", 4, hour=21),
     ]
-    scored = score_unusual_transactions(spark, land(inbox, raw_transactions=rows + planted)).collect()
+    land(inbox, raw_transactions=rows + planted)
+    scored = score_unusual_transactions(spark, inbox).collect()
     assert len(scored) == len(rows + planted) and all(row.score >= 0 for row in scored)
     unusual = {row.tx_hash: row.reason for row in scored if row.is_unusual}
     assert unusual == {row["tx_hash"]: row["tx_hash"] for row in planted}

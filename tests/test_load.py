@@ -2,13 +2,20 @@
 
 import json
 import logging
+from pathlib import Path
 from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chainloom.sources.sinks import ConnectorSink
-from chainloom.sources.topics import MESSAGE_COLUMNS, KafkaTopics, LandedTopics, TopicFolders, from_kafka_records
+from chainloom.sources.topics import (
+    MESSAGE_COLUMNS,
+    KafkaTopics,
+    LandedTopics,
+    TopicFolders,
+    from_kafka_records,
+)
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable
 from chainloom.streaming.block_feeds import LandedFeed, NodeFeed
 from chainloom.streaming.job import run_until
@@ -62,6 +69,24 @@ def test_latest_skips_the_backlog_on_the_first_start_only(inbox, warehouse, raw,
     assert values(raw.transactions(), "tx_hash") == ["new"]
 
 
+def test_vanished_messages_stop_the_load_only_if_it_is_told_to(inbox, warehouse, raw):
+    def run(**settings) -> None:
+        RawLoad(warehouse, LandedTopics(inbox), raw, start="earliest", **settings).drain()
+
+    send(inbox, 0, record("written"))
+    with crash_before_commit():
+        run(fail_on_data_loss=True)
+    send(inbox, 1, record("unread"))
+    for expired in Path(inbox, "topic_messages.parquet").iterdir():
+        expired.unlink()
+    send(inbox, 2, record("survivor"))
+    with pytest.raises(StreamingQueryException, match="were lost: .*'first_missing': 1"):
+        run(fail_on_data_loss=True)
+    assert values(raw.transactions(), "tx_hash") == ["written"]
+    run()
+    assert values(raw.transactions(), "tx_hash") == ["survivor", "written"]
+
+
 def test_the_load_appends_through_any_connector(spark, inbox, warehouse, tmp_path):
     send(inbox, 0, record("a"))
     sink = ConnectorSink("json", {"path": str(tmp_path / "out")})
@@ -101,7 +126,8 @@ def test_kafka_settings_reach_the_connector(spark):
         "minPartitions": "64",
     }.items()
     assert kafka.write_options()["kafka.acks"] == "all"
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = "key binary, value binary, topic string, partition int, offset long, "
+    columns += "timestamp timestamp, timestampType int"
     landed = table(spark, "topic_messages", []).select(*MESSAGE_COLUMNS)
     assert from_kafka_records(spark.createDataFrame([], columns)).dtypes == landed.dtypes
 

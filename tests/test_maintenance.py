@@ -9,7 +9,18 @@ from chainloom.plans.raw_table import compact, open_raw_table, replay
 from chainloom.sources.topics import LandedTopics
 from chainloom.sources.transaction_table import to_stored
 from chainloom.sources.warehouse import Table
-from tests.rows import DAY, block, entry, land, message, record, response, table, transaction, values
+from tests.rows import (
+    DAY,
+    block,
+    entry,
+    land,
+    message,
+    record,
+    response,
+    table,
+    transaction,
+    values,
+)
 
 
 def files_of(spark, name: str, condition: str = "true") -> set[str]:
@@ -26,7 +37,8 @@ def arrivals(inbox) -> str:
     """Three stored days. The messages empty the second of them and leave the third alone."""
     stored = [transaction("kept"), transaction("moved", DAY), transaction("far", 5 * DAY)]
     new = [record("moved", 10, chain="base"), record("new"), record("kept"), record("far", 6 * DAY)]
-    return land(inbox, raw_transactions=stored, topic_messages=[message(*m) for m in enumerate(new)])
+    messages = [message(*sent) for sent in enumerate(new)]
+    return land(inbox, raw_transactions=stored, topic_messages=messages)
 
 
 MERGED = [("far", "ethereum"), ("kept", "ethereum"), ("moved", "base"), ("new", "ethereum")]
@@ -73,7 +85,8 @@ def test_a_replay_keeps_history_and_resumes_under_its_name(spark, arrivals, ware
 @pytest.fixture
 def scattered(spark, inbox, warehouse):
     """A raw table of two days, to which the same three rows were appended twice."""
-    rows = [transaction("a", input_data=None), transaction("a", ingested_at=9), transaction("b", DAY)]
+    rows = [transaction("a", input_data=None), transaction("a", input_data=None, ingested_at=9)]
+    rows.append(transaction("b", DAY))
     raw = open_raw_table(warehouse, land(inbox, raw_transactions=rows))
     raw.append(to_stored(table(spark, "raw_transactions", rows)))
     return raw

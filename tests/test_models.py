@@ -3,7 +3,13 @@
 import pytest
 
 from chainloom.marts.activity import daily_chain_summary
-from chainloom.plans.models import PROJECT, Model, build_models, build_models_and_checks, stage_transactions
+from chainloom.plans.models import (
+    PROJECT,
+    Model,
+    build_models,
+    build_models_and_checks,
+    stage_transactions,
+)
 from chainloom.plans.staging import keep_earliest, keep_latest_inclusion, store_staged
 from chainloom.sources.inputs import read_input
 from tests.compare import assert_same_rows

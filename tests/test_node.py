@@ -8,9 +8,14 @@ from urllib.response import addinfourl
 
 import pytest
 
-from chainloom.plans.backfill import backfill, fetch_gaps, numbers_in, responses_table
+from chainloom.plans.backfill import (
+    backfill,
+    fetch_gaps,
+    fetchable_gaps,
+    numbers_in,
+    responses_table,
+)
 from chainloom.plans.raw_table import open_raw_table
-from chainloom.quality.completeness import block_gaps
 from chainloom.sources import node
 from chainloom.sources.inputs import Dataset
 from tests.rows import block, entry, land, transaction, values
@@ -49,10 +54,12 @@ def test_long_gaps_and_large_bodies_lose_no_block(spark, monkeypatch):
 
 
 def test_a_second_fetch_takes_up_only_the_failures(spark, inbox, warehouse):
-    ends = [transaction(str(number), block_number=number) for number in (100, 104)]
+    ends = [transaction(str(number), block_number=number) for number in (100, 104, 10**15)]
     raw = open_raw_table(warehouse, land(inbox, raw_transactions=ends))
     bodies = {n: json.dumps({"result": block(entry(str(n), n))}) for n in range(101, 104)}
-    gaps, landed = block_gaps(raw.transactions()), responses_table(warehouse)
+    tip = json.dumps({"result": {"number": hex(200)}})
+    gaps = fetchable_gaps(raw.transactions(), lambda *_: (200, tip), ["ethereum"])
+    landed = responses_table(warehouse)
 
     def fetch(failing: int | None) -> list[tuple]:
         def ask(_: str, number: int) -> tuple:
@@ -64,4 +71,4 @@ def test_a_second_fetch_takes_up_only_the_failures(spark, inbox, warehouse):
     assert fetch(failing=None) == [("ok", 1)]
     assert len(set(values(landed.read(), "response_id"))) == 4
     backfill(raw, Dataset(relations={"block_responses": landed.relation()}))
-    assert values(raw.transactions(), "block_number") == list(range(100, 105))
+    assert values(raw.transactions(), "block_number") == [*range(100, 105), 10**15]

@@ -22,7 +22,9 @@ def skewed(seed: int, count: int = 300) -> list[dict]:
     """Rows with a unique `id` and a `number` that often repeats. Most have the `key` hot."""
     random = Random(seed)
     keys = ["hot"] * 8 + ["warm", "warm", f"only-{seed}"]
-    return [dict(id=n, key=random.choice(keys), number=random.randrange(-40, 99)) for n in range(count)]
+    return [
+        dict(id=n, key=random.choice(keys), number=random.randrange(-40, 99)) for n in range(count)
+    ]
 
 
 def frame_of(spark, rows: list[dict]):
@@ -38,7 +40,8 @@ def many_slices(spark):
 
 
 @pytest.mark.parametrize(
-    "forward, strict, within", [(False, False, None), (False, True, 2), (True, False, 1), (True, True, None)]
+    "forward, strict, within",
+    [(False, False, None), (False, True, 2), (True, False, 1), (True, True, None)],
 )
 def test_as_of_join_finds_the_nearest_event(spark, forward, strict, within):
     rows, events = skewed(1), skewed(2, 120)
@@ -85,7 +88,7 @@ def test_gaps_ignore_repeats_and_page_borders(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
     rows = Saved(frame_of(spark, skewed(4) + [dict(id=-1, key=None, number=0)] * 40))
-    other = frame_of(spark, [dict(key="hot", tag=1), dict(key="hot", tag=2), dict(key="warm", tag=3)])
+    other = spark.createDataFrame([("hot", 1), ("hot", 2), ("warm", 3)], ["key", "tag"])
     assert skew.hot_keys(rows, "key")
     assert_same_rows(skew.lookup(rows, other, "key", how=how), rows.rows.join(other, "key", how))
 
@@ -99,8 +102,9 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large):
 
 def test_group_totals_reach_every_row(spark):
     rows = frame_of(spark, skewed(6))
-    found = skew.with_group_totals(rows, ["key"], "id", whole=(F.sum, F.col("number")))
-    assert_same_rows(found, rows.join(rows.groupBy("key").agg(F.sum("number").alias("whole")), "key"))
+    found = skew.with_group_totals(Saved(rows), "key", whole=F.sum("number"))
+    totals = rows.groupBy("key").agg(F.sum("number").alias("whole"))
+    assert_same_rows(found, rows.join(totals, "key"))
 
 
 def test_a_scope_removes_only_its_own_tables(spark):

@@ -5,9 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from chainloom.ingest.blocks import exact_block_amounts, normalise_transactions, unwrap_block_responses
-from chainloom.ingest.heads import extract_heads
 from chainloom.ingest.messages import parse_messages
+from chainloom.jobs import REPORTS
 from chainloom.marts.activity import largest_transfers
 from chainloom.marts.senders import cross_chain_senders
 from chainloom.operators.scratch import Saved
@@ -18,6 +17,14 @@ from chainloom.plans.staging import read_staged, with_stored_staging
 from chainloom.quality.checks import check_not_null
 from chainloom.sources.warehouse import on_days
 
+DECODERS = [
+    "exact_block_amounts",
+    "extract_heads",
+    "normalise_transactions",
+    "parse_messages",
+    "unwrap_block_responses",
+]
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -30,12 +37,10 @@ def unabridged_plans(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [exact_block_amounts, extract_heads, normalise_transactions, parse_messages, unwrap_block_responses],
-)
-def test_decoding_needs_neither_a_shuffle_nor_python(spark, samples, job):
-    assert not re.search("Exchange|EvalPython|InArrow|InPandas", plan_of(job(spark, samples)))
+@pytest.mark.parametrize("name", DECODERS)
+def test_decoding_needs_neither_a_shuffle_nor_python(spark, samples, name):
+    plan = plan_of(REPORTS[name](spark, samples))
+    assert not re.search("Exchange|EvalPython|InArrow|InPandas", plan)
 
 
 def test_filters_do_not_parse_a_message_again(spark, samples):
@@ -49,7 +54,8 @@ def test_staging_drops_copies_before_its_only_shuffle(spark, samples):
 
 
 def test_a_top_list_is_cut_before_its_group_meets(spark, samples):
-    assert re.search(r"WindowGroupLimit .*, 100, Partial", plan_of(largest_transfers(spark, samples)))
+    plan = plan_of(largest_transfers(spark, samples))
+    assert re.search(r"WindowGroupLimit .*, 100, Partial", plan)
 
 
 def test_a_report_reads_only_the_columns_that_decide_it(spark, samples):
@@ -58,7 +64,8 @@ def test_a_report_reads_only_the_columns_that_decide_it(spark, samples):
 
 
 def test_the_null_check_reaches_the_scan(spark, samples):
-    assert re.search(r"PushedFilters: .*IsNull\(input_data\)", plan_of(check_not_null(spark, samples)))
+    plan = plan_of(check_not_null(spark, samples))
+    assert re.search(r"PushedFilters: .*IsNull\(input_data\)", plan)
 
 
 def test_a_stored_staged_table_spares_reports_the_shuffle(spark, inbox, warehouse):

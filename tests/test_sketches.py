@@ -37,7 +37,8 @@ def test_active_addresses_are_within_five_percent(spark, mixed, warehouse):
             count(DISTINCT party)
         FROM active, (VALUES ('day'), ('week'), ('all')) AS grains(grain)
         WHERE party <> ''
-        GROUP BY chain, grain, CASE grain WHEN 'day' THEN day WHEN 'week' THEN date_trunc('week', day) END
+        GROUP BY chain, grain,
+            CASE grain WHEN 'day' THEN day WHEN 'week' THEN date_trunc('week', day) END
     """
     found = estimates.approx_active_addresses(spark, mixed, warehouse).collect()
     expected = pytest.approx(exactly(query, mixed), rel=0.05, abs=2)

@@ -44,11 +44,19 @@ def test_a_new_catalog_finds_replaced_partitions_and_appends(spark, numbers, war
     elsewhere = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
     for stored in (numbers, Table(elsewhere, "numbers", COLUMNS, ["part"])):
         assert values(stored.read(), "id", "part") == [(3, "c"), (4, "a"), (5, "a"), (6, "d")]
+    replaced = [path.split("/")[-2:] for path in warehouse.superseded_folders()]
+    assert [(int(folder[:8]), part) for folder, part in replaced] == [(1, "part=a"), (1, "part=b")]
+
+
+def test_two_warehouses_cannot_share_a_table_name(spark, numbers, warehouse, tmp_path):
+    namesake = Warehouse(spark, tmp_path / "other", warehouse.database)
+    with pytest.raises(ValueError, match="does not belong to"):
+        Table(namesake, "numbers", COLUMNS, ["part"]).read()
 
 
 def test_a_foreign_table_is_left_alone(spark, warehouse):
     spark.range(1).write.saveAsTable(warehouse.name("foreign"))
-    with pytest.raises(ValueError, match="not created by this library"):
+    with pytest.raises(ValueError, match="does not belong to"):
         Table(warehouse, "foreign", "id bigint").rebuild(spark.range(5))
     spark.catalog.refreshTable(warehouse.name("foreign"))
     assert values(spark.table(warehouse.name("foreign")), "id") == [0]
