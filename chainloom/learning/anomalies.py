@@ -9,7 +9,7 @@ from chainloom.functions import utc
 from chainloom.functions.transactions import block_hour, is_timed
 from chainloom.marts.gas import HOUR_KEY
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import HotKeys, hot_keys, lookup, salted_join
+from chainloom.operators.skew import HotKeys, hot_keys, lookup, salted_join, with_group_totals
 from chainloom.plans.staging import read_staged
 from chainloom.sources.inputs import Data
 
@@ -59,9 +59,9 @@ def _with_habits(signals: DataFrame, busy: HotKeys) -> DataFrame:
         sums[f"{name}_sum"] = F.sum(name)
         sums[f"{name}_squares"] = F.sum(F.col(name) * F.col(name))
     own = (aggregate.alias(name) for name, aggregate in sums.items())
-    senders = Saved(signals.groupBy(*SENDER).agg(*own)).rows
-    chains = senders.groupBy("chain").agg(*(F.sum(name).alias(f"chain_{name}") for name in sums))
-    return salted_join(signals, senders.join(Saved(chains).rows, "chain"), SENDER, busy)
+    senders = Saved(signals.groupBy(*SENDER).agg(*own))
+    habits = with_group_totals(senders, "chain", **{f"chain_{name}": F.sum(name) for name in sums})
+    return salted_join(signals, habits, SENDER, busy)
 
 
 def _squared_deviation(name: str) -> Column:

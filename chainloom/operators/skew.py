@@ -72,13 +72,21 @@ def may_broadcast(row_count: int) -> bool:
 
 
 def matching(rows: DataFrame, wanted: Saved, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys occur in `wanted`. If that is small, `rows` is only scanned."""
+    """The `rows` whose keys occur in `wanted`. If that is small, `rows` is only scanned.
+
+    Otherwise `rows` is shuffled on the keys, so none of them may be hot.
+    """
     probe = wanted.rows.select(*keys)
     if may_broadcast(wanted.count):
         probe = F.broadcast(probe)
     return rows.join(probe, list(keys), "left_semi")
 
 
+def prefiltered(rows: DataFrame, wanted: Saved, keys: Sequence[str]) -> DataFrame:
+    """The `matching` rows if finding them takes no shuffle, and otherwise all of them."""
+    return matching(rows, wanted, keys) if may_broadcast(wanted.count) else rows
+
+
 def with_group_totals(table: Saved, *keys: str, **totals: Column) -> DataFrame:
     """Add aggregates of its whole group to each row, without bringing a group into one task."""
     named = (aggregate.alias(name) for name, aggregate in totals.items())

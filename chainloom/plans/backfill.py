@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainloom.ingest import blocks, messages
 from chainloom.ingest.blocks import BLOCK_KEY
 from chainloom.operators.scratch import Saved
+from chainloom.operators.skew import matching, prefiltered
 from chainloom.plans.raw_table import open_raw_table
 from chainloom.quality.completeness import block_gaps
 from chainloom.schemas import INPUT_SCHEMAS, TRANSACTION_COLUMNS
@@ -86,10 +87,12 @@ def backfill(raw: TransactionTable, data: Data) -> DataFrame:
     loaded_for = F.when(writer.startswith(BACKFILL_TAG), F.substring_index(writer, ":", -1))
     numbers = F.explode(F.array_compact(F.array("block_number", loaded_for.cast("bigint"))))
     loaded = raw.transactions("written_by").select("chain", numbers.alias("block_number"))
+    asked = responses.select(*BLOCK_KEY).distinct()
+    lacking = Saved(asked.join(loaded.distinct(), BLOCK_KEY, "left_anti"))
 
-    latest = blocks.last_fetched(blocks.usable_blocks(responses, blocks.ENTRY_TYPES))
-    lacking = latest.join(loaded.distinct(), BLOCK_KEY, "left_anti")
-    tagged = lacking.withColumn("written_by", F.concat(F.lit(BACKFILL_TAG), "block_number"))
+    usable = blocks.usable_blocks(prefiltered(responses, lacking, BLOCK_KEY), blocks.ENTRY_TYPES)
+    chosen = matching(blocks.last_fetched(usable), lacking, BLOCK_KEY)
+    tagged = chosen.withColumn("written_by", F.concat(F.lit(BACKFILL_TAG), "block_number"))
     rows = messages.with_timestamps(blocks.flatten_blocks(tagged, keep=["written_by"]))
     valid = Saved(rows).rows.where(messages.missing_column().isNull())
     raw.append(to_stored(valid).hint("rebalance", "chain", "block_date"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions import amounts
-from chainloom.functions.transactions import is_timed
+from chainloom.functions.transactions import inclusion_id, is_timed
 from chainloom.schemas import CHAIN_TOPICS, TRANSACTION_COLUMNS
 from chainloom.sources.inputs import Data, read_input
 
@@ -79,19 +79,18 @@ def count_failures(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 def explain_duplicates(raw: DataFrame) -> DataFrame:
     """The number of copies and distinct versions of each repeated hash, and their cause."""
-    # Call data is compared by digest, which keeps the widest column out of the shuffle.
-    slim = raw.withColumn("input_data", F.unhex(F.sha2("input_data", 256)))
-    versions = slim.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
+    # Contents are compared by digest, which keeps the wide columns out of the shuffles.
+    same_row = ("tx_hash", "chain", "block_number", "ingested_at", inclusion_id())
+    versions = raw.groupBy(*same_row).agg(F.count("*").alias("copies"))
 
-    def varies(*columns: str) -> Column:
-        return F.min(F.struct(*columns)) != F.max(F.struct(*columns))
+    def varies(column: str) -> Column:
+        return F.min(column) != F.max(column)
 
-    content = [name for name in TRANSACTION_COLUMNS if name not in ("tx_hash", "ingested_at")]
     cause = (
         F.when(varies("chain"), "cross_chain")
         .when(varies("block_number"), "reincluded")
         .when(F.count("*") == 1, "replayed")
-        .when(varies(*content), "conflict")
+        .when(varies("inclusion_id"), "conflict")
         .otherwise("resent")
     )
     hashes = versions.groupBy("tx_hash").agg(

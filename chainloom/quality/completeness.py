@@ -10,7 +10,7 @@ from chainloom.ingest.blocks import BLOCK_KEY, last_fetched, usable_blocks
 from chainloom.operators import quantiles
 from chainloom.operators.ranges import gaps_between
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import matching, may_broadcast
+from chainloom.operators.skew import prefiltered
 from chainloom.sources.inputs import Data, read_input
 
 # A row that takes longer than the load's default interval counts as late.
@@ -32,7 +32,7 @@ def reconcile(responses: DataFrame, raw: DataFrame) -> DataFrame:
     expected = fetched.rows.select(
         *BLOCK_KEY, F.explode_outer("hashes").alias("tx_hash"), F.lit(True).alias("expected")
     )
-    relevant = matching(raw, fetched, BLOCK_KEY) if may_broadcast(fetched.count) else raw
+    relevant = prefiltered(raw, fetched, BLOCK_KEY)
     loaded = relevant.select(*BLOCK_KEY, "tx_hash", F.lit(False).alias("expected"))
     seen = (
         expected.unionByName(loaded)
