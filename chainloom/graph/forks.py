@@ -1,14 +1,15 @@
-"""Which announced blocks were orphaned by a reorganisation."""
+"""Which announced blocks were orphaned by a reorganisation, and what became of their contents."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
 from chainloom.ingest.heads import extract_heads
 from chainloom.operators.iterate import until_settled
 from chainloom.operators.ranking import first_per_key
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, salted_join, with_group_totals
-from chainloom.sources.inputs import Data
+from chainloom.operators.skew import hot_keys, lookup, salted_join, with_group_totals
+from chainloom.sources.inputs import Data, read_input
 
 BLOCK = ["block_hash", "block_number", "chain"]
 ANCESTOR = ["ancestor_hash", "ancestor_number", "chain"]
@@ -56,6 +57,28 @@ def find_orphans(heads: DataFrame) -> DataFrame:
     return rivals.select("chain", "block_hash", "block_number", tip, orphaned)
 
 
+def follow_orphaned(blocks: DataFrame, forks: DataFrame) -> DataFrame:
+    """Each hash in an orphaned block, with the lowest other block that it was `reincluded_in`."""
+    hashes = F.explode("block.transactions.hash").alias("tx_hash")
+    listed = blocks.select(*BLOCK_KEY, F.col("block.hash").alias("block_hash"), hashes)
+    inclusions = Saved(listed.where(F.col("tx_hash") != "").distinct())
+    orphans = forks.where("orphaned").select("chain", "block_hash", "orphaned")
+    judged = Saved(lookup(inclusions, orphans, "chain", "block_hash", how="left"))
+    surviving = F.min(F.when(F.col("orphaned").isNull(), F.col("block_number")))
+    followed = with_group_totals(judged, "chain", "tx_hash", reincluded_in=surviving)
+    shown = ["chain", "tx_hash", "block_hash", "block_number", "reincluded_in"]
+    return followed.where("orphaned").select(*shown)
+
+
 def resolve_forks(spark: SparkSession, data: Data) -> DataFrame:
     """Follow parent hashes through the heads to tell surviving blocks from orphaned ones."""
     return find_orphans(extract_heads(spark, data))
+
+
+def orphaned_transactions(spark: SparkSession, data: Data) -> DataFrame:
+    """The transactions that a reorganisation undid, and where each was mined again, if at all.
+
+    Staging keeps the earliest copy, so these are the ones whose staged block may be wrong.
+    """
+    blocks = usable_blocks(read_input(spark, data, "block_responses"))
+    return follow_orphaned(blocks, resolve_forks(spark, data))

@@ -7,7 +7,7 @@ from chainloom.ingest import blocks, heads, messages
 from chainloom.learning import anomalies, gas_models, sender_models
 from chainloom.marts import activity, addresses, contracts, flows, gas, senders
 from chainloom.plans import merge, models, staging
-from chainloom.quality import checks, completeness, topic_audits
+from chainloom.quality import checks, completeness, repairs, topic_audits
 from chainloom.sketches import estimates, similarity
 from chainloom.streaming import alerts, deduplicate, metrics, monitors, sessions
 
@@ -34,6 +34,7 @@ REPORTS = _by_name(
     completeness.ingestion_lag,
     topic_audits.topic_routing_audit,
     topic_audits.message_schema_drift,
+    repairs.repair_dead_letters,
     activity.largest_transfers,
     addresses.value_concentration,
     contracts.contract_clones,
@@ -42,6 +43,7 @@ REPORTS = _by_name(
     gas.chain_fee_comparison,
     senders.cross_chain_senders,
     forks.resolve_forks,
+    forks.orphaned_transactions,
     components.address_components,
     pagerank.address_pagerank,
     tracing.trace_flagged_funds,
@@ -68,6 +70,7 @@ MARTS = _by_name(
     addresses.address_running_flow,
     contracts.method_usage,
     contracts.token_transfers,
+    contracts.token_holdings,
     flows.pair_flows,
     flows.label_flows,
     gas.hourly_gas_percentiles,

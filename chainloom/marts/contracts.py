@@ -1,9 +1,12 @@
 """What call data reveals: the methods called, token movements and copied code."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions import hexadecimal
+from chainloom.functions.amounts import total
 from chainloom.functions.transactions import (
     SELECTOR_CHARS,
     count_addresses,
@@ -11,6 +14,7 @@ from chainloom.functions.transactions import (
     is_address,
     selector,
 )
+from chainloom.marts.addresses import by_party
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import with_group_totals
 from chainloom.plans.staging import read_staged
@@ -23,6 +27,8 @@ TRANSFER_CALL = r"\A0xa9059cbb[0-9a-f]{128}"
 WORD_CHARS = 64
 ADDRESS_CHARS = 40
 TRANSFER_CALL_CHARS = SELECTOR_CHARS + 2 * WORD_CHARS
+# A trillion tokens of 18 places. Leaving larger amounts out keeps sums within 38 digits.
+OVERSIZED_AMOUNT = Decimal(10**30)
 
 
 def count_methods(staged: DataFrame) -> DataFrame:
@@ -60,6 +66,23 @@ def decode_token_transfers(staged: DataFrame) -> DataFrame:
     )
 
 
+def net_holdings(transfers: DataFrame) -> DataFrame:
+    """What each address has received of each token, less what it has sent, in base units."""
+    parties = transfers.withColumnsRenamed({"sender": "from_address", "recipient": "to_address"})
+    amount = F.when(F.col("amount") < OVERSIZED_AMOUNT, F.col("amount"))
+    change = F.when(F.col("side") == "sender", -amount).otherwise(amount)
+    return (
+        by_party(parties)
+        .groupBy("chain", "token", "address")
+        .agg(
+            F.count("*").alias("transfer_count"),
+            F.count_if(amount.isNull()).alias("oversized_count"),
+            total(change).alias("net_amount"),
+            F.max("block_timestamp").alias("last_transfer"),
+        )
+    )
+
+
 def group_by_code(staged: DataFrame) -> DataFrame:
     """Contract creations per distinct code, chains together, with the first of each."""
     code = F.lower("input_data")
@@ -80,12 +103,24 @@ def method_usage(spark: SparkSession, data: Data, warehouse: Warehouse | None =
     return rebuild_table(warehouse, "method_usage", count_methods(staged))
 
 
+def _read_token_transfers(spark: SparkSession, data: Data) -> DataFrame:
+    arguments = F.substring("input_data", 1, TRANSFER_CALL_CHARS)
+    return decode_token_transfers(read_staged(spark, data, call_data=arguments))
+
+
 def token_transfers(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the table of token transfers: movements that the ether value does not show."""
-    staged = read_staged(spark, data, call_data=F.substring("input_data", 1, TRANSFER_CALL_CHARS))
-    return rebuild_table(warehouse, "token_transfers", decode_token_transfers(staged))
+    return rebuild_table(warehouse, "token_transfers", _read_token_transfers(spark, data))
+
+
+def token_holdings(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Rebuild the table of who gathers and who sheds each token, over the loaded history."""
+    holdings = net_holdings(_read_token_transfers(spark, data))
+    return rebuild_table(warehouse, "token_holdings", holdings)
 
 
 def contract_clones(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,7 +1,6 @@
 """The models: their accuracy on held-out rows, and that those rows never leak into them."""
 
 import math
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -67,8 +66,7 @@ def test_a_suggested_limit_ignores_the_tested_limits(spark, mixed, as_if_large):
 
 
 def test_held_out_labels_are_recalled(spark, samples):
-    # The rare labels need the larger sample to be represented at all.
-    labelled = sender_models.classify_addresses(spark, str(Path(samples).with_name("sf0.1")))
+    labelled = sender_models.classify_addresses(spark, samples)
     hit = (F.col("label") == F.col("predicted_label")).cast("int")
     recalls = labelled.where("held_out").groupBy("label").agg(F.avg(hit).alias("recall"))
     assert np.mean(values(recalls, "recall")) >= 0.45
