@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These take effect only when a session starts.
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting its Python line costs every expression of every batch several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next operator a shuffle.
@@ -23,7 +29,7 @@ def open_session(app_name: str, settings: Mapping[str, str]) -> SparkSession:
 
     The web UI stays off unless `settings` turn it on.
     """
-    chosen = {"spark.ui.enabled": "false", **settings}
+    chosen = {**START_DEFAULTS, **settings}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
