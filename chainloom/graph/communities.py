@@ -16,92 +16,102 @@ from chainloom.functions.amounts import total
 from chainloom.graph.payments import PaymentGraph
 from chainloom.marts.flows import read_transfers
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, lookup, salted_join
+from chainloom.operators.skew import hot_keys, lookup, salted_join, with_group_totals
 from chainloom.sources.inputs import Data
 
 log = logging.getLogger(__name__)
 
 
-def _save_links(arcs: DataFrame) -> Saved:
-    """Sum arcs of `node`, `other` and `weight`. Each link is listed from both of its ends."""
-    links = arcs.toDF("node", "other", "weight").groupBy("node", "other")
-    return Saved(
-        links.agg(F.sum("weight").alias("weight")),
-        weight=total("weight"),
-        inside=total(F.when(F.col("node") == F.col("other"), F.col("weight"))),
-    )
-
-
-def _singletons(links: Saved) -> tuple[Saved, float]:
-    """Every node in a community of its own, and the modularity of that division."""
-    whole = links.measures["weight"]
-    degrees = links.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
-    expected = F.sum((F.col("degree") / whole) ** 2)
-    members = Saved(degrees.withColumn("label", F.col("node")), expected=expected)
-    return members, links.measures["inside"] / whole - members.measures["expected"]
-
-
-def _sweep(links: Saved, hubs: list[int], members: Saved, number: int) -> DataFrame:
-    """Let all nodes pick their best community at once."""
-    volumes = members.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = lookup(members, volumes, "label")
-    neighbours = placed.select(F.col("node").alias("other"), "label", "volume")
-    offers = salted_join(links.rows.where("node != other"), neighbours, ["other"], hubs)
-    pulls = offers.groupBy("node", F.col("label").alias("target"), F.col("volume").alias("room"))
-    options = salted_join(pulls.agg(F.sum("weight").alias("pull")), placed, ["node"], hubs)
-
-    stays = F.col("target") == F.col("label")
-    others = F.col("room") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * others / links.measures["weight"]
-    # Moves go only up a random order of the communities, and only down it in the next sweep,
-    # so that two neighbours cannot swap places.
-    rises = F.xxhash64("target", F.lit(number // 2)) > F.xxhash64("label", F.lit(number // 2))
-    allowed = options.where(stays | (rises == bool(number % 2)))
-    alone = placed.withColumns(dict(target=F.col("label"), room=F.col("volume"), pull=F.lit(0.0)))
-    best = F.max(F.struct(gain, stays, "target"))["target"].alias("label")
-    return allowed.unionByName(alone).groupBy("node", "degree").agg(best)
-
-
-def _contract(links: Saved, hubs: list[int], members: Saved) -> Saved:
-    """The graph whose nodes are the communities."""
-    arcs = links.rows
-    for end in ("node", "other"):
-        labels = members.rows.select("node", "label").toDF(end, f"{end}_label")
-        arcs = salted_join(arcs, labels, [end], hubs)
-    return _save_links(arcs.select("node_label", "other_label", "weight"))
+class _Level:
+    """A graph summed from arcs of `node`, `other` and `weight`, which list each link both ways.
+
+    `modularity` is that of the division in which every node is a community of its own.
+    """
+
+    def __init__(self, arcs: DataFrame):
+        pairs = arcs.toDF("node", "other", "weight").groupBy("node", "other")
+        self.links = Saved(
+            pairs.agg(F.sum("weight").alias("weight")),
+            whole=total("weight"),
+            inside=total(F.when(F.col("node") == F.col("other"), F.col("weight"))),
+        )
+        self._whole = self.links.measures["whole"]
+        degrees = self.links.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
+        self.nodes = Saved(degrees, expected=F.sum((F.col("degree") / self._whole) ** 2))
+        inside = self.links.measures["inside"] / self._whole
+        self.modularity = inside - self.nodes.measures["expected"]
+        self._hubs = hot_keys(self.links, "node")
+
+    def regroup(self, sweep_numbers: range) -> Saved:
+        """Each `node` with the `label` of the community that it ends up in."""
+        outward = self.links.rows.where("node != other")
+        arcs = Saved(salted_join(outward, self.nodes.rows, ["node"], self._hubs))
+        placed = self.nodes.rows.withColumns({"label": F.col("node"), "volume": F.col("degree")})
+        members = Saved(self._sweep(arcs.rows, placed, sweep_numbers[0]))
+        for number in sweep_numbers[1:]:
+            placed = with_group_totals(members, "label", volume=F.sum("degree"))
+            previous, members = members, Saved(self._sweep(arcs.rows, placed, number))
+            previous.discard()
+        arcs.discard()
+        return members
+
+    def contract(self, members: Saved) -> "_Level":
+        """The level whose nodes are the communities. This one cannot be used afterwards."""
+        arcs = self.links.rows
+        for end in ("node", "other"):
+            labels = members.rows.select("node", "label").toDF(end, f"{end}_label")
+            arcs = salted_join(arcs, labels, [end], self._hubs)
+        coarser = _Level(arcs.select("node_label", "other_label", "weight"))
+        self.links.discard()
+        self.nodes.discard()
+        return coarser
+
+    def _sweep(self, arcs: DataFrame, placed: DataFrame, number: int) -> DataFrame:
+        """Let all nodes pick their best community at once. `volume` is a community's degree."""
+        option = ["node", "degree", "label", "volume"]
+        neighbours = placed.select(F.col("node").alias("other"), "label", "volume")
+        offers = salted_join(arcs, neighbours, ["other"], self._hubs)
+        options = (
+            offers.select(*option, "weight", F.lit(False).alias("is_own"))
+            .union(placed.select(*option, F.lit(0.0), F.lit(True)))
+            .groupBy(*option)
+            .agg(F.sum("weight").alias("pull"), F.bool_or("is_own").alias("is_own"))
+        )
+        is_own = F.col("is_own")
+        others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+        gain = F.col("pull") - F.col("degree") * others / self._whole
+        best = F.max(F.struct(gain, is_own, "label"))["label"]
+        own = F.max(F.when(is_own, F.col("label")))
+        # Moves go only up a random order of the communities, and only down it in the next sweep,
+        # so that two neighbours cannot swap places.
+        rises = F.xxhash64(best, F.lit(number // 2)) > F.xxhash64(own, F.lit(number // 2))
+        chosen = F.when(rises == bool(number % 2), best).otherwise(own)
+        return options.groupBy("node", "degree").agg(chosen.alias("label"))
 
 
 def louvain(graph: PaymentGraph, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
     """Each `node` with its community's `label`. Links weigh as much as they have transfers.
 
-    Each level makes `sweeps` moves per node. The search ends with the first level that raises
+    Each level offers every node `sweeps` moves. The search ends with the first level that raises
     modularity by less than `min_gain`.
     """
     assigned = graph.nodes.rows.select("node", F.col("node").alias("label"))
     if not graph.edges.count:
         return assigned
     edges, weight = graph.edges.rows, F.col("transfers").cast("double")
-    both_ways = edges.select("src", "dst", weight).union(edges.select("dst", "src", weight))
-    links = _save_links(both_ways)
-    members, modularity = _singletons(links)
-    for level in count():
-        hubs = hot_keys(links, "node")
-        for number in range(level * sweeps, (level + 1) * sweeps):
-            previous, members = members, Saved(_sweep(links, hubs, members, number))
-            previous.discard()
-        previous, links = links, _contract(links, hubs, members)
-        previous.discard()
+    level = _Level(edges.select("src", "dst", weight).union(edges.select("dst", "src", weight)))
+    for depth in count():
+        members = level.regroup(range(depth * sweeps, (depth + 1) * sweeps))
+        before, level = level.modularity, level.contract(members)
+        log.info("%d communities, modularity %.4f", level.nodes.count, level.modularity)
         moves = members.rows.select("node", "label")
-        members, reached = _singletons(links)
-        log.info("level %d: %d communities, modularity %.4f", level, members.count, reached)
-        if reached > modularity and level:
+        if level.modularity > before and depth:
             merged = lookup(Saved(assigned), moves.toDF("label", "merged"), "label")
             assigned = merged.select("node", F.col("merged").alias("label"))
-        elif reached > modularity:
+        elif level.modularity > before:
             assigned = moves
-        if reached < modularity + min_gain:
+        if level.modularity < before + min_gain:
             return assigned
-        modularity = reached
 
 
 def address_communities(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.sources.warehouse import Table, days_in, on_days
+from chainloom.functions import utc
+from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,21 @@ def unwritten(
     return tagged.exceptAll(stored.select(*tagged.columns))
 
 
+class BatchLog(Table):
+    """A table to which each batch adds its rows exactly once.
+
+    It is partitioned by the UTC day of writing, so an append lists none of the earlier files.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: str):
+        stored = f"{columns}, written_by string, written_on date"
+        super().__init__(warehouse, name, stored, ["written_on"])
+
+    def append_batch(self, rows: DataFrame, batch: Batch) -> None:
+        today = utc.date(F.current_timestamp())
+        self.append(unwritten(self, rows, batch).withColumn("written_on", today))
+
+
 @dataclass(frozen=True)
 class ConnectorSink:
     """Appends through any Spark connector, such as `jdbc` or that of a cloud warehouse.

@@ -32,7 +32,7 @@ class LiveTable:
         self._name = name
         stored = {**keys, **values, "batch_no": "bigint", "deleted": "boolean"}
         self._changes = Table(warehouse, f"{name}_changes", ddl(stored))
-        self._is_published = False
+        self._next_number: int | None = None
 
     def read(self) -> DataFrame:
         """Publish the view of the current rows, and read it."""
@@ -58,10 +58,10 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Insert or replace rows by key. Those with a true `deleted` column are removed."""
-        if not self._is_published:
+        if batch.number != self._next_number:
             self._check_progress(batch)
             self.read()
-            self._is_published = True
+        self._next_number = batch.number + 1
         if batch.number and batch.number % self.fold_every == 0:
             self._changes.rebuild(self.newest(self.versions_before(batch)))
         if "deleted" not in rows.columns:
@@ -83,7 +83,7 @@ class LiveTable:
         self.upsert(amounts, batch)
 
     def _check_progress(self, batch: Batch) -> None:
-        is_later = F.col("batch_no") > batch.number
+        is_later = F.col("batch_no") > (batch.number if batch.is_repeat else batch.number - 1)
         if not (self._changes.is_new() or self._changes.read().where(is_later).isEmpty()):
             raise RuntimeError(
                 f"{self._changes.name} is ahead of the checkpoint of {batch.stream}; "

@@ -12,20 +12,20 @@ from chainloom.quality.topic_audits import dead_letters
 from chainloom.schemas import INPUT_SCHEMAS, TRANSACTION_COLUMNS
 from chainloom.sources import files
 from chainloom.sources.inputs import Data
-from chainloom.sources.sinks import Batch, Sink, unwritten
+from chainloom.sources.sinks import Batch, BatchLog, Sink
 from chainloom.sources.topics import LandedTopics, Topics
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable
-from chainloom.sources.warehouse import Table, Warehouse
+from chainloom.sources.warehouse import Warehouse
 from chainloom.streaming.job import DEFAULT_INTERVAL, StreamJob
 
 log = logging.getLogger(__name__)
 
 START_POSITIONS = ("latest", "earliest")
 PARTITION_KEY = ["topic", "partition_no"]
-REJECT_COLUMNS = f"{INPUT_SCHEMAS['topic_messages']}, reason string, written_by string"
+REJECT_COLUMNS = f"{INPUT_SCHEMAS['topic_messages']}, reason string"
 OFFSET_COLUMNS = (
     "topic string, partition_no bigint, first bigint, last bigint, "
-    "messages_read bigint, rows_loaded bigint, written_by string"
+    "messages_read bigint, rows_loaded bigint"
 )
 
 
@@ -58,8 +58,8 @@ class RawLoad(StreamJob):
         self.start_position = start
         self.fail_on_data_loss = fail_on_data_loss
         self.log_offsets = log_offsets or fail_on_data_loss
-        self.rejects = Table(warehouse, f"{name}_rejects", REJECT_COLUMNS)
-        self.offsets = Table(warehouse, f"{name}_offsets", OFFSET_COLUMNS)
+        self.rejects = BatchLog(warehouse, f"{name}_rejects", REJECT_COLUMNS)
+        self.offsets = BatchLog(warehouse, f"{name}_offsets", OFFSET_COLUMNS)
 
     def source(self) -> DataFrame:
         return self.topics.stream(self.spark, self.start_position, self.fail_on_data_loss)
@@ -86,15 +86,15 @@ class RawLoad(StreamJob):
                     decoded.where(is_accepted()).select(*TRANSACTION_COLUMNS), batch
                 )
             if set_aside:
-                self.rejects.append(unwritten(self.rejects, dead_letters(decoded), batch))
+                self.rejects.append_batch(dead_letters(decoded), batch)
             if self.log_offsets and (accepted or set_aside):
-                self.offsets.append(unwritten(self.offsets, offset_runs(decoded), batch))
+                self.offsets.append_batch(offset_runs(decoded), batch)
             log.info("%s: %d rows loaded, set aside: %s", batch.tag, accepted, set_aside or "none")
         finally:
             decoded.unpersist()
 
     def _refuse_gaps(self, decoded: DataFrame) -> None:
-        runs = offset_runs(decoded).unionByName(self.offsets.read().drop("written_by"))
+        runs = offset_runs(decoded).unionByName(self.offsets.read(), allowMissingColumns=True)
         if lost := gaps_between(runs, PARTITION_KEY).first():
             raise RuntimeError(f"messages were lost: {lost.asDict()}")
 

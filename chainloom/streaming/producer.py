@@ -15,10 +15,10 @@ from chainloom.operators.skew import hot_keys, salted_join
 from chainloom.plans.models import stage_transactions
 from chainloom.schemas import CHAIN_TOPICS, MESSAGE_TYPES, ddl
 from chainloom.sources.inputs import Data
-from chainloom.sources.sinks import Batch, Sink, unwritten
+from chainloom.sources.sinks import Batch, BatchLog, Sink
 from chainloom.sources.topics import TopicFolders
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable
-from chainloom.sources.warehouse import Table, Warehouse
+from chainloom.sources.warehouse import Warehouse
 from chainloom.streaming.block_feeds import BlockFeed, LandedFeed, save_heads
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.load import RawLoad
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 BLOCK_LOG_COLUMNS = (
     "frame_id bigint, chain string, block_number bigint, response_id bigint, missed boolean, "
-    "tx_seen bigint, tx_sent bigint, written_by string"
+    "tx_seen bigint, tx_sent bigint"
 )
 
 
@@ -51,7 +51,7 @@ class Producer(StreamJob):
         self.feed = feed
         self.sink = sink
         self.topics = topics
-        self.block_log = Table(warehouse, f"{name}_blocks", BLOCK_LOG_COLUMNS)
+        self.block_log = BatchLog(warehouse, f"{name}_blocks", BLOCK_LOG_COLUMNS)
 
     def source(self) -> DataFrame:
         return self.feed.heads(self.spark, list(self.topics))
@@ -69,7 +69,7 @@ class Producer(StreamJob):
         seen = F.coalesce("tx_count", F.lit(0))
         counts = (seen.alias("tx_seen"), seen.alias("tx_sent"))
         outcomes = matches.rows.select("frame_id", *BLOCK_KEY, "response_id", "missed", *counts)
-        self.block_log.append(unwritten(self.block_log, outcomes, batch))
+        self.block_log.append_batch(outcomes, batch)
         log.info("%s: %d heads, %d transactions sent", batch.tag, heads.count, sent)
         if missed:
             log.warning("%s: no block for %d heads, see %s", batch.tag, missed, self.block_log.name)

@@ -101,6 +101,29 @@ def test_communities_are_the_planted_cliques_despite_a_hub(spark, inbox, as_if_l
     assert all(name == min(members) for name, members in found.items())
 
 
+def modularity(edges: list[Edge], community: dict[str, str]) -> float:
+    inside = sum(community[a] == community[b] for a, b in edges)
+    volumes = Counter(community[end] for edge in edges for end in edge)
+    return inside / len(edges) - sum((volume / len(edges) / 2) ** 2 for volume in volumes.values())
+
+
+def test_communities_are_nearly_as_good_as_greedy_merging(spark, inbox):
+    edges = tangle()
+    greedy = {node: node for node in payees_of(edges)}
+    while True:
+        merges = [
+            {node: a if label == b else label for node, label in greedy.items()}
+            for a, b in sorted({(greedy[a], greedy[b]) for a, b in edges})
+        ]
+        best = max([greedy, *merges], key=lambda division: modularity(edges, division))
+        if best is greedy:
+            break
+        greedy = best
+    found = address_communities(spark, land_payments(inbox, edges))
+    reached = modularity(edges, dict(values(found, "address", "community")))
+    assert reached >= 0.95 * modularity(edges, greedy)
+
+
 def test_forks_are_judged_by_their_farthest_descendant(spark, inbox, as_if_large):
     links = [(n, f"main{n}", f"main{n - 1}") for n in range(1, 71)]
     links += [(5, "side5", "main4"), (6, "side6", "side5"), (70, "rival", "main69")]

@@ -63,10 +63,13 @@ def test_a_late_row_joins_two_sessions(spark, inbox, warehouse):
 
     assert sizes_after(0, 3600, 5401) == [1, 1, 1]
     assert sizes_after(1800) == [1, 3]
+    assert sizes_after(-1800) == [1, 4]
+    assert sizes_after(7201) == [2, 4]
 
 
-def test_a_table_ahead_of_its_checkpoint_is_refused(spark, warehouse):
+@pytest.mark.parametrize("stored_number", [0, 5])
+def test_a_table_ahead_of_its_checkpoint_is_refused(spark, warehouse, stored_number):
     live = LiveTable(warehouse, "ids", {"id": "bigint"}, {})
-    live.upsert(spark.range(1), Batch("ids", 5))
+    live.upsert(spark.range(1), Batch("ids", stored_number))
     with pytest.raises(RuntimeError, match="reset together"):
         live.upsert(spark.range(1), Batch("ids", 0))
