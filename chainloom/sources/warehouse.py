@@ -25,19 +25,25 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _published_folders(spark: SparkSession, table_root: str) -> tuple[list[str], list[str]]:
-    """A table's replaced folders, and those in use: the last whole one and the parts since."""
+def _folders_in_use(spark: SparkSession, table_root: str) -> list[str]:
+    """A table's last whole folder, and the parts published since."""
     markers = files.glob(spark, f"{table_root}/*/{PUBLISHED}")
     folders = [FIRST_FOLDER, *(marker.split("/")[-2] for marker in markers)]
-    base = max(at for at, folder in enumerate(folders) if folder.endswith("whole"))
-    return folders[:base], folders[base:]
+    base = max(folder for folder in folders if folder.endswith("whole"))
+    return [folder for folder in folders if folder >= base]
+
+
+def _sequence(folder: str) -> int:
+    return int(folder.partition("-")[0])
 
 
 def _superseded(spark: SparkSession, table_root: str) -> Iterator[str]:
-    """A table's replaced folders, and the partitions of the others that have a later copy."""
-    replaced, in_use = _published_folders(spark, table_root)
-    for folder in replaced:
-        yield from files.glob(spark, f"{table_root}/{folder}")
+    """A table's replaced and abandoned folders, and the partitions that have a later copy."""
+    in_use = _folders_in_use(spark, table_root)
+    for path in files.glob(spark, f"{table_root}/{'[0-9]' * 8}-*{{whole,parts}}"):
+        folder = path.rpartition("/")[2]
+        if folder not in in_use and _sequence(folder) <= _sequence(in_use[-1]):
+            yield path
     current = set()
     for path in (f"{table_root}/{folder}" for folder in reversed(in_use)):
         for partition in files.glob(spark, f"{path}/*=*/*=*") or files.glob(spark, f"{path}/*=*"):
@@ -122,16 +128,17 @@ class Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         self._options = dict(options or {})
-        self._is_open = False
+        self._newest_seen: str | None = None
 
     def open(self) -> None:
-        """Tell the catalog about the published folders that it does not know yet."""
-        if not self._is_open:
+        """Tell the catalog about folders that it does not know, such as another process's."""
+        in_use = _folders_in_use(self.spark, self._root)
+        if in_use[-1] != self._newest_seen:
             known = self._folder_in_catalog(self.name) or ""
-            for folder in self._published():
+            for folder in in_use:
                 if folder > known:
                     self._point_at(folder)
-            self._is_open = True
+            self._newest_seen = in_use[-1]
 
     def relation(self) -> str:
         """The name under which SQL can read the table."""
@@ -143,7 +150,7 @@ class Table:
         return not files.exists(self.spark, self._root) or self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        """The current rows, including those that other sessions have appended."""
+        """The current rows, including those that other sessions of the catalog have appended."""
         self.open()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
@@ -172,7 +179,7 @@ class Table:
     def prepare(self, rows: DataFrame, kind: str = "whole") -> str:
         """Write rows to a new folder, which readers ignore until it is published."""
         self._folder_in_catalog(self.name)
-        sequence = int(self._published()[-1].partition("-")[0]) + 1
+        sequence = _sequence(_folders_in_use(self.spark, self._root)[-1]) + 1
         folder = f"{sequence:08d}-{uuid.uuid4().hex[:8]}-{kind}"
         if self._partition_by:
             # Gives each partition few files, and splits a large one over several tasks.
@@ -185,10 +192,7 @@ class Table:
         """Switch the table over to a prepared folder."""
         files.touch(self.spark, f"{self._root}/{folder}/{PUBLISHED}")
         self._point_at(folder)
-        self._is_open = True
-
-    def _published(self) -> list[str]:
-        return _published_folders(self.spark, self._root)[1]
+        self._newest_seen = folder
 
     def _folder_in_catalog(self, name: str) -> str | None:
         """The folder that the catalog has for a table, if any. Fails for a foreign table."""

@@ -48,6 +48,21 @@ def test_a_new_catalog_finds_replaced_partitions_and_appends(spark, numbers, war
     assert [(int(folder[:8]), part) for folder, part in replaced] == [(1, "part=a"), (1, "part=b")]
 
 
+def test_an_append_follows_a_rebuild_by_another_catalog(spark, numbers, warehouse):
+    elsewhere = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
+    rebuilt = Table(elsewhere, "numbers", COLUMNS, ["part"])
+    rebuilt.rebuild(rebuilt.read().where("part = 'a'"))
+    numbers.append(spark.createDataFrame([(4, "a")], COLUMNS))
+    assert values(rebuilt.read(), "id") == [1, 4]
+
+
+def test_an_unpublished_folder_is_superseded_only_once_another_is_published(numbers, warehouse):
+    unfinished = numbers.prepare(numbers.read())
+    assert warehouse.superseded_folders() == []
+    numbers.rebuild(numbers.read())
+    assert any(path.endswith(unfinished) for path in warehouse.superseded_folders())
+
+
 def test_two_warehouses_cannot_share_a_table_name(spark, numbers, warehouse, tmp_path):
     namesake = Warehouse(spark, tmp_path / "other", warehouse.database)
     with pytest.raises(ValueError, match="does not belong to"):
