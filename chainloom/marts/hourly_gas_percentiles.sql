@@ -1,5 +1,5 @@
 -- uses: staged
-SELECT chain, to_timestamp(floor(epoch(block_timestamp) / 3600) * 3600) AS hour_start,
+SELECT chain, time_bucket(INTERVAL 1 HOUR, block_timestamp, 'UTC') AS hour_start,
     count(*) AS tx_count, min(gas_price_gwei) AS min_gwei,
     quantile_cont(gas_price_gwei, 0.1) AS p10_gwei,
     quantile_cont(gas_price_gwei, 0.5) AS p50_gwei,

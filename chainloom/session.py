@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A block's body can take megabytes, and the default of 4,096 of them overflows a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # The tables are mostly hex text, which the default codec hardly shrinks.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -8,6 +8,7 @@ without a lasting metastore find the current ones again.
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from chainloom.sources import files
 PUBLISHED = "_PUBLISHED"
 FIRST_FOLDER = "00000000-whole"
 FOLDER_PROPERTY = "chainloom.folder"
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 def quoted(text: str) -> str:
@@ -25,6 +27,16 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@contextmanager
+def _own_attempt(spark: SparkSession) -> Iterator[None]:
+    """Keep a write from also committing the task output that a killed one has left behind."""
+    spark.conf.set(ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
+    try:
+        yield
+    finally:
+        spark.conf.unset(ATTEMPT_SETTING)
+
+
 def _folders_in_use(spark: SparkSession, table_root: str) -> list[str]:
     """A table's last whole folder, and the parts published since."""
     markers = files.glob(spark, f"{table_root}/*/{PUBLISHED}")
@@ -105,7 +117,7 @@ def on_days(column: str, days: Iterable[str]) -> Column:
 
 
 class Table:
-    """One table of a warehouse. It starts empty, and one job at a time may replace its rows.
+    """One table of a warehouse. It starts empty, and one job at a time may write it.
 
     `columns` is a schema string that ends with the partition columns. Their values must be
     usable as folder names without escaping.
@@ -135,6 +147,9 @@ class Table:
         in_use = _folders_in_use(self.spark, self._root)
         if in_use[-1] != self._newest_seen:
             known = self._folder_in_catalog(self.name) or ""
+            if known in in_use:
+                # A job may have been killed between writing new partitions and registering them.
+                self._add_partitions(self.name, in_use[0])
             for folder in in_use:
                 if folder > known:
                     self._point_at(folder)
@@ -160,7 +175,8 @@ class Table:
         columns = self.read().columns
         # A stream's batches belong to a session of their own, and each session caches listings.
         rows.sparkSession.catalog.refreshTable(self.name)
-        rows.select(*columns).write.insertInto(self.name)
+        with _own_attempt(rows.sparkSession):
+            rows.select(*columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def rebuild(self, rows: DataFrame) -> None:

@@ -95,3 +95,22 @@ def test_a_half_written_batch_is_completed_not_doubled(spark, warehouse):
     for written in (rows[:2], rows, rows):
         raw.append_batch(table(spark, "raw_transactions", written), Batch("load", 0, True))
     assert values(raw.transactions(), "tx_hash") == list("aaab")
+
+
+def test_task_output_of_a_killed_append_stays_out_of_the_next(spark, numbers):
+    location = Path(urlparse(numbers.read().inputFiles()[0]).path).parents[1]
+    # Where a finished task's files wait for their job to be committed.
+    left_behind = location / "_temporary" / "0" / "task_202403110000_0001_m_000000" / "part=a"
+    spark.range(9, 10).write.parquet(str(left_behind))
+    numbers.append(spark.createDataFrame([(9, "a")], COLUMNS))
+    assert values(numbers.read(), "id") == [1, 2, 3, 9]
+
+
+def test_a_repeat_finds_partitions_that_the_catalog_never_heard_of(spark, warehouse):
+    rows = table(spark, "raw_transactions", [transaction("a")])
+    raw = TransactionTable(warehouse, "raw")
+    raw.append_batch(rows, Batch("load", 0))
+    spark.sql(f"ALTER TABLE {raw.name} DROP PARTITION (chain='ethereum', block_date='2024-03-11')")
+    restarted = TransactionTable(warehouse, "raw")
+    restarted.append_batch(rows, Batch("load", 0, is_repeat=True))
+    assert values(restarted.transactions(), "tx_hash") == ["a"]
