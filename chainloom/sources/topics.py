@@ -14,6 +14,9 @@ from chainloom.sources.warehouse import Table, Warehouse
 
 MESSAGE_COLUMNS = ("topic", "partition_no", "offset_no", "appended_at", "key", "value")
 
+# Cuts a long backlog into batches of some tens of gigabytes. The rest follows in the next ones.
+DEFAULT_BATCH_MESSAGES = 100_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -35,6 +38,7 @@ class KafkaTopics:
             "subscribe": ",".join(self.topics),
             "startingOffsets": start,
             "failOnDataLoss": str(fail_on_data_loss).lower(),
+            "maxOffsetsPerTrigger": str(DEFAULT_BATCH_MESSAGES),
             **self.options,
         }
 

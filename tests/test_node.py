@@ -18,6 +18,7 @@ from chainloom.plans.backfill import (
 from chainloom.plans.raw_table import open_raw_table
 from chainloom.sources import node
 from chainloom.sources.inputs import Dataset
+from chainloom.sources.node_heads import stream_heads
 from tests.rows import block, entry, land, transaction, values
 
 URL = "https://node.invalid/"
@@ -53,6 +54,38 @@ def test_long_gaps_and_large_bodies_lose_no_block(spark, monkeypatch):
     assert values(fetched, "block_number", "body") == [(n, str(n)) for n in range(5, 20_006)]
 
 
+def test_no_head_is_skipped_when_a_node_fails_or_lags(spark, tmp_path):
+    tips, seen = tmp_path / "tips", []
+
+    def ask(chain: str, _: None) -> tuple:
+        tip = json.loads(tips.read_text())[chain]
+        return (200, json.dumps({"result": {"number": hex(tip)}})) if tip else (None, None)
+
+    def announce(heights: dict) -> None:
+        draft = tmp_path / "draft"
+        draft.write_text(json.dumps(heights))
+        draft.replace(tips)
+
+    def follow(*moments: dict) -> None:
+        announce(moments[0])
+        writer = stream_heads(spark, ask, ["a", "b"]).writeStream
+        writer = writer.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
+        query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+        try:
+            for heights in moments:
+                announce(heights)
+                # The first wait may end with a poll that began before the announcement.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    follow(dict(a=10, b=50), dict(a=None, b=51), dict(a=8, b=51), dict(a=12, b=51))
+    assert sorted(seen) == [("a", 10), ("a", 11), ("a", 12), ("b", 50), ("b", 51)]
+    follow(dict(a=11, b=51), dict(a=14, b=51))
+    assert {number for chain, number in seen if chain == "a"} == set(range(10, 15))
+
+
 def test_a_second_fetch_takes_up_only_the_failures(spark, inbox, warehouse):
     ends = [transaction(str(number), block_number=number) for number in (100, 104, 10**15)]
     raw = open_raw_table(warehouse, land(inbox, raw_transactions=ends))
