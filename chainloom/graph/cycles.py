@@ -30,6 +30,30 @@ def _leader() -> Column:
     return F.pmod("rank", F.lit(RANK_STEP))
 
 
+def _trim(arcs: DataFrame) -> Saved:
+    """Each `vertex` with its in-`degree`, less those whose only way back ends in nothing.
+
+    A vertex with one arc in follows such arcs back, twice as far with every step, until it meets
+    a junction, comes full circle, or finds nothing there and is dropped.
+    """
+
+    def step(state: Saved) -> DataFrame:
+        rows = state.rows
+        behind = rows.select(F.col("vertex").alias("before"), F.struct(*rows.columns).alias("far"))
+        followed = salted_join(rows.where("active"), behind, ["before"], hot_keys(state, "before"))
+        # Two adjoining stretches have the same least vertex only if they go around a ring.
+        goes_on = F.col("far.active") & (F.col("least") != F.col("far.least"))
+        least = F.least("least", "far.least")
+        moved = followed.select("vertex", "degree", "far.before", least, goes_on)
+        return rows.where("NOT active").union(moved)
+
+    entered = arcs.groupBy("next").agg(F.count("*"), F.min("vertex"))
+    start = entered.toDF("vertex", "degree", "before").withColumns(
+        {"least": F.col("vertex"), "active": F.col("degree") == 1}
+    )
+    return until_settled(start, step)
+
+
 def _first_ranks(edges: Saved) -> Saved:
     """For each `vertex` that can lie on a cycle, the first `rank` from which a path leads there."""
     src, dst = F.col("src") * 2, F.col("dst") * 2
@@ -38,29 +62,34 @@ def _first_ranks(edges: Saved) -> Saved:
     hubs = cache(lambda: hot_keys(edges, src) | hot_keys(edges, dst + 1))
 
     def step(state: Saved) -> DataFrame:
-        # What reaches my leader reaches me. This crosses a long ring in logarithmic time.
+        # What reaches my leader reaches me. This crosses a long ring in ever longer strides.
         routes = arcs.union(state.rows.select(_leader(), "vertex"))
         offers = join_active(routes, state, "vertex", lambda: hubs() | hot_keys(state, _leader()))
         held = state.rows.select("vertex", "rank", F.col("rank").alias("held"))
-        least = F.min("rank")
-        return (
-            held.union(offers.select("next", "rank", F.lit(None)))
-            .groupBy("vertex")
-            .agg(least.alias("rank"), (least < F.min("held")).alias("active"))
-            .where(F.col("active").isNotNull())
+        # A new follower wakes its leader, which may have been overtaken before.
+        calls = state.rows.where("active").select(_leader(), F.lit(None), F.lit(None))
+        inbox = held.union(offers.select("next", "rank", F.lit(None))).union(calls)
+        merged = inbox.groupBy("vertex").agg(
+            F.min("rank").alias("rank"),
+            F.min("held").alias("held"),
+            F.bool_or(F.col("rank").isNull()).alias("woken"),
         )
-
-    # A node without edges in both directions is on no cycle. Of the others, the best connected
-    # rank first, which settles a giant component in the first pass.
-    is_along = F.col("vertex") % 2 == 0
-    degrees = arcs.groupBy(F.shiftright("vertex", 1).alias("node")).agg(
-        F.least(F.count_if(is_along), F.count_if(~is_along)).alias("degree")
+        has_news = (F.col("rank") < F.col("held")) | F.col("woken") & (_leader() != F.col("vertex"))
+        return merged.where("held IS NOT NULL").select("vertex", "rank", has_news.alias("active"))
+
+    # A node on a cycle survives trimming in both directions. Of those, the best connected rank
+    # first, which settles a giant component in the first pass.
+    trimmed = _trim(arcs)
+    nodes = trimmed.rows.groupBy(F.shiftright("vertex", 1).alias("node")).agg(
+        F.count("*").alias("directions"), F.min("degree").alias("degree")
     )
     copies = F.explode(F.array(F.col("node") * 2, F.col("node") * 2 + 1))
     rank = F.col("vertex") - F.floor(F.log2("degree")) * RANK_STEP
-    inner = degrees.where("degree > 0").withColumn("vertex", copies)
+    inner = nodes.where("directions = 2").withColumn("vertex", copies)
     start = inner.select("vertex", rank.alias("rank"), F.lit(True).alias("active"))
-    return until_settled(start, step)
+    settled = until_settled(start, step)
+    trimmed.discard()
+    return settled
 
 
 def strong_components(edges: Saved) -> DataFrame:
