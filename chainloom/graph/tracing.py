@@ -1,110 +1,91 @@
-"""Following ether through time: onward from flagged addresses, and back to first funders."""
+"""Following ether forward in time from flagged addresses.
+
+Laundered funds pass through thousands of fresh wallets in a row, and a plain search would take a
+step for each. But a wallet that is paid only once is a mere relay: whatever it pays can be joined
+to that payment beforehand. The search runs on the resulting legs, from junction to junction.
+"""
 
 from functools import cache
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainloom.functions.transactions import both_sides, is_timed
+from chainloom.functions import utc
+from chainloom.functions.transactions import is_timed
 from chainloom.marts.flows import read_transfers
 from chainloom.operators.iterate import join_active, until_settled
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, salted_join, with_group_totals
+from chainloom.operators.skew import hot_keys, lookup
 from chainloom.sources.inputs import Data, read_flagged
 
+# A run of `length` ever later transfers from `address` to `payee`.
+LEG = ["address", "payee", "leaves_at", "arrives_at", "length"]
+
+
+def _extend_back(legs: Saved, into_relays: Saved) -> DataFrame:
+    """Prefix each leg that leaves a relay with the leg into it, or drop it if that comes later."""
+    priors = into_relays.rows.select(F.col("payee").alias("address"), F.struct(*LEG).alias("prior"))
+    extended = F.col("prior").isNotNull()
+    in_order = ~extended | (F.col("prior.arrives_at") < F.col("leaves_at"))
+    joined = {
+        "address": F.coalesce("prior.address", "address"),
+        "leaves_at": F.coalesce("prior.leaves_at", "leaves_at"),
+        "length": F.coalesce("prior.length", F.lit(0)) + F.col("length"),
+        "active": extended,
+    }
+    paired = lookup(legs, priors, "address", how="left")
+    return paired.where(in_order).withColumns(joined).drop("prior")
+
+
+def _legs(transfers: DataFrame, sources: DataFrame) -> Saved:
+    """Each usable transfer, extended back through relays. Every step doubles the reach."""
+    time = "block_timestamp"
+    timed = transfers.where(is_timed()).select("from_address", "to_address", time).distinct()
+    payments = Saved(timed.select("*", time, F.lit(1)).toDF(*LEG))
+    once = payments.rows.groupBy("payee").count().where("count = 1").select("payee")
+    relays = once.join(sources.select("address").toDF("payee"), "payee", "left_anti")
+    start = lookup(payments, relays, "payee").withColumn("active", F.lit(True))
+    into_relays = until_settled(start, lambda state: _extend_back(state, state))
+    legs = Saved(_extend_back(payments, into_relays).select(*LEG))
+    payments.discard()
+    into_relays.discard()
+    return legs
+
 
 def trace_funds(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     """The addresses that a path of ever later transfers leads to from any source `address`.
 
-    Step k finds each address's earliest arrival within k transfers, so the step that first
-    reaches it gives `min_hops`. Only addresses whose arrival has just improved pass it on.
+    An address keeps the arrivals that no other beats in both time and hops, and passes on the
+    new ones. The earliest gives `first_reached`, and the shortest `min_hops`.
     """
-    timed = transfers.where(is_timed()).select("from_address", "to_address", "block_timestamp")
-    payments = Saved(timed.toDF("address", "payee", "paid_at").distinct())
-    hubs = cache(lambda: hot_keys(payments, "address"))
-    hop_numbers = count(1)
-
-    def hop(reached: Saved) -> DataFrame:
-        onward = join_active(payments.rows, reached, "address", hubs)
-        arrivals = onward.where(F.col("paid_at") > F.col("first_reached")).select(
-            "payee", "paid_at", F.lit(next(hop_numbers)), F.lit(True)
-        )
-        earliest = F.min("first_reached")
-        known = F.min(F.when(~F.col("active"), F.col("first_reached")))
+    legs = _legs(transfers, sources)
+    hubs = cache(lambda: hot_keys(legs, "address"))
+    reached = F.col("reached")
+    by_hops = Window.partitionBy("address").orderBy("hops")
+    with_fewer_hops = F.min(reached).over(by_hops.rowsBetween(Window.unboundedPreceding, -1))
+
+    def advance(known: Saved) -> DataFrame:
+        onward = join_active(legs.rows, known, "address", hubs).where(F.col("leaves_at") > reached)
+        offers = onward.select("payee", F.col("hops") + F.col("length"), "arrives_at", F.lit(True))
+        is_new = ~F.min(reached).eqNullSafe(F.min(F.when(~F.col("active"), reached)))
+        # The window sees one row per number of hops, however often the address is paid.
         return (
-            reached.rows.withColumn("active", F.lit(False))
-            .union(arrivals)
-            .groupBy("address")
-            .agg(
-                earliest.alias("first_reached"),
-                F.min("min_hops").alias("min_hops"),
-                (~earliest.eqNullSafe(known)).alias("active"),
-            )
-        )
-
-    start = sources.select("address", F.timestamp_seconds(F.lit(0)), F.lit(0), F.lit(True))
-    settled = until_settled(start.toDF("address", "first_reached", "min_hops", "active"), hop)
-    payments.discard()
-    return settled.rows.where(F.col("min_hops") > 0).drop("active")
-
-
-def first_funders(transfers: DataFrame) -> DataFrame:
-    """Each `address` with the `funder` who paid it first, unless it had sent ether by then."""
-    sent = F.col("side") == "sender"
-    payment = F.struct("block_timestamp", "tx_hash", "counterparty")
-    firsts = (
-        transfers.where(is_timed())
-        .select("block_timestamp", "tx_hash", both_sides())
-        .groupBy("address")
-        .agg(
-            F.min(F.when(~sent, payment)).alias("funding"),
-            F.min(F.when(sent, F.col("block_timestamp"))).alias("first_sent"),
+            known.rows.withColumn("active", F.lit(False))
+            .union(offers)
+            .groupBy("address", "hops")
+            .agg(F.min(reached).alias("reached"), is_new.alias("active"))
+            .withColumn("beaten", with_fewer_hops <= reached)
+            .where("beaten IS NOT TRUE")
+            .drop("beaten")
         )
-    )
-    had_ether = F.col("first_sent") <= F.col("funding.block_timestamp")
-    funder = F.when(had_ether, None).otherwise(F.col("funding.counterparty"))
-    return firsts.select("address", funder.alias("funder"))
 
-
-def funding_families(funders: DataFrame) -> DataFrame:
-    """Add each address's `root_address`, its `depth` below it and the root's `family_size`.
-
-    Every step replaces an address's farthest known ancestor by that ancestor's own, which
-    doubles the distance covered.
-    """
-
-    def jump(state: Saved) -> DataFrame:
-        rows = state.rows
-        ahead = rows.select("address", "root_address", "depth", "active")
-        climbed = salted_join(
-            rows.where("active"),
-            ahead.toDF("root_address", "next_root", "further", "goes_on"),
-            ["root_address"],
-            hot_keys(state, "root_address"),
-        )
-        depth = F.col("depth") + F.col("further")
-        moved = climbed.select("address", "funder", "next_root", depth, "goes_on")
-        return rows.where("NOT active").union(moved)
-
-    is_funded = F.col("funder").isNotNull()
-    start = funders.withColumns(
-        {
-            "root_address": F.coalesce("funder", "address"),
-            "depth": is_funded.cast("int"),
-            "active": is_funded,
-        }
-    )
-    rooted = until_settled(start, jump)
-    families = with_group_totals(rooted, "root_address", family_size=F.count("*"))
-    return families.select("address", "funder", "root_address", "depth", "family_size")
+    start = sources.select("address", F.lit(0), utc.instant(0), F.lit(True))
+    settled = until_settled(start.toDF("address", "hops", "reached", "active"), advance)
+    legs.discard()
+    best = (F.min(reached).alias("first_reached"), F.min("hops").alias("min_hops"))
+    return settled.rows.groupBy("address").agg(*best).where(F.col("min_hops") > 0)
 
 
 def trace_flagged_funds(spark: SparkSession, data: Data) -> DataFrame:
     """Where ether from flagged addresses could have gone, how soon and in how few transfers."""
     return trace_funds(read_transfers(spark, data), read_flagged(spark, data))
-
-
-def funding_roots(spark: SparkSession, data: Data) -> DataFrame:
-    """Families of wallets set up from one source, found by following first funders back."""
-    return funding_families(first_funders(read_transfers(spark, data)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from chainloom.graph import communities, components, cycles, forks, pagerank, tracing
+from chainloom.graph import communities, components, cycles, forks, funding, pagerank, tracing
 from chainloom.ingest import blocks, heads, messages
 from chainloom.learning import anomalies, gas_models, sender_models
 from chainloom.marts import activity, addresses, contracts, flows, gas, senders
@@ -47,7 +47,7 @@ REPORTS = _by_name(
     components.address_components,
     pagerank.address_pagerank,
     tracing.trace_flagged_funds,
-    tracing.funding_roots,
+    funding.funding_roots,
     cycles.circular_flow_groups,
     communities.address_communities,
     estimates.approx_gas_quantiles,

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,8 +12,10 @@ from chainloom.graph.communities import address_communities
 from chainloom.graph.components import address_components
 from chainloom.graph.cycles import circular_flow_groups
 from chainloom.graph.forks import resolve_forks
+from chainloom.graph.funding import funding_roots
 from chainloom.graph.pagerank import address_pagerank
-from chainloom.graph.tracing import funding_roots, trace_flagged_funds
+from chainloom.graph.tracing import trace_flagged_funds
+from chainloom.operators import scratch
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import address, frame, land, transaction, values
 
@@ -39,8 +42,23 @@ def tangle() -> list[Edge]:
     return [(names[a], names[b]) for a, b in edges + edges[:20] if a != b]
 
 
+def islands() -> list[Edge]:
+    """Many small random graphs, from sparse to dense, which between them take most shapes."""
+    random = Random(4)
+    edges = [
+        (f"{island}-{random.randrange(9)}", f"{island}-{random.randrange(9)}")
+        for island in range(120)
+        for _ in range(6 + island // 5)
+    ]
+    return [(a, b) for a, b in edges if a != b]
+
+
 def land_payments(folder: str, edges: list[Edge]) -> str:
-    paid = [transaction(str(n), n, from_address=a, to_address=b) for n, (a, b) in enumerate(edges)]
+    """One transfer per edge, in order of time. Every seventh is as early as the one before."""
+    paid = [
+        transaction(str(n), n - n // 7, from_address=payer, to_address=payee)
+        for n, (payer, payee) in enumerate(edges)
+    ]
     return land(folder, raw_transactions=paid + NO_EDGES)
 
 
@@ -53,13 +71,31 @@ def payees_of(edges: list[Edge]) -> dict[str, set[str]]:
 
 @pytest.mark.parametrize("job", [address_components, funding_roots, trace_flagged_funds])
 def test_salted_iterations_match_their_definition(spark, inbox, as_if_large, job):
-    edges = tangle()
-    payers = sorted({payer for payer, _ in edges[::40]})
+    edges = tangle() + islands()
+    payers = sorted({payer for payer, _ in edges[::20]})
     land(inbox, address_labels=[dict(address=payer, label="flagged") for payer in payers])
     land_payments(inbox, edges)
     assert_same_rows(job(spark, inbox), run_sql(definition(job.__name__), inbox))
 
 
+@pytest.mark.parametrize(
+    "job, column, greatest",
+    [
+        (address_components, "component_size", 1001),
+        (circular_flow_groups, "group_size", 101),
+        (funding_roots, "depth", 1000),
+        (trace_flagged_funds, "min_hops", 1000),
+    ],
+)
+def test_a_long_chain_into_a_ring_takes_few_steps(spark, inbox, monkeypatch, job, column, greatest):
+    hops = enumerate(pairwise(map(address, [*range(1001), 900])))
+    paid = [transaction(str(n), n, from_address=a, to_address=b) for n, (a, b) in hops]
+    land(inbox, raw_transactions=paid, address_labels=[dict(address=address(0), label="flagged")])
+    monkeypatch.setattr(scratch, "new_folder", Mock(wraps=scratch.new_folder))
+    assert max(values(job(spark, inbox), column)) == greatest
+    assert scratch.new_folder.call_count < 50
+
+
 def test_pagerank_matches_power_iteration(spark, inbox, as_if_large):
     payees = payees_of(tangle())
     scores = dict.fromkeys(payees, 1 / len(payees))
@@ -75,14 +111,15 @@ def test_pagerank_matches_power_iteration(spark, inbox, as_if_large):
 
 
 def test_circular_groups_are_the_mutually_reachable_sets(spark, inbox, as_if_large):
-    reach = payees_of(tangle())
+    edges = tangle() + islands()
+    reach = payees_of(edges)
     for middle in reach:
         for reached in reach.values():
             if middle in reached:
                 reached |= reach[middle]
     groups = {node: {other for other in reach[node] if node in reach[other]} for node in reach}
     expected = sorted((node, min(group), len(group)) for node, group in groups.items() if group)
-    found = circular_flow_groups(spark, land_payments(inbox, tangle()))
+    found = circular_flow_groups(spark, land_payments(inbox, edges))
     assert values(found, *found.columns) == expected
 
 
