@@ -149,7 +149,7 @@ class Table:
             known = self._folder_in_catalog(self.name) or ""
             if known in in_use:
                 # A job may have been killed between writing new partitions and registering them.
-                self._add_partitions(self.name, in_use[0])
+                self._register_partitions(self.name, in_use[0])
             for folder in in_use:
                 if folder > known:
                     self._point_at(folder)
@@ -226,8 +226,7 @@ class Table:
     def _point_at(self, folder: str) -> None:
         sql = self.spark.sql
         if folder.endswith("parts"):
-            for spec, location in self._add_partitions(self.name, folder):
-                sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {location}")
+            self._register_partitions(self.name, folder, repoint=True)
             sql(f"ALTER TABLE {self.name} SET {self._properties(folder)}")
         elif self._folder_in_catalog(self.name) is None:
             self._create(self.name, folder)
@@ -251,20 +250,23 @@ class Table:
         # The folder is noted last, so that a table left half registered is registered again.
         clauses += [f"LOCATION {quoted(location)}", self._properties("")]
         self.spark.sql(" ".join(clauses))
-        self._add_partitions(name, folder)
+        self._register_partitions(name, folder)
         self.spark.sql(f"ALTER TABLE {name} SET {self._properties(folder)}")
 
-    def _add_partitions(self, name: str, folder: str) -> list[tuple[str, str]]:
-        """Register a folder's new partitions. Returns the spec and location of all of them."""
+    def _register_partitions(self, name: str, folder: str, repoint: bool = False) -> None:
+        """Add a folder's new partitions to the catalog, and `repoint` the known ones at it."""
         if not self._partition_by:
-            return []
+            return
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         pattern = "/".join(f"{column}=*" for column in self._partition_by)
-        partitions = []
+        added = []
         for path in files.glob(self.spark, f"{self._root}/{folder}/{pattern}"):
-            levels = (level.split("=") for level in path.split("/")[-len(self._partition_by) :])
-            spec = ", ".join(f"{column} = {quoted(value)}" for column, value in levels)
-            partitions.append((f"PARTITION ({spec})", quoted(path)))
-        if partitions:
-            listed = " ".join(f"{spec} LOCATION {location}" for spec, location in partitions)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
-        return partitions
+            levels = path.split("/")[-len(self._partition_by) :]
+            pairs = (level.split("=") for level in levels)
+            spec = ", ".join(f"{column} = {quoted(value)}" for column, value in pairs)
+            if "/".join(levels) not in known:
+                added.append(f"PARTITION ({spec}) LOCATION {quoted(path)}")
+            elif repoint:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {quoted(path)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")

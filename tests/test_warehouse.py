@@ -38,11 +38,12 @@ def test_a_failed_rebuild_changes_nothing(numbers):
     assert values(numbers.read(), "id") == [1, 2, 3]
 
 
-def test_a_new_catalog_finds_replaced_partitions_and_appends(spark, numbers, warehouse):
+def test_a_reopened_table_keeps_replaced_partitions_and_appends(spark, numbers, warehouse):
     numbers.replace_partitions(spark.createDataFrame([(4, "a")], COLUMNS), [["a"], ["b"]])
     numbers.append(spark.createDataFrame([(5, "a"), (6, "d")], COLUMNS))
     elsewhere = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
-    for stored in (numbers, Table(elsewhere, "numbers", COLUMNS, ["part"])):
+    reopened = [Table(place, "numbers", COLUMNS, ["part"]) for place in (warehouse, elsewhere)]
+    for stored in (numbers, *reopened):
         assert values(stored.read(), "id", "part") == [(3, "c"), (4, "a"), (5, "a"), (6, "d")]
     replaced = [path.split("/")[-2:] for path in warehouse.superseded_folders()]
     assert [(int(folder[:8]), part) for folder, part in replaced] == [(1, "part=a"), (1, "part=b")]
