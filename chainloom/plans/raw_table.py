@@ -62,7 +62,7 @@ def compact(raw: TransactionTable, days: Iterable[str] | None = None) -> DataFra
     """Rewrite the table, or the given ISO `days` of it, into few files without identical rows.
 
     The table switches to the new files only when all are written, so an interrupted run loses
-    nothing. Pause the jobs that append to these days meanwhile: the run is abandoned if it
+    nothing. Pause the jobs that append to the table meanwhile: the run is abandoned if it
     notices new rows. Returns each partition's `rows_before` and `rows_after`.
     """
     chosen = F.lit(True) if days is None else on_days("block_date", days)

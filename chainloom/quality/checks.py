@@ -64,7 +64,7 @@ def value_rules() -> dict[str, Column]:
 
 
 def count_failures(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """How many rows each rule could judge and how many broke it, from one scan."""
+    """How many rows each rule applies to and how many broke it, from one scan."""
     verdicts = rows.select(*(rule.alias(name) for name, rule in rules.items()))
     tallies = (
         F.struct(
