@@ -4,6 +4,7 @@ Writing a table cuts lineage in a way that survives the loss of any executor, an
 optimizer the table's real size instead of an estimate multiplied through earlier joins.
 """
 
+import copy
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,8 +14,11 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.session import setting
 from chainloom.sources import files
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list["Saved"] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,11 +48,20 @@ class Saved:
             scope.append(self)
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in measures.items()]
-        rows.observe(observation, F.count("*").alias("_count"), *named).write.parquet(self._folder)
+        observed = rows.observe(observation, F.count("*").alias("_count"), *named)
+        # Nothing reads this job's shuffles again. Left alone, they stay until a garbage collection.
+        with setting(spark, REMOVE_SHUFFLES, "true"):
+            observed.write.parquet(self._folder)
         self.measures = observation.get
         self.count: int = self.measures.pop("_count")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
+    def where(self, condition: Column | str) -> "Saved":
+        """Some rows of the same table. Its `count` is then an upper bound."""
+        some = copy.copy(self)
+        some.rows = self.rows.where(condition)
+        return some
+
     def discard(self) -> None:
         """Remove the folder that this object made. `rows` cannot be read afterwards."""
         file_system, folder = files.resolve(self._spark, self._folder)
@@ -56,13 +69,20 @@ class Saved:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard, on leaving the block, every table that was saved inside it."""
+def scratch_scope() -> Iterator[list[Saved]]:
+    """Discard, on leaving the block, every table that was saved inside it.
+
+    Tables that the block adds to the yielded list are spared, and pass to the enclosing scope.
+    """
+    spared: list[Saved] = []
     made: list[Saved] = []
     token = _scope.set(made)
     try:
-        yield
+        yield spared
     finally:
         _scope.reset(token)
+        if (enclosing := _scope.get()) is not None:
+            enclosing.extend(spared)
         for saved in made:
-            saved.discard()
+            if saved not in spared:
+                saved.discard()

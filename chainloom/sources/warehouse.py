@@ -8,12 +8,13 @@ without a lasting metastore find the current ones again.
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.operators import scratch
+from chainloom.session import setting
 from chainloom.sources import files
 
 PUBLISHED = "_PUBLISHED"
@@ -27,14 +28,9 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@contextmanager
-def _own_attempt(spark: SparkSession) -> Iterator[None]:
+def own_attempt(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a write from also committing the task output that a killed one has left behind."""
-    spark.conf.set(ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
-    try:
-        yield
-    finally:
-        spark.conf.unset(ATTEMPT_SETTING)
+    return setting(spark, ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
 
 
 def _folders_in_use(spark: SparkSession, table_root: str) -> list[str]:
@@ -175,7 +171,7 @@ class Table:
         columns = self.read().columns
         # A stream's batches belong to a session of their own, and each session caches listings.
         rows.sparkSession.catalog.refreshTable(self.name)
-        with _own_attempt(rows.sparkSession):
+        with own_attempt(rows.sparkSession):
             rows.select(*columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
