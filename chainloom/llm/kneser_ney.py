@@ -5,8 +5,8 @@
 where P(word) goes by the number of distinct words that it has followed, is discounted in turn,
 and backs off to a distribution that the classes share. Two separate models would disagree by
 chance on every rare expression, which drowns the few that matter. So counts are pooled and then
-apportioned to the classes, and an expression departs from the expected split only as far as its
-own counts give evidence.
+apportioned to the classes. A bigram is split as its words suggest, a word like all words with its
+stem, and a stem like all text; each departs from that only as far as its own counts give evidence.
 """
 
 from dataclasses import dataclass
@@ -16,16 +16,21 @@ import numpy as np
 import pandas as pd
 
 from chainloom.llm.arrays import Ragged
-from chainloom.llm.words import FOLDED, hash_words
+from chainloom.llm.words import FOLDED, Words, scrambled
 
 DISCOUNT = 0.75
-# A word is a hash of 31 bits, and a bigram is `previous * WORD_IDS + word`.
-WORD_IDS = 2**31
+# A word is `stem * FORMS + form`, both hashes, and a bigram is `previous * WORD_IDS + word`.
+STEMS, FORMS = 2**15, 2**16
+WORD_IDS = STEMS * FORMS
+# A word's first bytes stand for its stem, which works in any language that inflects by endings.
+STEM_BYTES = 5
 TEXT_START = 0
 # By how much an expression may favour the second class, and how likely each is at first sight.
-ODDS_FACTORS = np.array([1 / 30, 1 / 4, 1, 4, 30, 1000])
-FACTOR_PRIOR = np.array([0.001, 0.001, 0.995, 0.001, 0.001, 0.001])
-PRIOR_ROUNDS = 5
+ODDS_FACTORS = np.array([[1 / 10], [1 / 3], [1], [3], [50], [1000]])
+FACTOR_PRIOR = np.array([[0.01], [0.1], [1], [0.1], [0.001], [0.001]])
+# Weaker leanings come from the languages and subjects that a class happens to have, and are ignored.
+TELLING_FACTOR = 10
+KEYS_AT_ONCE = 2**14
 
 
 class Counts(NamedTuple):
@@ -42,29 +47,34 @@ class Counts(NamedTuple):
 
 def bigrams_of(texts: list[bytes]) -> Ragged:
     """One bigram for every word. Case in A-Z and ASCII punctuation are ignored."""
-    hashed = hash_words(texts, FOLDED)
-    words = (hashed.values >> 33).view(np.int64)
+    found = Words(texts, FOLDED)
+    words = (scrambled(found.heads(STEM_BYTES)) & (STEMS - 1)) * FORMS
+    words = (words + (found.hashes() & (FORMS - 1))).view(np.int64)
     previous = np.roll(words, 1)
-    previous[hashed.offsets[:-1][hashed.counts > 0]] = TEXT_START
-    return Ragged(previous * WORD_IDS + words, hashed.offsets)
+    previous[found.offsets[found.offsets < len(words)]] = TEXT_START
+    return Ragged(previous * WORD_IDS + words, found.offsets)
 
 
 def _class_shares(counts: Counts, expected: np.ndarray) -> np.ndarray:
-    """The posterior mean of each class's share in each key, given the `expected` shares.
-
-    How often keys really lean one way is itself estimated from all of them (empirical Bayes).
-    """
+    """The posterior mean of each class's share in each key, given the `expected` shares."""
     expected = np.broadcast_to(expected, (2, len(counts.keys)))
-    odds = (ODDS_FACTORS[:, None] * expected[1] / expected[0]).astype(np.float32)
-    fit = counts.second * np.log(odds) - counts.pooled * np.log1p(odds)
-    likelihood = np.exp(fit - fit.max(axis=0), dtype=np.float32)
-    prior = FACTOR_PRIOR
-    for _ in range(PRIOR_ROUNDS):
-        posterior = likelihood * prior[:, None].astype(np.float32)
-        posterior /= posterior.sum(axis=0)
-        prior = (posterior.sum(axis=1) + 100 * FACTOR_PRIOR) / (len(counts.keys) + 100)
-    posterior /= 1 + odds
-    return np.array([posterior.sum(axis=0), (posterior * odds).sum(axis=0)], float)
+    shares, pooled = np.empty(expected.shape), counts.pooled
+    for keys in (slice(at, at + KEYS_AT_ONCE) for at in range(0, len(pooled), KEYS_AT_ONCE)):
+        usual = expected[1, keys] / expected[0, keys]
+        odds = ODDS_FACTORS * usual
+        fit = counts.second[keys] * np.log(odds) - pooled[keys] * np.log1p(odds)
+        posterior = FACTOR_PRIOR * np.exp(fit - fit.max(axis=0))
+        odds = np.where(ODDS_FACTORS > TELLING_FACTOR, odds, usual)
+        weights = posterior / posterior.sum(axis=0) / (1 + odds)
+        shares[:, keys] = weights.sum(axis=0), (weights * odds).sum(axis=0)
+    return shares
+
+
+def _word_shares(words: Counts, overall: np.ndarray) -> np.ndarray:
+    """Each class's share in each word, smoothed by the counts that it shares with its stem."""
+    stems, stem_of = np.unique(words.keys // FORMS, return_inverse=True)
+    by_stem = Counts(stems, np.bincount(stem_of, words.first), np.bincount(stem_of, words.second))
+    return _class_shares(words, _class_shares(by_stem, overall)[:, stem_of])
 
 
 def _unigram_models(continuations: Counts, totals: np.ndarray) -> np.ndarray:
@@ -74,7 +84,7 @@ def _unigram_models(continuations: Counts, totals: np.ndarray) -> np.ndarray:
     shared = np.append(pooled, totals.sum() - pooled.sum()) + DISCOUNT
     kept = np.maximum(pooled - DISCOUNT, 0)
     mass = overall * (totals.sum() - kept.sum()) * shared / shared.sum()
-    mass[:, :-1] += kept * _class_shares(continuations, overall)
+    mass[:, :-1] += kept * _word_shares(continuations, overall)
     return mass / mass.sum(axis=1, keepdims=True)
 
 
@@ -108,7 +118,7 @@ class ClassModels:
             return np.bincount(previous, mass, len(words))
 
         uses = np.array([contexts.first.sum(), contexts.second.sum()])[:, None] + 1
-        context_shares = _class_shares(contexts, uses / uses.sum())
+        context_shares = _word_shares(contexts, uses / uses.sum())
         expected = context_shares[:, previous] * unigrams[:, word]
         kept = (bigrams.pooled - DISCOUNT) * _class_shares(bigrams, expected)
         freed = context_shares * np.maximum(contexts.pooled - by_context(kept.sum(0)), DISCOUNT)

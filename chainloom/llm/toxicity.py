@@ -1,6 +1,7 @@
 """Scoring toxicity by comparing a language model of toxic text with one of ordinary text."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,34 @@ def _fit_models(texts: DataFrame, entries: int) -> ClassModels | None:
     return ClassModels.fit(repeated, Counts(keys, *counts[:2]), Counts(keys, *counts[2:]), totals)
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve. Platt's soft targets keep them finite."""
+class Calibration(NamedTuple):
+    """The log odds of toxicity are `slope * asinh((margin - centre) / width) + intercept`.
+
+    A margin far above the ordinary ones says little more than one clearly above them, and the
+    inverse sine keeps a few of those with wrong labels from flattening the curve.
+    """
+
+    centre: float = 0.0
+    width: float = 1.0
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    @classmethod
+    def fit(cls, margins: np.ndarray, toxic: np.ndarray) -> "Calibration":
+        centre = float(np.median(margins[~toxic]))
+        width = abs(float(np.median(margins[toxic])) - centre) / 10 + 1e-6
+        return cls(centre, width, *_logistic_fit(np.arcsinh((margins - centre) / width), toxic))
+
+    def probability(self, margin: Column) -> Column:
+        log_odds = self.slope * F.asinh((margin - self.centre) / self.width) + self.intercept
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def _logistic_fit(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept by Newton's method. Platt's soft targets keep them finite."""
     sizes = np.where(toxic, toxic.sum(), (~toxic).sum())
     targets = np.where(toxic, sizes + 1, 1) / (sizes + 2)
-    features = np.column_stack([margins, np.ones(len(margins))])
+    features = np.column_stack([values, np.ones(len(values))])
 
     def loss(weights: np.ndarray) -> float:
         return (np.logaddexp(0, features @ weights) - targets * (features @ weights)).sum()
@@ -118,7 +142,7 @@ class ToxicityModel:
     def __init__(self, spark: SparkSession, models: ClassModels | None):
         self._spark = spark
         self._models = models and spark.sparkContext.broadcast(models)
-        self._slope, self._intercept = 1.0, 0.0
+        self._calibration = Calibration()
 
     @classmethod
     def fit(
@@ -141,7 +165,7 @@ class ToxicityModel:
                 scored = texts.select("doc_id", "toxic", model.margin("text").alias("margin"))
                 seen = scored.groupBy("doc_id", "toxic").agg(F.max("margin").alias("margin"))
                 margins, toxic = seen.select("margin", "toxic").toArrow().columns
-                model._slope, model._intercept = _calibrate(margins.to_numpy(), toxic.to_numpy())
+                model._calibration = Calibration.fit(margins.to_numpy(), toxic.to_numpy())
         return model
 
     def margin(self, text: Column | str) -> Column:
@@ -161,5 +185,4 @@ class ToxicityModel:
 
         Null texts and texts without words score 0.
         """
-        log_odds = self.margin(text) * self._slope + self._intercept
-        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+        return F.coalesce(self._calibration.probability(self.margin(text)), F.lit(0.0))

@@ -36,23 +36,39 @@ def word_edges(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def hash_words(texts: list[bytes], spelling: bytes) -> Ragged:
-    """A 64-bit hash of every word of each text, after translation by the table `spelling`."""
-    spaced = b" ".join([*texts, b" " * 8]).translate(spelling)
-    starts, ends = word_edges(spaced)
-    lengths = ends - starts
-    eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
-
-    def mixed(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        chunks = eights[at] & _FIRST_BYTES.take(bytes_left, mode="clip")
-        return scrambled(chunks + bytes_left.view(np.uint64) * GOLDEN)
-
-    hashes = mixed(starts, lengths)
-    if (long := np.flatnonzero(lengths > 8)).size:
-        further = (lengths[long] - 1) // 8
+class Words:
+    """The words of some texts, after translation by the table `spelling`."""
+
+    def __init__(self, texts: list[bytes], spelling: bytes):
+        spaced = b" ".join([*texts, b" " * 8]).translate(spelling)
+        self._starts, ends = word_edges(spaced)
+        self._lengths = ends - self._starts
+        self._eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+        self._heads = self._chunks(self._starts, self._lengths)
+        # Where each text's words start among all.
+        self.offsets = self._starts.searchsorted(offsets_of([len(text) + 1 for text in texts]))
+
+    def _chunks(self, at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return self._eights[at] & _FIRST_BYTES.take(bytes_left, mode="clip")
+
+    def heads(self, size: int) -> np.ndarray:
+        """The first `size` bytes of each word, eight at most, as a number."""
+        return self._heads & _FIRST_BYTES[size]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word."""
+        hashes = scrambled(self._heads + self._lengths.view(np.uint64) * GOLDEN)
+        long = np.flatnonzero(self._lengths > 8)
+        further = (self._lengths[long] - 1) // 8
         owners = np.repeat(long, further)
         skipped = 8 * ranges(np.ones_like(further), further)
-        tails = mixed(starts[owners] + skipped, lengths[owners] - skipped)
-        np.add.at(hashes, owners, tails)
-    borders = offsets_of([len(text) + 1 for text in texts])
-    return Ragged(hashes, np.searchsorted(starts, borders))
+        bytes_left = self._lengths[owners] - skipped
+        tails = self._chunks(self._starts[owners] + skipped, bytes_left)
+        np.add.at(hashes, owners, scrambled(tails + bytes_left.view(np.uint64) * GOLDEN))
+        return hashes
+
+
+def hash_words(texts: list[bytes], spelling: bytes) -> Ragged:
+    """The hashes of each text's words."""
+    words = Words(texts, spelling)
+    return Ragged(words.hashes(), words.offsets)
