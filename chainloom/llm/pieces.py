@@ -17,8 +17,9 @@ from chainloom.llm.words import GOLDEN
 ID_TYPE = "<u4"
 # A piece of up to so many bytes is its own key. Longer ones are rare, and are not remembered.
 KEY_BYTES = 15
-SLOT_BITS = 21
-MAX_PIECES = 3 * 2**SLOT_BITS // 4
+# The table has up to so many slots of 24 bytes, a power of two.
+MAX_SLOTS = 2**21
+MAX_PIECES = 3 * MAX_SLOTS // 4
 
 _KEY_MASKS = np.tril(np.full((KEY_BYTES + 2, 16), 255, np.uint8), -1).view(np.uint64)
 
@@ -60,7 +61,7 @@ def _keys(pieces: Ragged) -> np.ndarray:
 class PieceCache:
     """Encodes texts, calling `encode_pieces` only for the pieces that it has not met.
 
-    It is a hash table of fixed size that is searched for whole arrays at a time. Once full, it
+    It is a hash table of bounded size that is searched for whole arrays at a time. Once full, it
     starts again from its `lexicon`. What it holds affects the speed, never the ids.
     """
 
@@ -71,7 +72,7 @@ class PieceCache:
 
     def _reset(self) -> None:
         # A slot has a key, then the start of its ids in the pool times 16 plus their number.
-        self._slots = np.zeros((2**SLOT_BITS, 3), np.uint64)
+        self._slots = np.zeros((2, 3), np.uint64)
         self._pool = np.empty(0, ID_TYPE)
         self._pieces = self._pooled = 0
         if self._lexicon:
@@ -85,12 +86,13 @@ class PieceCache:
             return differs & (slots[:, 2] != 0)
 
         mixed = keys[:, 0] * GOLDEN + keys[:, 1]
-        at = (((mixed ^ (mixed >> 32)) * GOLDEN) >> (64 - SLOT_BITS)).view(np.int64)
+        last = len(self._slots) - 1
+        at = (((mixed ^ (mixed >> 32)) * GOLDEN) >> (64 - last.bit_length())).view(np.int64)
         slots = self._slots.take(at, axis=0)
         places = slots[:, 2].astype(np.int64)
         searching, step = np.flatnonzero(taken_by_another(slots, keys)), 1
         while searching.size:
-            at[searching] = moved = (at[searching] + step) % len(self._slots)
+            at[searching] = moved = (at[searching] + step) & last
             slots = self._slots.take(moved, axis=0)
             places[searching] = slots[:, 2]
             searching = searching[taken_by_another(slots, keys.take(searching, axis=0))]
@@ -108,11 +110,21 @@ class PieceCache:
         entries = np.column_stack([_keys(spelled), (starts * 16 + ids.counts).view(np.uint64)])
         entries = entries[spelled.counts <= KEY_BYTES][: MAX_PIECES - self._pieces]
         self._pieces += len(entries)
+        size = len(self._slots)
+        while size < min(2 * self._pieces, MAX_SLOTS):
+            size = min(4 * size, MAX_SLOTS)
+        if size > len(self._slots):
+            known, self._slots = self._slots, np.zeros((size, 3), np.uint64)
+            for some in np.array_split(known, 16):
+                self._insert(some[some[:, 2] != 0])
+        self._insert(entries)
+        return starts
+
+    def _insert(self, entries: np.ndarray) -> None:
         while len(entries):
             free, winners = np.unique(self._find(entries)[0], return_index=True)
             self._slots[free] = entries[winners]
             entries = np.delete(entries, winners, axis=0)
-        return starts
 
     def encode(self, portions: Sequence[pa.Array]) -> Iterator[Ragged]:
         """The ids of each portion's texts. The unknown pieces of all are encoded together."""

@@ -1,13 +1,16 @@
 """Running numpy and Arrow code inside Spark's tasks, on portions of bounded size."""
 
+import ctypes
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, wraps
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+from numpy._core.multiarray import _set_madvise_hugepage
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,10 @@ from chainloom.llm.arrays import Ragged, run_offsets
 SLICE_BYTES = 2**18
 OUTPUT_BYTES = 2**22
 
+# Options of glibc's mallopt: how much freed memory it keeps, and how many blocks it maps singly.
+M_TRIM_THRESHOLD, M_MMAP_MAX = -1, -4
+KEPT_BYTES = 2**27
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -35,6 +42,20 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(str(archive))
 
 
+@cache
+def _reuse_memory() -> None:
+    """Let numpy and Arrow share one heap in this worker, which keeps what they free.
+
+    Every portion makes the same short-lived arrays. By default their pages go back to the system
+    and are faulted in again, which on a virtual machine can cost more than the work itself.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    _set_madvise_hugepage(False)
+    if platform.libc_ver()[0] == "glibc":
+        for option in ((M_TRIM_THRESHOLD, KEPT_BYTES), (M_MMAP_MAX, 0)):
+            ctypes.CDLL(None).mallopt(*option)
+
+
 def map_columns(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], columns: str
 ) -> DataFrame:
@@ -44,6 +65,7 @@ def map_columns(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        _reuse_memory()
         return (pa.record_batch(list(values), schema=arrow_schema) for values in work(batches))
 
     run.__name__ = work.__name__
@@ -70,7 +92,13 @@ def column_function(
 ) -> Callable[..., Column]:
     """A function from Arrow arrays to an Arrow array, for use in column expressions."""
     _ship_library(spark.sparkContext)
-    return F.arrow_udf(work, sql_type)
+
+    @wraps(work)
+    def run(*columns: pa.Array) -> pa.Array:
+        _reuse_memory()
+        return work(*columns)
+
+    return F.arrow_udf(run, sql_type)
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:
