@@ -98,7 +98,11 @@ def build_parser() -> Parser:
 
     models = command(commands.models)
     _add_list(models, "--tolerate", "a check that may fail", metavar="RELATION.CHECK")
-    models.add_argument("--folder", help="local folder of further models, as .sql files")
+    checks = command(commands.checks)
+    meaning = "unique or not_null, in place of the usual checks"
+    _add_pairs(checks, "--check", meaning, "RELATION.COLUMN=CHECK")
+    for building in (models, checks):
+        building.add_argument("--folder", help="local folder of further models, as .sql files")
 
     command(commands.marts)
 

@@ -11,7 +11,15 @@ from chainloom import jobs
 from chainloom.cli.settings import Settings
 from chainloom.plans import backfill as repairs
 from chainloom.plans import raw_table
-from chainloom.plans.models import PROJECT, build_models_and_checks, read_models, stage_transactions
+from chainloom.plans.models import (
+    DECLARED_CHECKS,
+    PROJECT,
+    STAGED,
+    build_models_and_checks,
+    declared_column_checks,
+    read_models,
+    stage_transactions,
+)
 from chainloom.plans.staging import with_stored_staging
 from chainloom.sources.node import http_node
 from chainloom.streaming.job import StreamJob, run_until
@@ -82,6 +90,21 @@ def models(settings: Settings, args: Namespace) -> int:
     return int(failed)
 
 
+def checks(settings: Settings, args: Namespace) -> int:
+    """Check columns of sources and models for repeats or nulls. Exits with 1 if a check fails."""
+    declared: dict[str, dict[str, list[str]]] = {}
+    for target, check in args.check:
+        relation, _, column = target.partition(".")
+        declared.setdefault(relation, {}).setdefault(column, []).append(check)
+    project = [STAGED, *read_models(args.folder)] if args.folder else [STAGED]
+    places = settings.spark, settings.data, settings.warehouse
+    outcomes = declared_column_checks(*places, declared or DECLARED_CHECKS, project).collect()
+    for relation, column, check, failures, rows, passed in sorted(outcomes):
+        verdict = "passed" if passed else "FAILED"
+        print(f"{verdict:<10}{relation}.{column} {check}: {failures} failures in {rows} rows")
+    return int(not all(outcome.passed for outcome in outcomes))
+
+
 def marts(settings: Settings, args: Namespace) -> None:
     """Rebuild all dashboard tables, staging the raw table at most once for them."""
     data = with_stored_staging(settings.warehouse, settings.data)

@@ -15,12 +15,15 @@ from chainloom.sources.topics import KafkaTopics, LandedTopics, TopicFolders, To
 from chainloom.sources.transaction_table import RAW_TABLE, STAGED_TABLE, TransactionTable
 from chainloom.sources.warehouse import Warehouse
 from chainloom.streaming.block_feeds import LandedFeed, NodeFeed
+from chainloom.streaming.deduplicate import StagedUpsert
 from chainloom.streaming.producer import Producer
 
 # The inputs that the library's own jobs can leave in a warehouse.
 STORED_INPUTS = {
     RAW_TABLE: lambda settings: settings.raw,
     STAGED_TABLE: lambda settings: TransactionTable(settings.warehouse, STAGED_TABLE),
+    # Stands in for `staged_transactions`.
+    "staged_upsert": lambda settings: StagedUpsert(settings.warehouse, LandedTopics(Dataset())),
     "topic_messages": lambda settings: TopicFolders(settings.warehouse).table,
     "block_responses": lambda settings: responses_table(settings.warehouse),
 }
@@ -48,6 +51,8 @@ class Settings:
     @cached_property
     def data(self) -> Dataset:
         stored = {name: STORED_INPUTS[name](self).relation() for name in self._args.stored}
+        if "staged_upsert" in stored:
+            stored[STAGED_TABLE] = stored.pop("staged_upsert")
         return Dataset(self._args.data, stored | dict(self._args.relation))
 
     @cached_property
@@ -88,5 +93,6 @@ class Settings:
         if unrouted := urls.keys() - self.routes.keys():
             raise ValueError(f"no topic was given for {', '.join(sorted(unrouted))}")
         routes = {chain: self.routes[chain] for chain in urls}
-        feed = NodeFeed(http_node(urls), self._args.confirmations, self._args.connections)
+        headers = http_node(urls, transactions=False)
+        feed = NodeFeed(http_node(urls), self._args.confirmations, self._args.connections, headers)
         return Producer(self.warehouse, feed, self.topic_sink, routes, name="node_producer")

@@ -7,6 +7,8 @@ so that an exchange does not swallow the graph.
 """
 
 import logging
+import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,9 @@ from chainloom.sources.inputs import Data
 
 log = logging.getLogger(__name__)
 
+# Differences in modularity up to this are rounding errors.
+ROUNDING = 1e-12
+
 
 class _Level:
     """A graph summed from arcs of `node`, `other` and `weight`, which list each link both ways.
@@ -42,18 +47,28 @@ class _Level:
         self.modularity = inside - self.nodes.measures["expected"]
         self._hubs = hot_keys(self.links, "node")
 
-    def regroup(self, sweep_numbers: range) -> Saved:
-        """Each `node` with the `label` of the community that it ends up in."""
+    def regroup(self, sweep_numbers: Iterator[int]) -> Saved:
+        """Each `node` with the `label` of its community, once sweeps stop raising modularity.
+
+        A sweep allows half of the moves and the next one the other half, so the search ends when
+        two in a row bring nothing. Simultaneous moves can do harm, so the best state is kept.
+        """
         outward = self.links.rows.where("node != other")
         arcs = Saved(salted_join(outward, self.nodes.rows, ["node"], self._hubs))
-        placed = self.nodes.rows.withColumns({"label": F.col("node"), "volume": F.col("degree")})
-        members = Saved(self._sweep(arcs.rows, placed, sweep_numbers[0]))
-        for number in sweep_numbers[1:]:
+        best = members = Saved(self.nodes.rows.withColumn("label", F.col("node")))
+        best_merit, idle = -math.inf, 0
+        while idle < 2:
             placed = with_group_totals(members, "label", volume=F.sum("degree"))
-            previous, members = members, Saved(self._sweep(arcs.rows, placed, number))
-            previous.discard()
+            moved = Saved(self._sweep(arcs.rows, placed, next(sweep_numbers)), merit=F.sum("merit"))
+            outdated, idle = members, idle + 1
+            if moved.measures["merit"] > best_merit + ROUNDING:
+                outdated, best, best_merit, idle = best, members, moved.measures["merit"], 0
+            if outdated is not best:
+                outdated.discard()
+            members = moved
+        members.discard()
         arcs.discard()
-        return members
+        return best
 
     def contract(self, members: Saved) -> "_Level":
         """The level whose nodes are the communities. This one cannot be used afterwards."""
@@ -67,7 +82,10 @@ class _Level:
         return coarser
 
     def _sweep(self, arcs: DataFrame, placed: DataFrame, number: int) -> DataFrame:
-        """Let all nodes pick their best community at once. `volume` is a community's degree."""
+        """Let all nodes pick their best community at once. `volume` is a community's degree.
+
+        `merit` is what a node added to modularity where it was, but for a constant.
+        """
         option = ["node", "degree", "label", "volume"]
         neighbours = placed.select(F.col("node").alias("other"), "label", "volume")
         offers = salted_join(arcs, neighbours, ["other"], self._hubs)
@@ -86,14 +104,14 @@ class _Level:
         # so that two neighbours cannot swap places.
         rises = F.xxhash64(best, F.lit(number // 2)) > F.xxhash64(own, F.lit(number // 2))
         chosen = F.when(rises == bool(number % 2), best).otherwise(own)
-        return options.groupBy("node", "degree").agg(chosen.alias("label"))
+        merit = F.max(F.when(is_own, gain)) / self._whole
+        return options.groupBy("node", "degree").agg(chosen.alias("label"), merit.alias("merit"))
 
 
-def louvain(graph: PaymentGraph, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def louvain(graph: PaymentGraph) -> DataFrame:
     """Each `node` with its community's `label`. Links weigh as much as they have transfers.
 
-    Each level offers every node `sweeps` moves. The search ends with the first level that raises
-    modularity by less than `min_gain`.
+    The search ends with the first level that does not raise modularity.
     """
     assigned = graph.nodes.rows.select("node", F.col("node").alias("label"))
     if not graph.edges.count:
@@ -101,7 +119,7 @@ def louvain(graph: PaymentGraph, sweeps: int = 4, min_gain: float = 0.01) -> Dat
     edges, weight = graph.edges.rows, F.col("transfers").cast("double")
     level = _Level(edges.select("src", "dst", weight).union(edges.select("dst", "src", weight)))
     for depth in count():
-        members = level.regroup(range(depth * sweeps, (depth + 1) * sweeps))
+        members = level.regroup(count(depth << 16))
         before, level = level.modularity, level.contract(members)
         log.info("%d communities, modularity %.4f", level.nodes.count, level.modularity)
         moves = members.rows.select("node", "label")
@@ -110,7 +128,7 @@ def louvain(graph: PaymentGraph, sweeps: int = 4, min_gain: float = 0.01) -> Dat
             assigned = merged.select("node", F.col("merged").alias("label"))
         elif level.modularity > before:
             assigned = moves
-        if level.modularity < before + min_gain:
+        if level.modularity <= before + ROUNDING:
             return assigned
 
 

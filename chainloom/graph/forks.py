@@ -58,15 +58,22 @@ def find_orphans(heads: DataFrame) -> DataFrame:
 
 
 def follow_orphaned(blocks: DataFrame, forks: DataFrame) -> DataFrame:
-    """Each hash in an orphaned block, with the lowest other block that it was `reincluded_in`."""
+    """Each hash in an orphaned block, with the lowest surviving block that it was `reincluded_in`.
+
+    `unverified_in` is the lowest block that also lists it, but has no hash or was never announced.
+    """
     hashes = F.explode("block.transactions.hash").alias("tx_hash")
     listed = blocks.select(*BLOCK_KEY, F.col("block.hash").alias("block_hash"), hashes)
     inclusions = Saved(listed.where(F.col("tx_hash") != "").distinct())
-    orphans = forks.where("orphaned").select("chain", "block_hash", "orphaned")
-    judged = Saved(lookup(inclusions, orphans, "chain", "block_hash", how="left"))
-    surviving = F.min(F.when(F.col("orphaned").isNull(), F.col("block_number")))
-    followed = with_group_totals(judged, "chain", "tx_hash", reincluded_in=surviving)
-    shown = ["chain", "tx_hash", "block_hash", "block_number", "reincluded_in"]
+    fates = forks.select("chain", "block_hash", "orphaned")
+    judged = Saved(lookup(inclusions, fates, "chain", "block_hash", how="left"))
+    number, orphaned = F.col("block_number"), F.col("orphaned")
+    elsewhere = {
+        "reincluded_in": F.min(F.when(~orphaned, number)),
+        "unverified_in": F.min(F.when(orphaned.isNull(), number)),
+    }
+    followed = with_group_totals(judged, "chain", "tx_hash", **elsewhere)
+    shown = ["chain", "tx_hash", "block_hash", "block_number", *elsewhere]
     return followed.where("orphaned").select(*shown)
 
 

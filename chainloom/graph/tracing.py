@@ -1,8 +1,9 @@
 """Following ether forward in time from flagged addresses.
 
 Laundered funds pass through thousands of fresh wallets in a row, and a plain search would take a
-step for each. But a wallet that is paid only once is a mere relay: whatever it pays can be joined
-to that payment beforehand. The search runs on the resulting legs, from junction to junction.
+step for each. But a wallet with a single payer is a mere relay, however often it is paid: whatever
+it pays can be joined beforehand to the last payment that it got. The search runs on the resulting
+legs, from junction to junction.
 """
 
 from functools import cache
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from chainloom.functions import utc
 from chainloom.functions.transactions import is_timed
 from chainloom.marts.flows import read_transfers
+from chainloom.operators.as_of import as_of_join
 from chainloom.operators.iterate import join_active, until_settled
-from chainloom.operators.scratch import Saved
+from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.operators.skew import hot_keys, lookup
 from chainloom.sources.inputs import Data, read_flagged
 
@@ -22,33 +24,33 @@ from chainloom.sources.inputs import Data, read_flagged
 LEG = ["address", "payee", "leaves_at", "arrives_at", "length"]
 
 
-def _extend_back(legs: Saved, into_relays: Saved) -> DataFrame:
-    """Prefix each leg that leaves a relay with the leg into it, or drop it if that comes later."""
-    priors = into_relays.rows.select(F.col("payee").alias("address"), F.struct(*LEG).alias("prior"))
-    extended = F.col("prior").isNotNull()
-    in_order = ~extended | (F.col("prior.arrives_at") < F.col("leaves_at"))
-    joined = {
-        "address": F.coalesce("prior.address", "address"),
-        "leaves_at": F.coalesce("prior.leaves_at", "leaves_at"),
-        "length": F.coalesce("prior.length", F.lit(0)) + F.col("length"),
-        "active": extended,
-    }
-    paired = lookup(legs, priors, "address", how="left")
-    return paired.where(in_order).withColumns(joined).drop("prior")
+def _extend_back(legs: DataFrame, into_relays: DataFrame) -> DataFrame:
+    """Prefix each `active` leg, which leaves a relay, with the last earlier leg into it, if any."""
+    priors = into_relays.select(
+        F.col("payee").alias("address"), "arrives_at", F.struct(*LEG, "active").alias("prior")
+    )
+    paired = as_of_join(
+        legs.where("active"), priors, ["address"], "leaves_at", "arrives_at", strict=True
+    )
+    prior = F.col("match.prior")
+    joined = {name: prior[name] for name in ("address", "leaves_at", "active")}
+    extended = paired.withColumns({**joined, "length": prior["length"] + F.col("length")})
+    return legs.where("NOT active").unionByName(extended.where(prior.isNotNull()).drop("match"))
 
 
 def _legs(transfers: DataFrame, sources: DataFrame) -> Saved:
     """Each usable transfer, extended back through relays. Every step doubles the reach."""
     time = "block_timestamp"
     timed = transfers.where(is_timed()).select("from_address", "to_address", time).distinct()
-    payments = Saved(timed.select("*", time, F.lit(1)).toDF(*LEG))
-    once = payments.rows.groupBy("payee").count().where("count = 1").select("payee")
-    relays = once.join(sources.select("address").toDF("payee"), "payee", "left_anti")
-    start = lookup(payments, relays, "payee").withColumn("active", F.lit(True))
-    into_relays = until_settled(start, lambda state: _extend_back(state, state))
-    legs = Saved(_extend_back(payments, into_relays).select(*LEG))
-    payments.discard()
-    into_relays.discard()
+    with scratch_scope() as spared:
+        payments = Saved(timed.select("*", time, F.lit(1)).toDF(*LEG))
+        one_payer = (F.min("address") == F.max("address")).alias("active")
+        payees = payments.rows.groupBy("payee").agg(one_payer).toDF("address", "active")
+        relays = payees.where("active").join(sources, "address", "left_anti")
+        marked = Saved(lookup(payments, relays, "address", how="left").fillna({"active": False}))
+        start = lookup(marked, relays.select(F.col("address").alias("payee")), "payee")
+        into_relays = until_settled(start, lambda state: _extend_back(state.rows, state.rows))
+        spared.append(legs := Saved(_extend_back(marked.rows, into_relays.rows).select(*LEG)))
     return legs
 
 

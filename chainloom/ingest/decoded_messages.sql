@@ -29,7 +29,11 @@ WITH texts AS (
             AS ingested_at
     FROM fields
 )
-SELECT *,
+SELECT * REPLACE (
+        if(isfinite(value_eth), value_eth, NULL) AS value_eth,
+        if(isfinite(gas_price_gwei), gas_price_gwei, NULL) AS gas_price_gwei,
+        if(isfinite(tx_fee_eth), tx_fee_eth, NULL) AS tx_fee_eth
+    ),
     CASE
         WHEN coalesce(octet_length(value), 0) = 0 THEN 'no_value'
         WHEN doc IS NULL THEN 'not_object'

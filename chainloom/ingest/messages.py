@@ -1,5 +1,6 @@
 """Topic messages: one keyed JSON object per transaction."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     `reason` is null if the raw table accepts the message. Otherwise it is the first that
     applies of `no_value`, `not_object`, `no_tx_hash`, `no_chain`, `bad_block_number` and
-    `bad_block_timestamp`. No value makes the job fail.
+    `bad_block_timestamp`. No value makes the job fail, and one too large for a double is null.
     """
     text = json_text.utf8_text(F.col("value"))
     parsed = messages.select(
@@ -76,7 +77,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("_payload").isNull(), "not_object")
         .otherwise(missing_column())
     )
-    typed = with_timestamps(parsed.select("*", "_payload.*"))
+    doubles = (name for name, sql_type in MESSAGE_TYPES.items() if sql_type == "double")
+    finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles}
+    typed = with_timestamps(parsed.select("*", "_payload.*").withColumns(finite))
     return typed.withColumn("reason", reason).drop("_payload")
 
 

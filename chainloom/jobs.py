@@ -6,10 +6,10 @@ from chainloom.graph import communities, components, cycles, forks, funding, pag
 from chainloom.ingest import blocks, heads, messages
 from chainloom.learning import anomalies, gas_models, sender_models
 from chainloom.marts import activity, addresses, contracts, flows, gas, senders
-from chainloom.plans import merge, models, staging
+from chainloom.plans import backfill, gap_repair, merge, models, staging
 from chainloom.quality import checks, completeness, repairs, topic_audits
 from chainloom.sketches import estimates, similarity
-from chainloom.streaming import alerts, deduplicate, metrics, monitors, sessions
+from chainloom.streaming import alerts, deduplicate, metrics, monitors, reorgs, sessions
 
 
 def _by_name(*jobs: Callable) -> dict[str, Callable]:
@@ -86,6 +86,8 @@ BUILDS = MARTS | _by_name(
     staging.rebuild_staged_table,
     merge.merge_staged_increment,
     merge.refresh_daily_summary,
+    backfill.fetch_missing_blocks,
+    gap_repair.close_block_gaps,
     topic_audits.dead_letter_messages,
 )
 
@@ -103,4 +105,5 @@ LIVE_TABLES = {
     "flagged_alerts": alerts.FlaggedAlerts,
     "head_monitor": lambda warehouse, _, data: monitors.HeadMonitor(warehouse, data),
     "fetch_health": lambda warehouse, _, data: monitors.FetchHealth(warehouse, data),
+    "current_transactions": lambda warehouse, _, data: reorgs.ReorgFollower(warehouse, data),
 }

@@ -85,14 +85,15 @@ def forecast_prices(staged: DataFrame, test_from: str = DEFAULT_TEST_FROM) -> Sa
     )
     swings = hours.join(levels, "chain").withColumn("swing", F.log("actual_gwei") - F.col("usual"))
     described, features = _price_features(swings)
-    examples = Saved(described, training=F.count_if(is_training))
+    examples = Saved(described)
 
     rows = VectorAssembler(inputCols=features, outputCol="features").transform(examples.rows)
-    if examples.measures["training"] > 3 * len(features):
+    # Only chains with training hours have examples, so without any there is nothing to forecast.
+    if examples.count:
         regression = LinearRegression(labelCol="swing", regParam=0.01, solver="normal")
         rows = regression.fit(rows.where(is_training)).transform(rows)
     else:
-        rows = rows.withColumn("prediction", F.col(features[0]))
+        rows = rows.withColumn("prediction", F.lit(None).cast("double"))
     swing = F.greatest(F.least("prediction", F.lit(MAX_LOG_SWING)), F.lit(-MAX_LOG_SWING))
     forecasts = rows.where(~is_training).select(
         "chain",
@@ -163,4 +164,5 @@ def predict_gas_limit(
     spark: SparkSession, data: Data, test_from: str = DEFAULT_TEST_FROM
 ) -> DataFrame:
     """A suggested gas limit for each later transaction, given its recipient and call data."""
-    return suggest_gas_limits(read_staged(spark, data, call_data=call_shape()), test_from)
+    shaped = read_staged(spark, data).withColumn("input_data", call_shape())
+    return suggest_gas_limits(shaped, test_from)

@@ -1,12 +1,9 @@
 """What call data reveals: the methods called, token movements and copied code."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.functions import hexadecimal
-from chainloom.functions.amounts import total
+from chainloom.functions import hexadecimal, wide_sums
 from chainloom.functions.transactions import (
     SELECTOR_CHARS,
     count_addresses,
@@ -27,8 +24,6 @@ TRANSFER_CALL = r"\A0xa9059cbb[0-9a-f]{128}"
 WORD_CHARS = 64
 ADDRESS_CHARS = 40
 TRANSFER_CALL_CHARS = SELECTOR_CHARS + 2 * WORD_CHARS
-# A trillion tokens of 18 places. Leaving larger amounts out keeps sums within 38 digits.
-OVERSIZED_AMOUNT = Decimal(10**30)
 
 
 def count_methods(staged: DataFrame) -> DataFrame:
@@ -47,13 +42,11 @@ def count_methods(staged: DataFrame) -> DataFrame:
 
 
 def decode_token_transfers(staged: DataFrame) -> DataFrame:
-    """The standard transfer calls, with their recipient and amount; null from 10^38 on."""
+    """The standard transfer calls, with their recipient and the hex `word` of their amount."""
     call = F.col("call")
     lowered = staged.withColumn("call", F.lower("input_data"))
     second_word = SELECTOR_CHARS + WORD_CHARS + 1
-    calls = lowered.where(is_address("to_address") & call.rlike(TRANSFER_CALL)).withColumn(
-        "digits", hexadecimal.significant_digits(call.substr(second_word, WORD_CHARS))
-    )
+    calls = lowered.where(is_address("to_address") & call.rlike(TRANSFER_CALL))
     recipient = call.substr(second_word - ADDRESS_CHARS, ADDRESS_CHARS)
     return calls.select(
         "tx_hash",
@@ -62,25 +55,28 @@ def decode_token_transfers(staged: DataFrame) -> DataFrame:
         F.col("to_address").alias("token"),
         F.col("from_address").alias("sender"),
         F.concat(F.lit("0x"), recipient).alias("recipient"),
-        hexadecimal.to_decimal(F.col("digits")).alias("amount"),
+        call.substr(second_word, WORD_CHARS).alias("word"),
     )
 
 
 def net_holdings(transfers: DataFrame) -> DataFrame:
-    """What each address has received of each token, less what it has sent, in base units."""
+    """What each address has received of each token, less what it has sent, in base units.
+
+    Amounts take up to 256 bits, so the exact `net_amount` is text: a sign and decimal digits.
+    """
     parties = transfers.withColumnsRenamed({"sender": "from_address", "recipient": "to_address"})
-    amount = F.when(F.col("amount") < OVERSIZED_AMOUNT, F.col("amount"))
-    change = F.when(F.col("side") == "sender", -amount).otherwise(amount)
-    return (
-        by_party(parties)
-        .groupBy("chain", "token", "address")
-        .agg(
-            F.count("*").alias("transfer_count"),
-            F.count_if(amount.isNull()).alias("oversized_count"),
-            total(change).alias("net_amount"),
-            F.max("block_timestamp").alias("last_transfer"),
-        )
+    sums = {
+        f"limb_{number}": F.sum(F.when(F.col("side") == "sender", -limb).otherwise(limb))
+        for number, limb in enumerate(wide_sums.limbs_of(F.col("word")))
+    }
+    holder = ["chain", "token", "address"]
+    totals = by_party(parties).groupBy(*holder).agg(
+        F.count("*").alias("transfer_count"),
+        F.max("block_timestamp").alias("last_transfer"),
+        *(limb.alias(name) for name, limb in sums.items()),
     )
+    net_amount = wide_sums.spelled(list(sums)).alias("net_amount")
+    return totals.select(*holder, "transfer_count", net_amount, "last_transfer")
 
 
 def group_by_code(staged: DataFrame) -> DataFrame:
@@ -111,8 +107,14 @@ def _read_token_transfers(spark: SparkSession, data: Data) -> DataFrame:
 def token_transfers(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the table of token transfers: movements that the ether value does not show."""
-    return rebuild_table(warehouse, "token_transfers", _read_token_transfers(spark, data))
+    """Rebuild the table of token transfers: movements that the ether value does not show.
+
+    `amount` is a decimal, and null from 10^38 on.
+    """
+    decoded = _read_token_transfers(spark, data)
+    digits = decoded.withColumn("word", hexadecimal.significant_digits(F.col("word")))
+    amounts = digits.withColumn("amount", hexadecimal.to_decimal(F.col("word")))
+    return rebuild_table(warehouse, "token_transfers", amounts.drop("word"))
 
 
 def token_holdings(

@@ -5,19 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.operators.scratch import Saved
+from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.operators.skew import HotKeys, may_broadcast, salted_join
 
 
 def until_settled(start: DataFrame, step: Callable[[Saved], DataFrame]) -> Saved:
     """Apply `step` until no row's `active` column is true. There is no limit on the steps.
 
-    Every state is written to the shared folder and its predecessor is removed, so plans stay
-    short, and a lost executor costs part of one step.
+    Every state is written to the shared folder and its predecessor is removed, along with
+    whatever the step saved. So plans stay short, and a lost executor costs part of one step.
     """
     state = Saved(start, active=F.count_if("active"))
     while state.measures["active"]:
-        previous, state = state, Saved(step(state), active=F.count_if("active"))
+        with scratch_scope() as spared:
+            previous, state = state, Saved(step(state), active=F.count_if("active"))
+            spared.append(state)
         previous.discard()
     return state
 

@@ -10,8 +10,8 @@ from chainloom.operators.scratch import Saved
 
 # One task handles a key with fewer rows than this in no time, whatever its share.
 MIN_HOT_ROWS = 100_000
-# Keys beyond the busiest ones hold under 0.4% of the rows each, and are joined unsalted.
-MAX_HOT_KEYS = 256
+# The most keys that Spark's frequent-items sketch can track.
+SKETCH_KEYS = 1_000_000
 # A hot key is cut into lanes of which this many fill an even shuffle partition.
 LANES_PER_PARTITION = 4
 # Some tens of megabytes of hashes or addresses.
@@ -31,9 +31,12 @@ def hot_keys(table: Saved, *keys: Column | str) -> dict[int, int]:
     """
     if table.count < MIN_HOT_ROWS:
         return {}
-    even_rows = table.count / int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_rows = table.count / partitions
+    # At most twice as many keys as there are partitions can be that large.
+    tracked = min(max(32 * partitions, 4096), SKETCH_KEYS)
     hashes = table.rows.select(F.xxhash64(*keys).alias("key"))
-    busiest = hashes.selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS}, {16 * MAX_HOT_KEYS})")
+    busiest = hashes.selectExpr(f"approx_top_k(key, {min(2 * partitions, tracked)}, {tracked})")
     return {
         key: math.ceil(count / even_rows * LANES_PER_PARTITION)
         for key, count in busiest.first()[0]
@@ -74,11 +77,10 @@ def may_broadcast(row_count: int) -> bool:
 def matching(rows: DataFrame, wanted: Saved, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `wanted`. If that is small, `rows` is only scanned.
 
-    Otherwise `rows` is shuffled on the keys, so none of them may be hot.
+    Otherwise `rows` is shuffled on the keys, so none of them may be hot there.
     """
     probe = wanted.rows.select(*keys)
-    if may_broadcast(wanted.count):
-        probe = F.broadcast(probe)
+    probe = F.broadcast(probe) if may_broadcast(wanted.count) else probe.distinct()
     return rows.join(probe, list(keys), "left_semi")
 
 

@@ -7,23 +7,47 @@ from pyspark.sql import functions as F
 
 from chainloom.ingest import blocks, messages
 from chainloom.ingest.blocks import BLOCK_KEY
+from chainloom.operators.ordered import with_running_count
+from chainloom.operators.ranking import first_per_key
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import matching, prefiltered
+from chainloom.operators.skew import lookup, matching, prefiltered
 from chainloom.plans.raw_table import open_raw_table
 from chainloom.quality.completeness import block_gaps
 from chainloom.schemas import INPUT_SCHEMAS, TRANSACTION_COLUMNS
 from chainloom.sources.inputs import Data, read_input
-from chainloom.sources.node import DEFAULT_CONNECTIONS, Node, fetch_blocks, height_reader
-from chainloom.sources.transaction_table import TransactionTable, to_stored
+from chainloom.sources.node import (
+    DEFAULT_CONNECTIONS,
+    FETCH_TIMEOUT_SECONDS,
+    Node,
+    fetch_blocks,
+    height_reader,
+)
+from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable, to_stored
 from chainloom.sources.warehouse import Table, Warehouse
 
 BACKFILL_TAG = "backfill-of-block:"
 NUMBERS_PER_CHUNK = 10_000
+# The requests whose answers land together, and so the most that a failure can waste.
+REQUESTS_PER_INSTALMENT = 100_000
 
 
 def responses_table(warehouse: Warehouse) -> Table:
-    """Where fetched responses land. It has the columns of the `block_responses` input."""
-    return Table(warehouse, "block_responses", INPUT_SCHEMAS["block_responses"])
+    """Where fetched responses land: the input `block_responses`, plus the cause of a `failure`."""
+    columns = f"{INPUT_SCHEMAS['block_responses']}, failure string"
+    return Table(warehouse, "block_responses", columns)
+
+
+def _next_response_id(landed: Table) -> int:
+    return 0 if landed.is_new() else landed.read().agg(F.max("response_id")).first()[0] + 1
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
+    """The requests per chain, outcome and cause of failure."""
+    return (
+        blocks.unwrap(responses)
+        .groupBy("chain", "outcome", "failure")
+        .agg(F.count("*").alias("request_count"), F.sum("tx_count").alias("tx_count"))
+    )
 
 
 def fetchable_gaps(raw: DataFrame, node: Node, chains: Iterable[str]) -> DataFrame:
@@ -52,31 +76,72 @@ def fetch_gaps(
     landed: Table,
     tasks: int | None = None,
     connections: int = DEFAULT_CONNECTIONS,
+    instalment: int = REQUESTS_PER_INSTALMENT,
 ) -> DataFrame:
     """Ask `node` once for each block in the gaps, and append its answers to `landed`.
 
-    Blocks that have landed intact are not asked for again, so a second run takes up only the
-    failures. Returns the number of this run's requests per chain and outcome.
+    They land about `instalment` at a time. Blocks that have landed intact are not asked for again,
+    so a second run takes up only the failures and the rest. Returns the outcomes of this run.
     """
     tasks = tasks or gaps.sparkSession.sparkContext.defaultParallelism
-    wanted = numbers_in(gaps, tasks)
-    first_id = 0
-    if not landed.is_new():
-        first_id = landed.read().agg(F.max("response_id")).first()[0] + 1
-        received = blocks.usable_blocks(landed.read()).select(*BLOCK_KEY).distinct()
-        wanted = wanted.join(received, BLOCK_KEY, "left_anti")
-    answers = fetch_blocks(wanted, node, tasks, connections)
-    landed.append(answers.withColumn("response_id", F.monotonically_increasing_id() + first_id))
-    return (
-        blocks.unwrap(landed.read().where(F.col("response_id") >= first_id))
-        .groupBy("chain", "outcome")
-        .agg(
-            F.count("*").alias("request_count"),
-            F.min("block_number").alias("first_block"),
-            F.max("block_number").alias("last_block"),
-            F.sum("tx_count").alias("tx_count"),
-        )
+    received = blocks.usable_blocks(landed.read()).select(*BLOCK_KEY).distinct()
+    lacking = numbers_in(gaps, tasks).join(received, BLOCK_KEY, "left_anti")
+    wanted = Saved(with_running_count(lacking, [], BLOCK_KEY, F.lit(1)))
+    first_id = _next_response_id(landed)
+    for first in range(0, wanted.count, instalment):
+        due = wanted.rows.where(F.col("count_before").between(first, first + instalment - 1))
+        answers = fetch_blocks(due, node, tasks, connections)
+        response_id = F.monotonically_increasing_id() + _next_response_id(landed)
+        landed.append(answers.withColumn("response_id", response_id))
+    return _outcomes(landed.read().where(F.col("response_id") >= first_id))
+
+
+def land_recorded_answers(raw: DataFrame, answers: DataFrame, landed: Table) -> DataFrame:
+    """Fetch the blocks in the gaps of `raw` from a node's recorded `answers`, without a retry.
+
+    A request gets the first answer recorded for its block, or a timeout if that took too long. No
+    answer lands twice. Returns the outcomes, where blocks without any record are `unanswered`.
+    """
+    number = F.col("block_number")
+    loaded = Saved(raw.where(number > 0).select(*BLOCK_KEY).distinct()).rows
+    ends = F.min(number).alias("lowest"), F.max(number).alias("highest")
+    missing = (F.max(number) - F.min(number) + 1 - F.count("*")).alias("missing")
+    spans = loaded.groupBy("chain").agg(*ends, missing)
+    numbers = first_per_key(answers.select(*BLOCK_KEY, "answer_id"), BLOCK_KEY, ["answer_id"])
+    unloaded = Saved(numbers.join(loaded, BLOCK_KEY, "left_anti"))
+    in_span = number.between(F.col("lowest"), F.col("highest"))
+    asked = Saved(lookup(unloaded, spans, "chain").where(in_span))
+
+    too_slow = F.col("latency_ms") > 1000 * FETCH_TIMEOUT_SECONDS
+    failure = F.when(too_slow, "timeout").otherwise(F.col("transport_error"))
+    responses = matching(answers, asked, ["answer_id"]).select(
+        *BLOCK_KEY,
+        F.col("answered_at").alias("fetched_at"),
+        *(F.when(failure.isNull(), F.col(name)).alias(name) for name in ("http_status", "body")),
+        failure.alias("failure"),
     )
+    new = responses.join(landed.read(), [*BLOCK_KEY, "fetched_at"], "left_anti")
+    response_id = F.monotonically_increasing_id() + _next_response_id(landed)
+    landed.append(new.withColumn("response_id", response_id))
+
+    unanswered = spans.join(asked.rows.groupBy("chain").count(), "chain", "left").select(
+        "chain",
+        F.lit("unanswered").alias("outcome"),
+        (F.col("missing") - F.coalesce("count", F.lit(0))).alias("request_count"),
+    )
+    return _outcomes(responses).unionByName(unanswered.where("request_count > 0"), True)
+
+
+def fetch_missing_blocks(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Land the node's recorded answers for the blocks that the raw table lacks, for a backfill.
+
+    Returns the number of requests per chain, outcome and cause of failure.
+    """
+    landed = responses_table(warehouse or Warehouse.scratch(spark))
+    raw, answers = (read_input(spark, data, name) for name in (RAW_TABLE, "node_answers"))
+    return land_recorded_answers(raw, answers, landed)
 
 
 def backfill(raw: TransactionTable, data: Data) -> DataFrame:

@@ -9,6 +9,7 @@ from chainloom.functions.amounts import total
 from chainloom.ingest.messages import accepted_rows
 from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.operators.skew import matching
+from chainloom.plans.daily_marts import DailyMart
 from chainloom.plans.staging import EARLIEST_FIRST, keep_earliest, store_staged
 from chainloom.sources.inputs import Data, read_input
 from chainloom.sources.transaction_table import (
@@ -17,16 +18,11 @@ from chainloom.sources.transaction_table import (
     TRUE_CHAIN,
     TransactionTable,
     days_of,
-    from_stored,
     in_partitions,
     partition_name,
     to_stored,
 )
-from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
-
-DAILY_TOTALS = (
-    "chain string, tx_count bigint, total_value_eth double, total_fee_eth double, block_date date"
-)
+from chainloom.sources.warehouse import Warehouse, days_in, on_days
 
 
 class StagedMerge:
@@ -82,10 +78,6 @@ class StagedMerge:
         kept = stored.join(self._losers, ["tx_hash", "chain", "block_date"], "left_anti")
         return kept.unionByName(self._winners.where(partitions))
 
-    def changed_days(self) -> DataFrame:
-        """All transactions that the affected `days` will hold once the merge is applied."""
-        return from_stored(self._merged(on_days("block_date", self.days)), "block_date")
-
     def apply(self) -> None:
         """Write the changes. Winners go in before losers go out, so no hash is ever absent."""
         rewritten = in_partitions(self._shrinking)
@@ -112,19 +104,7 @@ def daily_totals(staged: DataFrame) -> DataFrame:
     )
 
 
-def refresh_days(summary: Table, staged: TransactionTable, arrivals: DataFrame) -> set[str]:
-    """Merge new transactions and recompute the summary's affected days, which are returned."""
-    with scratch_scope():
-        merge = StagedMerge(staged, arrivals)
-        # The summary goes first: once the merge is applied, a rerun finds no affected days.
-        if merge.days:
-            days = [[day] for day in merge.days]
-            summary.replace_partitions(daily_totals(merge.changed_days()), days)
-        merge.apply()
-    return merge.days
-
-
-def _stored_staged(warehouse: Warehouse, data: Data) -> TransactionTable:
+def open_staged_table(warehouse: Warehouse, data: Data) -> TransactionTable:
     """The warehouse's staged table, built from the raw input on first use."""
     staged = TransactionTable(warehouse, STAGED_TABLE)
     if staged.is_new():
@@ -132,6 +112,13 @@ def _stored_staged(warehouse: Warehouse, data: Data) -> TransactionTable:
     return staged
 
 
+def _merge_messages(staged: TransactionTable, data: Data) -> StagedMerge:
+    with scratch_scope():
+        merge = StagedMerge(staged, accepted_rows(read_input(staged.spark, data, "topic_messages")))
+        merge.apply()
+    return merge
+
+
 def merge_staged_increment(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -139,10 +126,8 @@ def merge_staged_increment(
 
     Returns the whole table, with what this run did to each row in `merge_action`.
     """
-    staged = _stored_staged(warehouse or Warehouse.scratch(spark), data)
-    with scratch_scope():
-        merge = StagedMerge(staged, accepted_rows(read_input(spark, data, "topic_messages")))
-        merge.apply()
+    staged = open_staged_table(warehouse or Warehouse.scratch(spark), data)
+    merge = _merge_messages(staged, data)
     rows = staged.transactions("written_by")
     return rows.withColumn("merge_action", merge.action()).drop("written_by")
 
@@ -152,16 +137,17 @@ def refresh_daily_summary(
 ) -> DataFrame:
     """Bring the table `daily_totals` up to date with new and late messages.
 
-    The messages are merged into the staged table too, so use this job instead of
-    `merge_staged_increment`, not beside it. Returns the summary, with each group's
-    `tx_count_before` the refresh.
+    The messages are merged into the staged table, and every day that this or any other job has
+    changed there is summarised again. Returns the summary, with each group's `tx_count_before`
+    the refresh.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    staged = _stored_staged(warehouse, data)
-    summary = Table(warehouse, "daily_totals", DAILY_TOTALS, partition_by=["block_date"])
-    if summary.is_new():
-        summary.rebuild(daily_totals(staged.transactions("block_date")))
+    staged = open_staged_table(warehouse, data)
+    summary = DailyMart(warehouse, "daily_totals", staged, daily_totals)
+    if summary.table.is_new():
+        summary.refresh()
     keys = ["chain", "block_date"]
     before = Saved(summary.read().select(*keys, F.col("tx_count").alias("tx_count_before")))
-    refresh_days(summary, staged, accepted_rows(read_input(spark, data, "topic_messages")))
+    _merge_messages(staged, data)
+    summary.refresh()
     return summary.read().join(before.rows, keys, "left").fillna({"tx_count_before": 0})

@@ -1,8 +1,8 @@
 """SQL models, published as named views and tables, and the checks declared on them."""
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.plans.staging import EARLIEST_FIRST
-from chainloom.quality.checks import key_checks
+from chainloom.quality.checks import COLUMN_CHECKS, column_checks
 from chainloom.schemas import TRANSACTION_COLUMNS
 from chainloom.sources import files
 from chainloom.sources.inputs import Data, Dataset
@@ -20,19 +20,26 @@ from chainloom.sources.transaction_table import RAW_TABLE
 from chainloom.sources.warehouse import Warehouse, quoted, rebuild_table
 
 COLUMN_LIST = ", ".join(TRANSACTION_COLUMNS)
+# The input behind each source name.
+SOURCES = {"raw": RAW_TABLE, "labels": "address_labels"}
+
+# The names of the checks on each column of one relation.
+ColumnChecks = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class Model:
     """A named query. `$name` in it stands for a source or another model, and `$$` for `$`.
 
-    A model is a view unless it is `stored`. Its `key` is checked to be unique and never null.
+    A model is a view unless it is `stored`. Its `key` is checked to be unique and never null,
+    and any other column can have either of those `checks`.
     """
 
     name: str
     query: str
     stored: bool = False
     key: str | None = None
+    checks: ColumnChecks = field(default_factory=dict)
 
 
 STAGED = Model(
@@ -57,6 +64,16 @@ CANARIES = (
 
 PROJECT = (STAGED, *CANARIES)
 SOURCE_KEYS = {"raw": "tx_hash"}
+DECLARED_CHECKS: Mapping[str, ColumnChecks] = {
+    "raw": {"tx_hash": ["unique"], "ingested_at": ["not_null"]},
+    "labels": {"address": COLUMN_CHECKS, "label": ["not_null"]},
+    "staged": {
+        "tx_hash": COLUMN_CHECKS,
+        "from_address": COLUMN_CHECKS,
+        "to_address": ["not_null"],
+        "value_eth": ["not_null"],
+    },
+}
 
 
 def chain_model(chain: str) -> Model:
@@ -68,25 +85,37 @@ def read_models(folder: str) -> list[Model]:
     """One model per `.sql` file under a local folder, named like the file.
 
     A line `-- stored` in a file makes it a table, and `-- key: COLUMN` declares its key.
+    `-- unique: A, B` and `-- not_null: A, B` declare one check on each of the listed columns.
     """
     models = []
     for path in sorted(Path(folder).rglob("*.sql")):
         query = path.read_text(encoding="utf-8")
         key = re.search(r"^-- key: (\w+)$", query, re.MULTILINE)
-        models.append(Model(path.stem, query, "-- stored" in query.splitlines(), key and key[1]))
+        checks: dict[str, list[str]] = {}
+        for check, columns in re.findall(r"^-- (unique|not_null): (.+)$", query, re.MULTILINE):
+            for column in columns.split(","):
+                checks.setdefault(column.strip(), []).append(check)
+        stored = "-- stored" in query.splitlines()
+        models.append(Model(path.stem, query, stored, key and key[1], checks))
     if not models:
         raise ValueError(f"there is no .sql file under {folder}")
     return models
 
 
-def resolve_sources(spark: SparkSession, data: Data) -> dict[str, str]:
-    """The SQL relation behind each source name."""
+def resolve_sources(
+    spark: SparkSession, data: Data, names: Iterable[str] = ("raw",)
+) -> dict[str, str]:
+    """The SQL relation behind each of the `names` that is a source."""
     dataset = Dataset.of(data)
-    if RAW_TABLE in dataset.relations:
-        return {"raw": dataset.relations[RAW_TABLE]}
-    # A path is listed anew by every query, so views over it see later appends at once.
-    path = files.qualified(spark, dataset.path(RAW_TABLE)).replace("`", "``")
-    return {"raw": f"parquet.`{path}`"}
+
+    def relation(table: str) -> str:
+        if table in dataset.relations:
+            return dataset.relations[table]
+        # A path is listed anew by every query, so views over it see later appends at once.
+        path = files.qualified(spark, dataset.path(table)).replace("`", "``")
+        return f"parquet.`{path}`"
+
+    return {name: relation(SOURCES[name]) for name in names if name in SOURCES}
 
 
 def build_models(
@@ -126,6 +155,16 @@ def single_chain_model(
     return build_models(warehouse, resolve_sources(spark, data), [model, STAGED])[model.name]
 
 
+def _relations(
+    warehouse: Warehouse, data: Data, models: Sequence[Model], checked: Iterable[str]
+) -> dict[str, DataFrame]:
+    """Build the models, and return them with the sources that they use or that are `checked`."""
+    used = (name for model in models for name in Template(model.query).get_identifiers())
+    sources = resolve_sources(warehouse.spark, data, {*used, *checked})
+    read = {name: warehouse.spark.sql(f"SELECT * FROM {sql}") for name, sql in sources.items()}
+    return read | build_models(warehouse, sources, models)
+
+
 def build_models_and_checks(
     spark: SparkSession,
     data: Data,
@@ -134,14 +173,38 @@ def build_models_and_checks(
 ) -> DataFrame:
     """Build the models, then check their keys and the sources' for repeats and nulls.
 
-    Returns one row per relation and check. A failed check does not stop the others.
+    Returns one row per relation and check, where a column other than the key is reported as the
+    relation `model.column`. A failed check does not stop the others.
     """
-    sources = resolve_sources(spark, data)
-    relations = build_models(warehouse or Warehouse.scratch(spark), sources, models)
-    relations |= {name: spark.sql(f"SELECT * FROM {source}") for name, source in sources.items()}
+    relations = _relations(warehouse or Warehouse.scratch(spark), data, models, SOURCE_KEYS)
     keys = SOURCE_KEYS | {model.name: model.key for model in models if model.key}
+    outcomes = {name: column_checks(relations[name], key) for name, key in keys.items()}
+    for model in models:
+        for column, names in model.checks.items():
+            outcomes[f"{model.name}.{column}"] = column_checks(relations[model.name], column, names)
+    shown = "check_name", "row_count", "failures", "passed"
+    named = (rows.select(F.lit(name), *shown) for name, rows in outcomes.items())
+    return reduce(DataFrame.union, named).toDF("relation_name", *shown)
+
+
+def declared_column_checks(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    checks: Mapping[str, ColumnChecks] = DECLARED_CHECKS,
+    models: Sequence[Model] = (STAGED,),
+) -> DataFrame:
+    """Run the `unique` and `not_null` checks that are declared per source or model, and column.
+
+    Returns one row per declared check. A failed check does not stop the others.
+    """
+    relations = _relations(warehouse or Warehouse.scratch(spark), data, models, checks)
+    if unknown := checks.keys() - relations.keys():
+        raise ValueError(f"no source or model is named {', '.join(sorted(unknown))}")
+    shown = "check_name", "failures", "failing_rows", "passed"
     outcomes = (
-        key_checks(relations[name], key).select(F.lit(name).alias("relation_name"), "*")
-        for name, key in keys.items()
+        column_checks(relations[name], column, names).select(F.lit(name), F.lit(column), *shown)
+        for name, columns in checks.items()
+        for column, names in columns.items()
     )
-    return reduce(DataFrame.unionByName, outcomes)
+    return reduce(DataFrame.union, outcomes).toDF("relation_name", "column_name", *shown)

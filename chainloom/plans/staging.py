@@ -48,19 +48,25 @@ def read_staged(
     return rows if is_stored else first_per_key(rows, ["tx_hash"], order)
 
 
-def store_staged(warehouse: Warehouse, raw: DataFrame) -> TransactionTable:
-    """Rebuild the warehouse's staged table from raw rows."""
-    staged = TransactionTable(warehouse, STAGED_TABLE)
+def store_staged(
+    warehouse: Warehouse, raw: DataFrame, name: str = STAGED_TABLE
+) -> TransactionTable:
+    """Rebuild a staged table from raw rows."""
+    staged = TransactionTable(warehouse, name)
     staged.rebuild(to_stored(keep_earliest(raw)))
     return staged
 
 
 def with_stored_staging(warehouse: Warehouse, data: Data) -> Dataset:
-    """`data` with a staged table for reports to share. Unless it names one, one is built."""
+    """`data` with a staged table for reports to share. Unless it names one, one is built.
+
+    That one is the reports' own, since the table that merges maintain has rows that `data` lacks.
+    """
     dataset = Dataset.of(data)
     if STAGED_TABLE in dataset.relations:
         return dataset
-    staged = store_staged(warehouse, read_input(warehouse.spark, dataset, RAW_TABLE))
+    raw = read_input(warehouse.spark, dataset, RAW_TABLE)
+    staged = store_staged(warehouse, raw, "staged_for_marts")
     return Dataset(dataset.folder, {**dataset.relations, STAGED_TABLE: staged.relation()})
 
 

@@ -1,5 +1,7 @@
 """Checks on the rows of the raw table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from chainloom.sources.inputs import Data, read_input
 # The fee and the price are rounded separately, which alone explains differences up to this.
 FEE_TOLERANCE_ETH = 2e-9
 
+COLUMN_CHECKS = ("unique", "not_null")
+
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Each value of a column with its `row_count`."""
@@ -31,17 +35,27 @@ def null_cells(rows: DataFrame, *identify: str) -> DataFrame:
     return cells.where(F.col("column_name").isNotNull())
 
 
-def key_checks(rows: DataFrame, key: str) -> DataFrame:
-    """Outcomes of the checks `unique` and `not_null` on a column, from one pass."""
-    count, is_null = F.col("row_count"), F.col(key).isNull()
-    summary = value_counts(rows, key).agg(
-        amounts.total(count).alias("row_count"),
-        F.count_if(~is_null & (count > 1)).alias("unique"),
-        amounts.total(F.when(is_null, count)).alias("not_null"),
+def column_checks(rows: DataFrame, column: str, checks: Sequence[str] = COLUMN_CHECKS) -> DataFrame:
+    """One row per check on a column, all from one pass. Only `unique` needs a shuffle.
+
+    `failures` counts the non-null values that repeat, or the nulls, and `failing_rows` the rows
+    that hold them, out of `row_count`.
+    """
+    if unknown := set(checks) - set(COLUMN_CHECKS):
+        raise ValueError(f"there is no check named {', '.join(sorted(unknown))}")
+    values = rows.select(F.col(column).alias("value"), F.lit(1).alias("row_count"))
+    counted = value_counts(values, "value") if "unique" in checks else values
+    count, is_null = F.col("row_count"), F.col("value").isNull()
+    repeats, nulls = ~is_null & (count > 1), amounts.total(F.when(is_null, count))
+    failures = dict(
+        unique=(F.count_if(repeats), amounts.total(F.when(repeats, count))), not_null=(nulls, nulls)
+    )
+    outcomes = F.array(*(F.struct(F.lit(name), *failures[name]) for name in sorted(set(checks))))
+    summary = counted.agg(amounts.total(count).alias("row_count"), outcomes.alias("outcomes"))
+    listed = summary.select(
+        "row_count", F.inline("outcomes").alias("check_name", "failures", "failing_rows")
     )
-    outcomes = summary.unpivot("row_count", ["unique", "not_null"], "check_name", "failures")
-    passed = (F.col("failures") == 0).alias("passed")
-    return outcomes.select("check_name", "row_count", "failures", passed)
+    return listed.withColumn("passed", F.col("failures") == 0)
 
 
 def value_rules() -> dict[str, Column]:

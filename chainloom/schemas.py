@@ -45,4 +45,8 @@ INPUT_SCHEMAS = {
         "http_status int, body string"
     ),
     "address_labels": "address string, label string",
+    "node_answers": (
+        "answer_id bigint, chain string, answered_at timestamp, block_number bigint, "
+        "latency_ms bigint, transport_error string, http_status int, body string"
+    ),
 }

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    file_system, location = resolve(spark, path)
+    millis = file_system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(millis / 1000, UTC)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
     file_system, location = resolve(spark, pattern)

@@ -1,4 +1,4 @@
-"""Reading the five inputs by their logical names."""
+"""Reading the inputs by their logical names."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field

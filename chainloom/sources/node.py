@@ -6,6 +6,8 @@ need this package installed.
 
 import http.client
 import json
+import socket
+import ssl
 import time
 import urllib.error
 import urllib.request
@@ -14,23 +16,30 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 FETCH_TIMEOUT_SECONDS = 10
 DEFAULT_CONNECTIONS = 4
 # A body can take megabytes, so a connection hands its answers over once they reach this size.
 HANDOVER_CHARS = 8 * 2**20
 
-# Takes a chain and a block number, and returns the HTTP status and body, or two nulls.
-# Without a number it is asked for the newest block, less its transactions.
+# Takes a chain and a block number, and returns the HTTP status and body, or else no status and
+# the cause. Without a number it is asked for the newest block, less its transactions.
 Node = Callable[[str, int | None], tuple[int | None, str | None]]
 
 
-def http_node(urls: Mapping[str, str], timeout: float = FETCH_TIMEOUT_SECONDS) -> Node:
-    """A node behind one HTTP endpoint per chain. Each block is asked for once."""
+def http_node(
+    urls: Mapping[str, str], timeout: float = FETCH_TIMEOUT_SECONDS, transactions: bool = True
+) -> Node:
+    """A node behind one HTTP endpoint per chain. Each block is asked for once.
+
+    A broken exchange has the cause `timeout`, `dns`, `tls` or `connection`.
+    """
     urls = dict(urls)
+    causes = {TimeoutError: "timeout", socket.gaierror: "dns", ssl.SSLError: "tls"}
 
     def ask(chain: str, number: int | None) -> tuple[int | None, str | None]:
-        params = ["latest", False] if number is None else [hex(number), True]
+        params = ["latest", False] if number is None else [hex(number), transactions]
         call = dict(jsonrpc="2.0", id=number or 0, method="eth_getBlockByNumber", params=params)
         payload = json.dumps(call).encode()
         request = urllib.request.Request(urls[chain], payload, {"Content-Type": "application/json"})
@@ -41,8 +50,10 @@ def http_node(urls: Mapping[str, str], timeout: float = FETCH_TIMEOUT_SECONDS) -
                 answer = refusal
             with answer:
                 return answer.status, answer.read().decode(errors="replace")
-        except (OSError, http.client.HTTPException):
-            return None, None
+        except (OSError, http.client.HTTPException) as error:
+            root = error.reason if isinstance(error, urllib.error.URLError) else error
+            known = (cause for kind, cause in causes.items() if isinstance(root, kind))
+            return None, next(known, "connection")
 
     return ask
 
@@ -60,10 +71,23 @@ def height_reader(node: Node) -> Callable[[str], int | None]:
     return height
 
 
+def hash_reader(node: Node) -> Callable[[str, int], str | None]:
+    """A function that asks `node` for the hash of a chain's block; None on a failure."""
+
+    def block_hash(chain: str, number: int) -> str | None:
+        _, body = node(chain, number)
+        try:
+            return json.loads(body)["result"]["hash"]
+        except (KeyError, TypeError, ValueError):
+            return None
+
+    return block_hash
+
+
 def fetch_blocks(
     wanted: DataFrame, node: Node, tasks: int, connections: int = DEFAULT_CONNECTIONS
 ) -> DataFrame:
-    """Ask `node` for every `chain` and `block_number`. A failure is a row like any other.
+    """Ask `node` for every `chain` and `block_number`. A broken exchange has a `failure`.
 
     At most `tasks` times `connections` requests are open at once. Evaluating the result sends
     them, so write it down before using it twice.
@@ -75,14 +99,16 @@ def fetch_blocks(
             "block_number": pa.int64(),
             "http_status": pa.int32(),
             "body": pa.string(),
+            "failure": pa.string(),
         }
     )
 
     def ask_in_turn(queue: Iterator[tuple[str, int]]) -> list[tuple]:
         answers, size = [], 0
         for chain, number in queue:
-            status, body = node(chain, number)
-            answers.append((chain, time.time_ns() // 1000, number, status, body))
+            status, text = node(chain, number)
+            body, failure = (None, text) if status is None else (text, None)
+            answers.append((chain, time.time_ns() // 1000, number, status, body, failure))
             size += len(body or "")
             if size >= HANDOVER_CHARS:
                 break
@@ -98,7 +124,4 @@ def fetch_blocks(
                         yield pa.record_batch(list(zip(*answers)), schema=schema)
 
     spread = wanted.select("chain", "block_number").repartition(tasks, "chain", "block_number")
-    return spread.mapInArrow(
-        ask_all,
-        "chain string, fetched_at timestamp, block_number bigint, http_status int, body string",
-    )
+    return spread.mapInArrow(ask_all, from_arrow_schema(schema))

@@ -1,49 +1,96 @@
-"""A streaming source of new block numbers, whose offsets are the chains' heights.
+"""A streaming source of new block numbers, which follows the chains through reorganisations.
 
-Spark saves the heights in the checkpoint, so a restart catches up on the blocks mined meanwhile.
+An offset lists the numbers and hashes of each chain's latest blocks. Spark saves it in the
+checkpoint, so a restart catches up on the blocks that were mined or replaced meanwhile.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from chainloom.sources.node import Node, height_reader
+from chainloom.sources import files
+from chainloom.sources.node import Node, hash_reader, height_reader
 
 BLOCKS_PER_PARTITION = 100_000
+# Blocks so deep are final, so their hashes are forgotten.
+FINAL_DEPTH = 128
+
+# Hashes by block number. One is None if the node did not tell it.
+Hashes = dict[int, str | None]
+
+
+def _last_offset(spark: SparkSession, checkpoint: str) -> dict:
+    """Where the stream stopped. Spark asks a restarted source for news before it tells it that."""
+    names = (path.rpartition("/")[2] for path in files.glob(spark, f"{checkpoint}/offsets/*"))
+    if not (numbers := [int(name) for name in names if name.isdigit()]):
+        return {}
+    return json.loads(spark.read.text(f"{checkpoint}/offsets/{max(numbers)}").tail(1)[0].value)
 
 
 def stream_heads(
-    spark: SparkSession, node: Node, chains: Sequence[str], confirmations: int = 0
+    spark: SparkSession, node: Node, chains: Sequence[str], checkpoint: str, confirmations: int = 0
 ) -> DataFrame:
     """Each `chain` and `block_number`, from the tip at the first start on.
 
-    A block appears when `confirmations` others lie on top of it. A node that does not answer
-    fails the start; later it only delays its chain.
+    A block appears when `confirmations` others lie on top of it, and its number appears again if
+    another block replaces it. `checkpoint` is that of the query. A node that does not answer fails
+    the first start. Later, like one that lags behind, it only delays its chain.
     """
-    height = height_reader(node)
+    height, hash_of = height_reader(node), hash_reader(node)
+    resumed = _last_offset(spark, checkpoint)
+
+    def advanced(chain: str, known: Hashes, tip: int) -> Hashes:
+        """Add the hashes up to `tip`, and correct the known ones down to where they agree."""
+        top = max(known, default=tip - 1)
+        hashes = {n: hash_of(chain, n) for n in range(tip, max(top, tip - FINAL_DEPTH), -1)}
+        recent = {n: known[n] for n in sorted(known, reverse=True) if n > top - FINAL_DEPTH}
+        for number, before in recent.items():
+            if before is not None:
+                hashes[number] = hash_of(chain, number)
+                if hashes[number] is None:
+                    return known
+                if hashes[number] == before:
+                    break
+        return recent | hashes
+
+    def first_due(before: Hashes, after: Hashes) -> int:
+        """The lowest block that is new, or that may have been replaced."""
+        if not before:
+            return max(after)
+        shared = sorted(before.keys() & after.keys())
+        if all(before[number] == after[number] for number in shared):
+            return max(before) + 1
+        fork = next(number for number in shared if before[number] != after[number])
+        return max((n + 1 for n in shared if n < fork and before[n] is not None), default=shared[0])
 
     class Reader(DataSourceStreamReader):
         def __init__(self):
-            self._heights: dict[str, int] = {}
+            self._hashes = {chain: dict(resumed.get(chain, [])) for chain in chains}
 
         def initialOffset(self) -> dict:
             return {}
 
         def latestOffset(self) -> dict:
-            for chain in chains:
-                if (reached := height(chain)) is not None:
-                    self._heights[chain] = max(reached - confirmations, self._heights.get(chain, 0))
-                elif chain not in self._heights:
-                    raise ConnectionError(f"the node of {chain} does not tell its newest block")
-            return self._heights
+            for chain, known in self._hashes.items():
+                if (reached := height(chain)) is None:
+                    if not known:
+                        raise ConnectionError(f"the node of {chain} does not tell its newest block")
+                elif (tip := max(reached - confirmations, 0)) >= max(known, default=0):
+                    self._hashes[chain] = advanced(chain, known, tip)
+            return {chain: sorted(known.items()) for chain, known in self._hashes.items()}
 
         def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            due = {
+                chain: range(first_due(dict(start.get(chain, [])), dict(blocks)), blocks[-1][0] + 1)
+                for chain, blocks in end.items()
+            }
             return [
-                InputPartition((chain, range(first, min(first + BLOCKS_PER_PARTITION, last + 1))))
-                for chain, last in end.items()
-                for first in range(start.get(chain, last - 1) + 1, last + 1, BLOCKS_PER_PARTITION)
+                InputPartition((chain, numbers[first : first + BLOCKS_PER_PARTITION]))
+                for chain, numbers in due.items()
+                for first in range(0, max(len(numbers), 1), BLOCKS_PER_PARTITION)
             ]
 
         def read(self, partition: InputPartition) -> Iterator[tuple]:

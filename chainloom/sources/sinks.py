@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ class Batch:
     number: int
     is_repeat: bool = False
     query_id: str = ""
+    # No attempt at this batch has written anything before this UTC day.
+    not_before: date = date.min
 
     @property
     def tag(self) -> str:
@@ -32,22 +35,22 @@ class Sink(Protocol):
     def append_batch(self, rows: DataFrame, batch: Batch) -> None: ...
 
 
-def unwritten(
-    table: Table, rows: DataFrame, batch: Batch, date_column: str | None = None
-) -> DataFrame:
+def unwritten(table: Table, rows: DataFrame, batch: Batch, date_column: str) -> DataFrame:
     """Tag a batch's rows in `written_by`, less those that an interrupted attempt has stored.
 
     Appending the result writes each row exactly once, even if that attempt got only some of
     its files out. Rows are subtracted as a multiset, so repeats within the batch survive. The
-    table is read only for a repeated batch and, given a `date_column`, only on the batch's days.
+    table is read only for a repeated batch, and only on its days: those that the rows have in
+    `date_column` or, if that is the day of writing, those since the first attempt.
     """
     tagged = rows.withColumn("written_by", F.lit(batch.tag))
     if not batch.is_repeat:
         return tagged
     stored = table.read().where(F.col("written_by") == batch.tag)
-    if date_column:
-        days = rows.agg(days_in(date_column)).first()[0]
-        stored = stored.where(on_days(date_column, days))
+    if date_column in rows.columns:
+        stored = stored.where(on_days(date_column, rows.agg(days_in(date_column)).first()[0]))
+    else:
+        stored = stored.where(F.col(date_column) >= batch.not_before)
     return tagged.exceptAll(stored.select(*tagged.columns))
 
 
@@ -59,11 +62,11 @@ class BatchLog(Table):
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str):
         stored = f"{columns}, written_by string, written_on date"
-        super().__init__(warehouse, name, stored, ["written_on"])
+        super().__init__(warehouse, name, stored, ["written_on"], append_only=True)
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:
-        today = utc.date(F.current_timestamp())
-        self.append(unwritten(self, rows, batch).withColumn("written_on", today))
+        missing = unwritten(self, rows, batch, "written_on")
+        self.append(missing.withColumn("written_on", utc.date(F.current_timestamp())))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.functions import utc
 from chainloom.schemas import CHAIN_TOPICS, INPUT_SCHEMAS
 from chainloom.sources.inputs import Data, Dataset, stream_input
 from chainloom.sources.sinks import Batch, ConnectorSink, unwritten
@@ -16,6 +17,8 @@ MESSAGE_COLUMNS = ("topic", "partition_no", "offset_no", "appended_at", "key", "
 
 # Cuts a long backlog into batches of some tens of gigabytes. The rest follows in the next ones.
 DEFAULT_BATCH_MESSAGES = 100_000_000
+# The partition numbers set aside for one write to topic folders.
+TASKS_PER_WRITE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,16 +86,27 @@ Topics = KafkaTopics | LandedTopics
 
 
 class TopicFolders:
-    """A sink with one folder per topic, for deployments without a broker. It has no offsets."""
+    """A sink with one folder per topic and day, for deployments without a broker.
+
+    What one task appends is a partition of its own, numbered by the time of writing. Positions are
+    therefore unique and offsets unbroken, without a counter that all writers would have to share.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "topic_messages"):
-        columns = f"written_by string, {INPUT_SCHEMAS['topic_messages']}"
-        self.table = Table(warehouse, name, columns, partition_by=["topic"])
+        columns = f"written_by string, {INPUT_SCHEMAS['topic_messages']}, written_on date"
+        self.table = Table(warehouse, name, columns, ["topic", "written_on"], append_only=True)
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:
-        unknown = F.lit(None).cast("bigint")
-        position = dict(partition_no=unknown, offset_no=unknown, appended_at=F.current_timestamp())
-        self.table.append(unwritten(self.table, rows, batch).withColumns(position))
+        now, task = F.current_timestamp(), F.spark_partition_id().cast("bigint")
+        position = dict(
+            partition_no=F.unix_millis(now) * TASKS_PER_WRITE + task,
+            # These ids count a task's rows in their lowest 33 bits.
+            offset_no=F.monotonically_increasing_id() % 2**33,
+            appended_at=now,
+            written_on=utc.date(now),
+        )
+        missing = unwritten(self.table, rows, batch, "written_on")
+        self.table.append(missing.sortWithinPartitions("topic").withColumns(position))
 
     def as_source(self) -> LandedTopics:
         return LandedTopics(Dataset(relations={"topic_messages": self.table.relation()}))

@@ -76,8 +76,6 @@ class TransactionTable(Table):
     ):
         partition_by = ["chain", "block_date"]
         super().__init__(warehouse, name, ddl(STORED_TYPES), partition_by, file_format, options)
-        self._warehouse = warehouse
-        self._input_name = name
         self._view = f"{name}_rows"
 
     def transactions(self, *extra: str) -> DataFrame:
@@ -93,7 +91,8 @@ class TransactionTable(Table):
 
     def as_input(self) -> Dataset:
         """This table as the input of its name, for jobs to read."""
-        return Dataset(relations={self._input_name: self.relation()})
+        return Dataset(relations={self._short_name: self.relation()})
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self.append(unwritten(self, to_stored(rows), batch, "block_date"))
+        missing = unwritten(self, to_stored(rows), batch, "block_date")
+        self.append(missing.hint("rebalance", "chain", "block_date"))

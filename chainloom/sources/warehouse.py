@@ -4,14 +4,20 @@ Stored files are never overwritten or removed. New contents go to a new folder,
 is pointed at it once the write is complete. A failed job therefore leaves the table as it was,
 and a running reader keeps its files. Folder names carry a sequence number, which lets a session
 without a lasting metastore find the current ones again.
+
+The switch is one statement, so a reader always finds the table. A plain table gets a new location.
+The catalog cannot move all partitions at once, so a partitioned table that may be rebuilt is
+known by a view, which is replaced.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainloom.operators import scratch
 from chainloom.session import setting
@@ -116,7 +122,8 @@ class Table:
     """One table of a warehouse. It starts empty, and one job at a time may write it.
 
     `columns` is a schema string that ends with the partition columns. Their values must be
-    usable as folder names without escaping.
+    usable as folder names without escaping. An `append_only` table is never rebuilt, so it needs
+    no view and can be the source of a stream.
     """
 
     def __init__(
@@ -127,10 +134,15 @@ class Table:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        append_only: bool = False,
     ):
         self.spark = warehouse.spark
         self.name = warehouse.name(name)
-        self._next_name = warehouse.name(f"{name}_next")
+        # The catalog's table, which is `name` itself unless that is a view.
+        self.stored_name = self.name
+        self._warehouse, self._short_name = warehouse, name
+        self._append_only = append_only
+        self._has_view = bool(partition_by) and not append_only
         self._root = f"{warehouse.root}/{name}"
         self._columns = columns
         self._partition_by = list(partition_by)
@@ -144,8 +156,9 @@ class Table:
         if in_use[-1] != self._newest_seen:
             known = self._folder_in_catalog(self.name) or ""
             if known in in_use:
+                self.stored_name = self._version(in_use[0]) if self._has_view else self.name
                 # A job may have been killed between writing new partitions and registering them.
-                self._register_partitions(self.name, in_use[0])
+                self._register_partitions(self.stored_name, in_use[0])
             for folder in in_use:
                 if folder > known:
                     self._point_at(folder)
@@ -163,17 +176,17 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows, including those that other sessions of the catalog have appended."""
         self.open()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        self.spark.catalog.refreshTable(self.stored_name)
+        return self.spark.table(self.stored_name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""
         columns = self.read().columns
         # A stream's batches belong to a session of their own, and each session caches listings.
-        rows.sparkSession.catalog.refreshTable(self.name)
+        rows.sparkSession.catalog.refreshTable(self.stored_name)
         with own_attempt(rows.sparkSession):
-            rows.select(*columns).write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+            rows.select(*columns).write.insertInto(self.stored_name)
+        self.spark.catalog.refreshTable(self.stored_name)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
@@ -190,6 +203,8 @@ class Table:
 
     def prepare(self, rows: DataFrame, kind: str = "whole") -> str:
         """Write rows to a new folder, which readers ignore until it is published."""
+        if self._append_only:
+            raise ValueError(f"{self.name} is append-only")
         self._folder_in_catalog(self.name)
         sequence = _sequence(_folders_in_use(self.spark, self._root)[-1]) + 1
         folder = f"{sequence:08d}-{uuid.uuid4().hex[:8]}-{kind}"
@@ -219,20 +234,60 @@ class Table:
     def _properties(self, folder: str) -> str:
         return f"TBLPROPERTIES ('{FOLDER_PROPERTY}' = {quoted(f'{self._root}/{folder}')})"
 
+    def _version(self, folder: str) -> str:
+        return self._warehouse.name(f"{self._short_name}_v{_sequence(folder):08d}")
+
     def _point_at(self, folder: str) -> None:
-        sql = self.spark.sql
         if folder.endswith("parts"):
-            self._register_partitions(self.name, folder, repoint=True)
-            sql(f"ALTER TABLE {self.name} SET {self._properties(folder)}")
+            self._register_partitions(self.stored_name, folder, repoint=True)
+            kind = "VIEW" if self._has_view else "TABLE"
+            self.spark.sql(f"ALTER {kind} {self.name} SET {self._properties(folder)}")
+        elif self._has_view:
+            self._swap_view(folder)
         elif self._folder_in_catalog(self.name) is None:
             self._create(self.name, folder)
         else:
+            self._relocate(folder)
+
+    def _create_version(self, folder: str) -> str:
+        """Register a folder under a name of its own, unless an earlier attempt has done so."""
+        known = self._folder_in_catalog(version := self._version(folder))
+        if known != folder:
             # These tables are external: dropping one leaves its files in place.
-            if self._folder_in_catalog(self._next_name) is not None:
-                sql(f"DROP TABLE {self._next_name}")
-            self._create(self._next_name, folder)
+            if known is not None:
+                self.spark.sql(f"DROP TABLE {version}")
+            self._create(version, folder)
+        return version
+
+    def _swap_view(self, folder: str) -> None:
+        is_first = self._folder_in_catalog(self.name) is None
+        version = self._create_version(folder)
+        query, properties = f"AS SELECT * FROM {version}", self._properties(folder)
+        if is_first:
+            self.spark.sql(f"CREATE VIEW {self.name} {properties} {query}")
+        else:
+            # CREATE OR REPLACE would drop the view first.
+            self.spark.sql(f"ALTER VIEW {self.name} {query}")
+            self.spark.sql(f"ALTER VIEW {self.name} SET {properties}")
+        self.stored_name = version
+        listing = f"SHOW TABLES IN `{self._warehouse.database}`"
+        for row in () if is_first else self.spark.sql(listing).collect():
+            older = self._warehouse.name(row.tableName)
+            if re.fullmatch(rf"{self._short_name}_v\d{{8}}", row.tableName) and older != version:
+                self._folder_in_catalog(older)
+                self.spark.sql(f"DROP TABLE {older}")
+
+    def _relocate(self, folder: str) -> None:
+        sql = self.spark.sql
+        wanted = StructType.fromDDL(self._columns).simpleString()
+        if self.spark.table(self.name).schema.simpleString() == wanted:
+            sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(f'{self._root}/{folder}')}")
+            sql(f"ALTER TABLE {self.name} SET {self._properties(folder)}")
+        else:
+            # The catalog cannot retype columns, so only then is the name absent for a moment.
+            version = self._create_version(folder)
             sql(f"DROP TABLE {self.name}")
-            sql(f"ALTER TABLE {self._next_name} RENAME TO {self.name}")
+            sql(f"ALTER TABLE {version} RENAME TO {self.name}")
 
     def _create(self, name: str, folder: str) -> None:
         location = f"{self._root}/{folder}"

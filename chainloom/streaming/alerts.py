@@ -1,28 +1,30 @@
 """Alerts on transactions that touch a flagged address."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.functions import utc
 from chainloom.functions.transactions import both_sides
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import lookup, matching, may_broadcast
 from chainloom.sources.inputs import Data, read_flagged
 from chainloom.sources.sinks import Batch
 from chainloom.sources.topics import LandedTopics, Topics
-from chainloom.sources.warehouse import Table, Warehouse
-from chainloom.streaming.job import TransactionStreamJob
+from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
+from chainloom.streaming.job import SightingsJob
 
 ALERT_KEY = ["chain", "tx_hash", "side", "address"]
 ALERT_COLUMNS = (
     "chain string, tx_hash string, side string, address string, "
-    "block_number bigint, value_eth double"
+    "block_number bigint, value_eth double, first_day date"
 )
 
 
-class FlaggedAlerts(TransactionStreamJob):
+class FlaggedAlerts(SightingsJob):
     """Appends one alert per chain, hash, side and flagged address, however often it is seen.
 
     The labels in `data` are read anew for every batch, so a new flag applies from the next one.
+    An alert is filed under the day on which its hash first came in, and looked for only there.
     """
 
     def __init__(
@@ -30,9 +32,12 @@ class FlaggedAlerts(TransactionStreamJob):
     ):
         super().__init__(warehouse, topics, name)
         self.data = data
-        self.table = Table(warehouse, name, ALERT_COLUMNS)
+        self.table = Table(warehouse, name, ALERT_COLUMNS, ["first_day"], append_only=True)
 
-    def handle(self, rows: DataFrame, batch: Batch) -> None:
+    def day(self) -> Column:
+        return utc.date(F.current_timestamp())
+
+    def handle_sighted(self, rows: DataFrame, sightings: DataFrame, batch: Batch) -> None:
         flagged = Saved(read_flagged(self.spark, self.data))
         parties = rows.select("chain", "tx_hash", "block_number", "value_eth", both_sides())
         if may_broadcast(flagged.count):
@@ -40,9 +45,11 @@ class FlaggedAlerts(TransactionStreamJob):
         else:
             hits = lookup(Saved(parties.distinct()), flagged.rows, "address")
         evidence = F.min(F.struct("block_number", "value_eth")).alias("evidence")
-        alerts = Saved(hits.groupBy(*ALERT_KEY).agg(evidence).select(*ALERT_KEY, "evidence.*"))
+        distinct = hits.groupBy(*ALERT_KEY).agg(evidence).select(*ALERT_KEY, "evidence.*")
+        alerts = Saved(distinct.join(sightings, "tx_hash"), days=days_in("first_day"))
         if alerts.count:
-            raised = matching(self.table.read(), alerts, ALERT_KEY)
+            filed = self.table.read().where(on_days("first_day", alerts.measures["days"]))
+            raised = matching(filed, alerts, ALERT_KEY).select(*ALERT_KEY)
             self.table.append(alerts.rows.join(raised, ALERT_KEY, "left_anti"))
 
 
@@ -51,4 +58,4 @@ def stream_flagged_alerts(
 ) -> DataFrame:
     """Raise one alert for each transaction from or to a flagged address, and return all alerts."""
     job = FlaggedAlerts(warehouse or Warehouse.scratch(spark), LandedTopics(data), data)
-    return job.drain().table.read()
+    return job.drain().table.read().drop("first_day")

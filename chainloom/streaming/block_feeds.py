@@ -1,6 +1,5 @@
 """Where the producer gets heads and their blocks: from landed files, or from the nodes."""
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,78 +7,92 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.functions import utc
+from chainloom.functions.amounts import total
 from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
-from chainloom.ingest.heads import decode_heads, match_heads
+from chainloom.ingest.heads import match_heads
 from chainloom.operators.scratch import Saved
-from chainloom.sources.inputs import Data, read_input, stream_input
-from chainloom.sources.node import DEFAULT_CONNECTIONS, FETCH_TIMEOUT_SECONDS, Node, fetch_blocks
+from chainloom.sources.inputs import Data
+from chainloom.sources.node import DEFAULT_CONNECTIONS, Node, fetch_blocks
 from chainloom.sources.node_heads import stream_heads
+from chainloom.sources.sinks import Batch
+from chainloom.streaming.feed_events import (
+    EventLog,
+    heads_and_blocks,
+    landed_between,
+    stream_events,
+)
 
 
 class Answers(NamedTuple):
-    """`matches` has every head with `missed`, `tx_count` and its id among the `responses`."""
+    """`matches` has each due head with `missed`, `tx_count` and its id among the `responses`."""
 
-    matches: DataFrame
+    matches: Saved
     responses: DataFrame
 
 
-def save_heads(heads: DataFrame) -> Saved:
-    """A batch of heads, with the `first` and `last` time of receipt in epoch microseconds."""
-    received = F.unix_micros("received_at")
-    return Saved(heads, first=F.min(received), last=F.max(received))
+def _save_matches(matches: DataFrame) -> Saved:
+    fetched = F.unix_micros("fetched_at")
+    period = dict(first=F.min(fetched), last=F.max(fetched))
+    return Saved(matches, missed=F.count_if("missed"), transactions=total("tx_count"), **period)
 
 
 @dataclass(frozen=True)
 class LandedFeed:
     """The inputs `head_frames` and `block_responses`, which a listener lands as files.
 
-    `landing_seconds` is how long a response may take to become readable.
+    Both are followed, so a response that was fetched in time counts however late its file lands.
     """
 
     data: Data
-    landing_seconds: float = 5
 
-    def heads(self, spark: SparkSession, chains: Sequence[str]) -> DataFrame:
-        frames = stream_input(spark, self.data, "head_frames")
-        return decode_heads(frames.where(F.col("chain").isin(*chains)))
+    def events(self, spark: SparkSession, chains: Sequence[str], checkpoint: str) -> DataFrame:
+        return stream_events(spark, self.data).where(F.col("chain").isin(*chains))
 
-    def answer(self, heads: Saved) -> Answers:
-        first, last = heads.measures["first"], heads.measures["last"]
-        patience = FETCH_TIMEOUT_SECONDS + self.landing_seconds
-        age = time.time() - last / utc.MICROS_PER_SECOND
-        time.sleep(min(max(patience - age, 0), patience))
-
-        deadline = last + FETCH_TIMEOUT_SECONDS * utc.MICROS_PER_SECOND
-        landed = read_input(heads.rows.sparkSession, self.data, "block_responses")
-        in_time = F.col("fetched_at").between(utc.instant(first), utc.instant(deadline))
-        responses = landed.where(in_time)
-        return Answers(match_heads(heads.rows, usable_blocks(responses), "tx_count"), responses)
+    def answer(self, events: DataFrame, batch: Batch, log: EventLog) -> Answers | None:
+        """The batch's heads, and the waiting ones that its responses are the first to serve."""
+        known = log.note(events, batch)
+        if not known.count:
+            return None
+        matches = match_heads(*heads_and_blocks(known.rows), "tx_count")
+        if known.measures["earlier"]:
+            earlier = heads_and_blocks(known.rows.where(F.col("batch_no") < batch.number))
+            reported = match_heads(*earlier).select("frame_id", "missed")
+            matches = matches.join(reported, reported.columns, "left_anti")
+        due = _save_matches(matches.withColumn("failure", F.lit(None).cast("string")))
+        period = (due.measures[end] or 0 for end in ("first", "last"))
+        return Answers(due, landed_between(events.sparkSession, self.data, *period))
 
 
 @dataclass(frozen=True)
 class NodeFeed:
     """Follows `node` itself, `confirmations` blocks behind its tip. Executors fetch the blocks.
 
-    A repeated batch fetches again, so its messages go out again with a later `ingested_at`.
+    `headers` may be a cheaper way to ask the same node, without transactions. A repeated batch
+    fetches again, so its messages go out again with a later `ingested_at`.
     """
 
     node: Node
     confirmations: int = 0
     connections: int = DEFAULT_CONNECTIONS
-
-    def heads(self, spark: SparkSession, chains: Sequence[str]) -> DataFrame:
-        numbers = stream_heads(spark, self.node, chains, self.confirmations)
-        no_frame = F.lit(None).cast("bigint")
-        return numbers.withColumns({"frame_id": no_frame, "received_at": F.current_timestamp()})
-
-    def answer(self, heads: Saved) -> Answers:
-        cores = heads.rows.sparkSession.sparkContext.defaultParallelism
+    headers: Node | None = None
+
+    def events(self, spark: SparkSession, chains: Sequence[str], checkpoint: str) -> DataFrame:
+        node = self.headers or self.node
+        heads = stream_heads(spark, node, chains, checkpoint, self.confirmations)
+        return heads.withColumn("frame_id", F.lit(None).cast("bigint"))
+
+    def answer(self, events: DataFrame, batch: Batch, log: EventLog) -> Answers | None:
+        heads = Saved(events)
+        if not heads.count:
+            return None
+        cores = events.sparkSession.sparkContext.defaultParallelism
         fetched = fetch_blocks(heads.rows, self.node, min(cores, heads.count), self.connections)
         responses = Saved(fetched.withColumn("response_id", F.monotonically_increasing_id())).rows
         sizes = usable_blocks(responses).select(*BLOCK_KEY, "response_id", "tx_count")
-        matches = heads.rows.join(sizes, BLOCK_KEY, "left")
-        return Answers(matches.withColumn("missed", F.col("response_id").isNull()), responses)
+        asked = heads.rows.join(responses.select(*BLOCK_KEY, "fetched_at", "failure"), BLOCK_KEY)
+        matches = asked.join(sizes, BLOCK_KEY, "left")
+        missed = F.col("response_id").isNull()
+        return Answers(_save_matches(matches.withColumn("missed", missed)), responses)
 
 
 BlockFeed = LandedFeed | NodeFeed

@@ -1,30 +1,33 @@
 """Streams that remove copies: re-sent messages, or all but the earliest row of a hash.
 
-A copy may come weeks after its original, so no watermark could ever retire streaming state.
-The record of what has been seen is therefore a table. Re-sent copies share their block time,
-and a batch looks only at the days that it touches.
+A copy may come weeks after its original, so no watermark applies. The rows that were seen lie in
+tables partitioned by block date, and a batch looks only at the days that concern it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.transactions import block_date, inclusion_id
+from chainloom.operators.ranking import first_per_key
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import matching
-from chainloom.plans.merge import StagedMerge
+from chainloom.plans.staging import EARLIEST_FIRST
 from chainloom.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES, ddl
 from chainloom.sources.inputs import Data
-from chainloom.sources.sinks import Batch
+from chainloom.sources.sinks import Batch, BatchLog, unwritten
 from chainloom.sources.topics import LandedTopics, Topics
-from chainloom.sources.transaction_table import STAGED_TABLE, TransactionTable
 from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
-from chainloom.streaming.job import TransactionStreamJob
+from chainloom.streaming.job import SightingsJob, TransactionStreamJob
 
 IDENTITY_COLUMNS = "inclusion_id binary, block_date date"
 
 
+def _log_by_day(warehouse: Warehouse, name: str, columns: str) -> Table:
+    return Table(warehouse, name, columns, partition_by=["block_date"], append_only=True)
+
+
 def _inclusions(rows: DataFrame, columns: Sequence[str]) -> Saved:
     """One row for each set of copies in a batch: its identity, `columns` and first ingestion."""
     copies = rows.groupBy(inclusion_id(), block_date(), *columns)
@@ -42,7 +45,7 @@ class ResendFilter:
 
     def __init__(self, warehouse: Warehouse, name: str):
         columns = f"batch_no bigint, {IDENTITY_COLUMNS}"
-        self._seen = Table(warehouse, f"{name}_seen", columns, partition_by=["block_date"])
+        self._seen = _log_by_day(warehouse, f"{name}_seen", columns)
 
     def admit(self, rows: DataFrame, batch: Batch, columns: Sequence[str]) -> DataFrame:
         """`columns` of the inclusions that no earlier batch had. A repeat gets the same ones."""
@@ -60,7 +63,7 @@ class UniqueInclusions(TransactionStreamJob):
     def __init__(self, warehouse: Warehouse, topics: Topics, name: str = "unique_inclusions"):
         super().__init__(warehouse, topics, name)
         columns = f"{ddl(TRANSACTION_TYPES)}, {IDENTITY_COLUMNS}"
-        self.table = Table(warehouse, name, columns, partition_by=["block_date"])
+        self.table = _log_by_day(warehouse, name, columns)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         inclusions = _inclusions(rows, [name for name in rows.columns if name != "ingested_at"])
@@ -69,18 +72,58 @@ class UniqueInclusions(TransactionStreamJob):
             self.table.append(fresh.hint("rebalance", "block_date"))
 
 
-class StagedUpsert(TransactionStreamJob):
-    """Merges each batch into the stored staged table, where an earlier copy replaces a row.
+class StagedUpsert(SightingsJob):
+    """Keeps the view `<name>` of the earliest row of each hash. No stored file is rewritten.
 
-    Each batch scans the table's hash keys, so give a large table a long interval.
+    A row that beats all before it is appended to `<name>_winners`, and its hash is noted in
+    `<name>_replaced`, which hides the earlier winners. A stored row that could beat an arrival
+    lies on the first day of its hash, so only those days are read.
     """
 
     def __init__(self, warehouse: Warehouse, topics: Topics, name: str = "staged_upsert"):
         super().__init__(warehouse, topics, name)
-        self.table = TransactionTable(warehouse, STAGED_TABLE)
-
-    def handle(self, rows: DataFrame, batch: Batch) -> None:
-        StagedMerge(self.table, rows).apply()
+        self._warehouse = warehouse
+        columns = f"{ddl(TRANSACTION_TYPES)}, batch_no bigint, written_by string, block_date date"
+        self._winners = _log_by_day(warehouse, f"{name}_winners", columns)
+        self._replaced = BatchLog(warehouse, f"{name}_replaced", "tx_hash string, batch_no bigint")
+
+    def relation(self) -> str:
+        """Publish the view of the current rows, and return its name."""
+        self._winners.read()
+        self._replaced.read()
+        query = f"""
+            SELECT {", ".join(TRANSACTION_COLUMNS)}
+            FROM {self._winners.name} AS stored
+            ANTI JOIN {self._replaced.name} AS later
+                ON stored.tx_hash = later.tx_hash AND stored.batch_no < later.batch_no
+        """
+        self._warehouse.create_view(self.name, query)
+        return self._warehouse.name(self.name)
+
+    def day(self) -> Column:
+        return block_date()
+
+    def handle_sighted(self, rows: DataFrame, sightings: DataFrame, batch: Batch) -> None:
+        contestants = rows.withColumn("batch_no", F.lit(batch.number).cast("bigint"))
+        if batch.number:
+            repeats = Saved(sightings.where("copies > 1"), days=days_in("first_day"))
+            stored = self._winners.read().where(on_days("block_date", repeats.measures["days"]))
+            rivals = matching(stored.where(F.col("batch_no") < batch.number), repeats, ["tx_hash"])
+            contestants = contestants.union(rivals.select(*contestants.columns))
+        elif batch.is_repeat or self._winners.is_new():
+            self.relation()
+        else:
+            raise RuntimeError(f"{self._winners.name} and its checkpoint must be reset together")
+        best = first_per_key(contestants, ["tx_hash"], [*EARLIEST_FIRST, "batch_no"])
+        winners = best.where(F.col("batch_no") == batch.number).select("*", block_date())
+        if batch.number:
+            winners = Saved(winners).rows
+        # Winners go in before losers go out, so no hash is ever absent.
+        missing = unwritten(self._winners, winners, batch, "block_date")
+        self._winners.append(missing.hint("rebalance", "block_date"))
+        if batch.number and repeats.count:
+            replacing = matching(winners.select("tx_hash", "batch_no"), repeats, ["tx_hash"])
+            self._replaced.append_batch(replacing, batch)
 
 
 def stream_drop_resends(
@@ -94,6 +137,6 @@ def stream_drop_resends(
 def stream_staged_upsert(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the staged table current straight from the topics, and return it."""
+    """Keep a staged table of its own current straight from the topics, and return it."""
     job = StagedUpsert(warehouse or Warehouse.scratch(spark), LandedTopics(data))
-    return job.drain().table.transactions()
+    return spark.table(job.drain().relation())

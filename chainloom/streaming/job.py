@@ -4,14 +4,17 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from dataclasses import replace
+from datetime import timedelta
 from threading import Event
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.ingest.messages import accepted_rows
-from chainloom.operators.scratch import scratch_scope
+from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.sources import files
 from chainloom.sources.sinks import Batch
 from chainloom.sources.topics import Topics
@@ -48,9 +51,13 @@ class StreamJob(ABC):
         query_id: Future[str] = Future()
 
         def handle_batch(rows: DataFrame, number: int) -> None:
-            is_repeat = any(path.endswith(f"/{number}") for path in begun)
+            batch = Batch(self.name, number, query_id=query_id.result())
+            for path in (path for path in begun if path.endswith(f"/{number}")):
+                # The spare day allows for clocks that disagree.
+                day_before = files.modified_at(self.spark, path).date() - timedelta(days=1)
+                batch = replace(batch, is_repeat=True, not_before=day_before)
             with scratch_scope():
-                self.handle(rows, Batch(self.name, number, is_repeat, query_id.result()))
+                self.handle(rows, batch)
 
         query = self._launch(handle_batch, interval)
         query_id.set_result(str(query.id))
@@ -89,6 +96,37 @@ class TransactionStreamJob(StreamJob):
         return accepted_rows(self.messages())
 
 
+class SightingsJob(TransactionStreamJob):
+    """A job that learns with each batch where in its table the batch's hashes may already lie.
+
+    Spark's state store keeps, per hash, the number of its `copies` so far and their `first_day`.
+    A batch touches only its own keys there, and then reads only those days of the table.
+    """
+
+    output_mode = "update"
+
+    @abstractmethod
+    def day(self) -> Column:
+        """The date of a transaction by which the job's table is partitioned."""
+
+    @abstractmethod
+    def handle_sighted(self, rows: DataFrame, sightings: DataFrame, batch: Batch) -> None:
+        """Write one micro-batch. `sightings` has one row for each `tx_hash` in `rows`."""
+
+    def source(self) -> DataFrame:
+        rows = super().source()
+        seen = F.count("*").alias("copies"), F.min("day").alias("first_day")
+        sightings = rows.withColumn("day", self.day()).groupBy("tx_hash").agg(*seen)
+        return rows.select(F.struct("*").alias("row")).unionByName(
+            sightings.select(F.struct("*").alias("sighting")), allowMissingColumns=True
+        )
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        if (both := Saved(rows)).count:
+            parts = (both.rows.where(f"{n} IS NOT NULL").select(f"{n}.*") for n in rows.columns)
+            self.handle_sighted(*parts, batch)
+
+
 def stop_between_batches(query: StreamingQuery, patience_seconds: float = 120) -> None:
     """Stop a query once its batch is written. A batch cut short is repeated at the next start."""
     deadline = time.monotonic() + patience_seconds

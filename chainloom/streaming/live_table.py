@@ -18,20 +18,31 @@ class LiveTable:
 
     A batch writes only the rows that it changes, and the view shows the newest version of each
     key. A repeated batch starts from the versions before it and so writes the same rows again,
-    which the view hides. Every `fold_every` batches the outdated versions are left behind.
+    which the view hides.
+
+    Every `fold_every` batches the outdated versions are left behind, provided that the log has
+    grown by `fold_growth` since the last time. Folding thus costs a fixed multiple of the writes.
+    A key's last value may be a date that never changes, by which the log is then `partitioned`.
     """
 
     fold_every = 120
+    fold_growth = 0.25
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: Mapping[str, str], values: Mapping[str, str]
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Mapping[str, str],
+        values: Mapping[str, str],
+        partitioned: bool = False,
     ):
         self.keys = list(keys)
         self.columns = [*keys, *values]
         self._warehouse = warehouse
         self._name = name
-        stored = {**keys, **values, "batch_no": "bigint", "deleted": "boolean"}
-        self._changes = Table(warehouse, f"{name}_changes", ddl(stored))
+        stored = {"batch_no": "bigint", "deleted": "boolean", "folded": "boolean", **keys, **values}
+        partition_by = self.columns[-1:] if partitioned else []
+        self._changes = Table(warehouse, f"{name}_changes", ddl(stored), partition_by)
         self._next_number: int | None = None
 
     def read(self) -> DataFrame:
@@ -63,10 +74,16 @@ class LiveTable:
             self.read()
         self._next_number = batch.number + 1
         if batch.number and batch.number % self.fold_every == 0:
-            self._changes.rebuild(self.newest(self.versions_before(batch)))
+            self._fold(self.versions_before(batch))
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        self._changes.append(rows.withColumn("batch_no", F.lit(batch.number)))
+        version = {"batch_no": F.lit(batch.number), "folded": F.lit(False)}
+        self._changes.append(rows.withColumns(version).hint("rebalance"))
+
+    def _fold(self, versions: DataFrame) -> None:
+        folded, added = versions.agg(F.count_if("folded"), F.count_if(~F.col("folded"))).first()
+        if added > self.fold_growth * folded:
+            self._changes.rebuild(self.newest(versions).withColumn("folded", F.lit(True)))
 
     def accumulate(self, amounts: DataFrame, batch: Batch, greatest: Sequence[str] = ()) -> None:
         """Add a batch's amounts to the stored ones; the `greatest` columns take the maximum."""

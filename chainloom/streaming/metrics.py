@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import utc
 from chainloom.functions.amounts import total
-from chainloom.functions.transactions import is_timed
+from chainloom.functions.transactions import inclusion_id, is_timed
 from chainloom.ingest.messages import decode_messages, is_accepted, is_well_formed
 from chainloom.marts.addresses import by_party, side_totals
 from chainloom.sources.inputs import Data
@@ -17,11 +17,10 @@ from chainloom.streaming.job import TransactionStreamJob
 from chainloom.streaming.live_table import LiveTable
 
 
-class WindowedJob(TransactionStreamJob):
-    """A windowed aggregation whose changed windows are upserted into `table`.
+class AggregateJob(TransactionStreamJob):
+    """An aggregation in Spark's state store, whose changed groups are upserted into `table`.
 
-    Without a watermark Spark keeps every window, but that is one small row of state per window:
-    it grows with the calendar, not with the traffic.
+    Without a watermark Spark keeps every group, but a batch touches only its own.
     """
 
     output_mode = "update"
@@ -31,7 +30,7 @@ class WindowedJob(TransactionStreamJob):
         self.table.upsert(rows, batch)
 
 
-class LoadThroughput(WindowedJob):
+class LoadThroughput(AggregateJob):
     """Messages received, dropped, rejected and loaded per topic and 30 seconds of append time."""
 
     def __init__(self, warehouse: Warehouse, topics: Topics, name: str = "load_throughput"):
@@ -55,7 +54,7 @@ class LoadThroughput(WindowedJob):
         )
 
 
-class SlidingGasPrice(WindowedJob):
+class SlidingGasPrice(AggregateJob):
     """Each chain's gas price in ten-minute windows of block time, one every two minutes."""
 
     def __init__(self, warehouse: Warehouse, topics: Topics, name: str = "sliding_gas_price"):
@@ -101,7 +100,7 @@ class MinuteVolume(TransactionStreamJob):
         self.table.accumulate(volumes, batch)
 
 
-class AddressTotals(TransactionStreamJob):
+class AddressTotals(AggregateJob):
     """What every address has sent and received on each chain. Re-sent rows count once."""
 
     def __init__(self, warehouse: Warehouse, topics: Topics, name: str = "address_totals"):
@@ -114,16 +113,15 @@ class AddressTotals(TransactionStreamJob):
             last_seen="timestamp",
         )
         self.table = LiveTable(warehouse, name, dict(chain="string", address="string"), values)
-        self._resends = ResendFilter(warehouse, name)
 
-    def handle(self, rows: DataFrame, batch: Batch) -> None:
+    def source(self) -> DataFrame:
         needed = ["chain", "block_timestamp", "from_address", "to_address", "value_eth"]
-        totals = (
-            by_party(self._resends.admit(rows, batch, needed))
+        inclusions = super().source().select(inclusion_id(), *needed)
+        return (
+            by_party(inclusions.dropDuplicates(["inclusion_id"]))
             .groupBy("chain", "address")
             .agg(*side_totals(), F.max("block_timestamp").alias("last_seen"))
         )
-        self.table.accumulate(totals, batch, greatest=["last_seen"])
 
 
 def stream_load_throughput(

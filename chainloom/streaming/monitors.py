@@ -1,31 +1,28 @@
 """Monitors of the node feeds: the order of the heads, and the fetches that follow them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions import utc
-from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
 from chainloom.ingest.heads import decode_heads, match_heads
 from chainloom.operators.ordered import with_running_extreme
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import matching
+from chainloom.operators.skew import matching, prefiltered
+from chainloom.schemas import ddl
 from chainloom.sources.inputs import Data, stream_input
 from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
 from chainloom.sources.sinks import Batch
 from chainloom.sources.warehouse import Table, Warehouse, days_in, on_days
-from chainloom.streaming.block_feeds import save_heads
+from chainloom.streaming.feed_events import EVENT_TYPES, heads_and_blocks, stream_events
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.live_table import LiveTable
 
 HEAD_ORDER = ["received_at", "frame_id"]
 HEAD_FIELDS = [*HEAD_ORDER, "block_number", "block_hash"]
-FEED_EVENT_COLUMNS = (
-    "is_head boolean, id bigint, chain string, block_number bigint, time timestamp, day date"
-)
 
 
 def classify_movements(heads: DataFrame) -> DataFrame:
-    """Add each head's `previous_number` on its chain, and the `movement` from that head."""
+    """Add each head's `previous` one on its chain, its `previous_number`, and the `movement`."""
     paired = with_running_extreme(heads, ["chain"], HEAD_ORDER, F.struct(*HEAD_FIELDS), "previous")
     step = F.col("block_number") - F.col("previous.block_number")
     same_hash = F.col("block_hash").eqNullSafe(F.col("previous.block_hash"))
@@ -37,13 +34,14 @@ def classify_movements(heads: DataFrame) -> DataFrame:
         .otherwise("rewind")
     )
     added = {"previous_number": F.col("previous.block_number"), "movement": movement}
-    return paired.withColumns(added).drop("previous")
+    return paired.withColumns(added)
 
 
 class HeadMonitor(StreamJob):
     """Labels every head as the chain's `first`, the `next`, a `jump`, a `repeat` or a `rewind`.
 
-    A head that arrives late also changes the label of the head after it.
+    A head that arrives late also changes the label of the head after it. The heads are stored by
+    day of receipt, and the table `<name>_days` tells which days hold a batch's neighbours.
     """
 
     def __init__(self, warehouse: Warehouse, data: Data, name: str = "head_monitor"):
@@ -56,42 +54,62 @@ class HeadMonitor(StreamJob):
             movement="string",
             received_at="timestamp",
             block_hash="string",
+            day="date",
         )
-        self.table = LiveTable(warehouse, name, dict(frame_id="bigint"), values)
+        self.table = LiveTable(warehouse, name, dict(frame_id="bigint"), values, partitioned=True)
+        self._days = Table(warehouse, f"{name}_days", "chain string, day date")
 
     def source(self) -> DataFrame:
         frames = stream_input(self.spark, self.data, "head_frames")
         return decode_heads(frames).select("chain", *HEAD_FIELDS)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = save_heads(rows)
+        received = F.unix_micros("received_at")
+        arrived = Saved(rows, first=F.min(received), last=F.max(received))
         if not arrived.count:
             return
         first, last = (utc.instant(arrived.measures[end]) for end in ("first", "last"))
-        heads = arrived.rows
+        heads, day = arrived.rows, utc.date("received_at")
+        days = self._days_around(heads.select("chain", day.alias("day")))
         if batch.number:
-            heads = heads.unionByName(self._stored_around(batch, first, last))
-        changed = classify_movements(heads).where(F.col("received_at") >= first)
-        self.table.upsert(changed, batch)
+            stored = self.table.versions_before(batch).where(on_days("day", days))
+            heads = heads.unionByName(_around(stored.select(*heads.columns), first, last))
+        classified = classify_movements(heads)
+        own_or_previous = F.explode(F.array("frame_id", "previous.frame_id")).alias("cause")
+        causes = arrived.rows.select(F.col("frame_id").alias("cause"))
+        changed = classified.select("*", own_or_previous).join(causes, "cause", "left_semi")
+        self.table.upsert(changed.drop("cause").distinct().withColumn("day", day), batch)
+
+    def _days_around(self, arrivals: DataFrame) -> list[str]:
+        """Note each `chain` and `day`, and return them with the chains' nearest other days."""
+        known = self._days.read().withColumn("arrives", F.lit(False))
+        calendar = (
+            known.union(arrivals.withColumn("arrives", F.lit(True)))
+            .groupBy("chain", "day")
+            .agg(F.bool_or("arrives").alias("arrives"), F.bool_and("arrives").alias("is_new"))
+        )
+        adjoining = Window.partitionBy("chain").orderBy("day").rowsBetween(-1, 1)
+        near = calendar.withColumn("is_near", F.bool_or("arrives").over(adjoining)).where("is_near")
+        days = Saved(near, days=days_in("day"), new=F.count_if("is_new"))
+        if days.measures["new"]:
+            self._days.append(days.rows.where("is_new"))
+        return days.measures["days"]
+
 
-    def _stored_around(self, batch: Batch, first: Column, last: Column) -> DataFrame:
-        """The stored heads of a period, and each chain's neighbour on either side of it."""
-        stored = self.table.versions_before(batch).select("chain", *HEAD_FIELDS)
-        time, head = F.col("received_at"), F.struct(*HEAD_FIELDS)
-        nearest = F.array(F.max(F.when(time < first, head)), F.min(F.when(time > last, head)))
-        neighbours = stored.groupBy("chain").agg(F.array_compact(nearest).alias("nearest"))
-        within = stored.where(time.between(first, last)).distinct()
-        return within.unionByName(neighbours.select("chain", F.inline("nearest")))
+def _around(stored: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The stored heads of a period, and each chain's neighbour on either side of it."""
+    time, head = F.col("received_at"), F.struct(*HEAD_FIELDS)
+    nearest = F.array(F.max(F.when(time < first, head)), F.min(F.when(time > last, head)))
+    neighbours = stored.groupBy("chain").agg(F.array_compact(nearest).alias("nearest"))
+    within = stored.where(time.between(first, last)).distinct()
+    return within.unionByName(neighbours.select("chain", F.inline("nearest")))
 
 
 def hourly_fetch_health(events: DataFrame) -> DataFrame:
     """Heads, misses and waiting times per chain and hour, from heads and usable responses."""
-    is_head = F.col("is_head")
-    heads = events.where(is_head).withColumnsRenamed({"id": "frame_id", "time": "received_at"})
-    blocks = events.where(~is_head).withColumnsRenamed({"id": "response_id", "time": "fetched_at"})
     wait_ms = (F.unix_micros("fetched_at") - F.unix_micros("received_at")) / 1000
     return (
-        match_heads(heads, blocks)
+        match_heads(*heads_and_blocks(events))
         .groupBy("chain", utc.period_start("received_at", utc.HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("head_count"),
@@ -118,15 +136,11 @@ class FetchHealth(StreamJob):
             head_count="bigint", missed_count="bigint", avg_wait_ms="double", max_wait_ms="double"
         )
         self.table = LiveTable(warehouse, name, keys, values)
-        self._events = Table(warehouse, f"{name}_events", FEED_EVENT_COLUMNS, ["day"])
+        columns = ddl(EVENT_TYPES | {"day": "date"})
+        self._events = Table(warehouse, f"{name}_events", columns, ["day"], append_only=True)
 
     def source(self) -> DataFrame:
-        heads = decode_heads(stream_input(self.spark, self.data, "head_frames"))
-        blocks = usable_blocks(stream_input(self.spark, self.data, "block_responses"))
-        announced = heads.select(F.lit(True), "frame_id", *BLOCK_KEY, "received_at")
-        fetched = blocks.select(F.lit(False), "response_id", *BLOCK_KEY, "fetched_at")
-        events = announced.union(fetched).toDF("is_head", "id", *BLOCK_KEY, "time")
-        return events.withColumn("day", utc.date("time"))
+        return stream_events(self.spark, self.data).withColumn("day", utc.date("time"))
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         arrived = Saved(rows)
@@ -145,8 +159,9 @@ class FetchHealth(StreamJob):
             next_days=days_in(utc.date(hour_end)),
         )
         days = {*hours.measures["days"], *hours.measures["next_days"]}
-        # A repeated batch has noted its events twice.
-        events = self._events.read().where(on_days("day", days)).distinct()
+        stored = self._events.read().where(on_days("day", days)).withColumn("hour_start", hour)
+        # An event can bear on two hours, and a repeated batch has noted its events twice.
+        events = prefiltered(stored, hours, self.table.keys).drop("hour_start").distinct()
         self.table.upsert(matching(hourly_fetch_health(events), hours, self.table.keys), batch)
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions import json_text
-from chainloom.functions.amounts import total
 from chainloom.ingest.blocks import BLOCK_KEY, ENTRY_TYPES, flatten_blocks, usable_blocks
 from chainloom.ingest.messages import encode_messages
 from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, salted_join
+from chainloom.operators.skew import hot_keys, may_broadcast, salted_join
 from chainloom.plans.models import stage_transactions
 from chainloom.schemas import CHAIN_TOPICS, MESSAGE_TYPES, ddl
 from chainloom.sources.inputs import Data
@@ -19,7 +18,8 @@ from chainloom.sources.sinks import Batch, BatchLog, Sink
 from chainloom.sources.topics import TopicFolders
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable
 from chainloom.sources.warehouse import Warehouse
-from chainloom.streaming.block_feeds import BlockFeed, LandedFeed, save_heads
+from chainloom.streaming.block_feeds import BlockFeed, LandedFeed
+from chainloom.streaming.feed_events import EventLog
 from chainloom.streaming.job import StreamJob
 from chainloom.streaming.load import RawLoad
 
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 BLOCK_LOG_COLUMNS = (
     "frame_id bigint, chain string, block_number bigint, response_id bigint, missed boolean, "
-    "tx_seen bigint, tx_sent bigint"
+    "tx_seen bigint, tx_sent bigint, failure string"
 )
 
 
@@ -36,7 +36,7 @@ class Producer(StreamJob):
 
     Only chains in `topics` are followed. A repeated head publishes its block again. The table
     `<name>_blocks` gets one row per head: the transactions seen and sent, or that the block was
-    missed.
+    missed and, if known, why. A head whose block lands later gets a second row then.
     """
 
     def __init__(
@@ -52,32 +52,39 @@ class Producer(StreamJob):
         self.sink = sink
         self.topics = topics
         self.block_log = BatchLog(warehouse, f"{name}_blocks", BLOCK_LOG_COLUMNS)
+        self._events = EventLog(warehouse, name)
 
     def source(self) -> DataFrame:
-        return self.feed.heads(self.spark, list(self.topics))
+        return self.feed.events(self.spark, list(self.topics), self.checkpoint)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        heads = save_heads(rows.select("frame_id", *BLOCK_KEY, "received_at"))
-        if not heads.count:
+        answers = self.feed.answer(rows, batch, self._events)
+        if not (answers and (matches := answers.matches).count):
             return
-        answers = self.feed.answer(heads)
-        matches = Saved(answers.matches, missed=F.count_if("missed"), sent=total("tx_count"))
-        sent, missed = matches.measures["sent"], matches.measures["missed"]
+        sent, missed = matches.measures["transactions"], matches.measures["missed"]
         if sent:
             self.sink.append_batch(self._messages(matches, answers.responses), batch)
         # The sink has acknowledged every message by now, or the batch has failed as a whole.
         seen = F.coalesce("tx_count", F.lit(0))
-        counts = (seen.alias("tx_seen"), seen.alias("tx_sent"))
+        counts = (seen.alias("tx_seen"), seen.alias("tx_sent"), "failure")
         outcomes = matches.rows.select("frame_id", *BLOCK_KEY, "response_id", "missed", *counts)
         self.block_log.append_batch(outcomes, batch)
-        log.info("%s: %d heads, %d transactions sent", batch.tag, heads.count, sent)
+        log.info("%s: %d heads, %d transactions sent", batch.tag, matches.count, sent)
         if missed:
             log.warning("%s: no block for %d heads, see %s", batch.tag, missed, self.block_log.name)
 
     def _messages(self, matches: Saved, responses: DataFrame) -> DataFrame:
-        records = flatten_blocks(usable_blocks(responses, ENTRY_TYPES), keep=["response_id"])
-        served = matches.rows.where(~F.col("missed")).select("frame_id", "response_id")
-        per_head = salted_join(served, records, ["response_id"], hot_keys(matches, "response_id"))
+        """Flatten each matched body once, and repeat its messages for every head that it serves."""
+        served = matches.rows.where("tx_count > 0").select("frame_id", "response_id")
+        hot = hot_keys(matches, "response_id")
+        # The heads of a block that is announced without end are counted in several lots.
+        lot = F.pmod(F.hash("frame_id"), F.lit(max(hot.values(), default=1))).alias("lot")
+        counts = served.groupBy("response_id", lot).agg(F.count("*").alias("heads"))
+        if may_broadcast(matches.count) and not hot:
+            counts = F.broadcast(counts)
+        bodies = salted_join(counts, responses, ["response_id"], hot)
+        records = flatten_blocks(usable_blocks(bodies, ENTRY_TYPES), keep=["heads"])
+        per_head = records.withColumn("head", F.explode(F.sequence(F.lit(1), "heads")))
         return encode_messages(per_head, self.topics)
 
 

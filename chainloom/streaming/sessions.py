@@ -61,7 +61,9 @@ class SenderSessions(TransactionStreamJob):
         keys = dict(chain="string", from_address="string", session_start="timestamp")
         values = dict(session_end="timestamp", tx_count="bigint")
         self.table = LiveTable(warehouse, name, keys, values)
-        self._events = Table(warehouse, f"{name}_events", EVENT_COLUMNS, ["block_date"])
+        self._events = Table(
+            warehouse, f"{name}_events", EVENT_COLUMNS, ["block_date"], append_only=True
+        )
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         usable = rows.where(is_address("from_address") & is_timed())

@@ -90,7 +90,8 @@ def test_all_marts_build_even_on_empty_inputs(spark, warehouse, places):
     main(["marts", *places])
     tables = {found.name for found in spark.catalog.listTables(warehouse.database)}
     assert jobs.MARTS.keys() - tables == {"approx_active_addresses"}
-    assert tables >= {"daily_address_sketches", "staged_transactions"}
+    assert tables >= {"daily_address_sketches", "staged_for_marts"}
+    assert "staged_transactions" not in tables
 
 
 def test_live_tables_are_offered_under_their_own_names(spark, inbox, warehouse, places):

@@ -54,7 +54,7 @@ def test_gas_limits_beat_the_training_median(spark, samples):
 
 
 def test_a_suggested_limit_ignores_the_tested_limits(spark, mixed, as_if_large):
-    staged = read_staged(spark, mixed, call_data=gas_models.call_shape())
+    staged = read_staged(spark, mixed).withColumn("input_data", gas_models.call_shape())
     limit = F.col("gas_limit")
     masked = staged.withColumn("gas_limit", F.when(is_tested() & (limit > 0), 1).otherwise(limit))
     honest, blind = (

@@ -25,7 +25,7 @@ from tests.rows import (
 
 def files_of(spark, name: str, condition: str = "true") -> set[str]:
     spark.catalog.refreshTable(name)
-    return set(values(spark.table(name).where(condition), "_metadata.file_path"))
+    return set(values(spark.table(name).where(condition), F.input_file_name()))
 
 
 def fail(*_) -> None:

@@ -111,7 +111,8 @@ def test_a_repeat_finds_partitions_that_the_catalog_never_heard_of(spark, wareho
     rows = table(spark, "raw_transactions", [transaction("a")])
     raw = TransactionTable(warehouse, "raw")
     raw.append_batch(rows, Batch("load", 0))
-    spark.sql(f"ALTER TABLE {raw.name} DROP PARTITION (chain='ethereum', block_date='2024-03-11')")
+    partition = "PARTITION (chain='ethereum', block_date='2024-03-11')"
+    spark.sql(f"ALTER TABLE {raw.stored_name} DROP {partition}")
     restarted = TransactionTable(warehouse, "raw")
     restarted.append_batch(rows, Batch("load", 0, is_repeat=True))
     assert values(restarted.transactions(), "tx_hash") == ["a"]
