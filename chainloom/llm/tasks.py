@@ -1,16 +1,13 @@
 """Running numpy and Arrow code inside Spark's tasks, on portions of bounded size."""
 
-import ctypes
-import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, wraps
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-from numpy._core.multiarray import _set_madvise_hugepage
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +20,24 @@ from chainloom.llm.arrays import Ragged, run_offsets
 SLICE_BYTES = 2**18
 OUTPUT_BYTES = 2**22
 
-# Options of glibc's mallopt: how much freed memory it keeps, and how many blocks it maps singly.
-M_TRIM_THRESHOLD, M_MMAP_MAX = -1, -4
-KEPT_BYTES = 2**27
+# Defaults for the Python workers, which `spark.executorEnv` overrides. A task has one core, and
+# makes the same short-lived arrays for every portion. Handing their pages back to the system each
+# time can cost more than the work, so numpy and Arrow share one heap that keeps 128 MB of them.
+WORKER_ENVIRONMENT = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_MAX_": "0",
+    "MALLOC_TRIM_THRESHOLD_": str(2**27),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "TOKENIZERS_PARALLELISM": "false",
+}
 
 Batches = Iterator[pa.RecordBatch]
 
 
 @cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library's modules to the executors, which need not have it installed."""
+def _prepare_workers(context: SparkContext) -> None:
+    """Send the executors their settings and the library, which they need not have installed."""
+    context.environment = WORKER_ENVIRONMENT | context.environment
     package = Path(__file__).parents[1]
     archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{package.name}-tasks.zip")
     archive.parent.mkdir()
@@ -42,30 +47,15 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(str(archive))
 
 
-@cache
-def _reuse_memory() -> None:
-    """Let numpy and Arrow share one heap in this worker, which keeps what they free.
-
-    Every portion makes the same short-lived arrays. By default their pages go back to the system
-    and are faulted in again, which on a virtual machine can cost more than the work itself.
-    """
-    pa.set_memory_pool(pa.system_memory_pool())
-    _set_madvise_hugepage(False)
-    if platform.libc_ver()[0] == "glibc":
-        for option in ((M_TRIM_THRESHOLD, KEPT_BYTES), (M_MMAP_MAX, 0)):
-            ctypes.CDLL(None).mallopt(*option)
-
-
 def map_columns(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """Run `work` on each task's Arrow batches. It yields one array or list for each column."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession.sparkContext)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        _reuse_memory()
         return (pa.record_batch(list(values), schema=arrow_schema) for values in work(batches))
 
     run.__name__ = work.__name__
@@ -91,14 +81,8 @@ def column_function(
     spark: SparkSession, work: Callable[..., pa.Array], sql_type: str
 ) -> Callable[..., Column]:
     """A function from Arrow arrays to an Arrow array, for use in column expressions."""
-    _ship_library(spark.sparkContext)
-
-    @wraps(work)
-    def run(*columns: pa.Array) -> pa.Array:
-        _reuse_memory()
-        return work(*columns)
-
-    return F.arrow_udf(run, sql_type)
+    _prepare_workers(spark.sparkContext)
+    return F.arrow_udf(work, sql_type)
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:

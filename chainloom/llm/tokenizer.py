@@ -47,8 +47,6 @@ class CachedTokenizer:
 
     @cached_property
     def _library(self) -> Tokenizer:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = Tokenizer.from_str(self._definition)
         library.encode_special_tokens = True
         library.no_truncation()
