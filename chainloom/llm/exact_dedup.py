@@ -84,8 +84,9 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int
     groups = digests.rows.groupBy("digest").agg(
         F.count("*").alias("group_size"), F.min("place").alias("first_place")
     )
+    owned = Saved(index.merge(groups, "inner"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == F.col("first_place"))
-    return lookup(digests, index.merge(groups, "inner"), "digest").select(
+    return lookup(digests, owned.rows, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
