@@ -7,7 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from chainloom.llm.arrays import Ragged, offsets_of, run_offsets
 from chainloom.llm.pieces import ID_TYPE
@@ -93,11 +94,13 @@ class RankedVocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of `texts`, given as bytes. Each match of the split pattern is a word."""
-        split = regex.compile(SPLIT_PATTERN).findall
+        # This engine knows the same letters as tiktoken's. Others follow other Unicode versions.
+        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         lengths, word_offsets = [], [0]
         for text in texts.to_numpy(False):
-            for word in split(text.decode(errors="surrogateescape")):
-                lengths.append(len(word.encode(errors="surrogateescape")))
+            # A byte that is not UTF-8 is split like a question mark.
+            readable = text.decode(errors="surrogateescape").encode(errors="replace").decode()
+            lengths += [len(word.encode()) for word, _ in split(readable)]
             word_offsets.append(len(lengths))
         ids = self.replay(Ragged(Ragged.from_binary(texts).values, offsets_of(lengths)))
         return Ragged(ids.values, ids.offsets[word_offsets])
