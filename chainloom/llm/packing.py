@@ -30,7 +30,8 @@ TERMS = TOPICS = 2**20
 SHARD_BYTES = 2**22
 # What a document counts for beside its text, which bounds the documents of a shard.
 BYTES_PER_DOCUMENT = 512
-QUERY_TERMS = 32
+# A term is common in a shard if more than this share of its documents have it.
+COMMON_SHARE = 1 / 16
 
 
 def _term_counts(words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,33 +100,39 @@ def _size(text: bytes) -> int:
 
 
 class ShardIndex:
-    """An inverted index over the documents of one shard, with the corpus's BM25 weights."""
+    """An inverted index over the documents of one shard, with the corpus's BM25 weights.
 
-    def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics, query_terms: int):
+    A common term's postings are stored as a row with one weight for every document, which is much
+    faster to add up. A query can therefore afford all terms of its text.
+    """
+
+    def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics):
         weighed = [statistics.weigh(some) for some in gathered(texts, len, SLICE_BYTES)]
-        distinct, self._terms, self._weights = map(np.concatenate, zip(*weighed))
-        self._term_offsets = offsets_of(distinct)
-        self._query_terms = query_terms
-        order = self._terms.astype(np.int64) << 32
-        order |= np.arange(len(order))
-        order.sort()
-        order &= 2**32 - 1
-        self._posted_weights = self._weights[order]
-        self._posted = np.repeat(np.arange(len(texts), dtype=np.int32), distinct)[order]
-        self._list_sizes = np.bincount(self._terms).astype(np.int32)
-        self._list_ends = np.cumsum(self._list_sizes, dtype=np.int32)
+        distinct, terms, weights = map(np.concatenate, zip(*weighed))
+        documents = np.repeat(np.arange(len(texts), dtype=np.int32), distinct)
+        self._terms, self._term_offsets = terms, offsets_of(distinct)
+        sizes = np.bincount(terms).astype(np.int32)
+
+        common = np.flatnonzero(sizes > COMMON_SHARE * len(texts))
+        self._row_of = np.full_like(sizes, -1)
+        self._row_of[common], sizes[common] = np.arange(len(common)), 0
+        rows = self._row_of.take(terms)
+        dense, listed = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        self._rows = np.zeros((len(common), len(texts)), np.float32)
+        self._rows[rows[dense], documents[dense]] = weights[dense]
+
+        by_term = np.sort(terms[listed].astype(np.int64) << 32 | listed) & (2**32 - 1)
+        self._posted, self._posted_weights = documents[by_term], weights[by_term]
+        self._list_sizes, self._list_ends = sizes, np.cumsum(sizes, dtype=np.int32)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Each document's BM25 score for the seed's weightiest terms that another one has too."""
-        own = slice(*self._term_offsets[seed : seed + 2])
-        query = self._terms[own]
-        if len(query) > self._query_terms:
-            telling = self._weights[own] * (self._list_sizes[query] > 1)
-            query = query[telling.argsort(kind="stable")[-self._query_terms :]]
-        sizes = self._list_sizes[query]
-        postings = ranges(self._list_ends[query] - sizes, sizes)
-        documents = len(self._term_offsets) - 1
-        return np.bincount(self._posted[postings], self._posted_weights[postings], documents)
+        """Each document's BM25 score, with the seed's whole text as the query."""
+        query = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
+        rows, sizes = self._row_of.take(query), self._list_sizes.take(query)
+        scores = self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)
+        postings = ranges(self._list_ends.take(query) - sizes, sizes)
+        np.add.at(scores, self._posted.take(postings), self._posted_weights.take(postings))
+        return scores
 
 
 def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator[tuple]:
@@ -133,6 +140,7 @@ def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator
 
     The document that opens a window is its seed, and the seed's best unused neighbours follow.
     The one that overflows is cut, and its rest seeds the next window, so only the last has room.
+    When a seed has no neighbour left, the first unused document takes over.
     """
     used = np.zeros(len(lengths), bool)
     document, score, position = 0, None, 0
@@ -140,7 +148,7 @@ def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator
         used[document], start = True, 0
         while start < lengths[document]:
             sequence, offset = divmod(position, window)
-            if offset == 0:
+            if offset == 0 or score == 0:
                 seed, score, scores = document, None, None
             length = min(lengths[document] - start, window - offset)
             yield document, start, length, sequence, offset, score
@@ -158,7 +166,6 @@ def pack_documents(
     end_id: int,
     window: int = 1024,
     shard_bytes: int = SHARD_BYTES,
-    query_terms: int = QUERY_TERMS,
 ) -> DataFrame:
     """Cut the documents' ids, each followed by `end_id`, into pieces of sequences of `window`.
 
@@ -184,7 +191,7 @@ def pack_documents(
     def pack(rows: list[tuple], first_sequence: int) -> list:
         _, doc_ids, texts = zip(*rows)
         ids = tokenizer.value.encode(pa.array(texts, pa.binary())).ended_by(end_id)
-        index = ShardIndex(texts, statistics.value, query_terms)
+        index = ShardIndex(texts, statistics.value)
         *numbers, scores = zip(*sorted(fill_windows(index, ids.counts.tolist(), window)))
         document, start, length, sequence, offset = np.array(numbers)
         place = [pa.array(doc_ids, pa.int64()).take(document), start, length, ids.counts[document]]

@@ -29,7 +29,8 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark, tokenizer_file, li
     expected = {doc_id: [*library_ids(text), 0] for doc_id, text in mixed_documents()}
     ids = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.doc_tokens) == (len(ids[piece.doc_id]), len(expected[piece.doc_id]))
+        assert piece.start == len(ids[piece.doc_id])
+        assert piece.doc_tokens == len(expected[piece.doc_id])
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert ids == expected
     lengths = sequence_lengths(pieces)
@@ -38,7 +39,7 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark, tokenizer_file, li
 
 
 def test_the_index_gives_bm25_with_the_whole_corpus_statistics(spark):
-    texts = [prose(seed, 10 + seed, vocabulary=40) for seed in range(20)]
+    texts = [prose(seed, 10 + seed, vocabulary=800) for seed in range(90)]
     counts = [Counter(text.split()) for text in texts]
     mean = np.mean([each.total() for each in counts])
 
@@ -48,9 +49,9 @@ def test_the_index_gives_bm25_with_the_whole_corpus_statistics(spark):
         return math.log(1 + (len(texts) - having + 0.5) / (having + 0.5)) * saturated
 
     statistics = CorpusStatistics.of(documents(spark, list(enumerate(texts))))
-    index = ShardIndex([text.encode() for text in texts[:9]], statistics, query_terms=99)
-    expected = [sum(weight(word, own) for word in counts[3]) for own in counts[:9]]
-    assert index.scores(3) == pytest.approx(expected, rel=1e-5)
+    index = ShardIndex([text.encode() for text in texts[:70]], statistics)
+    expected = [sum(weight(word, own) for word in counts[60]) for own in counts[:70]]
+    assert index.scores(60) == pytest.approx(expected, rel=1e-5)
 
 
 def test_a_seed_draws_the_documents_of_its_subject(spark, tokenizer_file):
