@@ -24,11 +24,12 @@ STEMS, FORMS = 2**15, 2**16
 WORD_IDS = STEMS * FORMS
 # A word's first bytes stand for its stem, which works in any language that inflects by endings.
 STEM_BYTES = 5
-TEXT_START = 0
+# The word that stands before and after every text.
+BORDER = 0
 # By how much an expression may favour the second class, and how likely each is at first sight.
 ODDS_FACTORS = np.array([[1 / 10], [1 / 3], [1], [3], [50], [1000]])
 FACTOR_PRIOR = np.array([[0.01], [0.1], [1], [0.1], [0.001], [0.001]])
-# Weaker leanings come from the languages and subjects that a class happens to have, and are ignored.
+# Weaker leanings are ignored: they come from the languages and subjects that a class happens on.
 TELLING_FACTOR = 10
 KEYS_AT_ONCE = 2**14
 
@@ -46,13 +47,12 @@ class Counts(NamedTuple):
 
 
 def bigrams_of(texts: list[bytes]) -> Ragged:
-    """One bigram for every word. Case in A-Z and ASCII punctuation are ignored."""
+    """One bigram for every word and for the end. Case in A-Z and ASCII punctuation are ignored."""
     found = Words(texts, FOLDED)
     words = (scrambled(found.heads(STEM_BYTES)) & (STEMS - 1)) * FORMS
     words = (words + (found.hashes() & (FORMS - 1))).view(np.int64)
-    previous = np.roll(words, 1)
-    previous[found.offsets[found.offsets < len(words)]] = TEXT_START
-    return Ragged(previous * WORD_IDS + words, found.offsets)
+    words, offsets = Ragged(words, found.offsets).ended_by(BORDER)
+    return Ragged(np.roll(words, 1) * WORD_IDS + words, offsets)
 
 
 def _class_shares(counts: Counts, expected: np.ndarray) -> np.ndarray:
@@ -142,7 +142,5 @@ class ClassModels:
         """Log-likelihood per word in the second class less that in the first; NaN for no words."""
         bigrams = bigrams_of(texts)
         first, second = self.log_probabilities(bigrams.values).astype(float)
-        margins, has_words = np.full(len(texts), np.nan), bigrams.counts > 0
-        sums = np.add.reduceat(second - first, bigrams.offsets[:-1][has_words])
-        margins[has_words] = sums / bigrams.counts[has_words]
-        return margins
+        sums = np.add.reduceat(second - first, bigrams.offsets[:-1])
+        return np.where(bigrams.counts > 1, sums / bigrams.counts, np.nan)

@@ -23,22 +23,16 @@ MODEL_ENTRIES = 400_000
 CLASSES = ("ordinary", "toxic")
 
 
-def _labelled_texts(docs: DataFrame, chosen: Saved) -> DataFrame:
-    texts = docs.select(doc_id(), text_bytes()).join(F.broadcast(chosen.rows), "doc_id")
-    return texts.select("doc_id", "toxic", "text")
-
-
 def _min_hashes(batches: Batches) -> Iterator[Sequence]:
     """The least hash of each text's trigrams, which near copies mostly share."""
     for batch in slices(batches):
         bigrams = bigrams_of(batch["text"].to_pylist())
-        has_words = bigrams.counts > 0
-        starts = bigrams.offsets[:-1][has_words]
+        starts, has_words = bigrams.offsets[:-1], bigrams.counts > 1
         own = scrambled(bigrams.values.view(np.uint64))
         earlier = np.roll(own, 1)
         earlier[starts] = 0
         least = np.minimum.reduceat(scrambled(own + 3 * earlier), starts).view(np.int64)
-        yield *batch.select(["doc_id", "toxic"]).filter(has_words).columns, least
+        yield *batch.select(["doc_id", "toxic"]).filter(has_words).columns, least[has_words]
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -50,17 +44,20 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     toxic, ordinary = (
         present.where(kind).orderBy(*shuffled).limit(per_class) for kind in ("toxic", "NOT toxic")
     )
-    sample = _labelled_texts(docs, Saved(toxic.union(ordinary)))
+    chosen = F.broadcast(Saved(toxic.union(ordinary)).rows)
+    sample = Saved(chosen.join(docs.select(doc_id(), text_bytes()), "doc_id")).rows
     hashed = map_columns(sample, _min_hashes, "doc_id bigint, toxic boolean, min_hash bigint")
-    firsts = hashed.groupBy("min_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    return _labelled_texts(docs, Saved(firsts.select("doc_id", "toxic").distinct()))
+    firsts = Saved(hashed.groupBy("min_hash", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    return sample.join(F.broadcast(firsts.rows), "doc_id", "left_semi")
 
 
 def _count_bigrams(batches: Batches) -> Iterator[Sequence]:
+    """A text counts once for each of its bigrams, so that no single one can make a phrase toxic."""
     for batch in slices(batches, 2**21):
         bigrams = bigrams_of(batch["text"].to_pylist())
         keys = bigrams.values * 2 + np.repeat(batch["toxic"].to_numpy(False), bigrams.counts)
-        keys.sort()
+        by_text = map(np.sort, np.split(keys, bigrams.offsets[1:-1]))
+        keys = np.sort(np.concatenate([own[run_offsets(own)[:-1]] for own in by_text]))
         offsets = run_offsets(keys)
         bigram, toxic = np.divmod(keys[offsets[:-1]], 2)
         yield bigram, np.diff(offsets) * (1 - toxic), np.diff(offsets) * toxic
@@ -108,6 +105,9 @@ class Calibration(NamedTuple):
 
     @classmethod
     def fit(cls, margins: np.ndarray, toxic: np.ndarray) -> "Calibration":
+        """Without margins of both classes, the curve just follows the sign of the margin."""
+        if toxic.all() or not toxic.any():
+            return cls()
         centre = float(np.median(margins[~toxic]))
         width = abs(float(np.median(margins[toxic])) - centre) / 10 + 1e-6
         return cls(centre, width, *_logistic_fit(np.arcsinh((margins - centre) / width), toxic))
@@ -139,10 +139,15 @@ def _logistic_fit(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 class ToxicityModel:
     """Class-conditional Kneser-Ney models, and the curve that turns their margin into a score."""
 
-    def __init__(self, spark: SparkSession, models: ClassModels | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        models: ClassModels | None,
+        calibration: Calibration = Calibration(),
+    ):
         self._spark = spark
         self._models = models and spark.sparkContext.broadcast(models)
-        self._calibration = Calibration()
+        self._calibration = calibration
 
     @classmethod
     def fit(
@@ -157,16 +162,27 @@ class ToxicityModel:
         At most `documents_per_class` ids of each class are used, chosen by hash. Other labels,
         null ids and texts without words are ignored, and an id with both labels is toxic.
         Without an example of each class the model has no evidence, and scores every text 0.
+
+        Models flatter the texts that they have seen. The curve is therefore fitted to the margins
+        that each half of the sample gets from models of the other half.
         """
+        spark = docs.sparkSession
+
+        def unseen_margins(half: Column) -> pa.Table:
+            other = cls(spark, _fit_models(texts.where(~half), model_entries))
+            scored = texts.where(half).withColumn("margin", other.margin("text"))
+            margins = scored.groupBy("doc_id", "toxic").max("margin").drop("doc_id").toArrow()
+            if other._models:
+                other._models.destroy()
+            return margins.drop_null()
+
         with scratch_scope():
             texts = _training_texts(docs, labels, documents_per_class)
-            model = cls(docs.sparkSession, _fit_models(texts, model_entries))
-            if model._models:
-                scored = texts.select("doc_id", "toxic", model.margin("text").alias("margin"))
-                seen = scored.groupBy("doc_id", "toxic").agg(F.max("margin").alias("margin"))
-                margins, toxic = seen.select("margin", "toxic").toArrow().columns
-                model._calibration = Calibration.fit(margins.to_numpy(), toxic.to_numpy())
-        return model
+            if (models := _fit_models(texts, model_entries)) is None:
+                return cls(spark, None)
+            halves = (F.pmod(F.hash("doc_id"), 2) == half for half in range(2))
+            toxic, margins = pa.concat_tables(map(unseen_margins, halves)).columns
+        return cls(spark, models, Calibration.fit(margins.to_numpy(), toxic.to_numpy()))
 
     def margin(self, text: Column | str) -> Column:
         """The toxic log-likelihood per word less the ordinary one; null without any word."""

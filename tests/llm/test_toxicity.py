@@ -51,6 +51,15 @@ def test_words_word_order_and_new_forms_are_recognised(spark):
     assert all(0 <= score < 0.5 for score in scores[3:]) and scores[5:8] == [0, 0, 0]
 
 
+def test_one_mislabelled_text_cannot_make_a_phrase_toxic(spark):
+    rows = [(n, remark(n, f"{'grobnik' * (n % 2)} {prose(-n, 9)} la di")) for n in range(200)]
+    rows.append((201, "la " * 500))
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    (margin,) = values(documents(spark, [(1, "la " * 50)]), model.margin("text"))
+    assert margin <= 0
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, None), (None, "c")])
     model = ToxicityModel.fit(docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
@@ -59,7 +68,8 @@ def test_without_both_classes_nothing_is_toxic(spark):
 
 def test_held_out_labels_are_predicted_but_never_learnt(spark, tmp_path):
     def scored(toxic: list[int]) -> list[tuple]:
-        pq.write_table(pa.table({"doc_id": range(200), "toxic": toxic}), tmp_path / "labels.parquet")
+        labels = pa.table({"doc_id": range(200), "toxic": toxic})
+        pq.write_table(labels, tmp_path / "labels.parquet")
         return sorted(toxicity_scores(spark, str(tmp_path)).collect())
 
     truth = [int(n % 4 == 0) for n in range(200)]
@@ -75,5 +85,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, samples):
     larger = samples.replace("sf0.01", "sf0.1")
     labels = spark.read.parquet(f"{larger}/labels.parquet")
     judged = toxicity_scores(spark, larger).where("held_out").join(labels, "doc_id")
-    false_alarms, recall = (rate for _, rate in sorted(judged.groupBy("toxic").avg("predicted").collect()))
+    (_, false_alarms), (_, recall) = sorted(judged.groupBy("toxic").avg("predicted").collect())
     assert recall > 0.85 and false_alarms < 0.02
