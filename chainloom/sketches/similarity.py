@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions.transactions import has_call_data, is_address, selector
-from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, lookup, salted_join
+from chainloom.operators.scratch import Saved, scratch_scope
+from chainloom.operators.skew import hot_keys, lookup, salted_join, with_group_totals
 from chainloom.plans.staging import read_staged
 from chainloom.sources.inputs import Data
 
@@ -22,6 +22,8 @@ TIE_CLASSES = 1024
 EPSILON = 1e-9
 # Looking this share deeper into large sets lets the search demand as many more common callers.
 EXTRA_DEPTH = 0.05
+# Contracts with the same callers are paired in tiles of about so many.
+TILE_CONTRACTS = 256
 
 
 def _ranked_uses(uses: Saved, min_callers: int) -> Saved:
@@ -80,14 +82,8 @@ def _candidates(ranked: Saved, threshold: float) -> DataFrame:
     return pairs.where(F.col("count") > extra(small)).drop("count")
 
 
-def similar_pairs(calls: DataFrame, threshold: float = 0.4, min_callers: int = 5) -> DataFrame:
-    """All pairs of contracts whose sets of callers have a Jaccard similarity of `threshold`.
-
-    `calls` has the columns `contract` and `caller`. No pair is missed and none is estimated.
-    """
-    uses = Saved(calls.select("contract", "caller").distinct())
-    ranked = _ranked_uses(uses, min_callers)
-    uses.discard()
+def _measured_pairs(ranked: Saved, threshold: float) -> DataFrame:
+    """The candidates, `small` and `large`, whose exact `similarity` reaches the threshold."""
     callers = ranked.rows.select("contract", "caller")
     probes = salted_join(
         callers.toDF("small", "caller"),
@@ -100,13 +96,54 @@ def similar_pairs(calls: DataFrame, threshold: float = 0.4, min_callers: int = 5
     return (
         probes.join(callers.toDF("large", "caller"), ["large", "caller"], "left_semi")
         .groupBy("small", "large", "small_size", "large_size")
-        .agg(similarity.alias("similarity_estimate"))
-        .where(F.col("similarity_estimate") >= threshold - EPSILON)
-        .select(
-            F.least("small", "large").alias("contract_a"),
-            F.greatest("small", "large").alias("contract_b"),
-            "similarity_estimate",
-        )
+        .agg(similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold - EPSILON)
+        .select("small", "large", "similarity")
+    )
+
+
+def _families(uses: Saved, min_callers: int) -> Saved:
+    """Each `contract` with its `family`: the least contract that has the very same callers.
+
+    A large family is cut into `tiles`, and `tile` is that of the contract.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "caller")) for seed in range(2)))
+    sets = uses.rows.groupBy("contract").agg(F.count("*").alias("size"), digest.alias("digest"))
+    totals = dict(family=F.min("contract"), tiles=F.ceil(F.count("*") / TILE_CONTRACTS))
+    members = with_group_totals(Saved(sets.where(F.col("size") >= min_callers)), "digest", **totals)
+    tile = F.pmod(F.xxhash64("contract"), "tiles").alias("tile")
+    return Saved(members.select("contract", *totals, tile))
+
+
+def _for_all_members(pairs: DataFrame, families: DataFrame, side: str) -> DataFrame:
+    """Repeat each pair for every contract of the family in `side`, a tile per task."""
+    tiles = families.select("family", "tile").distinct().toDF(side, "tile")
+    members = families.select("family", "tile", "contract").toDF(side, "tile", "member")
+    expanded = pairs.join(tiles, side).join(members, [side, "tile"])
+    return expanded.withColumn(side, F.col("member")).select(*pairs.columns)
+
+
+def similar_pairs(calls: DataFrame, threshold: float = 0.4, min_callers: int = 5) -> DataFrame:
+    """All pairs of contracts whose sets of callers have a Jaccard similarity of `threshold`.
+
+    `calls` has the columns `contract` and `caller`. No pair is missed and none is estimated.
+    Contracts with the same callers are searched and measured as one.
+    """
+    with scratch_scope() as spared:
+        uses = Saved(calls.select("contract", "caller").distinct())
+        families = _families(uses, min_callers)
+        firsts = families.rows.where("contract = family").select("contract")
+        ranked = _ranked_uses(Saved(lookup(uses, firsts, "contract")), min_callers)
+        spared += [families, ranked]
+    within_families = firsts.select("contract", "contract", F.lit(1.0))
+    pairs = _measured_pairs(ranked, threshold).union(within_families)
+    pairs = pairs.withColumn("across", F.col("small") != F.col("large"))
+    for side in ("small", "large"):
+        pairs = _for_all_members(pairs, families.rows, side)
+    return pairs.where("across OR small < large").select(
+        F.least("small", "large").alias("contract_a"),
+        F.greatest("small", "large").alias("contract_b"),
+        F.col("similarity").alias("similarity_estimate"),
     )
 
 

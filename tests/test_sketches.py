@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from chainloom.definitions import definition
-from chainloom.sketches import estimates
+from chainloom.sketches import estimates, similarity
 from chainloom.sketches.similarity import approx_similar_contracts, similar_pairs
 from tests.compare import run_sql
 from tests.rows import values
@@ -87,13 +87,17 @@ def test_similar_contracts_match_brute_force(spark, mixed):
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.4])
-def test_no_pair_is_missed_among_bots_and_sets_of_all_sizes(spark, as_if_large, threshold):
+def test_no_pair_is_missed_among_bots_twins_and_sets_of_all_sizes(
+    spark, as_if_large, monkeypatch, threshold
+):
+    monkeypatch.setattr(similarity, "TILE_CONTRACTS", 4)
     random = Random(5)
     callers = {}
     for number in range(150):
         pool = random.choice([8, 20, 90, 400])
         crowd = random.sample(range(pool), random.randrange(2, pool))
         callers[f"contract{number}"] = {"bot", f"owner{number}", *map(str, crowd)}
+    callers |= {f"twin{number}": callers[f"contract{number % 7}"] for number in range(80)}
     calls = [(contract, caller) for contract, own in callers.items() for caller in own]
     found = similar_pairs(spark.createDataFrame(calls * 2, ["contract", "caller"]), threshold)
     assert values(found, *found.columns) == similar_by_brute_force(callers, threshold) != []
