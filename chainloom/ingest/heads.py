@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import hexadecimal, json_text
 from chainloom.ingest.blocks import BLOCK_KEY, usable_blocks
-from chainloom.operators.as_of import as_of_join
-from chainloom.operators.ranking import first_per_key
+from chainloom.operators.as_of import join_prompt_event
 from chainloom.sources.inputs import Data, read_input
 from chainloom.sources.node import FETCH_TIMEOUT_SECONDS
 
@@ -42,15 +41,8 @@ def match_heads(heads: DataFrame, blocks: DataFrame, *carry: str) -> DataFrame:
     """
     announced = heads.select("frame_id", *BLOCK_KEY, "received_at")
     fetched = blocks.select(*BLOCK_KEY, "fetched_at", "response_id", *carry)
-    matched = as_of_join(
-        announced,
-        # The join reads its input twice. Behind this shuffle, the bodies are parsed only once.
-        first_per_key(fetched, [*BLOCK_KEY, "fetched_at"], ["response_id"]),
-        BLOCK_KEY,
-        row_time="received_at",
-        event_time="fetched_at",
-        forward=True,
-        within_seconds=FETCH_TIMEOUT_SECONDS,
+    matched = join_prompt_event(
+        announced, fetched, BLOCK_KEY, "received_at", "fetched_at", FETCH_TIMEOUT_SECONDS
     )
     return matched.select(*announced.columns, "match.*", F.col("match").isNull().alias("missed"))
 

@@ -1,13 +1,23 @@
-"""As-of join: match each row with the nearest event before or after it."""
+"""As-of joins: match each row with the nearest event before or after it.
+
+Both inputs are merged into one ordered scan. No pairs are formed, so the cost is that of a sort
+even if one key holds most of the rows on both sides. Keys and times must not be null.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainloom.functions import utc
 from chainloom.operators.ordered import with_running_extreme
 
 
+def _event(events: DataFrame, keys: Sequence[str], time: str) -> Column:
+    payload = [name for name in events.columns if name not in (*keys, time)]
+    return F.struct(time, *payload).alias("_event")
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,
@@ -22,13 +32,9 @@ def as_of_join(
 
     The search goes back in time, or `forward`; `strict` leaves out events at the row's own
     time. Among simultaneous events, compared column by column, a forward search takes the
-    least and a backward search the greatest. Keys and times must not be null.
-
-    Both inputs are merged into one ordered scan. No pairs are formed, so the cost is that of a
-    sort even if one key holds most of the rows on both sides.
+    least and a backward search the greatest.
     """
     sign = -1 if forward else 1
-    payload = [name for name in events.columns if name not in (*keys, event_time)]
     probes = rows.select(
         "*",
         (F.unix_micros(row_time) * sign).alias("_position"),
@@ -40,7 +46,7 @@ def as_of_join(
         (F.unix_micros(event_time) * sign).alias("_position"),
         F.lit(1 if strict else -1).alias("_side"),
         F.xxhash64(*events.columns).alias("_spread"),
-        F.struct(event_time, *payload).alias("_event"),
+        _event(events, keys, event_time),
     )
     # `_spread` lets a slice border fall between rows that share their keys and time.
     scanned = with_running_extreme(
@@ -54,5 +60,36 @@ def as_of_join(
     match = F.col("match")
     if within_seconds is not None:
         distance = F.abs(F.unix_micros(match[event_time]) - F.unix_micros(row_time))
-        match = F.when(distance <= within_seconds * 1_000_000, match)
+        match = F.when(distance <= within_seconds * utc.MICROS_PER_SECOND, match)
     return scanned.where(F.col("_side") == 0).select(*rows.columns, match.alias("match"))
+
+
+def join_prompt_event(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    row_time: str,
+    event_time: str,
+    within_seconds: int,
+) -> DataFrame:
+    """A forward `as_of_join` over a few seconds, in a single shuffle.
+
+    Time is cut into periods of that length, and an event is offered in its own and the one before.
+    A busy key is thus spread over its periods.
+    """
+    own_period = utc.period(event_time, within_seconds)
+    offers = events.select(
+        *keys,
+        F.explode(F.array(own_period, own_period - 1)).alias("_period"),
+        _event(events, keys, event_time),
+    )
+    probes = rows.withColumn("_period", utc.period(row_time, within_seconds))
+    is_probe = F.col("_event").isNull()
+    latest_first = F.coalesce(F.col("_event")[event_time], row_time).desc(), is_probe
+    scan = Window.partitionBy(*keys, "_period").orderBy(*latest_first)
+    scanned = probes.unionByName(offers, allowMissingColumns=True).withColumn(
+        "match", F.min("_event").over(scan.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    wait = F.unix_micros(F.col("match")[event_time]) - F.unix_micros(row_time)
+    match = F.when(wait <= within_seconds * utc.MICROS_PER_SECOND, F.col("match"))
+    return scanned.where(is_probe).select(*rows.columns, match.alias("match"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.ingest.blocks import BLOCK_KEY, ENTRY_TYPES, flatten_blocks, usable_blocks
-from chainloom.operators.as_of import as_of_join
+from chainloom.operators.as_of import join_prompt_event
 from chainloom.operators.ranking import first_per_key
 from chainloom.operators.scratch import Saved
 from chainloom.operators.skew import matching
@@ -28,13 +28,12 @@ ENTRY_KEY = ["response_id", "tx_index"]
 def current_blocks(events: DataFrame) -> DataFrame:
     """Each height's last announced block, with the first response that brought it in time."""
     heads, blocks = feed_events.heads_and_blocks(events.where("block_hash IS NOT NULL"))
-    served = as_of_join(
+    served = join_prompt_event(
         heads.select(*BLOCK, "received_at", "frame_id"),
         blocks.select(*BLOCK, "fetched_at", "response_id"),
         BLOCK,
         row_time="received_at",
         event_time="fetched_at",
-        forward=True,
         within_seconds=FETCH_TIMEOUT_SECONDS,
     )
     announced = served.groupBy(*BLOCK).agg(

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainloom.operators import quantiles, skew
-from chainloom.operators.as_of import as_of_join
+from chainloom.operators.as_of import as_of_join, join_prompt_event
 from chainloom.operators.ranges import consecutive_runs, gaps_between
 from chainloom.operators.scratch import Saved, new_folder, scratch_scope
+from chainloom.session import setting
 from tests.compare import assert_same_rows
 from tests.rows import values
 
@@ -64,6 +65,17 @@ def test_as_of_join_finds_the_nearest_event(spark, forward, strict, within):
     assert values(joined, "id", "match.id") == [(row["id"], nearest(row)) for row in rows]
 
 
+@pytest.mark.parametrize("within", [1, 3, 10])
+def test_prompt_events_are_found_across_the_borders_of_periods(spark, within):
+    left, right = (
+        frame_of(spark, side).select("key", "id", F.timestamp_seconds("number").alias("time"))
+        for side in (skewed(1), skewed(2, 60))
+    )
+    expected = as_of_join(left, right, ["key"], "time", "time", True, within_seconds=within)
+    found = join_prompt_event(left, right, ["key"], "time", "time", within)
+    assert values(found, "id", "match.id") == values(expected, "id", "match.id")
+
+
 def test_quantiles_are_exact(spark):
     rows = skewed(3) + [dict(id=-1, key="single", number=5), dict(id=-2, key="void", number=None)]
     ranked = quantiles.ranked_values(frame_of(spark, rows), ["key"], "number")
@@ -100,6 +112,13 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large):
     assert max(loads) < sum(loads) / 2
 
 
+def test_the_number_of_hot_keys_follows_the_partitions(spark, as_if_large):
+    rows = Saved(spark.range(3000).selectExpr("id % 300 AS key"))
+    assert skew.hot_keys(rows, "key") == {}
+    with setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        assert len(skew.hot_keys(rows, "key")) == 300
+
+
 def test_group_totals_reach_every_row(spark):
     rows = frame_of(spark, skewed(6))
     found = skew.with_group_totals(Saved(rows), "key", whole=F.sum("number"))
