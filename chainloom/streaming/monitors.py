@@ -170,7 +170,7 @@ def stream_head_monitor(
 ) -> DataFrame:
     """Watch each chain's head feed for skipped numbers, repeats and reorganisations."""
     job = HeadMonitor(warehouse or Warehouse.scratch(spark), data)
-    return job.drain().table.read().drop("received_at", "block_hash")
+    return job.drain().table.read().drop("received_at", "block_hash", "day")
 
 
 def stream_fetch_health(
