@@ -127,7 +127,7 @@ def _response(random: Random, response_id: int) -> dict:
 
 
 def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
-    """Rows for each of the five inputs."""
+    """Rows for each input but the recorded answers."""
     random = Random(seed)
     records = _records(random, 700)
     labels = ["flagged", "Flagged", None, "exchange", "bot", "flagged"]

@@ -32,6 +32,9 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.sql.shuffle.partitions": "8",
+        # Lets all streams and tests share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -52,7 +55,7 @@ def samples() -> str:
 def mixed(samples, tmp_path_factory) -> str:
     """A folder with the sample tables and the awkward rows together."""
     folder = tmp_path_factory.mktemp("mixed")
-    land(folder, **awkward_inputs())
+    land(folder, **dict.fromkeys(INPUT_SCHEMAS, []) | awkward_inputs())
     for name in INPUT_SCHEMAS:
         shutil.copyfile(f"{samples}/{name}.parquet", folder / f"{name}.parquet" / "sample.parquet")
     return str(folder)

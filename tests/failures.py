@@ -1,7 +1,8 @@
 """Failures staged for the streaming tests."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,3 +25,15 @@ def crash_before_commit() -> Iterator[None]:
         patch.setattr(DataStreamWriter, "foreachBatch", register_failing)
         with pytest.raises(StreamingQueryException, match="RuntimeError: staged crash"):
             yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank some files for the length of the block, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

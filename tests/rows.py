@@ -104,6 +104,13 @@ def response(
     } | changes
 
 
+def answer(answer_id: int, number: int, result: dict | str | None, **changes) -> dict:
+    """A node's recorded answer, like a `response` with its latency."""
+    fields = response(answer_id, number, result, second=answer_id)
+    recorded = dict(answer_id=answer_id, answered_at=fields["fetched_at"], latency_ms=50)
+    return fields | recorded | changes
+
+
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
     columns = (column.replace("`", "").split() for column in INPUT_SCHEMAS[name].split(", "))
     schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in columns})

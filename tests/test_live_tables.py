@@ -1,17 +1,21 @@
 """Live results equal their definitions whatever the batches, the arrival order and the crashes."""
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
 from chainloom.definitions import definition
+from chainloom.jobs import LIVE_TABLES
 from chainloom.sources.sinks import Batch
-from chainloom.streaming import alerts, deduplicate, load, metrics, monitors, sessions
+from chainloom.sources.topics import LandedTopics
+from chainloom.streaming import alerts, deduplicate, load, metrics, monitors, reorgs, sessions
 from chainloom.streaming.live_table import LiveTable
 from tests.awkward import awkward_inputs
 from tests.compare import assert_same_rows, run_sql
-from tests.failures import crash_before_commit
-from tests.rows import land, message, record, values
+from tests.failures import crash_before_commit, unreadable
+from tests.rows import DAY, address, block, entry, frame, land, message, record, response, values
 
 JOBS = [
     alerts.stream_flagged_alerts,
@@ -67,6 +71,54 @@ def test_a_late_row_joins_two_sessions(spark, inbox, warehouse):
     assert sizes_after(7201) == [2, 4]
 
 
+def test_a_fork_replaces_its_blocks_whichever_stream_is_ahead(spark, inbox, warehouse):
+    def head(frame_id: int, name: str) -> dict:
+        return frame(frame_id, dict(number=hex(int(name[1])), hash=name), second=frame_id)
+
+    def content(response_id: int, name: str, *hashes: str | None) -> dict:
+        listed = block(*map(entry, hashes), hash=name)
+        return response(response_id, int(name[1]), listed, second=response_id)
+
+    def current_after(heads: list[dict], contents: list[dict]) -> list[tuple]:
+        land(inbox, head_frames=heads, block_responses=contents)
+        return values(reorgs.stream_follow_reorgs(spark, inbox, warehouse), "block_hash", "tx_hash")
+
+    first = [content(n, f"a{n}", f"old {n}") for n in (1, 2, 3, 4)]
+    assert len(current_after([head(n, f"a{n}") for n in (1, 2, 3, 4)], first)) == 4
+    with crash_before_commit():
+        current_after([head(5, "b2"), head(6, "b3")], [content(6, "b3"), content(7, "b4", None)])
+    assert current_after([head(7, "b4"), head(8, "b4")], []) == [("a1", "old 1"), ("b4", None)]
+    assert values(reorgs.ReorgFollower(warehouse, inbox).missed(), "block_hash") == ["b2"]
+    returned = current_after([head(99, "a4")], [content(5, "b2", "new", "new")])
+    assert returned == [("a1", "old 1"), ("a4", "old 4"), ("b2", "new"), ("b2", "new")]
+
+
+@pytest.mark.parametrize(
+    "job, far_history",
+    [
+        (deduplicate.stream_staged_upsert, "*_winners/*/block_date=2024-03-1[12]"),
+        (monitors.stream_head_monitor, "*_changes/*/day=2024-03-1[12]"),
+        (metrics.stream_address_totals, "*_changes/*"),
+        (alerts.stream_flagged_alerts, "flagged_alerts/*/first_day=2024-03-11"),
+    ],
+)
+def test_a_batch_does_not_read_far_history(spark, inbox, warehouse, monkeypatch, job, far_history):
+    def arrive_on(*days: int) -> None:
+        heads = [frame(day, {"number": hex(day)}, day * DAY) for day in days]
+        sent = [record(name, day * DAY) for day in days for name in (f"{day}", f"{day // 2}-pair")]
+        land(inbox, head_frames=heads, topic_messages=[message(*each) for each in enumerate(sent)])
+        stream.drain()
+
+    monkeypatch.setattr(alerts.FlaggedAlerts, "day", deduplicate.StagedUpsert.day)
+    land(inbox, address_labels=[dict(address=address(1), label="flagged")])
+    make_stream = LIVE_TABLES[job.__name__.removeprefix("stream_")]
+    stream = make_stream(warehouse, LandedTopics(inbox), inbox)
+    arrive_on(0, 1, 2)
+    with unreadable(Path(urlparse(warehouse.root).path).glob(f"{far_history}/*.parquet")):
+        arrive_on(3)
+    assert_same_rows(job(spark, inbox, warehouse), run_sql(definition(job.__name__), inbox))
+
+
 @pytest.mark.parametrize("stored_number", [0, 5])
 def test_a_table_ahead_of_its_checkpoint_is_refused(spark, warehouse, stored_number):
     live = LiveTable(warehouse, "ids", {"id": "bigint"}, {})

@@ -8,7 +8,7 @@ from threading import Event
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chainloom.sources.sinks import ConnectorSink
+from chainloom.sources.sinks import Batch, ConnectorSink
 from chainloom.sources.topics import (
     MESSAGE_COLUMNS,
     KafkaTopics,
@@ -22,7 +22,7 @@ from chainloom.streaming.job import run_until
 from chainloom.streaming.load import RawLoad
 from chainloom.streaming.producer import Producer, blocks_to_staged
 from tests.failures import crash_before_commit
-from tests.rows import block, entry, frame, land, message, record, response, table, values
+from tests.rows import DAY, block, entry, frame, land, message, record, response, table, values
 
 
 @pytest.fixture
@@ -147,6 +147,48 @@ def test_the_whole_flow_resumes_after_a_crash(spark, inbox, warehouse, raw, capl
     assert values(logged, "frame_id", "missed", "tx_sent") == expected
 
 
+def test_a_response_that_lands_after_its_head_is_published_once(inbox, warehouse):
+    folders = TopicFolders(warehouse)
+    producer = Producer(warehouse, LandedFeed(inbox), folders)
+    land(inbox, head_frames=[frame(number, {"number": hex(number)}) for number in (100, 101)])
+    assert producer.drain().block_log.read().where("missed").count() == 2
+
+    in_time, too_late = response(1, 100, block(entry("a"))), response(2, 101, block(entry("b")), 11)
+    land(inbox, block_responses=[in_time, too_late])
+    with crash_before_commit():
+        producer.drain()
+    land(inbox, block_responses=[response(3, 100, block(entry("retry")), second=2)])
+    producer.drain()
+    assert values(folders.table.read(), "key") == [b"a"]
+    expected = [(100, False, 1), (100, True, 0), (101, True, 0)]
+    assert values(producer.block_log.read(), "frame_id", "missed", "tx_sent") == expected
+
+
+def test_messages_in_topic_folders_have_days_and_distinct_positions(spark, warehouse):
+    folders = TopicFolders(warehouse)
+    rows = spark.range(0, 6, 1, 2).selectExpr("'t' AS topic", "X'00' AS key", "X'01' AS value")
+    for number in range(2):
+        folders.append_batch(rows, Batch("producer", number))
+    stored = folders.table.read()
+    assert values(stored, "offset_no") == [0] * 4 + [1] * 4 + [2] * 4
+    assert stored.select("partition_no", "offset_no").dropna().distinct().count() == 12
+    assert all("/topic=t/written_on=" in path for path in stored.inputFiles())
+
+
+def test_a_batch_of_many_files_writes_one_per_partition(inbox, warehouse, raw):
+    for number in range(8):
+        send(inbox, 2 * number, record(f"a{number}"), record(f"b{number}", DAY))
+    RawLoad(warehouse, LandedTopics(inbox), raw, start="earliest").drain()
+    assert raw.read().count() == 16 and len(raw.read().inputFiles()) == 2
+
+
+def test_an_infinite_amount_is_loaded_as_null(inbox, warehouse, raw):
+    text = json.dumps(record("a", value_eth=7.5, tx_fee_eth=8.5))
+    send(inbox, 0, text.replace("7.5", "1e999").replace("8.5", "-1e999").encode())
+    RawLoad(warehouse, LandedTopics(inbox), raw, start="earliest").drain()
+    assert values(raw.read(), "value_eth", "gas_price_gwei", "tx_fee_eth") == [(None, 20.0, None)]
+
+
 def test_the_producer_follows_a_node_and_catches_up_after_a_stop(warehouse, tmp_path):
     tip = tmp_path / "tip"
     bodies = {n: json.dumps({"result": block(entry(str(n), n))}) for n in (99, 100, 101, 103, 104)}

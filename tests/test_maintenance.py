@@ -4,13 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainloom.plans.backfill import backfill_missing_blocks
-from chainloom.plans.merge import merge_staged_increment, refresh_daily_summary
+from chainloom.plans.daily_marts import DailyMart
+from chainloom.plans.gap_repair import close_block_gaps
+from chainloom.plans.merge import StagedMerge, merge_staged_increment, refresh_daily_summary
 from chainloom.plans.raw_table import compact, open_raw_table, replay
+from chainloom.plans.staging import with_stored_staging
 from chainloom.sources.topics import LandedTopics
 from chainloom.sources.transaction_table import to_stored
 from chainloom.sources.warehouse import Table
+from chainloom.streaming.deduplicate import stream_staged_upsert
 from tests.rows import (
     DAY,
+    answer,
     block,
     entry,
     land,
@@ -73,6 +78,40 @@ def test_a_refresh_rewrites_only_the_affected_days(spark, arrivals, warehouse, a
     assert files_of(spark, name, first_day) == untouched
 
 
+def stage_for_marts(spark, data, warehouse) -> None:
+    with_stored_staging(warehouse, data)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_jobs_that_stage_can_share_a_warehouse_in_any_order(spark, arrivals, warehouse, step):
+    jobs = [refresh_daily_summary, stream_staged_upsert, merge_staged_increment, stage_for_marts]
+    for number, job in enumerate(jobs[::step]):
+        land(arrivals, topic_messages=[message(10 + number, record(f"later {number}", 5 * DAY))])
+        job(spark, arrivals, warehouse)
+    summary = refresh_daily_summary(spark, arrivals, warehouse)
+    expected = [(11, "base", 1), (11, "ethereum", 2), (16, "ethereum", 5)]
+    assert values(summary, F.day("block_date"), "chain", "tx_count") == expected
+    assert stream_staged_upsert(spark, arrivals, warehouse).count() == 8
+
+
+@pytest.mark.parametrize("stop_at", [(StagedMerge, "apply"), (DailyMart, "read")])
+def test_closing_gaps_resumes_and_moves_a_displaced_row(
+    spark, inbox, warehouse, monkeypatch, stop_at
+):
+    stored = [transaction("first", block_number=100), transaction("moved", DAY, block_number=104)]
+    answers = [
+        answer(1, 101, block(entry("moved", 101), entry("recovered", 101))),
+        answer(2, 102, block(entry("too slow", 102)), latency_ms=10_001),
+    ]
+    land(inbox, raw_transactions=stored, node_answers=answers)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interrupted"):
+        patch.setattr(*stop_at, fail)
+        close_block_gaps(spark, inbox, warehouse)
+    mart = close_block_gaps(spark, inbox, warehouse)
+    assert values(mart, F.day("block_date"), "tx_count", "recovered_count") == [(11, 3, 1)]
+    assert open_raw_table(warehouse, inbox).read().count() == 4
+
+
 def test_a_replay_keeps_history_and_resumes_under_its_name(spark, arrivals, warehouse):
     raw = open_raw_table(warehouse, arrivals)
     history = files_of(spark, raw.name)

@@ -8,6 +8,7 @@ from chainloom.plans.models import (
     Model,
     build_models,
     build_models_and_checks,
+    declared_column_checks,
     stage_transactions,
 )
 from chainloom.plans.staging import keep_earliest, keep_latest_inclusion, store_staged
@@ -67,6 +68,24 @@ def test_models_build_upstream_first_and_a_second_run_replaces_them(spark, inbox
     assert kinds == dict(chains="EXTERNAL", first="EXTERNAL", second="VIEW", staged="VIEW")
 
 
+def test_checks_are_declared_one_by_one_on_any_column(spark, inbox, warehouse):
+    rows = [transaction(name, to_address=payee) for name, payee in zip("abcd", ["", "", "", None])]
+    land(inbox, raw_transactions=rows)
+    declared = {"to_address": ["unique"], "value_eth": ["not_null"]}
+    outcomes = declared_column_checks(
+        spark, inbox, warehouse, {"staged": declared, "raw": {"to_address": ["not_null"]}}
+    )
+    assert values(outcomes, *outcomes.columns) == [
+        ("raw", "to_address", "not_null", 1, 1, False),
+        ("staged", "to_address", "unique", 1, 3, False),
+        ("staged", "value_eth", "not_null", 0, 0, True),
+    ]
+    copy = Model("copy", "SELECT * FROM $raw", checks=declared)
+    built = build_models_and_checks(spark, inbox, warehouse, [copy]).where("relation_name != 'raw'")
+    expected = [("copy.to_address", "unique", False), ("copy.value_eth", "not_null", True)]
+    assert values(built, "relation_name", "check_name", "passed") == expected
+
+
 def test_an_unknown_upstream_name_is_reported(warehouse):
     with pytest.raises(ValueError, match="nowhere"):
         build_models(warehouse, {}, [Model("lost", "SELECT * FROM $nowhere")])

@@ -2,6 +2,8 @@
 
 import io
 import json
+import socket
+import ssl
 import urllib.error
 import urllib.request
 from urllib.response import addinfourl
@@ -11,6 +13,7 @@ import pytest
 from chainloom.plans.backfill import (
     backfill,
     fetch_gaps,
+    fetch_missing_blocks,
     fetchable_gaps,
     numbers_in,
     responses_table,
@@ -19,7 +22,7 @@ from chainloom.plans.raw_table import open_raw_table
 from chainloom.sources import node
 from chainloom.sources.inputs import Dataset
 from chainloom.sources.node_heads import stream_heads
-from tests.rows import block, entry, land, transaction, values
+from tests.rows import answer, block, entry, land, transaction, values
 
 URL = "https://node.invalid/"
 
@@ -29,7 +32,10 @@ URL = "https://node.invalid/"
     [
         (addinfourl(io.BytesIO(b"{}"), {}, URL, 200), (200, "{}")),
         (urllib.error.HTTPError(URL, 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
-        (TimeoutError(), (None, None)),
+        (TimeoutError(), (None, "timeout")),
+        (urllib.error.URLError(socket.gaierror()), (None, "dns")),
+        (urllib.error.URLError(ssl.SSLError()), (None, "tls")),
+        (ConnectionResetError(), (None, "connection")),
     ],
 )
 def test_a_block_is_asked_for_once_with_a_timeout(monkeypatch, outcome, expected):
@@ -54,36 +60,61 @@ def test_long_gaps_and_large_bodies_lose_no_block(spark, monkeypatch):
     assert values(fetched, "block_number", "body") == [(n, str(n)) for n in range(5, 20_006)]
 
 
-def test_no_head_is_skipped_when_a_node_fails_or_lags(spark, tmp_path):
-    tips, seen = tmp_path / "tips", []
+class FollowedNode:
+    """A node whose chains are spelled as one letter per block: the branch that it belongs to."""
 
-    def ask(chain: str, _: None) -> tuple:
-        tip = json.loads(tips.read_text())[chain]
-        return (200, json.dumps({"result": {"number": hex(tip)}})) if tip else (None, None)
+    def __init__(self, spark, folder):
+        self._spark, self._folder = spark, folder
 
-    def announce(heights: dict) -> None:
-        draft = tmp_path / "draft"
-        draft.write_text(json.dumps(heights))
-        draft.replace(tips)
+    def _announce(self, branches: dict[str, str | None]) -> None:
+        draft = self._folder / "draft"
+        draft.write_text(json.dumps(branches))
+        draft.replace(self._folder / "chains")
 
-    def follow(*moments: dict) -> None:
-        announce(moments[0])
-        writer = stream_heads(spark, ask, ["a", "b"]).writeStream
-        writer = writer.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
-        query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+    def follow(self, *moments: dict[str, str | None]) -> list[tuple[str, int]]:
+        """Start the stream, let the chains change, stop it, and return the heads of this run."""
+        chains, checkpoint, seen = self._folder / "chains", str(self._folder / "progress"), []
+
+        def ask(chain: str, number: int | None) -> tuple:
+            if (branches := json.loads(chains.read_text())[chain]) is None:
+                return None, "connection"
+            number = len(branches) - 1 if number is None else number
+            head = number < len(branches) and dict(number=hex(number), hash=branches[: number + 1])
+            return 200, json.dumps({"result": head or None})
+
+        self._announce(moments[0])
+        writer = stream_heads(self._spark, ask, list(moments[0]), checkpoint).writeStream
+        writer = writer.foreachBatch(lambda rows, _: seen.extend(map(tuple, rows.collect())))
+        query = writer.option("checkpointLocation", checkpoint).start()
         try:
-            for heights in moments:
-                announce(heights)
+            for branches in moments:
+                self._announce(branches)
                 # The first wait may end with a poll that began before the announcement.
                 query.processAllAvailable()
                 query.processAllAvailable()
         finally:
             query.stop()
+        return sorted(seen)
+
+
+def test_no_head_is_skipped_or_repeated_when_a_node_fails_or_lags(spark, tmp_path):
+    def tips(a: int | None, b: int) -> dict:
+        return dict(a=a and "x" * (a + 1), b="x" * (b + 1))
+
+    follow = FollowedNode(spark, tmp_path).follow
+    first_run = follow(tips(10, 50), tips(None, 51), tips(8, 51), tips(12, 51))
+    assert first_run == [("a", 10), ("a", 11), ("a", 12), ("b", 50), ("b", 51)]
+    assert follow(tips(11, 51), tips(14, 51)) == [("a", 13), ("a", 14)]
 
-    follow(dict(a=10, b=50), dict(a=None, b=51), dict(a=8, b=51), dict(a=12, b=51))
-    assert sorted(seen) == [("a", 10), ("a", 11), ("a", 12), ("b", 50), ("b", 51)]
-    follow(dict(a=11, b=51), dict(a=14, b=51))
-    assert {number for chain, number in seen if chain == "a"} == set(range(10, 15))
+
+def test_all_blocks_of_a_fork_appear_again_even_after_a_restart(spark, tmp_path):
+    def follow(*moments: str) -> list[int]:
+        heads = FollowedNode(spark, tmp_path).follow(*(dict(a=branches) for branches in moments))
+        return [number for _, number in heads]
+
+    assert follow("xx", "xxxxx", "xxyyyy") == [1, 2, 2, 3, 3, 4, 4, 5]
+    assert follow("xxyzzz") == [3, 4, 5]
+    assert follow("xxyzzz", "xxyzzzz") == [6]
 
 
 def test_a_second_fetch_takes_up_only_the_failures(spark, inbox, warehouse):
@@ -96,12 +127,51 @@ def test_a_second_fetch_takes_up_only_the_failures(spark, inbox, warehouse):
 
     def fetch(failing: int | None) -> list[tuple]:
         def ask(_: str, number: int) -> tuple:
-            return (None, None) if number == failing else (200, bodies[number])
+            return (None, "tls") if number == failing else (200, bodies[number])
 
-        return values(fetch_gaps(gaps, ask, landed, tasks=2), "outcome", "request_count")
+        return values(fetch_gaps(gaps, ask, landed, tasks=2), "outcome", "failure", "request_count")
 
-    assert fetch(failing=102) == [("no_answer", 1), ("ok", 2)]
-    assert fetch(failing=None) == [("ok", 1)]
+    assert fetch(failing=102) == [("no_answer", "tls", 1), ("ok", None, 2)]
+    assert fetch(failing=None) == [("ok", None, 1)]
     assert len(set(values(landed.read(), "response_id"))) == 4
     backfill(raw, Dataset(relations={"block_responses": landed.relation()}))
     assert values(raw.transactions(), "block_number") == [*range(100, 105), 10**15]
+
+
+def test_a_failed_fetch_keeps_the_instalments_that_have_landed(spark, warehouse):
+    gaps = spark.createDataFrame([("base", 1, 6)], ["chain", "first_missing", "last_missing"])
+    landed, body = responses_table(warehouse), json.dumps({"result": block()})
+
+    def ask(_: str, number: int) -> tuple:
+        if number == 5:
+            raise RuntimeError("staged crash")
+        return 200, body
+
+    with pytest.raises(Exception, match="staged crash"):
+        fetch_gaps(gaps, ask, landed, tasks=2, instalment=2)
+    assert values(landed.read(), "block_number") == [1, 2, 3, 4]
+
+
+def test_recorded_answers_count_once_and_without_their_retries(spark, inbox, warehouse):
+    whole = block(entry("a"), entry("b"))
+    answers = [
+        answer(1, 100, whole),
+        answer(2, 101, whole, latency_ms=10_000),
+        answer(3, 102, whole, latency_ms=10_001),
+        answer(4, 103, None, transport_error="dns", http_status=None),
+        answer(5, 103, whole),
+        answer(6, 104, whole, http_status=500, latency_ms=None),
+        answer(7, 200, whole),
+    ]
+    ends = [transaction(str(number), block_number=number) for number in (100, 107)]
+    land(inbox, raw_transactions=ends, node_answers=answers)
+    for _ in range(2):
+        outcomes = fetch_missing_blocks(spark, inbox, warehouse)
+        assert values(outcomes, "outcome", "failure", "request_count") == [
+            ("http_error", None, 1),
+            ("no_answer", "dns", 1),
+            ("no_answer", "timeout", 1),
+            ("ok", None, 1),
+            ("unanswered", None, 2),
+        ]
+    assert values(responses_table(warehouse).read(), "block_number") == [101, 102, 103, 104]

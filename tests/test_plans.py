@@ -81,3 +81,9 @@ def test_a_filter_on_days_prunes_partitions(inbox, warehouse):
 def test_keys_are_not_broadcast_beyond_the_counted_limit(spark, as_if_large):
     joined = matching(spark.range(9), Saved(spark.range(3)), ["id"])
     assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString()
+
+
+def test_repeated_keys_are_merged_before_they_probe(spark, as_if_large):
+    busy = Saved(spark.range(300).selectExpr("7L AS id"))
+    probe = plan_of(matching(spark.range(9), busy, ["id"])).partition("FileScan")[0]
+    assert re.findall("Exchange hashpartitioning|HashAggregate", probe)[-1] == "HashAggregate"

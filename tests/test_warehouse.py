@@ -1,5 +1,7 @@
 """Warehouse tables: rebuilds, partition swaps, failures, and finding them in a new catalog."""
 
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -38,6 +40,35 @@ def test_a_failed_rebuild_changes_nothing(numbers):
     assert values(numbers.read(), "id") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_table_stays_readable_wherever_its_swap_fails(spark, warehouse, partition_by):
+    def rebuild(number: int) -> None:
+        rows = spark.sql(f"SELECT {number}L AS id, explode(array('a', 'b')) AS part")
+        Table(warehouse, "swapped", COLUMNS, partition_by).rebuild(rows)
+
+    def read_by_name() -> list[int]:
+        spark.catalog.refreshTable(warehouse.name("swapped"))
+        return values(spark.table(warehouse.name("swapped")), "id")
+
+    def sql_that_fails(statement: str):
+        if statement.startswith(("ALTER", "CREATE", "DROP")) and next(changes) == attempt:
+            raise RuntimeError("staged crash")
+        return sql(statement)
+
+    rebuild(0)
+    sql = spark.sql
+    for attempt in count(1):
+        changes = count(1)
+        with pytest.MonkeyPatch.context() as patch, suppress(RuntimeError):
+            patch.setattr(spark, "sql", sql_that_fails)
+            rebuild(attempt)
+            break
+        assert read_by_name() in ([attempt - 1] * 2, [attempt] * 2)
+        Table(warehouse, "swapped", COLUMNS, partition_by).open()
+        assert read_by_name() == [attempt] * 2
+    assert attempt > 2 and read_by_name() == [attempt] * 2
+
+
 def test_a_reopened_table_keeps_replaced_partitions_and_appends(spark, numbers, warehouse):
     numbers.replace_partitions(spark.createDataFrame([(4, "a")], COLUMNS), [["a"], ["b"]])
     numbers.append(spark.createDataFrame([(5, "a"), (6, "d")], COLUMNS))
