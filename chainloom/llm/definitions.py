@@ -44,7 +44,8 @@ split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS list
     FROM documents),
-words AS (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) - 1 AS place FROM split),
+words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) - 1 AS place FROM split),
 ahead AS (
     SELECT doc_id, place, string_agg(word || ' ', '') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS next_words

@@ -142,6 +142,7 @@ STANDARD = Policy(
     tolerated=1,
 )
 STRICT = Policy(3, fatal=STANDARD.fatal + STANDARD.warnings)
+POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT)}
 
 
 class QualityLedger:

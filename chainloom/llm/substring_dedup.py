@@ -215,3 +215,16 @@ def remove_repeated_passages(
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce(cut.cast("string"), text).alias("kept_text"),
     )
+
+
+def shortened_documents(cleaned: DataFrame) -> DataFrame:
+    """The input rows of `remove_repeated_passages` with their kept texts, less those used up.
+
+    A column `n_chars` follows a text that changes. All other rows stay as they are, null or empty.
+    """
+    changed, kept_text = F.col("n_removed") > 0, F.col("kept_text")
+    shortened = F.col("document").withField("text", kept_text)
+    if count_type := dict(cleaned.select("document.*").dtypes).get("n_chars"):
+        shortened = shortened.withField("n_chars", F.length(kept_text).cast(count_type))
+    document = F.when(changed, shortened).otherwise(F.col("document"))
+    return cleaned.where(~changed | (kept_text != "")).select(F.inline(F.array(document)))

@@ -19,8 +19,8 @@ from chainloom.llm.tasks import portions
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary, by default in the folder that `TOKENIZER_DIR` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    """The path of a vocabulary. A relative `name` lies in `folder`, or else in `TOKENIZER_DIR`."""
+    return os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), name)
 
 
 class CachedTokenizer:
