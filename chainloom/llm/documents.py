@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chainloom.sources.inputs import Data, Dataset
 
 LAST_RANK = 2**63 - 1
+UNNUMBERED_BITS = 40
 # Tells documents apart even where their ids are missing or clash.
 ROW_KEY = ["rank", "text_key"]
 
@@ -27,15 +28,19 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def rank() -> Column:
-    """A document's place in the corpus: its id, or the very end if it has none."""
-    return F.coalesce(doc_id(), F.lit(LAST_RANK)).alias("rank")
-
-
 def text_key() -> Column:
     return F.xxhash64(text_bytes()).alias("text_key")
 
 
+def rank(stored_key: str | None = None) -> Column:
+    """A document's place in the corpus: its id. Those without one are spread over the very end.
+
+    They go by their `text_key`, which a table without texts has in the column `stored_key`.
+    """
+    spread = F.shiftrightunsigned(stored_key or text_key(), 64 - UNNUMBERED_BITS)
+    return F.coalesce(doc_id(), LAST_RANK - spread).alias("rank")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The row key beside the struct `document`, inside which no column name can clash."""
     return docs.select(rank(), text_key(), F.struct("*").alias("document"))
@@ -46,4 +51,5 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     # Unlike dropDuplicates, this keeps whole rows. Each task drops its own copies first.
     copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("rank"))
     once = keyed(docs).withColumn("copy", copy).where("copy = 1")
-    return once.join(kept.select(rank(), "text_key"), ROW_KEY, "left_semi").select("document.*")
+    wanted = kept.select(rank("text_key"), "text_key")
+    return once.join(wanted, ROW_KEY, "left_semi").select("document.*")

@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 
 from chainloom.llm import queries
 from chainloom.llm.definitions import REPEATED_PASSAGES_SQL
+from chainloom.llm.passages import shared_passages
 from chainloom.llm.substring_dedup import remove_repeated_passages
 from chainloom.llm.suffix_automaton import SuffixAutomaton
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, run_sql, unruly_documents
+from tests.llm.corpus import documents, prose, run_sql, unruly_documents
 from tests.rows import values
 
 
@@ -56,3 +57,10 @@ def test_repeated_rows_and_missing_ids(spark):
     cleaned = remove_repeated_passages(documents(spark, unruly_documents()))
     expected = [(None, 0), (None, 0), (None, 40), (1, 0), (1, 0), (1, 0), (2, 40)]
     assert values(cleaned, "document.doc_id", "n_removed") == expected
+
+
+def test_rows_without_an_id_do_not_form_one_group(spark):
+    rows = [(None, f"{prose(seed, 2 * seed)} {prose(0, 20)}") for seed in range(1, 101)]
+    passages = shared_passages(documents(spark, rows), window=20).rows
+    assert passages.select("rank").distinct().count() == 100
+    assert sum(values(passages, "windows")) < 100 * 20
