@@ -9,8 +9,8 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import groupby
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.llm.arrays import Ragged, offsets_of, ranges
-from chainloom.llm.tasks import Batches, map_columns
+from chainloom.llm.tasks import Batches, map_columns, map_rows
 from chainloom.llm.tokenizer import CachedTokenizer, broadcast_tokenizer
 from chainloom.operators.ordered import with_running_count
 from chainloom.operators.scratch import Saved
@@ -121,6 +121,23 @@ def _read_part(
         yield tuple(tokenizer.decode(segment.tolist()) for segment in (role, text, learnt))
 
 
+def _few_at_a_time(batches: Batches) -> Iterator[list[pa.Array]]:
+    for batch in batches:
+        for first in range(0, len(batch), CONVERSATIONS_AT_ONCE):
+            yield batch.slice(first, CONVERSATIONS_AT_ONCE).columns
+
+
+def _digest_conversations(parts: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, own in groupby(parts, itemgetter(0)):
+        turns, loss, totals = hashlib.sha256(), hashlib.sha256(), (0, 0, 0)
+        for _, _, said, learnt, *counts in own:
+            turns.update(said)
+            loss.update(learnt)
+            totals = tuple(map(add, totals, counts))
+        n_turns, loss_chars, formatted_chars = totals
+        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
 class ChatFormat:
     """A template with a tokenizer. The template's markers get the next three free ids."""
 
@@ -141,12 +158,10 @@ class ChatFormat:
         tokenizer, template = self._tokenizer, self._template
 
         def assemble_parts(batches: Batches) -> Iterator[Sequence]:
-            for batch in batches:
-                for first in range(0, len(batch), CONVERSATIONS_AT_ONCE):
-                    *key, turns = batch.slice(first, CONVERSATIONS_AT_ONCE).columns
-                    ids, mask, offsets = _assemble(turns.flatten(), template, tokenizer.value)
-                    borders = offsets[offsets_of(turns.value_lengths().to_numpy())]
-                    yield *key, Ragged(ids, borders).to_lists(), Ragged(mask, borders).to_lists()
+            for *key, turns in _few_at_a_time(batches):
+                ids, mask, offsets = _assemble(turns.flatten(), template, tokenizer.value)
+                borders = offsets[offsets_of(turns.value_lengths().to_numpy())]
+                yield *key, Ragged(ids, borders).to_lists(), Ragged(mask, borders).to_lists()
 
         columns = "conv_id bigint, part bigint, input_ids array<int>, loss_mask array<boolean>"
         return map_columns(_in_parts(conversations, part_turns), assemble_parts, columns)
@@ -156,32 +171,33 @@ class ChatFormat:
 
         One row per conversation: `n_turns`; `turns_sha256`, of each role and text with a line
         feed after both; `loss_chars` and `loss_sha256`, of the unescaped text under the mask; and
-        `formatted_chars`, the length of the rendered form. Parts stream through the digests.
+        `formatted_chars`, the length of the rendered form. Parts are decoded where they lie. A
+        digest cannot be split, so their bytes then stream through it in order.
         """
         tokenizer, marker_chars = self._tokenizer, len("".join(self._template.markers))
 
-        def digest(conv_id: int | None, parts: Iterator[tuple]) -> tuple:
-            said, under_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = 0
-            for _, *columns in parts:
-                ids, mask = (column.values.to_numpy(False) for column in columns)
-                for escaped in _read_part(ids, mask, tokenizer.value):
-                    role, text, learnt = map(Escaper.unescape, escaped)
-                    said.update(f"{role}\n{text}\n".encode())
-                    under_loss.update(learnt.encode())
-                    n_turns, loss_chars = n_turns + 1, loss_chars + len(learnt)
-                    chars += marker_chars + len(escaped[0]) + len(escaped[1])
-            return conv_id, n_turns, said.hexdigest(), loss_chars, under_loss.hexdigest(), chars
-
-        def digest_conversations(batches: Batches) -> Iterator[Sequence]:
-            rows = (row for b in batches for row in zip(b["conv_id"].to_pylist(), *b.columns[1:]))
-            digests = (digest(*conversation) for conversation in groupby(rows, itemgetter(0)))
-            return (zip(*some) for some in batched(digests, CONVERSATIONS_AT_ONCE))
-
-        in_order = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-        return map_columns(
-            in_order.select("conv_id", "input_ids", "loss_mask"),
-            digest_conversations,
+        def read_back(*columns: pa.ListScalar) -> tuple:
+            ids, mask = (column.values.to_numpy(False) for column in columns)
+            escaped = list(_read_part(ids, mask, tokenizer.value))
+            turns = [tuple(map(Escaper.unescape, turn)) for turn in escaped]
+            said = "".join(f"{role}\n{text}\n" for role, text, _ in turns)
+            learnt = "".join(under_loss for _, _, under_loss in turns)
+            chars = sum(marker_chars + len(role) + len(text) for role, text, _ in escaped)
+            return said.encode(), learnt.encode(), len(turns), len(learnt), chars
+
+        def decode_parts(batches: Batches) -> Iterator[Sequence]:
+            for conv_ids, parts, ids, masks in _few_at_a_time(batches):
+                yield conv_ids, parts, *zip(*map(read_back, ids, masks))
+
+        decoded = map_columns(
+            examples.select("conv_id", "part", "input_ids", "loss_mask"),
+            decode_parts,
+            "conv_id bigint, part bigint, said binary, learnt binary, "
+            "n_turns bigint, loss_chars bigint, formatted_chars bigint",
+        )
+        return map_rows(
+            decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
+            _digest_conversations,
             "conv_id bigint, n_turns bigint, turns_sha256 string, "
             "loss_chars bigint, loss_sha256 string, formatted_chars bigint",
         )
