@@ -86,6 +86,13 @@ def test_models_can_come_from_a_folder(inbox, places, hashes_in, tmp_path, capsy
     assert "passed    whales.unique" in capsys.readouterr().out
 
 
+def test_declared_checks_decide_the_exit_code(inbox, places, capsys):
+    land(inbox, raw_transactions=[transaction("a"), transaction("a")])
+    assert main(["checks", "--check", "staged.tx_hash=unique", *places]) == 0
+    assert main(["checks", "--check", "raw.tx_hash=unique", *places]) == 1
+    assert "FAILED    raw.tx_hash unique: 1 failures in 2 rows" in capsys.readouterr().out
+
+
 def test_all_marts_build_even_on_empty_inputs(spark, warehouse, places):
     main(["marts", *places])
     tables = {found.name for found in spark.catalog.listTables(warehouse.database)}

@@ -11,13 +11,13 @@ from chainloom.definitions import definition
 from chainloom.graph.communities import address_communities
 from chainloom.graph.components import address_components
 from chainloom.graph.cycles import circular_flow_groups
-from chainloom.graph.forks import resolve_forks
+from chainloom.graph.forks import orphaned_transactions, resolve_forks
 from chainloom.graph.funding import funding_roots
 from chainloom.graph.pagerank import address_pagerank
 from chainloom.graph.tracing import trace_flagged_funds
 from chainloom.operators import scratch
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import address, frame, land, transaction, values
+from tests.rows import address, block, entry, frame, land, response, transaction, values
 
 Edge = tuple[str, str]
 
@@ -79,16 +79,20 @@ def test_salted_iterations_match_their_definition(spark, inbox, as_if_large, job
 
 
 @pytest.mark.parametrize(
-    "job, column, greatest",
+    "job, payments, column, greatest",
     [
-        (address_components, "component_size", 1001),
-        (circular_flow_groups, "group_size", 101),
-        (funding_roots, "depth", 1000),
-        (trace_flagged_funds, "min_hops", 1000),
+        (address_components, 1, "component_size", 1001),
+        (circular_flow_groups, 1, "group_size", 101),
+        (funding_roots, 1, "depth", 1000),
+        (trace_flagged_funds, 1, "min_hops", 1000),
+        (trace_flagged_funds, 2, "min_hops", 1000),
     ],
 )
-def test_a_long_chain_into_a_ring_takes_few_steps(spark, inbox, monkeypatch, job, column, greatest):
-    hops = enumerate(pairwise(map(address, [*range(1001), 900])))
+def test_a_long_chain_into_a_ring_takes_few_steps(
+    spark, inbox, monkeypatch, job, payments, column, greatest
+):
+    links = pairwise(map(address, [*range(1001), 900]))
+    hops = enumerate(link for link in links for _ in range(payments))
     paid = [transaction(str(n), n, from_address=a, to_address=b) for n, (a, b) in hops]
     land(inbox, raw_transactions=paid, address_labels=[dict(address=address(0), label="flagged")])
     monkeypatch.setattr(scratch, "new_folder", Mock(wraps=scratch.new_folder))
@@ -161,6 +165,15 @@ def test_communities_are_nearly_as_good_as_greedy_merging(spark, inbox):
     assert reached >= 0.95 * modularity(edges, greedy)
 
 
+def test_the_community_search_ends_only_when_no_merge_would_help(spark, inbox):
+    edges = list(pairwise(map(address, [*range(400), 0])))
+    found = address_communities(spark, land_payments(inbox, edges))
+    community = dict(values(found, "address", "community"))
+    for a, b in {(community[a], community[b]) for a, b in edges}:
+        merged = {node: a if label == b else label for node, label in community.items()}
+        assert modularity(edges, merged) <= modularity(edges, community) + 1e-12
+
+
 def test_forks_are_judged_by_their_farthest_descendant(spark, inbox, as_if_large):
     links = [(n, f"main{n}", f"main{n - 1}") for n in range(1, 71)]
     links += [(5, "side5", "main4"), (6, "side6", "side5"), (70, "rival", "main69")]
@@ -169,3 +182,27 @@ def test_forks_are_judged_by_their_farthest_descendant(spark, inbox, as_if_large
     orphans = values(found.where("orphaned"), "block_hash", "tip_number")
     assert orphans == [("side5", 6), ("side6", 6)]
     assert values(found.where("NOT orphaned"), "tip_number") == [70] * 71
+
+
+def test_only_a_surviving_block_counts_as_a_new_inclusion(spark, inbox):
+    links = [(5, "orphan", "b4"), (5, "b5", "b4"), (6, "b6", "b5")]
+    heads = [dict(number=hex(number), hash=own, parentHash=parent) for number, own, parent in links]
+    contents = [
+        (5, "orphan", ["mined again", "lost", "hashless", "unannounced"]),
+        (5, "b5", []),
+        (5, None, ["hashless"]),
+        (6, "b6", ["mined again"]),
+        (7, "b7", ["unannounced"]),
+    ]
+    responses = [
+        response(response_id, number, block(*map(entry, hashes), hash=own))
+        for response_id, (number, own, hashes) in enumerate(contents)
+    ]
+    land(inbox, head_frames=[frame(*row) for row in enumerate(heads)], block_responses=responses)
+    found = orphaned_transactions(spark, inbox)
+    assert values(found, "tx_hash", "reincluded_in", "unverified_in") == [
+        ("hashless", None, 5),
+        ("lost", None, None),
+        ("mined again", 6, None),
+        ("unannounced", None, 7),
+    ]

@@ -2,8 +2,10 @@
 
 import math
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chainloom.functions import utc
@@ -45,6 +47,28 @@ def test_a_forecast_ignores_its_own_hour_and_later_ones(spark, mixed):
     assert all(0 < price < math.inf for price in values(honest, "predicted_gwei"))
 
 
+@pytest.mark.parametrize("training_hours", [1, 12])
+def test_a_short_history_is_forecast_by_the_same_regression(
+    spark, inbox, monkeypatch, training_hours
+):
+    hours = [*range(24 - training_hours, 24), 24]
+    land(inbox, raw_transactions=[transaction(str(hour), hour * 3600) for hour in hours])
+    regression = Mock(wraps=gas_models.LinearRegression)
+    monkeypatch.setattr(gas_models, "LinearRegression", regression)
+    forecasts = gas_models.forecast_gas_price(spark, inbox, test_from="2024-03-12")
+    assert values(forecasts, "predicted_gwei") == pytest.approx([20.0]) and regression.called
+
+
+def test_a_limit_is_suggested_for_the_copy_that_staging_keeps(spark, inbox):
+    long_call, short_call = "0x12345678" + "0" * 400, "0x12345678ff"
+    taught = [(long_call, 400_000), (short_call, 30_000)] * 40
+    rows = [transaction(str(n), input_data=a, gas_limit=b) for n, (a, b) in enumerate(taught)]
+    rows += [transaction("copied", DAY, input_data=call) for call in (long_call, short_call)]
+    land(inbox, raw_transactions=rows)
+    suggested = gas_models.predict_gas_limit(spark, inbox, test_from="2024-03-12")
+    assert values(suggested, "predicted_gas") == pytest.approx([400_000], rel=0.01)
+
+
 def test_gas_limits_beat_the_training_median(spark, samples):
     usable = read_staged(spark, samples).where((F.col("gas_limit") > 0) & is_timed())
     median = F.lit(usable.where(~is_tested()).agg(F.median("gas_limit")).first()[0])
