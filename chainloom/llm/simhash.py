@@ -69,7 +69,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     texts = docs.select(doc_id(), text_key(), text_bytes())
     columns = "doc_id bigint, text_key bigint, fingerprint bigint"
     printed = Saved(map_rows(texts, fingerprint_texts, columns))
-    place = F.struct(rank(), "text_key", "doc_id")
+    place = F.struct(rank("text_key"), "text_key", "doc_id")
     with scratch_scope() as spared:
         distinct = Saved(printed.rows.groupBy("fingerprint").agg(F.min(place).alias("first")))
         links = map_columns(close_pairs(distinct, max_bits), _spanning_links, "src long, dst long")
