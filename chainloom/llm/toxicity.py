@@ -162,6 +162,7 @@ class ToxicityModel:
         At most `documents_per_class` ids of each class are used, chosen by hash. Other labels,
         null ids and texts without words are ignored, and an id with both labels is toxic.
         Without an example of each class the model has no evidence, and scores every text 0.
+        The models list at most `model_entries` words and as many bigrams; rarer ones back off.
 
         Models flatter the texts that they have seen. The curve is therefore fitted to the margins
         that each half of the sample gets from models of the other half.
