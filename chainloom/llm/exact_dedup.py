@@ -51,11 +51,11 @@ class DigestIndex:
         aligned = distinct.repartition(self._buckets, "digest")
         return aligned.join(self.read().hint("merge"), "digest", how)
 
-    def add(self, digests: DataFrame) -> None:
-        """Append the unknown digests, each with its smallest `doc_id`. Repeating this is safe."""
-        owners = digests.groupBy("digest").agg(F.min("doc_id"))
+    def add(self, distinct: DataFrame) -> None:
+        """Append those of the distinct digests that are unknown, each with its `doc_id`."""
+        unknown = self.merge(distinct.select("digest", "doc_id"), "left_anti")
         with own_attempt(self._spark):
-            self.merge(owners, "left_anti").write.insertInto(self._table)
+            unknown.write.insertInto(self._table)
 
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int = 2) -> DataFrame:
@@ -71,20 +71,22 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int
     digest = F.unhex(F.sha2(single_spaced(text_bytes()), 256)).alias("digest")
     # The row number only separates repeated rows, and is fixed once it is written down.
     place = F.struct(rank(), F.monotonically_increasing_id().alias("row")).alias("place")
+    digests = Saved(docs.select(doc_id(), text_key(), digest, place))
+    totals = F.min("doc_id"), F.min("place"), F.count("*")
+    grouped = digests.rows.groupBy("digest").agg(*totals)
     shares = [number / instalments for number in range(1, instalments + 1)]
-    digests = Saved(
-        docs.select(doc_id(), text_key(), digest, place), ends=F.percentile_approx("doc_id", shares)
+    # Unless the groups are saved, Spark moves the anti-join ahead of them, and all copies meet.
+    groups = Saved(
+        grouped.toDF("digest", "doc_id", "first_place", "group_size"),
+        ends=F.percentile_approx("doc_id", shares),
     )
-    remaining = digests.rows
-    for end in sorted(set(digests.measures["ends"] or []))[:-1]:
-        index.add(remaining.where(F.col("place.rank") <= end))
-        remaining = digests.rows.where(F.col("place.rank") > end)
+    remaining = groups.rows
+    for end in sorted(set(groups.measures["ends"] or []))[:-1]:
+        index.add(remaining.where(F.col("first_place.rank") <= end))
+        remaining = groups.rows.where(F.col("first_place.rank") > end)
     index.add(remaining)
 
-    groups = digests.rows.groupBy("digest").agg(
-        F.count("*").alias("group_size"), F.min("place").alias("first_place")
-    )
-    owned = Saved(index.merge(groups, "inner"))
+    owned = Saved(index.merge(groups.rows.drop("doc_id"), "inner"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == F.col("first_place"))
     return lookup(digests, owned.rows, "digest").select(
         "doc_id",
