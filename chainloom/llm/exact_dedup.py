@@ -78,7 +78,7 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int
     # Unless the groups are saved, Spark moves the anti-join ahead of them, and all copies meet.
     groups = Saved(
         grouped.toDF("digest", "doc_id", "first_place", "group_size"),
-        ends=F.percentile_approx("doc_id", shares),
+        ends=F.percentile_approx("doc_id", shares, accuracy=100),
     )
     remaining = groups.rows
     for end in sorted(set(groups.measures["ends"] or []))[:-1]:
