@@ -2,7 +2,8 @@
 
 A job whose result can be stated exactly has a `.sql` file of its name beside its code. The file
 says what the job returns with no thought for scale, and the tests hold the job to it. A line
-`-- uses: a, b` makes other definitions available to it as tables.
+`-- uses: a, b` makes other definitions available to it as tables. `{{a}}` is such a definition as
+a subquery, which reads whatever has the inputs' names at that place.
 """
 
 import re
@@ -13,7 +14,8 @@ FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 def definition(name: str) -> str:
     """The self-contained query for `name`, over views named like the inputs."""
-    query = FILES[name].read_text(encoding="utf-8")
+    text = FILES[name].read_text(encoding="utf-8")
+    query = re.sub(r"\{\{(\w+)\}\}", lambda inner: f"(\n{definition(inner[1])})", text)
     used = re.search(r"^-- uses: (.+)$", query, re.MULTILINE)
     if not used:
         return query
