@@ -227,4 +227,5 @@ def shortened_documents(cleaned: DataFrame) -> DataFrame:
     if count_type := dict(cleaned.select("document.*").dtypes).get("n_chars"):
         shortened = shortened.withField("n_chars", F.length(kept_text).cast(count_type))
     document = F.when(changed, shortened).otherwise(F.col("document"))
-    return cleaned.where(~changed | (kept_text != "")).select(F.inline(F.array(document)))
+    # A filter would cut every text a second time, in a second Python worker.
+    return cleaned.select(F.inline(F.when(~changed | (kept_text != ""), F.array(document))))

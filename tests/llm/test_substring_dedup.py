@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from chainloom.llm import queries
 from chainloom.llm.definitions import REPEATED_PASSAGES_SQL
 from chainloom.llm.passages import shared_passages
-from chainloom.llm.substring_dedup import remove_repeated_passages
+from chainloom.llm.substring_dedup import remove_repeated_passages, shortened_documents
 from chainloom.llm.suffix_automaton import SuffixAutomaton
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, run_sql, unruly_documents
@@ -53,6 +53,13 @@ def test_maximal_spans_go_and_the_layout_stays(spark, as_if_large):
     ]
 
 
+def test_a_used_up_document_goes_and_each_text_is_cut_once(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a b"), (3, "a b c"), (4, None)])
+    remaining = shortened_documents(remove_repeated_passages(docs, min_words=2))
+    assert remaining._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert values(remaining, "doc_id", "text") == [(1, "a b"), (3, "c"), (4, None)]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     cleaned = remove_repeated_passages(documents(spark, unruly_documents()))
     expected = [(None, 0), (None, 0), (None, 40), (1, 0), (1, 0), (1, 0), (2, 40)]
