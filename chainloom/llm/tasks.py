@@ -18,15 +18,17 @@ from chainloom.llm.arrays import Ragged, run_offsets
 
 # The arrays made from so much text stay in the processor's cache.
 SLICE_BYTES = 2**18
-OUTPUT_BYTES = 2**22
+# Spark's default of 64 MB is held several times over, outside the heap and in the worker.
+BATCH_BYTES = 2**22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Defaults for the Python workers, which `spark.executorEnv` overrides. A task has one core, and
 # makes the same short-lived arrays for every portion. Handing their pages back to the system each
-# time can cost more than the work, so numpy and Arrow share one heap that keeps 128 MB of them.
+# time can cost more than the work, so numpy and Arrow share one heap that keeps 32 MB of them.
 WORKER_ENVIRONMENT = {
     "ARROW_DEFAULT_MEMORY_POOL": "system",
-    "MALLOC_MMAP_MAX_": "0",
-    "MALLOC_TRIM_THRESHOLD_": str(2**27),
+    "MALLOC_MMAP_THRESHOLD_": str(2**23),
+    "MALLOC_TRIM_THRESHOLD_": str(2**25),
     "NUMPY_MADVISE_HUGEPAGE": "0",
     "TOKENIZERS_PARALLELISM": "false",
 }
@@ -47,16 +49,25 @@ def _prepare_workers(context: SparkContext) -> None:
     context.addPyFile(str(archive))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks. A batch size that it has chosen itself stays."""
+    _prepare_workers(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_columns(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """Run `work` on each task's Arrow batches. It yields one array or list for each column."""
-    _prepare_workers(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        return (pa.record_batch(list(values), schema=arrow_schema) for values in work(batches))
+        yield from (pa.record_batch(list(values), schema=arrow_schema) for values in work(batches))
+        # The worker lives on, beside later stages that need the memory.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)
@@ -71,7 +82,7 @@ def map_rows(
         return sum(len(value) + 32 if isinstance(value, bytes | str) else 32 for value in row)
 
     def run(batches: Batches) -> Iterator[Sequence]:
-        return (zip(*made) for made in gathered(work(rows_of(batches)), size, OUTPUT_BYTES))
+        return (zip(*made) for made in gathered(work(rows_of(batches)), size, BATCH_BYTES))
 
     run.__name__ = work.__name__
     return map_columns(rows, run, columns)
@@ -81,7 +92,7 @@ def column_function(
     spark: SparkSession, work: Callable[..., pa.Array], sql_type: str
 ) -> Callable[..., Column]:
     """A function from Arrow arrays to an Arrow array, for use in column expressions."""
-    _prepare_workers(spark.sparkContext)
+    _prepare(spark)
     return F.arrow_udf(work, sql_type)
 
 
