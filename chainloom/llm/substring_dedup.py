@@ -31,7 +31,7 @@ from chainloom.llm.suffix_automaton import SuffixAutomaton
 from chainloom.llm.tasks import column_function, map_rows
 from chainloom.llm.words import AS_WRITTEN, word_edges
 from chainloom.operators.scratch import Saved, scratch_scope
-from chainloom.operators.skew import with_group_totals
+from chainloom.operators.skew import lookup, may_broadcast
 
 # The text of the broadcast shards. Their automata take about ten times as much.
 BROADCAST_BYTES = 2**20
@@ -103,6 +103,14 @@ def _match_broadcast(passages: DataFrame, text_bytes: int) -> DataFrame:
     return map_rows(passages, match_broadcast_shards, PASSAGE_COLUMNS)
 
 
+def _with_lanes(passages: Saved, lane_words: int) -> DataFrame:
+    """Add the number of `lanes` of each passage's shard. Few shards have more than one."""
+    needed = passages.rows.groupBy("shard").agg(F.ceil(_load() / lane_words).alias("lanes"))
+    large = Saved(needed.where("lanes > 1"))
+    listed = F.broadcast(large.rows) if may_broadcast(large.count) else large.rows
+    return lookup(passages, listed, "shard", how="left").fillna({"lanes": 1})
+
+
 def _single_windows(passage: Sequence) -> Iterator[tuple]:
     """The windows of a passage, each in a shard that only equal ones are likely to share."""
     _, *document, first, windows, text = passage
@@ -198,8 +206,8 @@ def remove_repeated_passages(
         passages = shared_passages(docs, min_words)
         streamed = Saved(_match_broadcast(passages.rows, broadcast_bytes))
         passages.discard()
-        loaded = with_group_totals(streamed.where(OPEN), "shard", load=_load())
-        in_lanes = Saved(_match_in_order(loaded, F.ceil(F.col("load") / lane_words)))
+        divided = _with_lanes(streamed.where(OPEN), lane_words)
+        in_lanes = Saved(_match_in_order(divided, F.col("lanes")))
         across_lanes = _match_in_order(in_lanes.rows.where(OPEN), F.lit(1))
         marked = streamed.rows.union(in_lanes.rows).where(MARKED).union(across_lanes)
         spans = Saved(_maximal_spans(marked, min_words))
