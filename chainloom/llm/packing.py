@@ -1,15 +1,18 @@
 """Packing related documents into training sequences by lexical retrieval.
 
 See Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
-(2023). A first scan takes BM25's statistics from the whole corpus. The documents are then dealt
-into shards of even size by the MinHash of their words, so that similar ones tend to share one.
-Each shard gets an inverted index, from which a seed document retrieves its unused neighbours.
+(2023). A first scan takes BM25's statistics from the whole corpus, and a second saves each
+document's ids and weighed terms. Batches of seeds then query all shards, whose best matches are
+merged. The seeds draw in turn, so each gets the best documents that are unused in the whole corpus.
+
+The search is exact, so its work grows with the square of the corpus. The submitting process keeps
+a few numbers for each document, to settle which seed gets it.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +22,32 @@ from pyspark.sql import functions as F
 from chainloom.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from chainloom.llm.counting import summed_counts
 from chainloom.llm.documents import ROW_KEY, doc_id, rank, text_bytes, text_key
-from chainloom.llm.tasks import SLICE_BYTES, Batches, gathered, map_columns, rows_of, slices
+from chainloom.llm.pieces import ID_TYPE
+from chainloom.llm.tasks import SLICE_BYTES, Batches, gathered, map_columns, slices
 from chainloom.llm.tokenizer import broadcast_tokenizer
 from chainloom.llm.words import FOLDED, hash_words
+from chainloom.operators.scratch import REMOVE_SHUFFLES, Saved
+from chainloom.session import setting
 
 # The usual BM25 constants: saturation of a term's count, and the weight of a document's length.
 K1, B = 1.2, 0.75
-# Words are hashed to so many terms, and MinHashes to so many topics, which bounds the statistics.
-TERMS = TOPICS = 2**20
+# Words are hashed to so many terms, which bounds the statistics.
+TERMS = 2**20
 SHARD_BYTES = 2**22
 # What a document counts for beside its text, which bounds the documents of a shard.
 BYTES_PER_DOCUMENT = 512
 # A term is common in a shard if more than this share of its documents have it.
 COMMON_SHARE = 1 / 16
+# Multiples of this add up exactly in doubles, so a score is the same in whichever shard.
+WEIGHT_STEP = 2.0**-30
+# What one search holds in memory: its seeds, their texts' bytes, and the matches of them all.
+# A seed whose matches have gone to other seeds searches again, so these hide no neighbour.
+SEEDS_AT_ONCE, SEED_BYTES, MATCHES_AT_ONCE = 2**12, 2**26, 2**20
+# Each seed of a batch leaves a cut document at the end, so a small corpus gets small batches.
+DOCUMENTS_PER_SEED = 16
+QUERIES_AT_ONCE, PIECES_AT_ONCE = 2**7, 2**17
+# A match has the bits of its score above `LAST_NUMBER - document`, so the greatest is the best.
+LAST_NUMBER = 2**32 - 1
 
 
 def _term_counts(words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,46 +60,30 @@ def _term_counts(words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct // TERMS, distinct & (TERMS - 1), np.diff(offsets)
 
 
-def _topics(words: Ragged) -> np.ndarray:
-    """Two documents have the same topic with the probability of their Jaccard similarity."""
-    topics, has_words = np.zeros(len(words.counts), np.int64), words.counts > 0
-    topics[has_words] = np.minimum.reduceat(words.values, words.offsets[:-1][has_words]) % TOPICS
-    return topics
-
-
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What BM25 and the sharding need to know about all documents."""
+    """What BM25 needs to know about all documents."""
 
     idf: np.ndarray
     mean_words: float
-    # Where each topic's bytes would start if the corpus were sorted by topic.
-    topic_offsets: np.ndarray
 
     @classmethod
     def of(cls, docs: DataFrame) -> "CorpusStatistics":
-        size = TERMS + TOPICS + 2
+        size = TERMS + 2
 
         def count_terms(batches: Batches) -> np.ndarray:
             counts = np.zeros(size, np.int64)
-            frequencies, topic_bytes, totals = np.split(counts, [TERMS, TERMS + TOPICS])
+            frequencies, totals = np.split(counts, [TERMS])
             for texts in (batch["text"].to_pylist() for batch in slices(batches)):
                 words = hash_words(texts, FOLDED)
                 np.add.at(frequencies, _term_counts(words)[1], 1)
-                np.add.at(topic_bytes, _topics(words), [_size(text) for text in texts])
                 totals += len(texts), len(words.values)
             return counts
 
         counts = summed_counts(docs.select(text_bytes()), count_terms, size)
-        frequencies, topic_bytes, (documents, words) = np.split(counts, [TERMS, TERMS + TOPICS])
+        frequencies, (documents, words) = np.split(counts, [TERMS])
         idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-        return cls(idf, max(words, 1) / max(documents, 1), offsets_of(topic_bytes))
-
-    def positions(self, texts: list[bytes], salts: np.ndarray) -> np.ndarray:
-        """A byte of its topic for each text. The salts spread a large topic over many shards."""
-        topics = _topics(hash_words(texts, FOLDED))
-        first, end = self.topic_offsets[topics], self.topic_offsets[topics + 1]
-        return first + salts % np.maximum(end - first, 1)
+        return cls(idf, max(words, 1) / max(documents, 1))
 
     def weigh(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of distinct terms, then those terms and their BM25 weights."""
@@ -91,6 +91,7 @@ class CorpusStatistics:
         documents, terms, counts = _term_counts(words)
         damping = K1 * (1 - B + B * words.counts / self.mean_words)
         weights = self.idf[terms] * (counts * (K1 + 1) / (counts + damping[documents]))
+        weights = np.ceil(weights / WEIGHT_STEP) * WEIGHT_STEP
         distinct = np.bincount(documents, minlength=len(texts))
         return distinct, terms.astype(np.int32), weights.astype(np.float32)
 
@@ -99,65 +100,262 @@ def _size(text: bytes) -> int:
     return len(text) + BYTES_PER_DOCUMENT
 
 
-class ShardIndex:
-    """An inverted index over the documents of one shard, with the corpus's BM25 weights.
+class TermIndex:
+    """An inverted index over some documents, with the corpus's BM25 weights.
 
     A common term's postings are stored as a row with one weight for every document, which is much
     faster to add up. A query can therefore afford all terms of its text.
     """
 
-    def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics):
-        weighed = [statistics.weigh(some) for some in gathered(texts, len, SLICE_BYTES)]
-        distinct, terms, weights = map(np.concatenate, zip(*weighed))
-        documents = np.repeat(np.arange(len(texts), dtype=np.int32), distinct)
-        self._terms, self._term_offsets = terms, offsets_of(distinct)
-        sizes = np.bincount(terms).astype(np.int32)
-
-        common = np.flatnonzero(sizes > COMMON_SHARE * len(texts))
-        self._row_of = np.full_like(sizes, -1)
-        self._row_of[common], sizes[common] = np.arange(len(common)), 0
-        rows = self._row_of.take(terms)
+    def __init__(self, terms: Ragged, weights: Ragged):
+        self.terms, self.weights = terms, weights
+
+    @staticmethod
+    def read(rows: pa.Table) -> "TermIndex":
+        terms, weights = (rows[name].combine_chunks() for name in ("terms", "weights"))
+        return TermIndex(Ragged.from_binary(terms, "i4"), Ragged.from_binary(weights, "f4"))
+
+    @cached_property
+    def _inverted(self) -> tuple[np.ndarray, ...]:
+        terms, weights, distinct = self.terms.values, self.weights.values, self.terms.counts
+        documents = np.repeat(np.arange(len(distinct)), distinct)
+        sizes = np.bincount(terms, minlength=TERMS).astype(np.int32)
+
+        common = np.flatnonzero(sizes > COMMON_SHARE * len(distinct))
+        row_of = np.full_like(sizes, -1)
+        row_of[common], sizes[common] = np.arange(len(common)), 0
+        rows = row_of.take(terms)
         dense, listed = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        self._rows = np.zeros((len(common), len(texts)), np.float32)
-        self._rows[rows[dense], documents[dense]] = weights[dense]
+        # The last row stays zero, and stands for all terms that are not common.
+        table = np.zeros((len(common) + 1, len(distinct)))
+        table[rows[dense], documents[dense]] = weights[dense]
 
         by_term = np.sort(terms[listed].astype(np.int64) << 32 | listed) & (2**32 - 1)
-        self._posted, self._posted_weights = documents[by_term], weights[by_term]
-        self._list_sizes, self._list_ends = sizes, np.cumsum(sizes, dtype=np.int32)
+        entries = np.column_stack([row_of, np.cumsum(sizes, dtype=np.int32) - sizes, sizes])
+        return entries, table, documents[by_term], weights[by_term].astype(float)
+
+    def answers(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """Each document's BM25 score, in one row for each list of distinct terms."""
+        entries, table, posted, posted_weights = self._inverted
+        asked, scores = (np.zeros((len(queries), size)) for size in table.shape)
+        for query, own_rows, own_scores in zip(queries, asked, scores):
+            rows, starts, sizes = entries.take(query, axis=0).T
+            own_rows[rows], postings = 1, ranges(starts, sizes)
+            np.add.at(own_scores, posted.take(postings), posted_weights.take(postings))
+        scores += asked @ table
+        return scores.astype(np.float32)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Each document's BM25 score, with the seed's whole text as the query."""
-        query = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
-        rows, sizes = self._row_of.take(query), self._list_sizes.take(query)
-        scores = self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)
-        postings = ranges(self._list_ends.take(query) - sizes, sizes)
-        np.add.at(scores, self._posted.take(postings), self._posted_weights.take(postings))
-        return scores
+        """Each document's BM25 score, with the whole text of one of them as the query."""
+        values, offsets = self.terms
+        return self.answers([values[offsets[seed] : offsets[seed + 1]]])[0]
+
+
+class ShardIndex(TermIndex):
+    """The index of some texts."""
+
+    def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics):
+        weighed = [statistics.weigh(some) for some in gathered(texts, len, SLICE_BYTES)]
+        distinct, terms, weights = map(np.concatenate, zip(*weighed))
+        super().__init__(Ragged(terms, offsets_of(distinct)), Ragged(weights, offsets_of(distinct)))
+
 
+def _matches(scores: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    matches = scores.view(np.int32).astype(np.int64)
+    matches <<= 32
+    matches |= LAST_NUMBER - documents
+    return matches
 
-def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator[tuple]:
-    """Document, start, length, sequence, offset and retrieval score of each piece of a shard.
+
+def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, str]:
+    """Save each document's terms and ids, under a `place` that grows with its row key.
+
+    The ids are stored in the narrowest type that holds them, which is returned too.
+    """
+    spark = docs.sparkSession
+    statistics = spark.sparkContext.broadcast(CorpusStatistics.of(docs))
+    tokenizer = broadcast_tokenizer(spark, tokenizer_file)
+    id_type = np.min_scalar_type(max(tokenizer.value.size - 1, end_id)).str
+
+    def encode_documents(batches: Batches) -> Iterator[Sequence]:
+        for batch in slices(batches, SHARD_BYTES):
+            texts = batch["text"].to_pylist()
+            index = ShardIndex(texts, statistics.value)
+            ids = tokenizer.value.encode(batch["text"]).ended_by(end_id)
+            lists = index.terms, index.weights, Ragged(ids.values.astype(id_type), ids.offsets)
+            sizes = [_size(text) for text in texts]
+            yield batch["doc_id"], sizes, ids.counts, *(each.to_binary() for each in lists)
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = docs.select(rank(), text_key(), doc_id(), text_bytes())
+    ordered = keyed.repartitionByRange(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+    encoded = map_columns(
+        ordered.select("doc_id", "text"),
+        encode_documents,
+        "doc_id bigint, size bigint, doc_tokens bigint, terms binary, weights binary, ids binary",
+    )
+    with setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        return Saved(encoded.withColumn("place", F.monotonically_increasing_id())).rows, id_type
+
+
+class CorpusSearch:
+    """Exact BM25 retrieval among saved documents, which are numbered in order of their places."""
+
+    def __init__(self, rows: DataFrame, shard_bytes: int):
+        self._rows, self._shard_bytes = rows, shard_bytes
+        listed = rows.select("place", "size", "doc_tokens").toArrow().sort_by("place")
+        self.places, self.sizes, self.lengths = (column.to_numpy() for column in listed.columns)
+        self.held: tuple[np.ndarray, TermIndex] | None = None
+
+    def _fetch(self, documents: np.ndarray, *columns: str) -> pa.Table:
+        wanted = f"place IN ({','.join(map(str, self.places[documents]))})"
+        return self._rows.where(wanted).select("place", *columns).toArrow().sort_by("place")
+
+    def hold_if_few(self, remaining: np.ndarray) -> None:
+        """Once the remaining documents fit one shard, they are searched without Spark jobs."""
+        if self.sizes.sum(where=remaining) <= self._shard_bytes:
+            documents = np.flatnonzero(remaining)
+            self.held = documents, TermIndex.read(self._fetch(documents, "terms", "weights"))
+
+    def best(self, seeds: list[int], unused: np.ndarray, depth: int) -> dict[int, np.ndarray]:
+        """Each seed's `depth` best matches among all unused documents that share a term with it."""
+        if not self.held:
+            return self._best_of_all_shards(np.sort(seeds), unused, depth)
+        (documents, index), found = self.held, {}
+        for seed in seeds:
+            scores = index.scores(documents.searchsorted(seed))
+            matches = _matches(scores, documents)[unused[documents] & (scores > 0)]
+            found[seed] = np.sort(matches)[::-1][:depth]
+        return found
+
+    def _best_of_all_shards(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> dict:
+        spark, shard_bytes = self._rows.sparkSession, self._shard_bytes
+        terms = Ragged.from_binary(self._fetch(seeds, "terms")["terms"].combine_chunks(), "i4")
+        # Places are consecutive but for one gap after each task that wrote them.
+        firsts = run_offsets(self.places - np.arange(len(self.places)))[:-1]
+        first_places = self.places[firsts]
+        shared = spark.sparkContext.broadcast((terms, np.packbits(unused, bitorder="little")))
+
+        def unused_rows(batches: Batches) -> Batches:
+            for batch in slices(batches, shard_bytes):
+                places = batch["place"].to_numpy()
+                runs = first_places.searchsorted(places, "right") - 1
+                numbers = places - first_places[runs] + firsts[runs]
+                free = (shared.value[1][numbers >> 3] >> (numbers & 7) & 1).astype(bool)
+                if free.any():
+                    yield batch.append_column("number", pa.array(numbers)).filter(free)
+
+        def size(batch: pa.RecordBatch) -> int:
+            return batch["terms"].nbytes + BYTES_PER_DOCUMENT * len(batch)
+
+        def search_shards(batches: Batches) -> Iterator[Sequence]:
+            values, offsets = shared.value[0]
+            groups = list(batched(np.split(values, offsets[1:-1]), QUERIES_AT_ONCE))
+            best = [np.empty((len(queries), 0), np.int64) for queries in groups]
+            for parts in gathered(unused_rows(batches), size, shard_bytes):
+                shard = pa.Table.from_batches(parts)
+                index, documents = TermIndex.read(shard), shard["number"].to_numpy()
+                for group, queries in enumerate(groups):
+                    matches = np.hstack([best[group], _matches(index.answers(queries), documents)])
+                    if matches.shape[1] > depth:
+                        matches.partition(-depth)
+                    best[group] = matches[:, -depth:].copy()
+            for some, matches in zip(batched(seeds.tolist(), QUERIES_AT_ONCE), best):
+                scored = matches > LAST_NUMBER
+                yield some, Ragged(matches[scored], offsets_of(scored.sum(axis=1))).to_lists()
+
+        shards = self._rows.select("place", "weights", "terms")
+        shards = shards.coalesce(spark.sparkContext.defaultParallelism)
+        found = map_columns(shards, search_shards, "seed bigint, matches array<bigint>")
+        merged = F.slice(F.reverse(F.sort_array(F.flatten(F.collect_list("matches")))), 1, depth)
+        with setting(spark, REMOVE_SHUFFLES, "true"):
+            asked, lists = found.repartition("seed").groupBy("seed").agg(merged).toArrow().columns
+        shared.destroy()
+        return {seed: each.values.to_numpy() for seed, each in zip(asked.to_pylist(), lists)}
+
+
+class WindowFiller:
+    """Settles which documents share a window.
 
     The document that opens a window is its seed, and the seed's best unused neighbours follow.
-    The one that overflows is cut, and its rest seeds the next window, so only the last has room.
-    When a seed has no neighbour left, the first unused document takes over.
+    The one that overflows is cut, and its rest waits to seed a later window. When a seed has no
+    neighbour left, the next seed takes over. When only such rests remain, they draw each other.
     """
-    used = np.zeros(len(lengths), bool)
-    document, score, position = 0, None, 0
-    for _ in lengths:
-        used[document], start = True, 0
-        while start < lengths[document]:
-            sequence, offset = divmod(position, window)
-            if offset == 0 or score == 0:
-                seed, score, scores = document, None, None
-            length = min(lengths[document] - start, window - offset)
-            yield document, start, length, sequence, offset, score
-            start, position = start + length, position + length
-        if scores is None:
-            scores = index.scores(seed)
-            scores[used] = -1
-        document = int(scores.argmax())
-        score, scores[document] = float(scores[document]), -1
+
+    def __init__(self, search: CorpusSearch, shard_bytes: int, window: int):
+        self._search, self._shard_bytes, self._window = search, shard_bytes, window
+        self._left = search.lengths.copy()
+        self._unused = np.zeros(len(self._left), bool)
+        self._unused_count = 0
+        # The next seeds, in order. One that is still uncut may meanwhile be drawn by another.
+        self._waiting: list[int] = []
+        self._sequence = self._offset = self._bytes = 0
+
+    def pieces(self) -> Iterator[tuple]:
+        """Place of the document, start, length, sequence, offset and score of each piece."""
+        search = self._search
+        while self._left.any():
+            self._unused, self._waiting = self._left > 0, []
+            self._unused_count = int(self._unused.sum())
+            count = most = min(self._unused_count // DOCUMENTS_PER_SEED + 1, SEEDS_AT_ONCE)
+            while self._unused_count:
+                if not search.held:
+                    search.hold_if_few(self._left > 0)
+                seeds = self._next_seeds(1 if search.held else count)
+                # A seed that is alone gets enough matches for any window.
+                depth = -(-max(MATCHES_AT_ONCE, self._window + 1) // len(seeds))
+                found = search.best(seeds, self._unused, depth)
+                for seed in seeds:
+                    if self._left[seed] and self._unused_count:
+                        yield from self._draw(seed, found[seed], len(found[seed]) < depth)
+                self._waiting = [each for each in self._waiting if self._left[each]]
+                # Where seeds compete for the same documents, fewer of them look deeper.
+                served = int((self._left[seeds] == 0).sum())
+                count = min(max(served + served // 2 + 1, (len(seeds) + 1) // 2), most)
+
+    def _next_seeds(self, count: int) -> list[int]:
+        seeds = self._waiting[:count]
+        if len(seeds) < count:
+            seeds += np.flatnonzero(self._unused)[: count - len(seeds)].tolist()
+        return next(gathered(dict.fromkeys(seeds), self._search.sizes.item, SEED_BYTES))
+
+    def _draw(self, seed: int, matches: np.ndarray, complete: bool) -> Iterator[tuple]:
+        """Lay down a seed and its neighbours, or nothing if it has to search again."""
+        documents = LAST_NUMBER - (matches & LAST_NUMBER)
+        free = self._unused[documents] & (documents != seed)
+        documents, scores = documents[free], (matches[free] >> 32).astype(np.int32).view(np.float32)
+        room = -(self._offset + self._left[seed]) % self._window
+        if not complete and self._left[documents].sum() < room:
+            return
+        self._claim(seed)
+        while self._left[seed]:
+            yield self._lay(seed, None)
+        for document, score in zip(documents, scores):
+            if self._offset:
+                self._claim(document)
+                yield self._lay(document, float(score))
+            if self._left[document]:
+                self._waiting.append(int(document))
+                return
+
+    def _claim(self, document: int) -> None:
+        self._unused_count -= int(self._unused[document])
+        self._unused[document] = False
+
+    def _lay(self, document: int, score: float | None) -> tuple:
+        """The next piece of a document: as much as the window has room for."""
+        search, left = self._search, self._left.item(document)
+        start, length = search.lengths.item(document) - left, min(left, self._window - self._offset)
+        piece = search.places.item(document), start, length, self._sequence, self._offset, score
+        self._left[document] -= length
+        self._offset += length
+        if length == left:
+            self._bytes += search.sizes.item(document)
+        if self._bytes >= self._shard_bytes:
+            self._sequence, self._offset, self._bytes = ((self._sequence >> 32) + 1) << 32, 0, 0
+        elif self._offset == self._window:
+            self._sequence, self._offset = self._sequence + 1, 0
+        return piece
 
 
 def pack_documents(
@@ -172,51 +370,40 @@ def pack_documents(
     Returns one row per piece: `sequence_id` and its `offset` there; `doc_id`, and its `start` and
     `length` among the document's `doc_tokens`; the BM25 `score` that drew it to the seed, null
     for the seed; and its `ids` as 32-bit little-endian. Every id lies in one piece, and all
-    sequences are full but the last of each shard. Sequence ids are unique, not consecutive.
+    sequences are full but the last of each shard of the result, `sequence_id >> 32`, which holds
+    about `shard_bytes` of documents. Sequence ids are unique, not consecutive, and the rest of a
+    cut document may lie in any later sequence. Neighbours come from the whole corpus.
 
     A null or empty text is `end_id` alone, and a very long one fills sequences of its own. Every
     row is packed, repeated or without an id. Tied neighbours are taken in the order of their
     ids, so the result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    statistics = spark.sparkContext.broadcast(CorpusStatistics.of(docs))
-    tokenizer = broadcast_tokenizer(spark, tokenizer_file)
-
-    def assign_shards(batches: Batches) -> Iterator[Sequence]:
-        for batch in slices(batches):
-            salts, *columns, texts = batch.columns
-            positions = statistics.value.positions(texts.to_pylist(), salts.to_numpy())
-            yield positions // shard_bytes, *columns, texts
-
-    def pack(rows: list[tuple], first_sequence: int) -> list:
-        _, doc_ids, texts = zip(*rows)
-        ids = tokenizer.value.encode(pa.array(texts, pa.binary())).ended_by(end_id)
-        index = ShardIndex(texts, statistics.value)
-        *numbers, scores = zip(*sorted(fill_windows(index, ids.counts.tolist(), window)))
-        document, start, length, sequence, offset = np.array(numbers)
-        place = [pa.array(doc_ids, pa.int64()).take(document), start, length, ids.counts[document]]
-        pieces = Ragged(ids.values, offsets_of(length)).to_binary()
-        return [first_sequence + sequence, offset, *place, scores, pieces]
-
-    def pack_shards(batches: Batches) -> Iterator[Sequence]:
-        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-            next_sequence = shard << 32
-            # Only a row that is repeated very often can overfill a shard so far.
-            for held in gathered(rows, lambda row: _size(row[-1]), 2 * shard_bytes):
-                yield (packed := pack(held, next_sequence))
-                next_sequence = packed[0].max() + 1
-
-    salt = F.xxhash64(rank(), text_key()).alias("salt")
-    sharded = map_columns(
-        docs.select(salt, doc_id(), text_key(), text_bytes()),
-        assign_shards,
-        "shard int, doc_id bigint, text_key bigint, text binary",
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = sharded.repartitionById(tasks, F.col("shard") % tasks).withColumn("rank", rank())
+    encoded, id_type = _encoded(docs, tokenizer_file, end_id)
+    filler = WindowFiller(CorpusSearch(encoded, shard_bytes), shard_bytes, window)
+    fields = "start", "length", "sequence_id", "offset", "score"
+    layout = pa.schema(dict.fromkeys(["place", *fields], pa.int64()) | {"score": pa.float64()})
+
+    def saved(pieces: Sequence[tuple]) -> DataFrame:
+        return Saved(spark.createDataFrame(pa.table(list(zip(*pieces)), schema=layout))).rows
+
+    def cut_pieces(batches: Batches) -> Iterator[Sequence]:
+        for batch in slices(batches, SHARD_BYTES):
+            pieces = batch["pieces"]
+            start, length, sequence, offset, score = pieces.flatten().flatten()
+            owners = np.repeat(np.arange(len(batch)), pieces.value_lengths().to_numpy())
+            doc_ids, doc_tokens = batch.select(["doc_id", "doc_tokens"]).take(owners).columns
+            ids = Ragged.from_binary(batch["ids"], id_type).values.astype(ID_TYPE)
+            cut = Ragged(ids, offsets_of(length.to_numpy())).to_binary()
+            yield sequence, offset, doc_ids, start, length, doc_tokens, score, cut
+
+    parts = map(saved, batched(filler.pieces(), PIECES_AT_ONCE))
+    plan = reduce(DataFrame.union, parts, spark.createDataFrame(layout.empty_table()))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    cuts = plan.groupBy("place").agg(in_order.alias("pieces"))
     return map_columns(
-        dealt.sortWithinPartitions("shard", *ROW_KEY).select("shard", "doc_id", "text"),
-        pack_shards,
+        encoded.join(cuts, "place").select("doc_id", "doc_tokens", "pieces", "ids"),
+        cut_pieces,
         "sequence_id bigint, offset bigint, doc_id bigint, start bigint, length bigint, "
         "doc_tokens bigint, score double, ids binary",
     )

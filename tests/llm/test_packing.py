@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from chainloom.llm import packing
 from chainloom.llm.packing import CorpusStatistics, ShardIndex, assemble_sequences, pack_documents
 from tests.llm.corpus import documents, mixed_documents, prose, unruly_documents
 from tests.rows import values
@@ -76,3 +77,25 @@ def test_repeated_rows_and_missing_ids_are_packed_and_padded(spark, tokenizer_fi
     sequences = values(assemble_sequences(pieces, pad_id=99_999, window=100), "ids")
     padded = np.array([np.frombuffer(each, "<u4") for each in sequences])
     assert padded.shape[1] == 100 and sorted(padded[padded != 99_999]) == sorted(ids)
+
+
+@pytest.mark.parametrize("limits", [{}, {"MATCHES_AT_ONCE": 1, "DOCUMENTS_PER_SEED": 4}])
+def test_a_seed_draws_the_best_unused_documents_of_all_shards(
+    spark, tokenizer_file, monkeypatch, limits
+):
+    # Many seeds with few matches each lose them to one another, and have to search again.
+    for name, limit in limits.items():
+        monkeypatch.setattr(packing, name, limit)
+    texts = [prose(n, 6 + n % 7, vocabulary=40) for n in range(60)]
+    docs = documents(spark, list(enumerate(texts)))
+    whole = ShardIndex([text.encode() for text in texts], CorpusStatistics.of(docs))
+    pieces = sorted(pack_documents(docs, tokenizer_file, 0, window=64, shard_bytes=4000).collect())
+    undrawn = {piece.doc_id for piece in pieces if piece.start == 0 and piece.score}
+    assert len(undrawn) > 30 and len({piece.sequence_id >> 32 for piece in pieces}) > 5
+    for piece in pieces:
+        if piece.score is None:
+            scores = whole.scores(piece.doc_id)
+        elif piece.start == 0:
+            assert piece.doc_id == max(sorted(undrawn), key=scores.item)
+            assert piece.score == pytest.approx(scores[piece.doc_id])
+            undrawn.remove(piece.doc_id)
