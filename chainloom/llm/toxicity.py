@@ -35,20 +35,31 @@ def _min_hashes(batches: Batches) -> Iterator[Sequence]:
         yield *batch.select(["doc_id", "toxic"]).filter(has_words).columns, least[has_words]
 
 
-def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """A bounded sample of each class, in which a family of copies counts about once."""
+def _training_texts(
+    docs: DataFrame, labels: DataFrame, per_class: int
+) -> tuple[DataFrame, dict[bool, float]]:
+    """A bounded sample of each class, in which a family of copies counts about once.
+
+    With it comes, by `toxic`, the number of labelled ids that a sampled one stands for.
+    """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     votes = known.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
-    present = votes.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
+    present = Saved(
+        votes.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi"),
+        toxic=F.count_if("toxic"),
+    )
+    sizes = {True: present.measures["toxic"], False: present.count - present.measures["toxic"]}
+    stands_for = {kind: max(size / max(per_class, 1), 1.0) for kind, size in sizes.items()}
     shuffled = [F.xxhash64("doc_id"), "doc_id"]
     toxic, ordinary = (
-        present.where(kind).orderBy(*shuffled).limit(per_class) for kind in ("toxic", "NOT toxic")
+        present.rows.where(kind).orderBy(*shuffled).limit(per_class)
+        for kind in ("toxic", "NOT toxic")
     )
     chosen = F.broadcast(Saved(toxic.union(ordinary)).rows)
     sample = Saved(chosen.join(docs.select(doc_id(), text_bytes()), "doc_id")).rows
     hashed = map_columns(sample, _min_hashes, "doc_id bigint, toxic boolean, min_hash bigint")
     firsts = Saved(hashed.groupBy("min_hash", "toxic").agg(F.min("doc_id").alias("doc_id")))
-    return sample.join(F.broadcast(firsts.rows), "doc_id", "left_semi")
+    return sample.join(F.broadcast(firsts.rows), "doc_id", "left_semi"), stands_for
 
 
 def _count_bigrams(batches: Batches) -> Iterator[Sequence]:
@@ -104,33 +115,37 @@ class Calibration(NamedTuple):
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, margins: np.ndarray, toxic: np.ndarray) -> "Calibration":
-        """Without margins of both classes, the curve just follows the sign of the margin."""
+    def fit(cls, margins: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> "Calibration":
+        """Fit the curve as if each margin had been seen `counts` times.
+
+        Without margins of both classes, the curve just follows the sign of the margin.
+        """
         if toxic.all() or not toxic.any():
             return cls()
         centre = float(np.median(margins[~toxic]))
         width = abs(float(np.median(margins[toxic])) - centre) / 10 + 1e-6
-        return cls(centre, width, *_logistic_fit(np.arcsinh((margins - centre) / width), toxic))
+        values = np.arcsinh((margins - centre) / width)
+        return cls(centre, width, *_logistic_fit(values, toxic, counts))
 
     def probability(self, margin: Column) -> Column:
         log_odds = self.slope * F.asinh((margin - self.centre) / self.width) + self.intercept
         return 1 / (1 + F.exp(-log_odds))
 
 
-def _logistic_fit(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _logistic_fit(values: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method. Platt's soft targets keep them finite."""
-    sizes = np.where(toxic, toxic.sum(), (~toxic).sum())
+    sizes = np.where(toxic, counts[toxic].sum(), counts[~toxic].sum())
     targets = np.where(toxic, sizes + 1, 1) / (sizes + 2)
     features = np.column_stack([values, np.ones(len(values))])
 
     def loss(weights: np.ndarray) -> float:
-        return (np.logaddexp(0, features @ weights) - targets * (features @ weights)).sum()
+        return counts @ (np.logaddexp(0, features @ weights) - targets * (features @ weights))
 
     weights, improvement = np.zeros(2), np.inf
     while improvement > 1e-6:
         chances = (1 + np.tanh(features @ weights / 2)) / 2
-        curvature = features.T * (chances * (1 - chances)) @ features
-        step = np.linalg.pinv(curvature) @ features.T @ (targets - chances)
+        curvature = features.T * (counts * chances * (1 - chances)) @ features
+        step = np.linalg.pinv(curvature) @ features.T @ (counts * (targets - chances))
         best = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
         weights, improvement = best, loss(weights) - loss(best)
     return float(weights[0]), float(weights[1])
@@ -165,7 +180,8 @@ class ToxicityModel:
         The models list at most `model_entries` words and as many bigrams; rarer ones back off.
 
         Models flatter the texts that they have seen. The curve is therefore fitted to the margins
-        that each half of the sample gets from models of the other half.
+        that each half of the sample gets from models of the other half. Each margin is weighted
+        by the inverse of its class's sampling rate, so the bound does not shift the scores.
         """
         spark = docs.sparkSession
 
@@ -178,12 +194,13 @@ class ToxicityModel:
             return margins.drop_null()
 
         with scratch_scope():
-            texts = _training_texts(docs, labels, documents_per_class)
+            texts, stands_for = _training_texts(docs, labels, documents_per_class)
             if (models := _fit_models(texts, model_entries)) is None:
                 return cls(spark, None)
             halves = (F.pmod(F.hash("doc_id"), 2) == half for half in range(2))
             toxic, margins = pa.concat_tables(map(unseen_margins, halves)).columns
-        return cls(spark, models, Calibration.fit(margins.to_numpy(), toxic.to_numpy()))
+        counts = np.where(toxic.to_numpy(), stands_for[True], stands_for[False])
+        return cls(spark, models, Calibration.fit(margins.to_numpy(), toxic.to_numpy(), counts))
 
     def margin(self, text: Column | str) -> Column:
         """The toxic log-likelihood per word less the ordinary one; null without any word."""

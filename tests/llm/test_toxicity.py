@@ -60,6 +60,15 @@ def test_one_mislabelled_text_cannot_make_a_phrase_toxic(spark):
     assert margin <= 0
 
 
+@pytest.mark.parametrize("per_class", [60, 200])
+def test_scores_keep_the_share_of_toxic_labels_whatever_the_sample(spark, per_class):
+    docs = documents(spark, [(n, remark(n, "")) for n in range(1200)])
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(1000)], LABELS)
+    model = ToxicityModel.fit(docs, labels, documents_per_class=per_class)
+    scores = values(docs.where("doc_id >= 1000"), model.score("text"))
+    assert np.median(scores) == pytest.approx(0.1, abs=0.03)
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, None), (None, "c")])
     model = ToxicityModel.fit(docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
