@@ -1,6 +1,7 @@
 """Scoring toxicity by comparing a language model of toxic text with one of ordinary text."""
 
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from chainloom.llm.counting import most_frequent
 from chainloom.llm.documents import doc_id, text_bytes
 from chainloom.llm.kneser_ney import WORD_IDS, ClassModels, Counts, bigrams_of
 from chainloom.llm.tasks import Batches, column_function, map_columns, portions, slices
-from chainloom.llm.words import scrambled
+from chainloom.llm.words import FOLDED
 from chainloom.operators.scratch import Saved, scratch_scope
 
 # The bound on the labelled sample, and so on what is broadcast and collected about it.
@@ -23,22 +24,19 @@ MODEL_ENTRIES = 400_000
 CLASSES = ("ordinary", "toxic")
 
 
-def _min_hashes(batches: Batches) -> Iterator[Sequence]:
-    """The least hash of each text's trigrams, which near copies mostly share."""
+def _digests(batches: Batches) -> Iterator[Sequence]:
+    """A digest of each text's words in order. Copies differ only in case and between words."""
     for batch in slices(batches):
-        bigrams = bigrams_of(batch["text"].to_pylist())
-        starts, has_words = bigrams.offsets[:-1], bigrams.counts > 1
-        own = scrambled(bigrams.values.view(np.uint64))
-        earlier = np.roll(own, 1)
-        earlier[starts] = 0
-        least = np.minimum.reduceat(scrambled(own + 3 * earlier), starts).view(np.int64)
-        yield *batch.select(["doc_id", "toxic"]).filter(has_words).columns, least[has_words]
+        spelled = [b" ".join(text.translate(FOLDED).split()) for text in batch["text"].to_pylist()]
+        has_words = [bool(words) for words in spelled]
+        digests = [sha256(words).digest() for words in spelled if words]
+        yield *batch.select(["doc_id", "toxic"]).filter(has_words).columns, digests
 
 
 def _training_texts(
     docs: DataFrame, labels: DataFrame, per_class: int
 ) -> tuple[DataFrame, dict[bool, float]]:
-    """A bounded sample of each class, in which a family of copies counts about once.
+    """A bounded sample of each class, in which texts with the very same words count once.
 
     With it comes, by `toxic`, the number of labelled ids that a sampled one stands for.
     """
@@ -57,8 +55,8 @@ def _training_texts(
     )
     chosen = F.broadcast(Saved(toxic.union(ordinary)).rows)
     sample = Saved(chosen.join(docs.select(doc_id(), text_bytes()), "doc_id")).rows
-    hashed = map_columns(sample, _min_hashes, "doc_id bigint, toxic boolean, min_hash bigint")
-    firsts = Saved(hashed.groupBy("min_hash", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    hashed = map_columns(sample, _digests, "doc_id bigint, toxic boolean, digest binary")
+    firsts = Saved(hashed.groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id")))
     return sample.join(F.broadcast(firsts.rows), "doc_id", "left_semi"), stands_for
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from chainloom.llm.kneser_ney import WORD_IDS, ClassModels, Counts, bigrams_of
 from chainloom.llm.queries import toxicity_scores
-from chainloom.llm.toxicity import ToxicityModel
+from chainloom.llm.toxicity import ToxicityModel, _training_texts
 from tests.llm.corpus import ODD_TEXTS, arrow_documents, documents, prose
 from tests.rows import values
 
@@ -69,6 +69,14 @@ def test_scores_keep_the_share_of_toxic_labels_whatever_the_sample(spark, per_cl
     assert np.median(scores) == pytest.approx(0.1, abs=0.03)
 
 
+def test_training_leaves_out_copies_but_not_texts_that_share_a_passage(spark):
+    rows = [(n, f"{prose(0, 30)} {prose(n, 30)}") for n in range(1, 41)]
+    rows += [(41, rows[0][1]), (42, f"{rows[1][1].upper()} !"), (43, " ? ")]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    texts, _ = _training_texts(documents(spark, rows), labels, per_class=100)
+    assert values(texts, "doc_id") == list(range(1, 41))
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, None), (None, "c")])
     model = ToxicityModel.fit(docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
