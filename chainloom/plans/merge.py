@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.amounts import total
 from chainloom.ingest.messages import accepted_rows
+from chainloom.operators.key_filter import KeyFilter, repeated
+from chainloom.operators.ranking import first_per_key
 from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.operators.skew import matching
 from chainloom.plans.daily_marts import DailyMart
-from chainloom.plans.staging import EARLIEST_FIRST, keep_earliest, store_staged
+from chainloom.plans.staging import EARLIEST_FIRST, store_staged
 from chainloom.sources.inputs import Data, read_input
 from chainloom.sources.transaction_table import (
     RAW_TABLE,
@@ -28,32 +30,36 @@ from chainloom.sources.warehouse import Warehouse, days_in, on_days
 class StagedMerge:
     """The changes that new transactions make to a stored staged table.
 
-    Only the 8-byte `hash_key` is read across the whole table. New hashes are appended, and a
-    partition is rewritten only if it loses a row to an earlier copy. Merging the same rows again
-    changes nothing, and completes a merge that was interrupted.
+    Only the 8-byte `hash_key` is read across the whole table, and only rows that may share theirs
+    are shuffled by hash. New hashes are appended. A partition is rewritten only if it loses a row
+    to an earlier copy, and its other rows are copied without a shuffle. Merging the same rows
+    again changes nothing, and completes a merge that was interrupted.
     """
 
     def __init__(self, staged: TransactionTable, arrivals: DataFrame):
         self._staged = staged
         self._tag = f"merge-{uuid.uuid4().hex[:12]}:"
-        tagged = keep_earliest(arrivals).withColumn("written_by", F.lit(self._tag + "inserted"))
-        candidates = Saved(to_stored(tagged), partitions=F.collect_set(partition_name()))
-        self._winners = candidates.rows
-        self._losers = candidates.rows.where(F.lit(False))
-        self._shrinking: list[str] = []
-        self.days = days_of(candidates.measures["partitions"])
-
-        stored = staged.read()
-        found = matching(stored, candidates, ["hash_key"]).select("hash_key", "block_date")
+        tagged = arrivals.withColumn("written_by", F.lit(self._tag + "inserted"))
+        arrived = Saved(to_stored(tagged))
+        stored, key = staged.read(), F.col("hash_key")
+        found = matching(stored, arrived, ["hash_key"]).select("hash_key", "block_date")
         known = Saved(found, days=days_in("block_date"))
-        if known.count:
+        self._contested = KeyFilter(known.rows.select(key).union(repeated(arrived.rows, key)))
+
+        challengers, self._winners = self._contested.split(arrived.rows, key)
+        self._losers = arrived.rows.where(F.lit(False))
+        self._shrinking: list[str] = []
+        self.days = set(self._winners.agg(days_in("block_date")).first()[0])
+        if self._contested.words.count:
             nearby = stored.where(on_days("block_date", known.measures["days"]))
-            self._contest(candidates.rows, matching(nearby, known, ["hash_key"]))
+            rivals, _ = self._contested.split(nearby, key)
+            self._contest(challengers, matching(rivals, known, ["hash_key"]))
 
-    def _contest(self, candidates: DataFrame, rivals: DataFrame) -> None:
-        """Let each candidate meet the stored row of its hash, which wins a tie."""
+    def _contest(self, challengers: DataFrame, rivals: DataFrame) -> None:
+        """Let the earliest new row of each hash meet the stored one, which wins a tie."""
         is_new = F.coalesce(F.col("written_by").startswith(self._tag), F.lit(False))
         order = [F.expr(TRUE_CHAIN) if name == "chain" else name for name in EARLIEST_FIRST]
+        candidates = first_per_key(challengers, ["tx_hash"], order)
         copies = Window.partitionBy("tx_hash").orderBy(*order, is_new)
         ranked = candidates.unionByName(rivals).withColumns(
             {
@@ -68,15 +74,18 @@ class StagedMerge:
         )
         tag = F.when(F.col("replaces"), self._tag + "updated").otherwise(F.col("written_by"))
         winners = changes.rows.where("wins").withColumn("written_by", tag)
-        self._winners = winners.select(*candidates.columns)
+        self._winners = self._winners.unionByName(winners.select(*candidates.columns))
         self._losers = changes.rows.where("NOT wins")
         self._shrinking = list(changes.measures["shrinking"])
-        self.days = days_of(changes.measures["partitions"])
+        self.days |= days_of(changes.measures["partitions"])
 
-    def _merged(self, partitions: Column) -> DataFrame:
-        stored = self._staged.read().where(partitions)
-        kept = stored.join(self._losers, ["tx_hash", "chain", "block_date"], "left_anti")
-        return kept.unionByName(self._winners.where(partitions))
+    def _rewrite(self, rewritten: Column) -> None:
+        stored = self._staged.read().where(rewritten)
+        rivals, untouched = self._contested.split(stored, F.col("hash_key"))
+        kept = rivals.join(self._losers, ["tx_hash", "chain", "block_date"], "left_anti")
+        merged = kept.unionByName(self._winners.where(rewritten))
+        partitions = [name.split("/") for name in self._shrinking]
+        self._staged.replace_partitions(merged, partitions, untouched)
 
     def apply(self) -> None:
         """Write the changes. Winners go in before losers go out, so no hash is ever absent."""
@@ -85,8 +94,7 @@ class StagedMerge:
             appended = self._winners.where(~rewritten)
             self._staged.append(appended.hint("rebalance", "chain", "block_date"))
         if self._shrinking:
-            partitions = [name.split("/") for name in self._shrinking]
-            self._staged.replace_partitions(self._merged(rewritten), partitions)
+            self._rewrite(rewritten)
 
     def action(self) -> Column:
         """What this merge did to a stored row: `inserted`, `updated` or `kept`."""

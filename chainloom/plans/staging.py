@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.operators.key_filter import KeyFilter, repeated
 from chainloom.operators.ranking import first_per_key
+from chainloom.operators.scratch import scratch_scope
 from chainloom.schemas import TIME_COLUMNS, TRANSACTION_COLUMNS
 from chainloom.sources.inputs import Data, Dataset, read_input
 from chainloom.sources.transaction_table import RAW_TABLE, STAGED_TABLE, TransactionTable, to_stored
@@ -51,9 +53,19 @@ def read_staged(
 def store_staged(
     warehouse: Warehouse, raw: DataFrame, name: str = STAGED_TABLE
 ) -> TransactionTable:
-    """Rebuild a staged table from raw rows."""
-    staged = TransactionTable(warehouse, name)
-    staged.rebuild(to_stored(keep_earliest(raw)))
+    """Rebuild a staged table from raw rows.
+
+    A first scan finds the hashes that repeat. Only their rows are sorted and shuffled by hash,
+    and all others go straight to their partition.
+    """
+    staged, key, size = TransactionTable(warehouse, name), F.xxhash64("tx_hash"), raw.count()
+    with scratch_scope():
+        copies, single = KeyFilter(repeated(raw, key)).split(raw, key)
+        folder = staged.prepare(to_stored(single.unionByName(keep_earliest(copies))))
+    if raw.count() != size:
+        # A running load has added rows, which may be copies that the first scan did not see.
+        folder = staged.prepare(to_stored(keep_earliest(raw)))
+    staged.publish(folder)
     return staged
 
 

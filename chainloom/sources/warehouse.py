@@ -192,17 +192,28 @@ class Table:
         """Replace all rows. `rows` may be computed from the table itself."""
         self.publish(self.prepare(rows))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[str]]) -> None:
-        """Make `rows` the contents of the listed partitions. Those without rows end up empty."""
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Sequence[str]],
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Make `rows` the contents of the listed partitions. Those without rows end up empty.
+
+        `carried` are further rows, as in `prepare`.
+        """
         self.open()
-        folder = self.prepare(rows, kind="parts")
+        folder = self.prepare(rows, kind="parts", carried=carried)
         for values in partitions:
             path = "/".join(f"{name}={value}" for name, value in zip(self._partition_by, values))
             files.make_folder(self.spark, f"{self._root}/{folder}/{path}")
         self.publish(folder)
 
-    def prepare(self, rows: DataFrame, kind: str = "whole") -> str:
-        """Write rows to a new folder, which readers ignore until it is published."""
+    def prepare(self, rows: DataFrame, kind: str = "whole", carried: DataFrame | None = None) -> str:
+        """Write rows to a new folder, which readers ignore until it is published.
+
+        Rows `carried` over from the table lie by partition already, and join them unshuffled.
+        """
         if self._append_only:
             raise ValueError(f"{self.name} is append-only")
         self._folder_in_catalog(self.name)
@@ -211,6 +222,8 @@ class Table:
         if self._partition_by:
             # Gives each partition few files, and splits a large one over several tasks.
             rows = rows.hint("rebalance", *self._partition_by)
+        if carried is not None:
+            rows = carried.unionByName(rows)
         writer = rows.write.format(self._format).options(**self._options)
         writer.partitionBy(*self._partition_by).save(f"{self._root}/{folder}")
         return folder

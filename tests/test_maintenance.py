@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chainloom.operators import key_filter, ranking
 from chainloom.plans.backfill import backfill_missing_blocks
 from chainloom.plans.daily_marts import DailyMart
 from chainloom.plans.gap_repair import close_block_gaps
 from chainloom.plans.merge import StagedMerge, merge_staged_increment, refresh_daily_summary
 from chainloom.plans.raw_table import compact, open_raw_table, replay
-from chainloom.plans.staging import with_stored_staging
+from chainloom.plans.staging import store_staged, with_stored_staging
 from chainloom.sources.topics import LandedTopics
 from chainloom.sources.transaction_table import to_stored
 from chainloom.sources.warehouse import Table
@@ -58,6 +59,51 @@ def test_merging_twice_changes_nothing(spark, arrivals, warehouse):
     assert set(values(again, "merge_action")) == {"kept"}
 
 
+@pytest.fixture
+def crowded(arrivals) -> str:
+    """The same, with a repeated hash and many single ones both in the table and in the messages."""
+    stored = [transaction(f"old {n}", DAY) for n in range(40)]
+    stored += [transaction("twice", DAY), transaction("twice", 2 * DAY)]
+    new = [record(f"new {n}") for n in range(40)] + [record("resent", DAY), record("resent")]
+    messages = [message(*sent) for sent in enumerate(new, 10)]
+    return land(arrivals, raw_transactions=stored, topic_messages=messages)
+
+
+def test_only_rows_that_share_a_hash_are_ranked(spark, crowded, monkeypatch):
+    top_per_group, ranked = ranking.top_per_group, set()
+
+    def noting(rows, *arguments):
+        ranked.update(values(rows, "tx_hash"))
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(ranking, "top_per_group", noting)
+    actions = values(merge_staged_increment(spark, crowded), "merge_action")
+    assert actions == ["inserted"] * 42 + ["kept"] * 43 + ["updated"]
+    assert ranked == {"twice", "resent", "moved", "kept", "far"}
+
+
+def test_a_full_key_filter_changes_no_row(spark, crowded, monkeypatch):
+    columns = "tx_hash", "chain", F.day("block_timestamp"), "merge_action"
+    expected = values(merge_staged_increment(spark, crowded), *columns)
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 1)
+    monkeypatch.setattr(key_filter, "_bits", lambda key: F.lit(1))
+    assert values(merge_staged_increment(spark, crowded), *columns) == expected
+
+
+def test_a_copy_that_is_loaded_during_staging_is_not_stored_twice(
+    spark, arrivals, warehouse, monkeypatch
+):
+    raw, split = open_raw_table(warehouse, arrivals), key_filter.KeyFilter.split
+
+    def load_first(*arguments):
+        raw.append(to_stored(table(spark, "raw_transactions", [transaction("kept", 2 * DAY)])))
+        return split(*arguments)
+
+    monkeypatch.setattr(key_filter.KeyFilter, "split", load_first)
+    staged = store_staged(warehouse, raw.transactions())
+    assert values(staged.read(), "tx_hash") == ["far", "kept", "moved"]
+
+
 def test_an_interrupted_merge_is_completed_by_the_next(spark, arrivals, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interrupted"):
         patch.setattr(Table, "replace_partitions", fail)
