@@ -1,6 +1,7 @@
 """Merging, refreshing, replaying, compacting and backfilling, each of them more than once."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainloom.operators import key_filter, ranking
@@ -124,6 +125,27 @@ def test_a_refresh_rewrites_only_the_affected_days(spark, arrivals, warehouse, a
     assert files_of(spark, name, first_day) == untouched
 
 
+def test_a_refresh_copies_the_rest_of_a_day_without_a_shuffle(spark, crowded, monkeypatch):
+    save, plans = DataFrameWriter.save, []
+
+    def noting(writer, path):
+        if "/staged_transactions/" in path and path.endswith("parts"):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    summary = refresh_daily_summary(spark, crowded)
+    counts = values(summary, F.day("block_date"), "chain", "tx_count_before", "tx_count")
+    assert counts == [
+        (11, "base", 0, 1),
+        (11, "ethereum", 1, 43),
+        (12, "ethereum", 42, 41),
+        (16, "ethereum", 1, 1),
+    ]
+    (plan,) = plans
+    assert "Exchange" not in plan.partition("FileScan")[0]
+
+
 def stage_for_marts(spark, data, warehouse) -> None:
     with_stored_staging(warehouse, data)
 
