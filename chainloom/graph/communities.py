@@ -4,27 +4,72 @@ See Blondel et al., "Fast unfolding of communities in large networks" (2008). No
 neighbouring community that raises modularity most; then each community becomes one node and the
 search starts over. Unlike label propagation, modularity discounts links to large communities,
 so that an exchange does not swallow the graph.
+
+A larger graph takes more sweeps, and most of them move few nodes. So the arcs stay grouped by node
+from sweep to sweep, and only the recent moves travel.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.amounts import total
 from chainloom.graph.payments import PaymentGraph
 from chainloom.marts.flows import read_transfers
-from chainloom.operators.scratch import Saved
-from chainloom.operators.skew import hot_keys, lookup, salted_join, with_group_totals
+from chainloom.operators.scratch import Saved, scratch_scope
+from chainloom.operators.skew import hot_keys, lookup, may_broadcast, salted_join, with_group_totals
 from chainloom.sources.inputs import Data
 
 log = logging.getLogger(__name__)
 
 # Differences in modularity up to this are rounding errors.
 ROUNDING = 1e-12
+# With more than one move for so many arcs, it is cheaper to label the arcs anew.
+ARCS_PER_MOVE = 16
+# Fewer arcs are not worth a task of their own, and more would not be summed in its memory.
+MIN_TASK_ARCS, MAX_TASK_ARCS = 20_000, 1_000_000
+
+
+@dataclass(frozen=True)
+class _Division:
+    """Each node's community: that of `members`, unless it is in the `moves` made since.
+
+    A move has its `sweep`, the `node` and its `degree`, and the communities `left` and `joined`,
+    each with its `label` and its `volume` before that sweep.
+    """
+
+    members: Saved
+    moves: Saved | None = None
+
+    def _latest_labels(self) -> DataFrame:
+        return self.moves.rows.groupBy("node").agg(F.max_by("joined.label", "sweep").alias("now"))
+
+    def rows(self) -> DataFrame:
+        """Each `node` with its `degree` and present `label`."""
+        if not self.moves:
+            return self.members.rows
+        moved = self.members.rows.join(self._latest_labels(), "node", "left")
+        return moved.select("node", "degree", F.coalesce("now", "label").alias("label"))
+
+    def update(self, offers: DataFrame) -> DataFrame:
+        """Bring offers that were made from `members` up to date, without shuffling them."""
+        if not self.moves:
+            return offers
+        lost = self.moves.rows.select("sweep", "left.*", (-F.col("degree")).alias("change"))
+        changes = lost.union(self.moves.rows.select("sweep", "joined.*", "degree"))
+        volumes = changes.groupBy("label").agg(F.min_by("volume", "sweep") + F.sum("change"))
+        updates = ("other", "label", self._latest_labels()), ("label", "volume", volumes)
+        for key, column, news in updates:
+            offers = offers.join(F.broadcast(news.toDF(key, "now")), key, "left")
+            offers = offers.withColumn(column, F.coalesce("now", column)).drop("now")
+        return offers
 
 
 class _Level:
@@ -54,21 +99,23 @@ class _Level:
         two in a row bring nothing. Simultaneous moves can do harm, so the best state is kept.
         """
         outward = self.links.rows.where("node != other")
-        arcs = Saved(salted_join(outward, self.nodes.rows, ["node"], self._hubs))
-        best = members = Saved(self.nodes.rows.withColumn("label", F.col("node")))
-        best_merit, idle = -math.inf, 0
-        while idle < 2:
-            placed = with_group_totals(members, "label", volume=F.sum("degree"))
-            moved = Saved(self._sweep(arcs.rows, placed, next(sweep_numbers)), merit=F.sum("merit"))
-            outdated, idle = members, idle + 1
-            if moved.measures["merit"] > best_merit + ROUNDING:
-                outdated, best, best_merit, idle = best, members, moved.measures["merit"], 0
-            if outdated is not best:
-                outdated.discard()
-            members = moved
-        members.discard()
-        arcs.discard()
-        return best
+        with scratch_scope() as spared:
+            arcs = Saved(salted_join(outward, self.nodes.rows, ["node"], self._hubs))
+            members = self.nodes.rows.withColumn("label", F.col("node"))
+            best_merit, idle = -math.inf, 0
+            while idle < 2:
+                division, few_moves = _Division(Saved(members)), True
+                with self._offers(arcs, division.members) as offers:
+                    while idle < 2 and few_moves:
+                        merit, moves = self._sweep(offers, division, next(sweep_numbers))
+                        idle += 1
+                        if merit > best_merit + ROUNDING:
+                            best, best_merit, idle = division, merit, 0
+                        division, moved = _Division(division.members, moves), moves.count
+                        few_moves = may_broadcast(moved) and moved * ARCS_PER_MOVE <= arcs.count
+                members = division.rows()
+            spared.append(result := Saved(best.rows()))
+        return result
 
     def contract(self, members: Saved) -> "_Level":
         """The level whose nodes are the communities. This one cannot be used afterwards."""
@@ -81,31 +128,70 @@ class _Level:
         self.nodes.discard()
         return coarser
 
-    def _sweep(self, arcs: DataFrame, placed: DataFrame, number: int) -> DataFrame:
-        """Let all nodes pick their best community at once. `volume` is a community's degree.
+    @contextmanager
+    def _offers(self, arcs: Saved, members: Saved) -> Iterator[list[DataFrame]]:
+        """Cache the arcs with the `label` and `volume`, or degree, of their other end's community.
 
-        `merit` is what a node added to modularity where it was, but for a constant.
+        Every node also gets a weightless arc to itself. A node's arcs share a partition, except
+        for those of hubs, which are spread over a table of their own.
         """
-        option = ["node", "degree", "label", "volume"]
+        placed = with_group_totals(members, "label", volume=F.sum("degree"))
         neighbours = placed.select(F.col("node").alias("other"), "label", "volume")
-        offers = salted_join(arcs, neighbours, ["other"], self._hubs)
-        options = (
-            offers.select(*option, "weight", F.lit(False).alias("is_own"))
-            .union(placed.select(*option, F.lit(0.0), F.lit(True)))
-            .groupBy(*option)
-            .agg(F.sum("weight").alias("pull"), F.bool_or("is_own").alias("is_own"))
+        own = placed.withColumns({"other": F.col("node"), "weight": F.lit(0.0)})
+        offers = Saved(salted_join(arcs.rows, neighbours, ["other"], self._hubs).unionByName(own))
+        partitions = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(partitions, offers.count // MIN_TASK_ARCS)
+        tasks = max(tasks, offers.count // MAX_TASK_ARCS + 1)
+        of_hub = F.xxhash64("node").isin(list(self._hubs))
+        parts = [offers.rows.where(~of_hub).repartition(tasks, "node")]
+        if self._hubs:
+            parts.append(offers.rows.where(of_hub).repartition(tasks, "other"))
+        try:
+            for part in parts:
+                # Spark relies on the partitioning of a cached table only once it is filled.
+                part.persist().count()
+            yield parts
+        finally:
+            for part in parts:
+                part.unpersist()
+            offers.discard()
+
+    def _choices(self, offers: DataFrame) -> DataFrame:
+        """Each node's own community as `left`, and its best one as `joined`.
+
+        `merit` is what a node adds to modularity where it is, but for a constant.
+        """
+        options = offers.groupBy("node", "degree", "label", "volume").agg(
+            F.sum("weight").alias("pull"), F.expr("bool_or(node = other)").alias("is_own")
         )
         is_own = F.col("is_own")
         others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
         gain = F.col("pull") - F.col("degree") * others / self._whole
-        best = F.max(F.struct(gain, is_own, "label"))["label"]
-        own = F.max(F.when(is_own, F.col("label")))
+        fields = "label", "volume"
+        best = F.max(F.struct(gain, is_own, *fields))
+        return options.groupBy("node", "degree").agg(
+            F.max(F.when(is_own, F.struct(*fields))).alias("left"),
+            F.struct(*(best[name].alias(name) for name in fields)).alias("joined"),
+            (F.max(F.when(is_own, gain)) / self._whole).alias("merit"),
+        )
+
+    def _sweep(
+        self, offers: list[DataFrame], division: _Division, number: int
+    ) -> tuple[float, Saved]:
+        """Let all nodes pick their best community at once.
+
+        Returns the merit of `division`, and its moves together with the new ones.
+        """
+        choices = reduce(DataFrame.union, (self._choices(division.update(part)) for part in offers))
+        choices = choices.observe(seen := Observation(), F.sum("merit").alias("merit"))
+        best, own = F.col("joined.label"), F.col("left.label")
         # Moves go only up a random order of the communities, and only down it in the next sweep,
         # so that two neighbours cannot swap places.
         rises = F.xxhash64(best, F.lit(number // 2)) > F.xxhash64(own, F.lit(number // 2))
-        chosen = F.when(rises == bool(number % 2), best).otherwise(own)
-        merit = F.max(F.when(is_own, gain)) / self._whole
-        return options.groupBy("node", "degree").agg(chosen.alias("label"), merit.alias("merit"))
+        moving = choices.where((best != own) & (rises == bool(number % 2)))
+        new = moving.drop("merit").withColumn("sweep", F.lit(number))
+        moves = Saved(new.union(division.moves.rows) if division.moves else new)
+        return seen.get["merit"], moves
 
 
 def louvain(graph: PaymentGraph) -> DataFrame:

@@ -1,13 +1,14 @@
 """Graph jobs, against brute force on a graph with a hub, long chains, rings and odd rows."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, count, pairwise
 from random import Random
 from unittest.mock import Mock
 
 import pytest
 
 from chainloom.definitions import definition
+from chainloom.graph import communities
 from chainloom.graph.communities import address_communities
 from chainloom.graph.components import address_components
 from chainloom.graph.cycles import circular_flow_groups
@@ -15,7 +16,7 @@ from chainloom.graph.forks import orphaned_transactions, resolve_forks
 from chainloom.graph.funding import funding_roots
 from chainloom.graph.pagerank import address_pagerank
 from chainloom.graph.tracing import trace_flagged_funds
-from chainloom.operators import scratch
+from chainloom.operators import scratch, skew
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import address, block, entry, frame, land, response, transaction, values
 
@@ -174,6 +175,25 @@ def test_the_community_search_ends_only_when_no_merge_would_help(spark, inbox):
         assert modularity(edges, merged) <= modularity(edges, community) + 1e-12
 
 
+def test_sweeps_that_move_few_nodes_leave_the_arcs_in_place(spark, monkeypatch):
+    links = [pair for n in range(0, 30, 10) for pair in combinations(range(n, n + 10), 2)]
+    links += [*pairwise(range(29, 36)), *((36, n) for n in range(36))]
+    arcs = [(*ends, 1.0) for a, b in links for ends in ((a, b), (b, a))]
+    joins = []
+
+    def noting(rows, other, keys, hot):
+        joins.append(keys)
+        return skew.salted_join(rows, other, keys, hot)
+
+    monkeypatch.setattr(communities, "salted_join", noting)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    level, sweeps = communities._Level(spark.createDataFrame(arcs)), count()
+    found = values(level.regroup(sweeps).rows, "node", "label")
+    assert joins.count(["other"]) < next(sweeps) - 2
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    assert values(level.regroup(count()).rows, "node", "label") == found
+
+
 def test_forks_are_judged_by_their_farthest_descendant(spark, inbox, as_if_large):
     links = [(n, f"main{n}", f"main{n - 1}") for n in range(1, 71)]
     links += [(5, "side5", "main4"), (6, "side6", "side5"), (70, "rival", "main69")]
