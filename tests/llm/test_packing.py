@@ -1,6 +1,7 @@
 """Retrieval packing: every id once, full sequences, and related documents together."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -99,3 +100,23 @@ def test_a_seed_draws_the_best_unused_documents_of_all_shards(
             assert piece.doc_id == max(sorted(undrawn), key=scores.item)
             assert piece.score == pytest.approx(scores[piece.doc_id])
             undrawn.remove(piece.doc_id)
+
+
+def test_pieces_do_not_pile_up_as_python_objects(spark, tokenizer_file, library_ids, monkeypatch):
+    pieces, peaks = packing.WindowFiller.pieces, []
+
+    def traced(filler):
+        made = pieces(filler)
+        yield next(made)
+        tracemalloc.start()
+        try:
+            yield from made
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(packing.WindowFiller, "pieces", traced)
+    text = prose(1, 30_000)
+    packed = pack_documents(documents(spark, [(1, text)]), tokenizer_file, 0, window=1)
+    assert packed.count() == len(library_ids(text)) + 1
+    assert peaks[0] < 2**21
