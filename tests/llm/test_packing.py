@@ -102,6 +102,48 @@ def test_a_seed_draws_the_best_unused_documents_of_all_shards(
             undrawn.remove(piece.doc_id)
 
 
+@pytest.mark.parametrize("depth", [1, 5, 200])
+def test_a_search_skips_only_shards_without_a_better_match(monkeypatch, depth):
+    statistics = CorpusStatistics(np.ones(packing.TERMS, np.float32), 100)
+    long = [prose(n % 20, 150, vocabulary=900).encode() for n in range(60)]
+    short = [prose(n, 2, vocabulary=900).encode() for n in range(30)]
+    texts = long + short + [b""] * 30
+    seeds = [ShardIndex([text], statistics).terms.values for text in long[:7]]
+    whole = ShardIndex(texts, statistics)
+    scores = [whole.scores(seed) for seed in range(7)]
+    answers, scored = packing.TermIndex.answers, []
+
+    def noting(index, *queries):
+        scored.append(first)
+        return answers(index, *queries)
+
+    monkeypatch.setattr(packing.TermIndex, "answers", noting)
+    matches = packing.SeedMatches(packing.Queries.of(seeds), depth)
+    # The second shard has copies of texts in the first, which win their ties.
+    for first in (30, 0, 60, 90):
+        shard = ShardIndex(texts[first : first + 30], statistics)
+        matches.search(shard.terms, shard.weights.values, np.arange(first, first + 30))
+    for own, best in zip(scores, np.vstack(matches.best), strict=True):
+        found = packing.LAST_NUMBER - (np.sort(best[best > 0])[::-1] & packing.LAST_NUMBER)
+        assert found.tolist() == [n for n in np.argsort(-own, kind="stable")[:depth] if own[n]]
+    assert scored == ([30, 0] if depth < len(long) else [30, 0, 60])
+
+
+def test_finished_documents_are_not_read_again(spark, tokenizer_file, monkeypatch):
+    best, sizes = packing.CorpusSearch.best, []
+
+    def noting(search, *arguments):
+        if not search.held:
+            sizes.append(search._rows.count())
+        return best(search, *arguments)
+
+    monkeypatch.setattr(packing.CorpusSearch, "best", noting)
+    docs = documents(spark, [(n, prose(n, 6, vocabulary=40)) for n in range(48)])
+    pieces = pack_documents(docs, tokenizer_file, 0, window=40, shard_bytes=4000)
+    assert set(values(pieces, "doc_id")) == set(range(48))
+    assert sizes[0] == 48 and sizes[-1] <= 24
+
+
 def test_pieces_do_not_pile_up_as_python_objects(spark, tokenizer_file, library_ids, monkeypatch):
     pieces, peaks = packing.WindowFiller.pieces, []
 
