@@ -24,7 +24,7 @@ from chainloom.sources.transaction_table import (
     partition_name,
     to_stored,
 )
-from chainloom.sources.warehouse import Warehouse, days_in, on_days
+from chainloom.sources.warehouse import Warehouse, days_in, on_days, write_defaults
 
 
 class StagedMerge:
@@ -40,7 +40,8 @@ class StagedMerge:
         self._staged = staged
         self._tag = f"merge-{uuid.uuid4().hex[:12]}:"
         tagged = arrivals.withColumn("written_by", F.lit(self._tag + "inserted"))
-        arrived = Saved(to_stored(tagged))
+        with write_defaults(arrivals.sparkSession):
+            arrived = Saved(to_stored(tagged))
         stored, key = staged.read(), F.col("hash_key")
         found = matching(stored, arrived, ["hash_key"]).select("hash_key", "block_date")
         known = Saved(found, days=days_in("block_date"))

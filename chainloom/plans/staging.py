@@ -16,6 +16,8 @@ EARLIEST_FIRST = (
     *TIME_COLUMNS,
     *(name for name in TRANSACTION_COLUMNS if name not in ("tx_hash", *TIME_COLUMNS)),
 )
+# Without a shuffle, a table may get so many files for each partition, and one for so many rows.
+FILES_PER_PARTITION, ROWS_PER_FILE = 2, 10_000
 
 
 def keep_earliest(raw: DataFrame) -> DataFrame:
@@ -50,18 +52,33 @@ def read_staged(
     return rows if is_stored else first_per_key(rows, ["tx_hash"], order)
 
 
+def _layout(raw: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether they would make few files if written as they are read."""
+    placed = to_stored(raw).select(F.spark_partition_id().alias("task"), "chain", "block_date")
+    files = placed.groupBy(*placed.columns).count()
+    totals = F.sum("count"), F.count("*"), F.count_distinct("chain", "block_date")
+    size, file_count, partitions = (total or 0 for total in files.agg(*totals).first())
+    return size, file_count <= FILES_PER_PARTITION * partitions + size // ROWS_PER_FILE
+
+
 def store_staged(
     warehouse: Warehouse, raw: DataFrame, name: str = STAGED_TABLE
 ) -> TransactionTable:
     """Rebuild a staged table from raw rows.
 
     A first scan finds the hashes that repeat. Only their rows are sorted and shuffled by hash,
-    and all others go straight to their partition.
+    and all others go straight to their partition. If the raw rows lie by day, as a load leaves
+    them, that takes no shuffle either.
     """
-    staged, key, size = TransactionTable(warehouse, name), F.xxhash64("tx_hash"), raw.count()
+    staged, key = TransactionTable(warehouse, name), F.xxhash64("tx_hash")
+    size, lies_by_day = _layout(raw)
     with scratch_scope():
         copies, single = KeyFilter(repeated(raw, key)).split(raw, key)
-        folder = staged.prepare(to_stored(single.unionByName(keep_earliest(copies))))
+        earliest, single = to_stored(keep_earliest(copies)), to_stored(single)
+        if lies_by_day:
+            folder = staged.prepare(earliest, carried=single)
+        else:
+            folder = staged.prepare(single.unionByName(earliest))
     if raw.count() != size:
         # A running load has added rows, which may be copies that the first scan did not see.
         folder = staged.prepare(to_stored(keep_earliest(raw)))

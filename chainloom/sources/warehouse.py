@@ -13,7 +13,7 @@ known by a view, which is replaced.
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ PUBLISHED = "_PUBLISHED"
 FIRST_FOLDER = "00000000-whole"
 FOLDER_PROPERTY = "chainloom.folder"
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+WRITE_DEFAULTS = {
+    # The tables are mostly hex text, which Spark's default codec hardly shrinks.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A task with rows of fewer partitions keeps a file open for each, and so sorts and spills none.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def quoted(text: str) -> str:
@@ -39,6 +45,16 @@ def own_attempt(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, ATTEMPT_SETTING, str(uuid.uuid4().int % 2**31))
 
 
+@contextmanager
+def write_defaults(spark: SparkSession) -> Iterator[None]:
+    """Write wide rows with little disk during the block. What the session has set itself stays."""
+    with ExitStack() as settings:
+        for key, value in WRITE_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
+                settings.enter_context(setting(spark, key, value))
+        yield
+
+
 def _folders_in_use(spark: SparkSession, table_root: str) -> list[str]:
     """A table's last whole folder, and the parts published since."""
     markers = files.glob(spark, f"{table_root}/*/{PUBLISHED}")
@@ -184,7 +200,7 @@ class Table:
         columns = self.read().columns
         # A stream's batches belong to a session of their own, and each session caches listings.
         rows.sparkSession.catalog.refreshTable(self.stored_name)
-        with own_attempt(rows.sparkSession):
+        with own_attempt(rows.sparkSession), write_defaults(rows.sparkSession):
             rows.select(*columns).write.insertInto(self.stored_name)
         self.spark.catalog.refreshTable(self.stored_name)
 
@@ -212,7 +228,7 @@ class Table:
     def prepare(self, rows: DataFrame, kind: str = "whole", carried: DataFrame | None = None) -> str:
         """Write rows to a new folder, which readers ignore until it is published.
 
-        Rows `carried` over from the table lie by partition already, and join them unshuffled.
+        The `carried` rows lie by partition already, and join them unshuffled.
         """
         if self._append_only:
             raise ValueError(f"{self.name} is append-only")
@@ -225,7 +241,8 @@ class Table:
         if carried is not None:
             rows = carried.unionByName(rows)
         writer = rows.write.format(self._format).options(**self._options)
-        writer.partitionBy(*self._partition_by).save(f"{self._root}/{folder}")
+        with write_defaults(rows.sparkSession):
+            writer.partitionBy(*self._partition_by).save(f"{self._root}/{folder}")
         return folder
 
     def publish(self, folder: str) -> None:

@@ -11,6 +11,7 @@ from chainloom.plans.gap_repair import close_block_gaps
 from chainloom.plans.merge import StagedMerge, merge_staged_increment, refresh_daily_summary
 from chainloom.plans.raw_table import compact, open_raw_table, replay
 from chainloom.plans.staging import store_staged, with_stored_staging
+from chainloom.session import setting
 from chainloom.sources.topics import LandedTopics
 from chainloom.sources.transaction_table import to_stored
 from chainloom.sources.warehouse import Table
@@ -146,6 +147,37 @@ def test_a_refresh_copies_the_rest_of_a_day_without_a_shuffle(spark, crowded, mo
     assert "Exchange" not in plan.partition("FileScan")[0]
 
 
+def test_raw_rows_that_lie_by_day_are_staged_without_a_shuffle(spark, crowded, monkeypatch):
+    save, plans = DataFrameWriter.save, []
+
+    def noting(writer, path):
+        if "/staged_transactions/" in path and path.endswith("whole"):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    assert values(refresh_daily_summary(spark, crowded), "tx_count_before") == [0, 1, 1, 42]
+    (plan,) = plans
+    assert "Exchange" not in plan.partition("FileScan")[0]
+
+
+def test_scattered_raw_rows_are_gathered_into_few_files(spark, warehouse):
+    rows = [transaction(f"hash {n}", n % 2 * DAY) for n in range(80)]
+    raw = table(spark, "raw_transactions", rows).repartition(8, "tx_hash")
+    staged = store_staged(warehouse, raw)
+    assert staged.read().count() == 80 and len(files_of(spark, staged.name)) == 2
+
+
+def test_staged_files_are_zstd_unless_the_session_has_a_codec(spark, warehouse):
+    def codecs() -> set[str]:
+        staged = store_staged(warehouse, table(spark, "raw_transactions", [transaction("a")]))
+        return {path.split(".")[-2] for path in staged.read().inputFiles()}
+
+    assert codecs() == {"zstd"}
+    with setting(spark, "spark.sql.parquet.compression.codec", "gzip"):
+        assert codecs() == {"gz"}
+
+
 def stage_for_marts(spark, data, warehouse) -> None:
     with_stored_staging(warehouse, data)
 
