@@ -17,10 +17,13 @@ from tests.rows import block, entry, frame, land, message, record, response, tra
 @pytest.fixture
 def places(spark, inbox, warehouse):
     """The options that every command needs. Settings that commands make are undone afterwards."""
-    before = {key: spark.conf.get(key) for key in SQL_DEFAULTS}
+    before = {key: spark.conf.get(key, None) for key in SQL_DEFAULTS}
     yield ["--warehouse", warehouse.root, "--database", warehouse.database, "--data", inbox]
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
