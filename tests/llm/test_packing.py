@@ -129,6 +129,46 @@ def test_a_search_skips_only_shards_without_a_better_match(monkeypatch, depth):
     assert scored == ([30, 0] if depth < len(long) else [30, 0, 60])
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"SCORES_AT_ONCE": 3000, "BUNDLES_AT_ONCE": 5},
+        {"MOST_COMMON": 2, "BUNDLES_AT_ONCE": 2**30},
+    ],
+)
+def test_one_pass_over_a_shard_gives_all_seeds_their_best_matches(monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(packing, name, limit)
+    # Two made-up languages with common words of their own, and rare words that both use.
+    texts = [
+        f"{prose(n, 15, 30).replace('w', 'xy'[n // 150 % 2])} {prose(n, n % 9, 2000)}".encode()
+        for n in range(590)
+    ]
+    texts = [b"", *texts, *texts[:8], b""]
+    statistics = CorpusStatistics(np.linspace(0.1, 9, packing.TERMS, dtype=np.float32), 20)
+    whole = ShardIndex(texts, statistics)
+    vocabulary, columns = np.unique(whole.terms.values, return_inverse=True)
+    weights = np.zeros((len(texts), len(vocabulary)))
+    weights[np.repeat(np.arange(len(texts)), whole.terms.counts), columns] = whole.weights.values
+    scores = ((weights[:300] > 0) @ weights.T).astype(np.float32)
+    expected = np.sort(packing._matches(scores, np.arange(len(texts))) * (scores > 0))[:, -7:]
+    answers, passes = packing.TermIndex.answers, []
+
+    def noting(index, *queries):
+        passes.append(first)
+        return answers(index, *queries)
+
+    monkeypatch.setattr(packing.TermIndex, "answers", noting)
+    seeds = np.split(whole.terms.values, whole.terms.offsets[1:-1])[:300]
+    matches = packing.SeedMatches(packing.Queries.of(seeds), 7)
+    for first in (300, 0):
+        shard = ShardIndex(texts[first : first + 300], statistics)
+        matches.search(shard.terms, shard.weights.values, np.arange(first, first + 300))
+    assert np.sort(np.vstack(matches.best)).tolist() == expected.tolist()
+    assert passes == [300, 0]
+
+
 def test_finished_documents_are_not_read_again(spark, tokenizer_file, monkeypatch):
     best, sizes = packing.CorpusSearch.best, []
 
