@@ -2,9 +2,11 @@
 
 import math
 import tracemalloc
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chainloom.llm import packing
@@ -202,3 +204,34 @@ def test_pieces_do_not_pile_up_as_python_objects(spark, tokenizer_file, library_
     packed = pack_documents(documents(spark, [(1, text)]), tokenizer_file, 0, window=1)
     assert packed.count() == len(library_ids(text)) + 1
     assert peaks[0] < 2**21
+
+
+def test_the_submitting_process_holds_little_beside_the_matches(spark, tokenizer_file):
+    count = 600
+    docs = documents(spark, [(n, f"shared {prose(n, 300)}") for n in range(count)])
+    search = packing.CorpusSearch(packing._encoded(docs, tokenizer_file, 0)[0], 2**20)
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        found = search.best(list(range(count)), np.ones(count, bool), count)
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert [len(found[seed]) for seed in range(count)] == [count] * count
+    assert all(packing.LAST_NUMBER - (found[n][0] & packing.LAST_NUMBER) == n for n in found)
+    assert peak < 1.5 * sum(matches.nbytes for matches in found.values())
+
+
+def test_matches_are_let_go_before_the_next_search(spark, tokenizer_file, monkeypatch):
+    best, earlier, alive = packing.CorpusSearch.best, [], []
+
+    def noting(search, *arguments):
+        alive.append(sum(matches() is not None for matches in earlier))
+        found = best(search, *arguments)
+        earlier.extend(map(weakref.ref, found.values()))
+        return found
+
+    monkeypatch.setattr(packing.CorpusSearch, "best", noting)
+    docs = documents(spark, [(n, prose(n, 6, vocabulary=40)) for n in range(12)])
+    pack_documents(docs, tokenizer_file, 0, window=40, shard_bytes=4000)
+    assert len(alive) > 2 and not any(alive)

@@ -1,5 +1,8 @@
 """Toxicity scores. The rude words are made up for the tests."""
 
+import tracemalloc
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,3 +107,30 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, samples):
     judged = toxicity_scores(spark, larger).where("held_out").join(labels, "doc_id")
     (_, false_alarms), (_, recall) = sorted(judged.groupBy("toxic").avg("predicted").collect())
     assert recall > 0.85 and false_alarms < 0.02
+
+
+def test_a_fit_holds_few_tables_at_once():
+    size, random = 200_000, np.random.default_rng(0)
+    words = np.arange(size)
+    bigrams = Counts(words * WORD_IDS + random.permutation(size), *random.integers(1, 9, (2, size)))
+    continuations, contexts = (Counts(words, *random.uniform(9, 99, (2, size))) for _ in range(2))
+    tracemalloc.start()
+    try:
+        ClassModels.fit(bigrams, continuations, contexts, np.full(2, 99.0 * size))
+        assert tracemalloc.get_traced_memory()[1] < 200 * size
+    finally:
+        tracemalloc.stop()
+
+
+def test_no_models_are_held_while_others_are_fitted(spark, monkeypatch):
+    fit, earlier, alive = ClassModels.fit, [], []
+
+    def noting(*counts):
+        alive.append(sum(models() is not None for models in earlier))
+        earlier.append(weakref.ref(models := fit(*counts)))
+        return models
+
+    monkeypatch.setattr(ClassModels, "fit", noting)
+    docs = documents(spark, [(n, remark(n, "grobnik" * (n % 2))) for n in range(40)])
+    ToxicityModel.fit(docs, spark.createDataFrame([(n, n % 2) for n in range(40)], LABELS))
+    assert alive == [0, 0, 0]
