@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chainloom.operators.scratch import Saved
@@ -21,9 +21,12 @@ def _bits(key: Column) -> Column:
     return reduce(lambda one, other: one.bitwiseOR(other), bits)
 
 
-def repeated(rows: DataFrame, key: Column) -> DataFrame:
-    """The values of `key` that several rows have."""
-    return rows.groupBy(key.alias("key")).count().where("count > 1").select("key")
+def repeated(rows: DataFrame, key: Column, counted: Observation | None = None) -> DataFrame:
+    """The values of `key` that several rows have. `counted` gets the number of all `rows`."""
+    counts = rows.groupBy(key.alias("key")).count()
+    if counted is not None:
+        counts = counts.observe(counted, F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
+    return counts.where("count > 1").select("key")
 
 
 class KeyFilter:

@@ -19,7 +19,6 @@ from chainloom.sources.transaction_table import (
     STAGED_TABLE,
     TRUE_CHAIN,
     TransactionTable,
-    days_of,
     in_partitions,
     partition_name,
     to_stored,
@@ -39,6 +38,7 @@ class StagedMerge:
     def __init__(self, staged: TransactionTable, arrivals: DataFrame):
         self._staged = staged
         self._tag = f"merge-{uuid.uuid4().hex[:12]}:"
+        self._is_new = F.coalesce(F.col("written_by").startswith(self._tag), F.lit(False))
         tagged = arrivals.withColumn("written_by", F.lit(self._tag + "inserted"))
         with write_defaults(arrivals.sparkSession):
             arrived = Saved(to_stored(tagged))
@@ -47,52 +47,54 @@ class StagedMerge:
         known = Saved(found, days=days_in("block_date"))
         self._contested = KeyFilter(known.rows.select(key).union(repeated(arrived.rows, key)))
 
-        challengers, self._winners = self._contested.split(arrived.rows, key)
-        self._losers = arrived.rows.where(F.lit(False))
+        challengers, uncontested = self._contested.split(arrived.rows, key)
+        self._winners = uncontested.withColumn("hash_arrived", F.lit(True))
+        self._has_arrivals = arrived.count > 0
         self._shrinking: list[str] = []
-        self.days = set(self._winners.agg(days_in("block_date")).first()[0])
         if self._contested.words.count:
             nearby = stored.where(on_days("block_date", known.measures["days"]))
             rivals, _ = self._contested.split(nearby, key)
-            self._contest(challengers, matching(rivals, known, ["hash_key"]))
+            self._contest(challengers, rivals)
 
     def _contest(self, challengers: DataFrame, rivals: DataFrame) -> None:
-        """Let the earliest new row of each hash meet the stored one, which wins a tie."""
-        is_new = F.coalesce(F.col("written_by").startswith(self._tag), F.lit(False))
+        """Let the earliest new row of each hash meet the stored one, which wins a tie.
+
+        The rivals that stay count as winners too, so a rewrite need not search for them again.
+        """
         order = [F.expr(TRUE_CHAIN) if name == "chain" else name for name in EARLIEST_FIRST]
         candidates = first_per_key(challengers, ["tx_hash"], order)
-        copies = Window.partitionBy("tx_hash").orderBy(*order, is_new)
+        copies = Window.partitionBy("tx_hash").orderBy(*order, self._is_new)
+        all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = candidates.unionByName(rivals).withColumns(
             {
-                "wins": F.row_number().over(copies) == 1,
-                "replaces": F.lead("tx_hash").over(copies).isNotNull(),
+                "is_first": F.row_number().over(copies) == 1,
+                "replaces": self._is_new & F.lead("tx_hash").over(copies).isNotNull(),
+                "hash_arrived": F.bool_or(self._is_new).over(all_copies),
             }
         )
-        changes = Saved(
-            ranked.where(F.col("wins") == is_new),
-            partitions=F.collect_set(partition_name()),
-            shrinking=F.collect_set(F.when(~F.col("wins"), partition_name())),
-        )
+        loses = F.col("hash_arrived") & ~F.col("is_first")
+        with write_defaults(ranked.sparkSession):
+            settled = Saved(
+                ranked.where(~(loses & self._is_new)),
+                shrinking=F.collect_set(F.when(loses, partition_name())),
+            )
         tag = F.when(F.col("replaces"), self._tag + "updated").otherwise(F.col("written_by"))
-        winners = changes.rows.where("wins").withColumn("written_by", tag)
-        self._winners = self._winners.unionByName(winners.select(*candidates.columns))
-        self._losers = changes.rows.where("NOT wins")
-        self._shrinking = list(changes.measures["shrinking"])
-        self.days |= days_of(changes.measures["partitions"])
+        winners = settled.rows.where(~loses).withColumn("written_by", tag)
+        self._winners = self._winners.unionByName(winners.select(*self._winners.columns))
+        self._shrinking = list(settled.measures["shrinking"])
 
     def _rewrite(self, rewritten: Column) -> None:
         stored = self._staged.read().where(rewritten)
-        rivals, untouched = self._contested.split(stored, F.col("hash_key"))
-        kept = rivals.join(self._losers, ["tx_hash", "chain", "block_date"], "left_anti")
-        merged = kept.unionByName(self._winners.where(rewritten))
+        _, untouched = self._contested.split(stored, F.col("hash_key"))
+        merged = self._winners.where(rewritten).drop("hash_arrived")
         partitions = [name.split("/") for name in self._shrinking]
         self._staged.replace_partitions(merged, partitions, untouched)
 
     def apply(self) -> None:
         """Write the changes. Winners go in before losers go out, so no hash is ever absent."""
         rewritten = in_partitions(self._shrinking)
-        if self.days:
-            appended = self._winners.where(~rewritten)
+        if self._has_arrivals:
+            appended = self._winners.where(self._is_new & ~rewritten).drop("hash_arrived")
             self._staged.append(appended.hint("rebalance", "chain", "block_date"))
         if self._shrinking:
             self._rewrite(rewritten)

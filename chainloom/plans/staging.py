@@ -1,11 +1,11 @@
 """Staging: one row per transaction out of the raw table's many copies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.operators.key_filter import KeyFilter, repeated
 from chainloom.operators.ranking import first_per_key
-from chainloom.operators.scratch import scratch_scope
+from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.schemas import TIME_COLUMNS, TRANSACTION_COLUMNS
 from chainloom.sources.inputs import Data, Dataset, read_input
 from chainloom.sources.transaction_table import RAW_TABLE, STAGED_TABLE, TransactionTable, to_stored
@@ -52,13 +52,25 @@ def read_staged(
     return rows if is_stored else first_per_key(rows, ["tx_hash"], order)
 
 
-def _layout(raw: DataFrame) -> tuple[int, bool]:
-    """The number of rows, and whether they would make few files if written as they are read."""
-    placed = to_stored(raw).select(F.spark_partition_id().alias("task"), "chain", "block_date")
-    files = placed.groupBy(*placed.columns).count()
-    totals = F.sum("count"), F.count("*"), F.count_distinct("chain", "block_date")
-    size, file_count, partitions = (total or 0 for total in files.agg(*totals).first())
-    return size, file_count <= FILES_PER_PARTITION * partitions + size // ROWS_PER_FILE
+def _layout(raw: DataFrame) -> tuple[DataFrame, int, bool]:
+    """From one scan: the hash keys that repeat, the number of rows, and whether they lie by day.
+
+    They do if they would make few files when written as they are read. That is an estimate, whose
+    errors affect only how the rows reach their files.
+    """
+    counted, spread = Observation(), Observation()
+    placed = to_stored(raw).select(
+        "hash_key",
+        F.xxhash64("chain", "block_date").alias("partitions"),
+        F.xxhash64("chain", "block_date", F.spark_partition_id()).alias("files"),
+    )
+    distinct = (F.approx_count_distinct(name).alias(name) for name in ("partitions", "files"))
+    keys = Saved(repeated(placed.observe(spread, *distinct), F.col("hash_key"), counted)).rows
+    if not (size := counted.get["rows"]):
+        # Spark drops an empty shuffle from the plan, with whatever was observed ahead of it.
+        return keys, 0, True
+    allowed = FILES_PER_PARTITION * spread.get["partitions"] + size // ROWS_PER_FILE
+    return keys, size, spread.get["files"] <= allowed
 
 
 def store_staged(
@@ -71,15 +83,18 @@ def store_staged(
     them, that takes no shuffle either.
     """
     staged, key = TransactionTable(warehouse, name), F.xxhash64("tx_hash")
-    size, lies_by_day = _layout(raw)
+    reread = Observation()
     with scratch_scope():
-        copies, single = KeyFilter(repeated(raw, key)).split(raw, key)
+        keys, size, lies_by_day = _layout(raw)
+        repeats = KeyFilter(keys)
+        copies, _ = repeats.split(raw, key)
+        _, single = repeats.split(raw.observe(reread, F.count("*").alias("rows")), key)
         earliest, single = to_stored(keep_earliest(copies)), to_stored(single)
         if lies_by_day:
             folder = staged.prepare(earliest, carried=single)
         else:
             folder = staged.prepare(single.unionByName(earliest))
-    if raw.count() != size:
+    if reread.get["rows"] != size:
         # A running load has added rows, which may be copies that the first scan did not see.
         folder = staged.prepare(to_stored(keep_earliest(raw)))
     staged.publish(folder)

@@ -8,12 +8,17 @@ from chainloom.operators import key_filter, ranking
 from chainloom.plans.backfill import backfill_missing_blocks
 from chainloom.plans.daily_marts import DailyMart
 from chainloom.plans.gap_repair import close_block_gaps
-from chainloom.plans.merge import StagedMerge, merge_staged_increment, refresh_daily_summary
+from chainloom.plans.merge import (
+    StagedMerge,
+    merge_staged_increment,
+    open_staged_table,
+    refresh_daily_summary,
+)
 from chainloom.plans.raw_table import compact, open_raw_table, replay
 from chainloom.plans.staging import store_staged, with_stored_staging
 from chainloom.session import setting
 from chainloom.sources.topics import LandedTopics
-from chainloom.sources.transaction_table import to_stored
+from chainloom.sources.transaction_table import STAGED_TABLE, TransactionTable, to_stored
 from chainloom.sources.warehouse import Table
 from chainloom.streaming.deduplicate import stream_staged_upsert
 from tests.rows import (
@@ -40,6 +45,29 @@ def fail(*_) -> None:
     raise RuntimeError("interrupted")
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """A function that lists the scans of a catalog table in the plans of all actions so far."""
+    scans = []
+
+    def note(kind: type, name: str) -> None:
+        action = getattr(kind, name)
+
+        def noting(target, *arguments):
+            rows = target._df if kind is DataFrameWriter else target
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            scans.extend(line.partition("FileScan")[2] for line in plan.splitlines())
+            return action(target, *arguments)
+
+        monkeypatch.setattr(kind, name, noting)
+
+    for name in ("save", "parquet", "insertInto"):
+        note(DataFrameWriter, name)
+    for name in ("collect", "count"):
+        note(type(spark.range(0)), name)
+    return lambda name: [scan for scan in scans if f".{name}_v" in scan]
+
+
 @pytest.fixture
 def arrivals(inbox) -> str:
     """Three stored days. The messages empty the second of them and leave the third alone."""
@@ -106,6 +134,39 @@ def test_a_copy_that_is_loaded_during_staging_is_not_stored_twice(
     assert values(staged.read(), "tx_hash") == ["far", "kept", "moved"]
 
 
+def test_staging_scans_once_for_keys_and_once_for_each_kind_of_row(arrivals, warehouse, scans_of):
+    store_staged(warehouse, open_raw_table(warehouse, arrivals).transactions())
+    assert ["input_data" in scan for scan in scans_of("raw_transactions")] == [False, True, True]
+
+
+@pytest.mark.parametrize("hashes", [[], ["a"], [None, None, "", "", "a"]])
+def test_staging_takes_no_rows_and_odd_hashes(spark, inbox, warehouse, hashes):
+    land(inbox, raw_transactions=[transaction(name) for name in hashes])
+    assert values(open_staged_table(warehouse, inbox).read(), "tx_hash") == [*dict.fromkeys(hashes)]
+
+
+def test_a_rewrite_scans_its_days_once_and_keeps_unchallenged_rows(
+    spark, warehouse, monkeypatch, scans_of
+):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 1)
+    monkeypatch.setattr(key_filter, "_bits", lambda key: F.lit(1))
+    stored = [transaction(name, DAY) for name in (None, None, "moved", "tied", "twice", "twice")]
+    staged = TransactionTable(warehouse, STAGED_TABLE)
+    staged.rebuild(to_stored(table(spark, "raw_transactions", stored)))
+    new = [transaction("moved"), transaction("tied", DAY), transaction("new", DAY)]
+    merge = StagedMerge(staged, table(spark, "raw_transactions", new))
+    merge.apply()
+    # The known hashes, their rows, and the rest of the rewritten day.
+    assert ["input_data" in scan for scan in scans_of(STAGED_TABLE)] == [False, True, True]
+    assert values(staged.read(), "tx_hash", F.day("block_date"), merge.action()) == [
+        *[(None, 12, "kept")] * 2,
+        ("moved", 11, "updated"),
+        ("new", 12, "inserted"),
+        ("tied", 12, "kept"),
+        *[("twice", 12, "kept")] * 2,
+    ]
+
+
 def test_an_interrupted_merge_is_completed_by_the_next(spark, arrivals, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interrupted"):
         patch.setattr(Table, "replace_partitions", fail)
