close_block_gaps: reuse what earlier stages have read

Symptom: A repair read 10.0 million rows for a raw table of 586,900.
Evidence: The whole raw table was scanned twice for its block numbers and twice for 13,398 backfilled rows, whose filter never reached the reader. The recovered counts scanned the staged table again.
Fix: Fetch and backfill share one list of loaded blocks, the reader skips files without backfilled rows, and the recovered counts start from the merge's own result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 924 -> 830 s, shuffle 2.58 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2783 -> 2239 s, shuffle 19.97 -> 17.72 GB, spill 0.00 -> 0.00 GB, read 34.64 -> 24.87 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 855 -> 717 s, shuffle 2.51 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 4.08 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -144,16 +144,27 @@ def fetch_missing_blocks(
     return land_recorded_answers(raw, answers, landed)
 
 
-def backfill(raw: TransactionTable, data: Data) -> DataFrame:
-    """Append the transactions of the landed blocks that `raw` lacks, and return them."""
-    responses = read_input(raw.spark, data, "block_responses")
+def blocks_of_rows(raw: TransactionTable) -> DataFrame:
+    """Each row's block and, if a backfill has added it, the block that it was `loaded_for`."""
     # A transaction may misstate its block, so rows also remember the block they were loaded for.
     writer = F.col("written_by")
     loaded_for = F.when(writer.startswith(BACKFILL_TAG), F.substring_index(writer, ":", -1))
-    numbers = F.explode(F.array_compact(F.array("block_number", loaded_for.cast("bigint"))))
-    loaded = raw.transactions("written_by").select("chain", numbers.alias("block_number"))
-    asked = responses.select(*BLOCK_KEY).distinct()
-    lacking = Saved(asked.join(loaded.distinct(), BLOCK_KEY, "left_anti"))
+    rows = raw.transactions("written_by")
+    return rows.select(*BLOCK_KEY, loaded_for.cast("bigint").alias("loaded_for"))
+
+
+def backfill(raw: TransactionTable, data: Data, held: DataFrame | None = None) -> DataFrame:
+    """Append the transactions of the landed blocks that `raw` lacks, and return them.
+
+    A caller that has the table's `blocks_of_rows` spares it a scan by passing them as `held`.
+    """
+    responses = read_input(raw.spark, data, "block_responses")
+    held = blocks_of_rows(raw) if held is None else held
+    numbers = F.explode(F.array_compact(F.array("block_number", "loaded_for")))
+    loaded = held.select("chain", numbers.alias("block_number"), F.lit(True).alias("loaded"))
+    asked = responses.select(*BLOCK_KEY, F.lit(False).alias("loaded"))
+    seen = asked.unionByName(loaded).groupBy(*BLOCK_KEY).agg(F.bool_or("loaded").alias("loaded"))
+    lacking = Saved(seen.where("NOT loaded").select(*BLOCK_KEY))
 
     usable = blocks.usable_blocks(prefiltered(responses, lacking, BLOCK_KEY), blocks.ENTRY_TYPES)
     chosen = matching(blocks.last_fetched(usable), lacking, BLOCK_KEY)

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from chainloom.marts.activity import summarise_days
 from chainloom.operators.scratch import Saved, scratch_scope
-from chainloom.operators.skew import matching, prefiltered
-from chainloom.plans.backfill import BACKFILL_TAG, backfill, land_recorded_answers, responses_table
+from chainloom.operators.skew import prefiltered
+from chainloom.plans.backfill import (
+    BACKFILL_TAG,
+    backfill,
+    blocks_of_rows,
+    land_recorded_answers,
+    responses_table,
+)
 from chainloom.plans.daily_marts import DailyMart
 from chainloom.plans.merge import StagedMerge, open_staged_table
 from chainloom.plans.raw_table import open_raw_table
@@ -16,17 +22,17 @@ from chainloom.sources.warehouse import Warehouse
 
 
 def _rows(raw: TransactionTable, backfilled: bool) -> DataFrame:
-    by_backfill = F.col("written_by").startswith(BACKFILL_TAG).eqNullSafe(True)
-    return raw.transactions("written_by").where(by_backfill == backfilled).drop("written_by")
+    # A bare prefix test reaches the reader, which then skips the files that have no such row.
+    by_backfill = F.col("written_by").startswith(BACKFILL_TAG)
+    wanted = by_backfill if backfilled else ~by_backfill.eqNullSafe(True)
+    return raw.transactions("written_by").where(wanted).drop("written_by")
 
 
-def _recovered_counts(raw: TransactionTable, staged: TransactionTable) -> DataFrame:
-    """Per chain and day, the staged transactions that only a backfill has brought."""
-    brought = Saved(_rows(raw, backfilled=True).select("tx_hash").distinct())
+def _recovered_counts(raw: TransactionTable, brought: Saved) -> DataFrame:
+    """Per chain and day, the staged transactions that only a backfill has `brought`."""
     known = prefiltered(_rows(raw, backfilled=False).select("tx_hash"), brought, ["tx_hash"])
     recovered = Saved(brought.rows.join(known.distinct(), "tx_hash", "left_anti"))
-    rows = matching(staged.transactions("block_date"), recovered, ["tx_hash"])
-    return rows.groupBy("chain", "block_date").agg(F.count("*").alias("recovered_count"))
+    return recovered.rows.groupBy("chain", "block_date").agg(F.count("*").alias("recovered_count"))
 
 
 def close_block_gaps(
@@ -44,11 +50,15 @@ def close_block_gaps(
     mart = DailyMart(warehouse, "daily_activity", staged, summarise_days)
     if mart.table.is_new():
         mart.refresh()
-    with scratch_scope():
+    with scratch_scope() as spared:
         landed, answers = responses_table(warehouse), read_input(spark, data, "node_answers")
-        land_recorded_answers(_rows(raw, backfilled=False), answers, landed)
-        backfill(raw, Dataset(relations={"block_responses": landed.relation()}))
-        StagedMerge(staged, _rows(raw, backfilled=True)).apply()
+        held = Saved(blocks_of_rows(raw).distinct()).rows
+        land_recorded_answers(held.where(F.col("loaded_for").isNull()), answers, landed)
+        backfill(raw, Dataset(relations={"block_responses": landed.relation()}), held)
+        merge = StagedMerge(staged, _rows(raw, backfilled=True))
+        merge.apply()
+        brought = Saved(merge.outcome("block_date").select("tx_hash", "chain", "block_date"))
+        spared.append(brought)
     mart.refresh()
-    counted = mart.read().join(_recovered_counts(raw, staged), ["chain", "block_date"], "left")
+    counted = mart.read().join(_recovered_counts(raw, brought), ["chain", "block_date"], "left")
     return counted.fillna({"recovered_count": 0})

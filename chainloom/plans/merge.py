@@ -19,6 +19,7 @@ from chainloom.sources.transaction_table import (
     STAGED_TABLE,
     TRUE_CHAIN,
     TransactionTable,
+    from_stored,
     in_partitions,
     partition_name,
     to_stored,
@@ -99,6 +100,10 @@ class StagedMerge:
         if self._shrinking:
             self._rewrite(rewritten)
 
+    def outcome(self, *extra: str) -> DataFrame:
+        """The merged table's transactions for the hashes that arrived, without reading it again."""
+        return from_stored(self._winners.where("hash_arrived"), *extra)
+
     def action(self) -> Column:
         """What this merge did to a stored row: `inserted`, `updated` or `kept`."""
         writer = F.col("written_by")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from chainloom.operators import key_filter, ranking
+from chainloom.operators import key_filter, ranking, skew
 from chainloom.plans.backfill import backfill_missing_blocks
 from chainloom.plans.daily_marts import DailyMart
 from chainloom.plans.gap_repair import close_block_gaps
@@ -273,6 +273,43 @@ def test_closing_gaps_resumes_and_moves_a_displaced_row(
     assert open_raw_table(warehouse, inbox).read().count() == 4
 
 
+def test_closing_gaps_shares_its_scans(spark, inbox, warehouse, scans_of):
+    stored = [transaction("first", block_number=100), transaction("last", DAY, block_number=102)]
+    land(inbox, raw_transactions=stored, node_answers=[answer(1, 101, block(entry("new", 101)))])
+    rows = table(spark, "raw_transactions", stored)
+    TransactionTable(warehouse, STAGED_TABLE).rebuild(to_stored(rows))
+    assert values(close_block_gaps(spark, inbox, warehouse), "recovered_count") == [0, 1]
+    # The loaded blocks, the appended rows alone, and the old hashes.
+    skipping = ["StringStartsWith(written_by" in scan for scan in scans_of("raw_transactions")]
+    assert skipping == [False, True, False]
+    # The mart before and after, and the merge's search for known hashes.
+    assert len(scans_of(STAGED_TABLE)) == 3
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_recovered_rows_count_once_where_they_are_staged(
+    spark, inbox, warehouse, monkeypatch, is_large
+):
+    if is_large:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(key_filter, "FILTER_WORDS", 1)
+        monkeypatch.setattr(key_filter, "_bits", lambda key: F.lit(1))
+    stored = [transaction(name, from_address=None) for name in ("old", "old", None)]
+    stored.append(transaction("last", DAY, block_number=102))
+    entries = [entry(name, 101) for name in ("old", "twice", "twice", "sent", "", None)]
+    land(inbox, raw_transactions=stored, node_answers=[answer(1, 101, block(*entries))])
+    # Another job has staged two rows that the raw table lacks, one of them an earlier copy.
+    others = [transaction(name, -DAY, chain="Odd/Chain") for name in ("sent", "unrelated")]
+    rows = table(spark, "raw_transactions", stored[1:] + others)
+    TransactionTable(warehouse, STAGED_TABLE).rebuild(to_stored(rows))
+    mart = close_block_gaps(spark, inbox, warehouse)
+    assert values(mart, F.day("block_date"), "chain", "tx_count", "recovered_count") == [
+        (10, "Odd/Chain", 2, 1),
+        (11, "ethereum", 4, 2),
+        (12, "ethereum", 1, 0),
+    ]
+
+
 def test_a_replay_keeps_history_and_resumes_under_its_name(spark, arrivals, warehouse):
     raw = open_raw_table(warehouse, arrivals)
     history = files_of(spark, raw.name)
