@@ -6,8 +6,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.operators.scratch import Saved
+from chainloom.operators.key_filter import KeyFilter, repeated
+from chainloom.operators.scratch import Saved, scratch_scope
 from chainloom.schemas import TRANSACTION_COLUMNS
+from chainloom.session import setting
 from chainloom.sources.inputs import Data, read_input
 from chainloom.sources.topics import LandedTopics, Topics
 from chainloom.sources.transaction_table import RAW_TABLE, TransactionTable, from_stored, to_stored
@@ -58,6 +60,20 @@ def replay(
     return before.rows.join(after, PARTITION, "full").fillna(0)
 
 
+def _without_identical(stored: DataFrame) -> DataFrame:
+    """One of each set of identical stored rows. Only those that may have a twin are shuffled."""
+    # Identical rows agree in these narrow columns, and few others do.
+    key = F.xxhash64("hash_key", "block_number", "ingested_at")
+    # Keys are small in a shuffle but not in a task's hash table, so their partitions stay apart.
+    with setting(stored.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        twins = KeyFilter(repeated(stored, key))
+    copies, single = (from_stored(side, "written_by") for side in twins.split(stored, key))
+    # With the hash first, the sort behind this aggregation rarely looks at a second column.
+    whole_row = sorted(TRANSACTION_COLUMNS, key=lambda name: name != "tx_hash")
+    unique = copies.groupBy(*whole_row).agg(F.min("written_by").alias("written_by"))
+    return to_stored(single.unionByName(unique))
+
+
 def compact(raw: TransactionTable, days: Iterable[str] | None = None) -> DataFrame:
     """Rewrite the table, or the given ISO `days` of it, into few files without identical rows.
 
@@ -68,11 +84,8 @@ def compact(raw: TransactionTable, days: Iterable[str] | None = None) -> DataFra
     chosen = F.lit(True) if days is None else on_days("block_date", days)
     stored = raw.read().where(chosen)
     before = Saved(_partition_sizes(stored, "rows_before"), total=F.sum("rows_before"))
-    # With the hash first, the sort behind this aggregation rarely looks at a second column.
-    whole_row = sorted(TRANSACTION_COLUMNS, key=lambda name: name != "tx_hash")
-    unique = from_stored(stored, "written_by").groupBy(*whole_row)
-    rows = to_stored(unique.agg(F.min("written_by").alias("written_by")))
-    folder = raw.prepare(rows, "whole" if days is None else "parts")
+    with scratch_scope():
+        folder = raw.prepare(_without_identical(stored), "whole" if days is None else "parts")
     if raw.read().where(chosen).count() != (before.measures["total"] or 0):
         raise RuntimeError("rows were appended during compaction; the table is unchanged")
     raw.publish(folder)

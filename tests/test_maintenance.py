@@ -343,6 +343,43 @@ def test_compacting_one_day_leaves_the_others(scattered):
     assert values(scattered.transactions(), "tx_hash") == list("aaaab")
 
 
+def test_compaction_compares_only_rows_that_may_have_a_twin(spark, scattered, monkeypatch):
+    others = [transaction(f"single {n}") for n in range(40)] + [transaction("b", ingested_at=7)]
+    scattered.append(to_stored(table(spark, "raw_transactions", others)))
+    frame, compared = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def noting(rows, *columns):
+        if "input_data" in map(str, columns):
+            compared.extend(values(rows, "tx_hash"))
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(frame, "groupBy", noting)
+    assert values(compact(scattered), "rows_before", "rows_after") == [(2, 1), (45, 43)]
+    assert compared == list("aaaabb")
+
+
+def test_compaction_tells_odd_twins_from_near_copies(spark, warehouse):
+    twins = [
+        transaction(None, block_number=None, ingested_at=None),
+        transaction("", chain="Odd/Chain", value_eth=float("nan")),
+    ]
+    first = [transaction("zero", value_eth=0.0), transaction("near", input_data=None)]
+    second = [transaction("zero", value_eth=-0.0), transaction("near", input_data="")]
+    raw = TransactionTable(warehouse, "raw_transactions")
+    for tag, rows in (("load:2", first), ("load:1", second)):
+        batch = table(spark, "raw_transactions", twins + rows)
+        raw.append(to_stored(batch.withColumn("written_by", F.lit(tag))))
+    compact(raw)
+    assert values(raw.transactions("written_by"), "tx_hash", "chain", "written_by") == [
+        (None, "ethereum", "load:1"),
+        ("", "Odd/Chain", "load:1"),
+        ("near", "ethereum", "load:1"),
+        ("near", "ethereum", "load:2"),
+        ("zero", "ethereum", "load:1"),
+    ]
+
+
 def test_a_backfill_loads_each_lacking_block_once(spark, inbox, warehouse):
     responses = [
         response(1, 100, block(entry("partly loaded"))),
